@@ -23,33 +23,31 @@ def has_odd_quotes(line: Column) -> Column:
     return occurrences(line, QUOTE) % 2 == 1
 
 
-def split_fields(record: Column, separator: str = ",") -> Column:
-    """The fields of `record` without their enclosing quotes; `field_text` finishes the unquoting."""
-    if len(separator) != 1 or separator.isalnum() or separator in '"\r\n':
-        raise ValueError(f"The separator must be one punctuation or blank character, not {separator!r}")
-    escaped = "\\" + separator
-    field = rf'"?((?<=")(?:[^"]++|"")*+|[^{escaped}]*+)"?{escaped}'
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(field), 1)
-    return F.when(record.contains(QUOTE), quoted).otherwise(F.split(record, escaped))
-
-
-def unescape(field: Column) -> Column:
-    """`field` with each doubled quote made single."""
-    return F.replace(field, F.lit(QUOTE * 2), F.lit(QUOTE))
-
-
-def field_text(fields: Column, position: Column | int) -> Column:
-    """The text of the field at a 0-based position; null if it is empty or the record too short."""
-    field = F.get(fields, position)
-    return F.when(field != "", unescape(field))
+def field_values(record: Column, separator: str = ",") -> Column:
+    """The unquoted fields of a data record. An empty field, quoted or not, is null."""
+    return F.transform(_split(record, separator), lambda field: F.when(field != "", _unescape(field)))
 
 
 def header_names(record: Column, separator: str = ",") -> Column:
-    """The unquoted names in a header record."""
-    return F.transform(split_fields(record, separator), unescape)
+    """The unquoted names in a header record. An empty name is the empty string."""
+    return F.transform(_split(record, separator), _unescape)
 
 
 def header_positions(names: Column, wanted: Sequence[str]) -> Column:
     """The 0-based position of each wanted name, or null. Of equal names the last one counts."""
     from_end = F.transform(F.lit(list(wanted)), lambda name: F.array_position(F.reverse(names), name))
     return F.transform(from_end, lambda distance: F.when(distance > 0, F.size(names) - distance).cast("int"))
+
+
+def _split(record: Column, separator: str) -> Column:
+    """The fields without their enclosing quotes. Most records have none, and skip the pattern."""
+    if len(separator) != 1 or separator.isalnum() or separator in '"\r\n':
+        raise ValueError(f"The separator must be one punctuation or blank character, not {separator!r}")
+    escaped = "\\" + separator
+    field = rf'"?((?<=")(?:[^"]++|"")*+|[^{escaped}]*+)"?{escaped}'
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(field), 1)
+    return F.when(record.contains(QUOTE), quoted).otherwise(F.split(record, escaped))
+
+
+def _unescape(field: Column) -> Column:
+    return F.replace(field, F.lit(QUOTE * 2), F.lit(QUOTE))

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from plugbook.functions.text import WHITE_SPACE_PATTERN
+from plugbook.functions.text import WHITE_SPACE_PATTERN, strip_white_space
 
 SIGNED_DIGITS = r"\A[+-]?[0-9]++\z"
 WHOLE_NUMBER = rf"\A{WHITE_SPACE_PATTERN}*+[+-]?[0-9]++(?:_[0-9]++)*+{WHITE_SPACE_PATTERN}*+\z"
@@ -34,12 +34,12 @@ def parse_integer(text: Column, data_type: DataType, strict: bool = False) -> Pa
     """
     digits = F.when(text.rlike(SIGNED_DIGITS), text)
     if not strict:
-        digits = digits.when(text.rlike(WHOLE_NUMBER), F.regexp_replace(text, "[^0-9-]", ""))
+        digits = digits.when(text.rlike(WHOLE_NUMBER), F.replace(strip_white_space(text), F.lit("_")))
     value = digits.try_cast(data_type)
     empty = text.isNull() | (text == "")
     return ParsedInteger(
         value=value,
         empty=empty,
-        unparsable=digits.isNull() & ~empty,
-        overflows=digits.isNotNull() & value.isNull(),
+        unparsable=value.isNull() & ~empty & digits.isNull(),
+        overflows=value.isNull() & digits.isNotNull(),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,3 +30,12 @@ def occurrences(text: Column, part: str) -> Column:
     """How often `part` occurs in `text`. Counted on bytes, so it also holds for invalid UTF-8."""
     removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(part)))
     return (removed / len(part.encode())).cast("int")
+
+
+def is_one_of(column: str, values: Iterable[str]) -> Column:
+    """`Column.isin` for thousands of texts. That sends each one to the JVM by itself; this sends one.
+
+    The values are written in hex, which neither quoting rules nor variable substitution can alter.
+    """
+    literals = ", ".join(f"CAST(X'{value.encode().hex()}' AS STRING)" for value in values)
+    return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)

@@ -12,33 +12,36 @@ from plugbook.operators.ranking import count_by
 from plugbook.schema import COLUMNS, VEHICLE, VEHICLE_ID
 
 EXTRACT_DATE = "extract_date"
+_COMPARISONS_PER_MASK = 32
 
 
 def extract_diff(extracts: DataFrame) -> DataFrame:
     """The vehicle ids that were added, removed or changed since the previous extract.
 
-    An id's content is its set of distinct rows. Whole rows are shuffled once, to list the extracts
-    that hold each of them; the rest works on ids and extract numbers.
+    An id's content is its set of distinct rows. Whole rows are shuffled once, to give each a bit
+    mask of the extracts that hold it. A row came or went wherever two adjacent bits differ.
     """
     periods = Periods(extracts, EXTRACT_DATE)
     numbered = periods.number(extracts.where(F.col(VEHICLE_ID).isNotNull()))
-    versions = numbered.groupBy(*COLUMNS).agg(F.collect_set("period").alias("held_by"))
-
-    held_by, period = F.col("held_by"), F.col("period")
-    affected = F.array_union(held_by, F.transform(held_by, lambda number: number + 1))
-    is_there, was_there = F.array_contains(held_by, period), F.array_contains(held_by, period - 1)
-    compared = (
-        versions.select(VEHICLE_ID, "held_by", F.explode(affected).alias("period"))
-        .where(period > 1)
-        .groupBy(VEHICLE_ID, "period")
-        .agg(
-            F.bool_or(is_there).alias("is_there"),
-            F.bool_or(was_there).alias("was_there"),
-            F.bool_or(is_there != was_there).alias("differs"),
-        )
+
+    # Consecutive masks overlap by one extract, so that every two adjacent extracts share a mask.
+    index, mask_start = F.col("period") - 1, F.col("mask_start")
+    own_start = index - index % _COMPARISONS_PER_MASK
+    starts = F.when((index == own_start) & (index > 0), F.array(own_start - _COMPARISONS_PER_MASK, own_start))
+    versions = (
+        numbered.withColumn("mask_start", F.explode(starts.otherwise(F.array(own_start))))
+        .groupBy(*COLUMNS, "mask_start")
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), index - mask_start)).alias("held"))
+    )
+    held, bit = F.col("held"), F.col("bit")
+    ids = versions.groupBy(VEHICLE_ID, "mask_start").agg(
+        F.bit_or(held).alias("held"), F.bit_or(held.bitwiseXOR(F.shiftleft(held, 1))).alias("differs")
     )
-    difference = F.when(~F.col("was_there"), "added").when(~F.col("is_there"), "removed").otherwise("changed")
-    return periods.date(compared.where("differs")).select(
+
+    last_bit = min(_COMPARISONS_PER_MASK, max(len(periods) - 1, 1))
+    changes = ids.withColumn("bit", F.explode(F.sequence(F.lit(1), F.lit(last_bit)))).where(F.bit_get("differs", bit) == 1)
+    difference = F.when(F.bit_get(held, bit - 1) == 0, "added").when(F.bit_get(held, bit) == 0, "removed").otherwise("changed")
+    return periods.date(changes.withColumn("period", mask_start + bit + 1)).select(
         EXTRACT_DATE, VEHICLE_ID, "previous_date", difference.alias("difference")
     )
 

@@ -34,8 +34,8 @@ def parsed_integers(strict: bool = False) -> dict[str, ParsedInteger]:
 
 
 def typed_columns(integers: dict[str, ParsedInteger]) -> list[Column]:
-    """The vehicle columns in table order. Text is neither trimmed nor changed in case."""
-    return [(integers[name].value if name in integers else empty_to_null(F.col(name))).alias(name) for name in COLUMNS]
+    """The vehicle columns in table order. Text is taken as it is."""
+    return [integers[name].value.alias(name) if name in integers else F.col(name) for name in COLUMNS]
 
 
 def first_fault(integers: dict[str, ParsedInteger], strict: bool = False) -> Column:
@@ -60,4 +60,4 @@ def convert_leniently(text_rows: DataFrame) -> DataFrame:
     integers = parsed_integers()
     others = [name for name in text_rows.columns if name not in COLUMNS]
     overflow = F.greatest(*(parsed.overflows for parsed in integers.values()))
-    return text_rows.select(*others, *typed_columns(integers), overflow.alias("overflow"))
+    return empty_fields_to_null(text_rows).select(*others, *typed_columns(integers), overflow.alias("overflow"))

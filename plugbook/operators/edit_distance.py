@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plugbook.settings import SHUFFLE_PARTITIONS
+
 MAX_DISTANCE = 2
 LONGEST_SHORT_TEXT = 32
 _PIECES = MAX_DISTANCE + 1
@@ -38,13 +40,18 @@ def near_matches(
         _pieces(target_text, target_length, F.lit(0))
     )
 
-    keyed_probes = probes.withColumn("_key", F.explode(F.array_distinct(probe_keys)))
-    keyed_targets = targets.withColumn("_key", F.explode(F.array_distinct(target_keys)))
-    candidates = keyed_probes.join(keyed_targets, [group, "_key"]).where(condition).drop("_key").distinct()
+    joined = _with_keys(probes, probe_keys).join(_with_keys(targets, target_keys), [group, "_key"])
+    candidates = joined.where(condition).drop("_key").distinct()
     distance = F.levenshtein(probe_text, target_text, MAX_DISTANCE)
     return candidates.withColumn("distance", distance).where(F.col("distance") >= 0)
 
 
+def _with_keys(texts: DataFrame, keys: Column) -> DataFrame:
+    # A text has about a hundred keys, so even a small table is worth spreading before they are made.
+    spread = texts.repartition(SHUFFLE_PARTITIONS.get(texts.sparkSession))
+    return spread.withColumn("_key", F.explode(F.array_distinct(keys))).hint("merge")
+
+
 def _each(first: Column | int, last: Column | int, keys: Callable[[Column], Column]) -> Column:
     return F.flatten(F.transform(F.sequence(F.lit(first), F.lit(last)), keys))
 
@@ -56,7 +63,12 @@ def _without(text: Column, position: Column) -> Column:
 def _deletions(text: Column) -> Column:
     """Hashes of `text` less none, one or two characters; a position past the end deletes nothing."""
     end = F.length(text) + 1
-    return _each(1, end, lambda i: F.transform(F.sequence(i, end), lambda j: F.xxhash64(_without(_without(text, i), j))))
+    less_one = F.transform(F.sequence(F.lit(1), end), lambda position: _without(text, position))
+    less_two = F.transform(
+        less_one,
+        lambda shorter, index: F.transform(F.sequence(index + 1, end), lambda later: F.xxhash64(_without(shorter, later))),
+    )
+    return F.flatten(less_two)
 
 
 def _pieces(text: Column, length: Column, shift: Column) -> Column:

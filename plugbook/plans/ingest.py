@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 from itertools import islice
 
@@ -18,8 +17,6 @@ from plugbook.sources.landing import Landing
 from plugbook.sources.table import Table
 from plugbook.sources.uploads import from_uploads
 
-log = logging.getLogger(__name__)
-
 FILES_PER_BATCH = 10_000
 
 
@@ -115,14 +112,18 @@ def ingest_uploads(uploads: DataFrame, table_path: str, rules: LoadRules = LoadR
     return uploads.select("upload_id", file_id.alias("file_id")).join(read_ledger(table), "file_id").drop("file_id")
 
 
-def bulk_append(table: Table, source: str, dialect: Dialect = Dialect(), multi_line: bool = False) -> None:
+def bulk_append(
+    spark: SparkSession, source: str, table_path: str, dialect: Dialect = Dialect(), multi_line: bool = False
+) -> Table:
     """Append well-formed CSV by column position, in one pass of Spark's own reader.
 
     This is the fastest load. It keeps no ledger, and any bad record fails all of `source` and
     leaves the table as it was. Quoted line breaks need `multi_line`, which makes each file one task.
     """
-    rows = table.spark.read.csv(
-        literal_path(existing_path(table.spark, source).path),
+    path = literal_path(existing_path(spark, source).path)
+    table = Table.create(spark, table_path)
+    rows = spark.read.csv(
+        path,
         schema=table.schema,
         sep=dialect.separator,
         header=dialect.has_header,
@@ -132,6 +133,7 @@ def bulk_append(table: Table, source: str, dialect: Dialect = Dialect(), multi_l
         recursiveFileLookup=True,
     )
     table.append(rows)
+    return table
 
 
 def _listed(landing: Landing, names: DataFrame) -> DataFrame:

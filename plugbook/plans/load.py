@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from plugbook.functions.text import is_one_of
 from plugbook.operators.conversion import first_fault, parsed_integers, typed_columns
 from plugbook.operators.joins import lookup
 from plugbook.operators.ranking import count_by, first_per_group
@@ -55,11 +56,12 @@ class LoadRules:
 
     A file's rows are checked against its physical lines less the header. Empty lines and quoted
     line breaks make these differ although the load is right, so such a file stays in the table
-    unless `keep_mismatched` is off.
+    unless `keep_mismatched` is off. With `count_records`, those lines are not counted at all.
     """
 
     strict: bool = False
     keep_mismatched: bool = True
+    count_records: bool = False
 
 
 def load_files(table: Table, csv: CsvFiles, rules: LoadRules = LoadRules(), mark: Mark | None = None) -> DataFrame:
@@ -138,7 +140,8 @@ def _outcomes(table: Table, folder: str, csv: CsvFiles, rules: LoadRules) -> Dat
     )
     files = csv.files.withColumn("file_id", F.col("file_id").cast("string")).join(written, "file_id", "left")
 
-    csv_rows = F.when(F.col("valid_utf8"), F.col("num_lines") - int(csv.dialect.has_header))
+    counted = F.col("num_records" if rules.count_records else "num_lines")
+    csv_rows = F.when(F.col("valid_utf8"), counted - int(csv.dialect.has_header))
     written_rows = F.coalesce("written_rows", F.lit(0))
     verdict = _verdict(csv_rows, written_rows)
     is_kept = verdict["status"].isin([OK, MISMATCH] if rules.keep_mismatched else [OK])
@@ -157,7 +160,7 @@ def _verdict(csv_rows: Column, written_rows: Column) -> Column:
     def outcome(status: str, error: Column) -> Column:
         return F.struct(F.lit(status).alias("status"), error.alias("error"))
 
-    both_counts = F.format_string("%d lines after the header, but %d rows", csv_rows, written_rows)
+    both_counts = F.format_string("the file counts %d rows, but %d were read", csv_rows, written_rows)
     return (
         F.when(~F.col("valid_utf8"), outcome(BAD_ENCODING, F.lit("the file is not valid UTF-8")))
         .when(F.col("unclosed_quote"), outcome(FAILED, F.lit("a quote is never closed")))
@@ -178,7 +181,7 @@ def _withdraw_rejected_rows(table: Table, folder: str, ledger: DataFrame) -> str
     affected = lookup(written, rejected, ["file_id"], "semi").select("part").distinct().collect()
     parts = {row.part for row in affected}
 
-    accepted = lookup(written.where(F.col("part").isin(list(parts))), rejected, ["file_id"], "anti")
+    accepted = lookup(written.where(is_one_of("part", parts)), rejected, ["file_id"], "anti")
     rest = table.stage(accepted.drop("part"))
     table.folder.discard(folder, parts)
     return rest

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from plugbook.operators.conversion import parsed_integers, typed_columns
+from plugbook.operators.conversion import empty_fields_to_null, parsed_integers, typed_columns
 from plugbook.operators.joins import union_all
 from plugbook.schema import RAW_RECORDS
 from plugbook.sources.table import Mark, RowCountMismatch, Table
@@ -38,7 +38,7 @@ def load_with_quarantine(raw: DataFrame, table: Table, quarantine: Table, batch_
     }
     is_bad = F.coalesce(*reasons.values()).isNotNull()
     bad_columns = F.array(*(F.when(reason.isNotNull(), name) for name, reason in reasons.items()))
-    good = table.stage(raw.where(~is_bad).select(*typed_columns(integers), RECORD_ID.name))
+    good = table.stage(empty_fields_to_null(raw.where(~is_bad)).select(*typed_columns(integers), RECORD_ID.name))
     bad = quarantine.stage(
         raw.where(is_bad).withColumns(
             {"bad_columns": F.array_compact(bad_columns), "reasons": F.array_compact(F.array(*reasons.values()))}

@@ -49,13 +49,23 @@ def infer_column_types(raw: DataFrame, columns: Sequence[str] = COLUMNS) -> Data
     A number with a leading zero is no plain integer, so postal codes and the like stay text.
     """
     value = F.col("value")
-    values = union_all([raw.unpivot([], list(columns), "column_name", "value"), _one_row_each(raw, columns)])
-    plain = F.when(value.rlike(PLAIN_INTEGER), value)
-    counts = values.groupBy("column_name").agg(
-        F.count_if(value != "").alias("filled_values"),
-        F.count_if(_fits(plain, bits=32)).alias("int_values"),
-        F.count_if(_fits(plain, bits=64)).alias("bigint_values"),
-        F.count_if(value.rlike(LEADING_ZERO)).alias("leading_zero_values"),
+    integer_kind = F.when(_fits(value, bits=32), "int").when(_fits(value, bits=64), "bigint").otherwise("text")
+    kind = (
+        F.when(value.rlike(PLAIN_INTEGER), integer_kind)
+        .when(value.rlike(LEADING_ZERO), "leading zero")
+        .when(value != "", "text")
+    )
+    cells = raw.unpivot([], list(columns), "column_name", "value").withColumn("kind", kind)
+    kinds = union_all([count_by(cells, ["column_name", "kind"], "values"), _one_row_each(raw, columns)])
+
+    def values_of(*wanted: str) -> Column:
+        return F.sum(F.when(F.col("kind").isin(*wanted), F.col("values")).otherwise(0))
+
+    counts = kinds.groupBy("column_name").agg(
+        values_of("int", "bigint", "leading zero", "text").alias("filled_values"),
+        values_of("int").alias("int_values"),
+        values_of("int", "bigint").alias("bigint_values"),
+        values_of("leading zero").alias("leading_zero_values"),
     )
     needed = F.col("filled_values") * MIN_TYPED_PERCENT
     suggested = (
@@ -111,7 +121,9 @@ def _one_row_each(like: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _fits(plain_integer: Column, bits: int) -> Column:
     """Compares digits as text, because a cast that fails on most values is slow."""
-    lowest, highest = str(-(2 ** (bits - 1))), str(2 ** (bits - 1) - 1)
-    limit = F.when(plain_integer.startswith("-"), lowest).otherwise(highest)
-    length = F.length(plain_integer)
-    return (length < F.length(limit)) | ((length == F.length(limit)) & (plain_integer <= limit))
+    digits, highest = F.length(plain_integer), str(2 ** (bits - 1) - 1)
+
+    def is_within(limit: str) -> Column:
+        return (digits < len(limit)) | ((digits == len(limit)) & (plain_integer <= limit))
+
+    return F.when(plain_integer.startswith("-"), is_within(str(-(2 ** (bits - 1))))).otherwise(is_within(highest))

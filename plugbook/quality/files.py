@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plugbook.operators.conversion import first_fault, parsed_integers, typed_columns
 from plugbook.operators.joins import lookup
 from plugbook.schema import COLUMNS, HEADERS
+from plugbook.settings import compilable_stages
 from plugbook.sources.csv_files import BLOCK, CsvFiles, columns_by_name, columns_by_position
 from plugbook.workspace import checkpoint
 
@@ -37,27 +38,21 @@ def header_drift(csv: CsvFiles) -> DataFrame:
 def line_record_reconciliation(csv: CsvFiles) -> DataFrame:
     """Explain why a file's lines less the header differ from its records, and count odd widths."""
     width, header_width = F.size("fields"), F.col("header_width")
-    tallies = {
-        "data_records": F.count("*"),
-        "record_lines": F.sum("num_lines"),
-        "short_records": F.count_if(width < header_width),
-        "long_records": F.count_if(width > header_width),
-    }
-    per_file = csv.records.groupBy("file_id").agg(*(tally.alias(name) for name, tally in tallies.items()))
-    files = csv.files.join(per_file, "file_id", "left").fillna(0, list(tallies))
-
-    csv_rows = F.col("num_lines") - 1
-    filled_lines = F.col("header_lines") + F.col("record_lines")
-    records = F.col("header").isNotNull().cast("int") + F.col("data_records")
+    widths = csv.records.groupBy("file_id").agg(
+        F.count_if(width < header_width).alias("short_records"), F.count_if(width > header_width).alias("long_records")
+    )
+    files = csv.files.join(widths, "file_id", "left").fillna(0, ["short_records", "long_records"])
+
+    csv_rows, data_records = F.col("num_lines") - 1, F.greatest(F.col("num_records") - 1, F.lit(0))
     return files.select(
         "file_id",
         csv_rows.alias("csv_rows"),
-        "data_records",
-        (F.col("num_lines") - filled_lines).alias("empty_lines"),
-        (filled_lines - records).alias("continuation_lines"),
+        data_records.alias("data_records"),
+        (F.col("num_lines") - F.col("num_records") - F.col("continuation_lines")).alias("empty_lines"),
+        "continuation_lines",
         "short_records",
         "long_records",
-        (csv_rows == F.col("data_records")).alias("matches"),
+        (csv_rows == data_records).alias("matches"),
     )
 
 
@@ -82,7 +77,8 @@ def loader_parity(csv: CsvFiles) -> DataFrame:
         (F.count_if(fails_strictly) == 0).alias("strict_ok"),
         F.count_if(F.col("lenient") != F.col("strict")).alias("differing_records"),
     )
-    files = csv.files.select("file_id").join(per_file, "file_id", "left")
+    with compilable_stages(per_file.sparkSession):
+        files = csv.files.select("file_id").join(checkpoint(per_file), "file_id", "left")
     filled = files.fillna({"lenient_ok": True, "strict_ok": True, "differing_records": 0})
     return filled.withColumn(
         "differing_records", F.when(F.col("lenient_ok") & F.col("strict_ok"), F.col("differing_records"))

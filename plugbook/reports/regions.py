@@ -89,10 +89,11 @@ def cars_per_utility(vehicles: DataFrame) -> DataFrame:
     """
     lists = count_by(vehicles, ["electric_utility"], "cars")
     pieces = F.transform(F.split("electric_utility", UTILITY_SEPARATOR), strip_white_space)
+    # A plain explode makes Spark split every car's list again below the count, to drop empty ones early.
     named = lists.select("cars", F.array_remove(F.array_distinct(pieces), "").alias("utilities")).select(
-        "cars", F.size("utilities").alias("sharers"), F.explode("utilities").alias("utility")
+        "cars", F.size("utilities").alias("sharers"), F.explode_outer("utilities").alias("utility")
     )
-    return named.groupBy("utility").agg(
+    return named.dropna(subset=["utility"]).groupBy("utility").agg(
         F.sum("cars").alias("num_cars"),
         F.sum(F.when(F.col("sharers") == 1, F.col("cars")).otherwise(0)).alias("sole_cars"),
         F.sum(F.col("cars") / F.col("sharers")).alias("apportioned_cars"),

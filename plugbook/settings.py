@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -20,3 +22,31 @@ MAX_BROADCAST_BYTES = Setting("spark.plugbook.maxBroadcastBytes", 64 * 1024 * 10
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.plugbook.hotKeyRows", 100_000)
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
+    """Fill in, for the duration of a block, those settings that the session has not set itself."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def compilable_stages(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark split up a stage whose generated method is too long for the JVM to compile.
+
+    Converting all vehicle columns in one method passes HotSpot's limit of 8000 bytes, beyond which
+    it is only interpreted and runs at less than half the speed.
+    """
+    return session_defaults(spark, {"spark.sql.codegen.hugeMethodLimit": 8000})
+
+
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """List many paths with one task per core. Spark's default is one per path."""
+    cores = spark.sparkContext.defaultParallelism
+    return session_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})

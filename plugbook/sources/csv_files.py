@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plugbook.functions.csv import field_text, has_odd_quotes, header_names, header_positions, split_fields
+from plugbook.functions.csv import field_values, has_odd_quotes, header_names, header_positions
 from plugbook.operators.joins import lookup, union_all
 from plugbook.schema import COLUMNS, HEADERS
 from plugbook.workspace import Measured, checkpoint, measure, measure_stored
@@ -25,6 +25,7 @@ BLOCK = ("file_id", "block")
 LINES_PER_BLOCK = 65_536
 # Spark cannot hold a much longer value, so a quote that stays open for longer was never meant to.
 MAX_QUOTED_BYTES = 1 << 30
+FILE_COLUMNS = ("file_id", "num_lines", "num_records", "continuation_lines", "valid_utf8", "unclosed_quote", "header")
 
 
 @dataclass(frozen=True)
@@ -37,12 +38,13 @@ class Dialect:
 class CsvFiles:
     """A set of CSV files, split into records.
 
-    `files` has one row per file: `file_id`, `num_lines`, `valid_utf8`, `unclosed_quote`, the
-    `header` names, which are null if it has no record, and the `header_lines` that they span.
+    `files` has one row per file: `file_id`, `num_lines`, `num_records` with the header,
+    `continuation_lines` that follow a quoted line break, `valid_utf8`, `unclosed_quote`, and the
+    `header` names, which are null if it has no record.
 
-    `records` has one row per data record: `file_id`, its `fields`, the `num_lines` it spans, and
-    from its file the `header_width`, the `positions` of the vehicle columns, and whether the file
-    is `readable`, that is, valid UTF-8 with every quote closed.
+    `records` has one row per data record: `file_id`, its `fields`, and from its file the
+    `header_width`, the `positions` of the vehicle columns, and whether the file is `readable`,
+    that is, valid UTF-8 with every quote closed.
     """
 
     files: DataFrame
@@ -52,12 +54,12 @@ class CsvFiles:
 
 def columns_by_name() -> list[Column]:
     """The vehicle columns of `CsvFiles.records` as text, bound by their file's header."""
-    return [field_text(F.col("fields"), F.col("positions")[index]).alias(name) for index, name in enumerate(COLUMNS)]
+    return [F.expr(f"get(fields, positions[{index}]) AS {name}") for index, name in enumerate(COLUMNS)]
 
 
 def columns_by_position() -> list[Column]:
     """The vehicle columns of `CsvFiles.records` as text, taken in table order."""
-    return [field_text(F.col("fields"), index).alias(name) for index, name in enumerate(COLUMNS)]
+    return [F.expr(f"get(fields, {index}) AS {name}") for index, name in enumerate(COLUMNS)]
 
 
 def header_binding(header: Column) -> list[Column]:
@@ -77,24 +79,24 @@ def from_lines(lines: DataFrame, dialect: Dialect = Dialect(), file_ids: DataFra
     `file_ids` can name further files that have no lines.
     """
     blocks = checkpoint(_summarise_blocks(lines))
-    plain_blocks = blocks.where(~F.col("has_breaks"))
-    openers = _one_record_per_line(plain_blocks.withColumnsRenamed({"first_line_no": "line_no", "first_line": "line"}))
+    first_line = F.struct("block", F.col("first_line_no").alias("line_no"), F.col("first_line").alias("record"))
+    is_plain = ~F.col("has_breaks") & (F.col("filled_lines") > 0)
+    of_plain_blocks = {"num_records": F.col("filled_lines"), "continuation_lines": F.lit(0), "first_record": first_line}
+    parts = [blocks.withColumns({name: F.when(is_plain, value) for name, value in of_plain_blocks.items()})]
+    if file_ids is not None:
+        parts.append(file_ids)
 
     with_breaks = measure_stored(blocks.where("has_breaks").select(*BLOCK, "odd_before", "unclosed_quote"))
     if with_breaks.rows:
-        joined = checkpoint(_join_quoted_breaks(lookup(lines, with_breaks, BLOCK, "inner")))
-        records = _one_record_per_line(lookup(lines, with_breaks, BLOCK, "anti")).unionByName(joined)
-        openers = openers.unionByName(joined)
+        joined = _join_quoted_breaks(lookup(lines, with_breaks, BLOCK, "inner"))
+        records = union_all([_one_record_per_line(lookup(lines, with_breaks, BLOCK, "anti")), joined])
+        itself = F.struct("block", "line_no", "record").alias("first_record")
+        parts.append(joined.select("file_id", "continuation_lines", F.lit(1).alias("num_records"), itself))
     else:
         records = _one_record_per_line(lines)
 
-    totals = blocks if file_ids is None else union_all([blocks, file_ids])
-    files = measure(_summarise_files(totals, openers, dialect))
-    return CsvFiles(
-        files.frame.select("file_id", "num_lines", "valid_utf8", "unclosed_quote", "header", "header_lines"),
-        _data_records(records, files, dialect),
-        dialect,
-    )
+    files = measure(_summarise_files(union_all(parts), dialect))
+    return CsvFiles(files.frame.select(*FILE_COLUMNS), _data_records(records, files, dialect), dialect)
 
 
 def _summarise_blocks(lines: DataFrame) -> DataFrame:
@@ -102,6 +104,7 @@ def _summarise_blocks(lines: DataFrame) -> DataFrame:
     filled_line_no = F.when(line != "", F.col("line_no"))
     blocks = lines.groupBy(*BLOCK).agg(
         F.count("*").alias("num_lines"),
+        F.count(filled_line_no).alias("filled_lines"),
         F.sum(F.octet_length(line)).alias("num_bytes"),
         F.count_if(has_odd_quotes(line)).alias("odd_lines"),
         F.bool_and(F.is_valid_utf8(line)).alias("valid_utf8"),
@@ -123,9 +126,7 @@ def _summarise_blocks(lines: DataFrame) -> DataFrame:
 
 
 def _one_record_per_line(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line") != "").select(
-        *BLOCK, "line_no", F.col("line").alias("record"), F.lit(1).cast("bigint").alias("num_lines")
-    )
+    return lines.where(F.col("line") != "").select(*BLOCK, "line_no", F.col("line").alias("record"))
 
 
 def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
@@ -135,9 +136,8 @@ def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
     """
     is_odd = has_odd_quotes(F.col("line")).cast("int")
     so_far = Window.partitionBy(*BLOCK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = lines.withColumn("is_odd", is_odd).withColumn(
-        "odd_before", F.col("odd_before") + F.sum("is_odd").over(so_far) - F.col("is_odd")
-    )
+    odd_before = F.col("odd_before") + F.sum("is_odd").over(so_far) - F.col("is_odd")
+    marked = checkpoint(lines.withColumn("is_odd", is_odd).withColumn("odd_before", odd_before))
     continues = F.col("odd_before") % 2 == 1
     spans_lines = continues | (F.col("is_odd") == 1)
 
@@ -146,25 +146,24 @@ def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
     spanning = (
         marked.where(spans_lines)
         .groupBy("file_id", F.shiftright("odd_before", 1))
-        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.count("*").alias("num_lines"))
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.count_if(continues).alias("continuation_lines"))
     )
     pieces = F.col("pieces")
-    return _one_record_per_line(marked.where(~spans_lines)).unionByName(
-        spanning.select(
-            "file_id",
-            pieces[0]["block"].alias("block"),
-            pieces[0]["line_no"].alias("line_no"),
-            F.array_join(pieces["line"], "\n").alias("record"),
-            "num_lines",
-        )
+    joined = spanning.select(
+        "file_id",
+        pieces[0]["block"].alias("block"),
+        pieces[0]["line_no"].alias("line_no"),
+        F.array_join(pieces["line"], "\n").alias("record"),
+        "continuation_lines",
     )
+    return union_all([_one_record_per_line(marked.where(~spans_lines)), joined])
 
 
-def _summarise_files(blocks: DataFrame, openers: DataFrame, dialect: Dialect) -> DataFrame:
-    """One row per file. `openers` are records, among them the first of each block."""
-    candidates = openers.select("file_id", F.struct("block", "line_no", "record", "num_lines").alias("first_record"))
-    files = union_all([blocks, candidates]).groupBy("file_id").agg(
-        F.coalesce(F.sum("num_lines"), F.lit(0)).alias("num_lines"),
+def _summarise_files(parts: DataFrame, dialect: Dialect) -> DataFrame:
+    """Add up what is known about parts of each file; a part has null for what it does not know."""
+    counts = ("num_lines", "num_records", "continuation_lines")
+    files = parts.groupBy("file_id").agg(
+        *(F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in counts),
         F.coalesce(F.bool_and("valid_utf8"), F.lit(True)).alias("valid_utf8"),
         F.coalesce(F.bool_or("unclosed_quote"), F.lit(False)).alias("unclosed_quote"),
         F.min("first_record").alias("first_record"),
@@ -173,7 +172,6 @@ def _summarise_files(blocks: DataFrame, openers: DataFrame, dialect: Dialect) ->
         {
             "header": header_names(F.col("first_record.record"), dialect.separator),
             "header_line_no": F.col("first_record.line_no"),
-            "header_lines": F.coalesce("first_record.num_lines", F.lit(0)),
             "readable": F.col("valid_utf8") & ~F.col("unclosed_quote"),
         }
     )
@@ -185,5 +183,5 @@ def _data_records(records: DataFrame, files: Measured, dialect: Dialect) -> Data
     bound = lookup(records, files.select("file_id", "header_line_no", *from_file), ["file_id"], "inner")
     if dialect.has_header:
         bound = bound.where(F.col("line_no") != F.col("header_line_no"))
-    fields = split_fields(F.col("record"), dialect.separator)
-    return bound.select("file_id", fields.alias("fields"), "num_lines", *from_file)
+    fields = field_values(F.col("record"), dialect.separator)
+    return bound.select("file_id", fields.alias("fields"), *from_file)

@@ -7,12 +7,14 @@ may come cut at line ends into pieces named `<name>.part-<number>`, which are re
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plugbook.functions.text import is_one_of
+from plugbook.settings import few_listing_tasks
 from plugbook.sources.csv_files import CsvFiles, Dialect, from_lines
 from plugbook.sources.folder import existing_path, literal_path
 from plugbook.workspace import local_frame
@@ -30,25 +32,27 @@ class Landing:
         self.spark = spark
         self.path = existing_path(spark, path).path
         _pin_split_size(spark)
-        self._text = spark.read.text(literal_path(self.path), recursiveFileLookup=True)
+        with few_listing_tasks(spark):
+            self._text = spark.read.text(literal_path(self.path), recursiveFileLookup=True)
+        # Spark's file index holds this list anyway. Unlike a scan, it also knows the empty files.
+        self._file_ids = {re.sub(PIECE_SUFFIX, "", uri).replace(":///", ":/", 1) for uri in self._text.inputFiles()}
 
     def listing(self) -> DataFrame:
-        """One row per delivery, empty ones included: its `file_id` and its `name` within the folder."""
-        uris = {re.sub(PIECE_SUFFIX, "", uri).replace(":///", ":/", 1) for uri in self._text.inputFiles()}
-        rows = [(uri, unquote(uri).removeprefix(f"{self.path}/")) for uri in sorted(uris)]
+        """One row per delivery: its `file_id`, and its `name` within the folder."""
+        rows = [(uri, unquote(uri).removeprefix(f"{self.path}/")) for uri in self._file_ids]
         return local_frame(self.spark, rows, "file_id string, name string")
 
-    def lines(self, file_ids: Sequence[str] | None = None) -> DataFrame:
+    def lines(self, file_ids: Collection[str] | None = None) -> DataFrame:
         """The lines of all deliveries, or of the given ones; the other files are not opened."""
         located = locate_lines(self._text)
-        return number_lines(located if file_ids is None else located.where(F.col("file_id").isin(list(file_ids))))
+        if file_ids is not None and not self._file_ids.issubset(file_ids):
+            located = located.where(is_one_of("file_id", file_ids))
+        return number_lines(located)
 
-    def read(self, file_ids: Sequence[str] | None = None, dialect: Dialect = Dialect()) -> CsvFiles:
+    def read(self, file_ids: Collection[str] | None = None, dialect: Dialect = Dialect()) -> CsvFiles:
         """All deliveries, or the given ones, split into records."""
-        if file_ids is None:
-            expected = self.listing().select("file_id")
-        else:
-            expected = local_frame(self.spark, [(file_id,) for file_id in file_ids], "file_id string")
+        file_ids = self._file_ids if file_ids is None else file_ids
+        expected = local_frame(self.spark, [(file_id,) for file_id in file_ids], "file_id string")
         return from_lines(self.lines(file_ids), dialect, expected)
 
 

@@ -24,7 +24,8 @@ from pyspark.sql.types import StructField, StructType
 
 from plugbook.operators.joins import union_all
 from plugbook.schema import VEHICLES
-from plugbook.sources.folder import Folder, existing_path
+from plugbook.settings import compilable_stages
+from plugbook.sources.folder import Folder, existing_path, literal_path
 from plugbook.workspace import local_frame
 
 _MAX_VERSIONS = 10**9
@@ -121,7 +122,8 @@ class Table:
             # Gathers each partition's rows into few files, and splits a hot partition over tasks.
             rows = rows.hint("rebalance", *partition_by)
         folder = self.folder.new_child("data")
-        rows.write.parquet(self.folder.resolve(folder), partitionBy=partition_by, compression="snappy")
+        with compilable_stages(rows.sparkSession):
+            rows.write.parquet(self.folder.resolve(folder), partitionBy=partition_by, compression="snappy")
         if expected_rows is not None:
             self.check_count([folder], expected_rows)
         return folder
@@ -162,7 +164,7 @@ class Table:
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self.folder.resolve, folders))
+        return self.spark.read.schema(schema).parquet(*(literal_path(self.folder.resolve(name)) for name in folders))
 
 
 def _version_file(number: int) -> str:

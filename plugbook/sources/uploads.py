@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugbook.functions.csv import RECORD, has_odd_quotes, header_names, split_fields
+from plugbook.functions.csv import RECORD, field_values, has_odd_quotes, header_names
 from plugbook.functions.lines import count_lines
 from plugbook.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
-from plugbook.sources.csv_files import CsvFiles, Dialect, header_binding
+from plugbook.sources.csv_files import FILE_COLUMNS, CsvFiles, Dialect, header_binding
 from plugbook.workspace import checkpoint
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -24,35 +24,34 @@ def from_uploads(uploads: DataFrame, dialect: Dialect = Dialect()) -> CsvFiles:
 
     An upload holds its own header, so this needs no join. Line breaks within quotes keep their kind.
     """
-    text = F.col("text")
+    text, records = F.col("text"), F.col("records")
     body = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    first_record = F.nullif(F.regexp_extract(body, RECORD, 0), F.lit(""))
-    decoded = uploads.select(F.col("upload_id").alias("file_id"), utf8_text(F.col("content")).alias("text")).select(
-        "file_id",
-        body.alias("body"),
-        count_lines(text).alias("num_lines"),
-        text.isNotNull().alias("valid_utf8"),
-        F.coalesce(has_odd_quotes(text), F.lit(False)).alias("unclosed_quote"),
-        header_names(first_record, dialect.separator).alias("header"),
-        F.coalesce(count_lines(first_record), F.lit(0)).alias("header_lines"),
+    texts = uploads.select(F.col("upload_id").alias("file_id"), utf8_text(F.col("content")).alias("text"))
+    split = texts.withColumn("records", F.regexp_extract_all(body, F.lit(RECORD), 0)).withColumns(
+        {
+            "num_lines": count_lines(text),
+            "num_records": F.array_size(records).cast("bigint"),
+            "continuation_lines": count_lines(F.array_join(records, "\n")) - F.array_size(records),
+            "valid_utf8": text.isNotNull(),
+            "unclosed_quote": F.coalesce(has_odd_quotes(text), F.lit(False)),
+            "header": header_names(F.get(records, 0), dialect.separator),
+        }
     )
-    files = checkpoint(decoded.drop("body"))
-
-    is_large = F.col("num_lines") > HOT_KEY_ROWS.get(uploads.sparkSession)
-    if files.where(is_large).isEmpty():
-        records = _records(decoded, dialect)
-    else:
-        spread = _records(decoded.where(is_large), dialect).repartition(SHUFFLE_PARTITIONS.get(uploads.sparkSession))
-        records = _records(decoded.where(~is_large), dialect).unionByName(spread)
-
-    record = F.col("record")
-    split = records.withColumns({"fields": split_fields(record, dialect.separator), "num_lines": count_lines(record)})
-    return CsvFiles(files, split.drop("record"), dialect)
-
-
-def _records(decoded: DataFrame, dialect: Dialect) -> DataFrame:
-    bound = decoded.select(
-        "file_id", "body", *header_binding(F.col("header")), (~F.col("unclosed_quote")).alias("readable")
-    )
-    records = bound.select("*", F.posexplode(F.regexp_extract_all("body", F.lit(RECORD), 0)).alias("index", "record"))
-    return records.where(F.col("index") >= int(dialect.has_header)).drop("body", "index")
+    files = checkpoint(split.select(*FILE_COLUMNS, F.spark_partition_id().alias("task")))
+
+    bound = split.select("file_id", "records", *header_binding(F.col("header")), (~F.col("unclosed_quote")).alias("readable"))
+    # The outer explode keeps Spark from splitting each upload once more, only to skip empty ones.
+    exploded = bound.select("*", F.posexplode_outer(records).alias("index", "record"))
+    data_records = exploded.where(F.col("index") >= int(dialect.has_header)).drop("records", "index")
+    if _is_unbalanced(files):
+        data_records = data_records.repartition(SHUFFLE_PARTITIONS.get(uploads.sparkSession))
+    with_fields = data_records.withColumn("fields", field_values(F.col("record"), dialect.separator))
+    return CsvFiles(files.drop("task"), with_fields.drop("record"), dialect)
+
+
+def _is_unbalanced(files: DataFrame) -> bool:
+    """Whether one task, say that of a very large upload, holds far more than a core's share of lines."""
+    spark = files.sparkSession
+    per_task = files.groupBy("task").agg(F.coalesce(F.sum("num_lines"), F.lit(0)).alias("num_lines"))
+    most, total = per_task.agg(F.max("num_lines"), F.sum("num_lines")).collect()[0]
+    return bool(total) and most > max(HOT_KEY_ROWS.get(spark), 2 * total / spark.sparkContext.defaultParallelism)

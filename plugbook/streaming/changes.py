@@ -13,10 +13,11 @@ from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 from plugbook.functions.dates import MICROS_PER_HOUR, utc_date
 from plugbook.history.changes import ADD, EFFECT_ORDER, REMOVE, is_removal, latest_changes
 from plugbook.operators.joins import join_on, lookup
+from plugbook.operators.ranking import first_per_group
 from plugbook.plans.reporting import CITY
 from plugbook.schema import CHANGES, COLUMNS, VEHICLE_ID
-from plugbook.settings import SHUFFLE_PARTITIONS
-from plugbook.sources.folder import Folder
+from plugbook.settings import SHUFFLE_PARTITIONS, few_listing_tasks
+from plugbook.sources.folder import Folder, literal_path
 from plugbook.sources.keyed_table import KeyedTable
 from plugbook.sources.table import Mark
 from plugbook.streaming.job import StreamJob
@@ -144,19 +145,26 @@ class FeedArchive(StreamJob):
     def stream(self, source: str) -> DataFrame:
         return self.read_parquet(source, CHANGES).withColumn(PUBLISHED_DAY, utc_date(F.col("published_at")))
 
+    def archive(self) -> Folder:
+        return Folder(self.spark, f"{self.folder}/archive")
+
     def apply(self, batch: DataFrame, mark: Mark) -> None:
-        archive = Folder(self.spark, f"{self.folder}/archive")
+        archive = self.archive()
         days = batch.select(F.col(PUBLISHED_DAY).cast("string")).distinct().collect()
         known_days = {f"{PUBLISHED_DAY}={day}" for (day,) in days}.intersection(archive.children("."))
 
-        changes = batch.dropDuplicates(["change_id"])
+        changes = first_per_group(batch, ["change_id"], ["published_at"])
         if known_days:
-            archived = self.spark.read.schema(CHANGES).parquet(*map(archive.resolve, known_days))
+            archived = self._read(CHANGES, *(f"{archive.path}/{day}" for day in known_days))
             changes = changes.join(archived.select("change_id"), "change_id", "anti")
         # Ranges keep a day's rows in few files, yet split a very busy day over several tasks.
         by_day = changes.repartitionByRange(SHUFFLE_PARTITIONS.get(self.spark), PUBLISHED_DAY, "change_id")
         by_day.write.parquet(archive.path, mode="append", partitionBy=PUBLISHED_DAY)
 
     def result(self) -> DataFrame:
-        archive = Folder(self.spark, f"{self.folder}/archive")
-        return self.spark.read.schema(ARCHIVE).parquet(archive.path) if archive.exists() else local_frame(self.spark, [], ARCHIVE)
+        archive = self.archive()
+        return self._read(ARCHIVE, archive.path) if archive.exists() else local_frame(self.spark, [], ARCHIVE)
+
+    def _read(self, schema: StructType, *paths: str) -> DataFrame:
+        with few_listing_tasks(self.spark):
+            return self.spark.read.schema(schema).parquet(*map(literal_path, paths))

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from plugbook.settings import few_listing_tasks, session_defaults
 from plugbook.sources.folder import existing_path, literal_path
 from plugbook.sources.table import Mark
 
@@ -60,12 +59,14 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(self._apply_marked)
         )
-        with _session_defaults(self.spark, STATE_DEFAULTS):
+        # A query keeps the settings that it was started with.
+        with session_defaults(self.spark, STATE_DEFAULTS):
             return writer.start()
 
     def catch_up(self, source: str) -> None:
         """Process everything that has arrived since the last run, and stop."""
-        self.start(source).awaitTermination()
+        with few_listing_tasks(self.spark):
+            self.start(source).awaitTermination()
 
     def read_parquet(self, source: str, schema: StructType) -> DataFrame:
         return self.spark.readStream.options(**self._read_options).schema(schema).parquet(source)
@@ -77,16 +78,3 @@ class StreamJob(ABC):
         # Batch numbers belong to a checkpoint, and so does the query id.
         query_id = self.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
         self.apply(batch, Mark(f"stream {query_id}", batch_id))
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment; a query keeps those it was started with."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
