@@ -87,7 +87,7 @@ def _deduplicate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite the table's small files as large ones."""
+    """Merge the small folders that frequent loads leave in the table."""
     maintenance.compact(Table(spark, options.table))
 
 

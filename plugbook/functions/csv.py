@@ -23,6 +23,13 @@ def has_odd_quotes(line: Column) -> Column:
     return occurrences(line, QUOTE) % 2 == 1
 
 
+def is_well_quoted(record: Column, separator: str = ",") -> Column:
+    """Whether every quote in `record` encloses a whole field or is doubled within one."""
+    escaped = _escape(separator)
+    field = rf'(?:"(?:[^"]++|"")*+"|[^"{escaped}]*+)'
+    return record.rlike(rf"\A{field}(?:{escaped}{field})*+\z")
+
+
 def field_values(record: Column, separator: str = ",") -> Column:
     """The unquoted fields of a data record. An empty field, quoted or not, is null."""
     return F.transform(_split(record, separator), lambda field: F.when(field != "", _unescape(field)))
@@ -41,13 +48,17 @@ def header_positions(names: Column, wanted: Sequence[str]) -> Column:
 
 def _split(record: Column, separator: str) -> Column:
     """The fields without their enclosing quotes. Most records have none, and skip the pattern."""
-    if len(separator) != 1 or separator.isalnum() or separator in '"\r\n':
-        raise ValueError(f"The separator must be one punctuation or blank character, not {separator!r}")
-    escaped = "\\" + separator
+    escaped = _escape(separator)
     field = rf'"?((?<=")(?:[^"]++|"")*+|[^{escaped}]*+)"?{escaped}'
     quoted = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(field), 1)
     return F.when(record.contains(QUOTE), quoted).otherwise(F.split(record, escaped))
 
 
+def _escape(separator: str) -> str:
+    if len(separator) != 1 or separator.isalnum() or separator in '"\r\n':
+        raise ValueError(f"The separator must be one punctuation or blank character, not {separator!r}")
+    return "\\" + separator
+
+
 def _unescape(field: Column) -> Column:
     return F.replace(field, F.lit(QUOTE * 2), F.lit(QUOTE))

@@ -2,51 +2,71 @@
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import islice
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plugbook.workspace import checkpoint
+from plugbook.operators.joins import lookup
+from plugbook.workspace import Measured, measure, written_table
+
+# A task follows links within this many Arrow batches at a time, by default a million edges.
+BATCHES_PER_CHUNK = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the undirected `edges` (`a`, `b`) with its `component`, one of its nodes.
 
-    Each step merges every node into whichever of itself and its neighbours hashes lowest. That
-    shrinks any graph, a long chain included, by a constant factor on average, so the number of
-    steps is logarithmic (Bögeholz, Brand and Todor, "In-database connected component analysis",
+    Each step merges every node into the lowest-hashing node that it is seen to be connected to.
+    That shrinks any graph, a long chain included, by a constant factor on average, so the number
+    of steps is logarithmic (Bögeholz, Brand and Todor, "In-database connected component analysis",
     2020). Nodes that only have an edge to themselves are left out.
     """
-    merges = []
-    edges = _distinct_edges(edges)
-    for step in count():
-        if edges.isEmpty():
-            break
-        merged = checkpoint(_lowest_neighbour(edges, step))
-        merges.append(merged)
-        edges = _distinct_edges(_relabel(_relabel(edges, "a", merged), "b", merged))
-
-    if not merges:
-        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    merges: list[Measured] = []
+    # Spark's size estimate passes through a checkpoint and would be cubed in every step, until
+    # planning never ends. A written table starts again from its real size.
+    while not (edges := written_table(_distinct_edges(edges), "edges")).isEmpty():
+        merges.append(measure(_lowest_connected(edges, seed=len(merges))))
+        for end in ("a", "b"):
+            edges = lookup(edges, merges[-1].select(F.col("node").alias(end), "component"), [end], "inner")
+            edges = edges.withColumn(end, F.col("component")).drop("component")
+
     # Going backwards joins the small late steps first.
-    labels = merges.pop()
+    labels = merges.pop().frame if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
-        labels = _relabel(merged, "component", labels)
+        later = labels.toDF("component", "later_component")
+        labels = merged.frame.join(later, "component", "left").select(
+            "node", F.coalesce("later_component", "component").alias("component")
+        )
     return labels
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpoint(ordered.where(F.col("a") != F.col("b")).distinct())
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _lowest_neighbour(edges: DataFrame, step: int) -> DataFrame:
-    lower_end = F.least(*(F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("node")) for end in "ab"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("lower_end"))
-    return ends.groupBy("node").agg(F.min("lower_end")["node"].alias("component"))
+def _lowest_connected(edges: DataFrame, seed: int) -> DataFrame:
+    """For each `node`, the lowest-hashing `component` that some chunk of edges connects it to."""
+    batches_per_chunk = BATCHES_PER_CHUNK
 
+    def within_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while chunk := list(islice(batches, batches_per_chunk)):
+            links = pd.concat(chunk)
+            ends = pd.concat([links[[end, f"hash_{end}"]].set_axis(["node", "hash"], axis=1) for end in "ab"])
+            nodes = pd.Index(ends.drop_duplicates("node").sort_values("hash")["node"])
+            a, b = nodes.get_indexer(links["a"]), nodes.get_indexer(links["b"])
+            root = np.arange(len(nodes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pd.DataFrame({"a": nodes, "b": nodes[root]})
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    replacements = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    return rows.join(replacements, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+    hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    roots = hashed.mapInPandas(within_chunks, edges.schema).toDF("node", "root")
+    lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "root"), "root"))
+    return roots.groupBy("node").agg(lowest["root"].alias("component"))

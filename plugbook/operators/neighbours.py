@@ -2,23 +2,27 @@
 
 Space is cut into cubes as wide as the distance, and neighbouring cubes are paired. A pair that is
 wholly within the distance is settled by one addition, and one wholly beyond it is dropped. Other
-pairs are halved along each axis until they are settled or both cubes hold only a few points, which
-are then compared one by one. In a crowded area only the rim of each circle is ever looked at
+pairs are halved along each axis until they are settled or both cubes are leaves of a few hundred
+points, which NumPy then compares. In a crowded area only the rim of each circle is ever looked at
 closely (the dual-tree method of Gray and Moore, "N-body problems in statistical learning", 2000).
 """
 
 from __future__ import annotations
 
-from itertools import product
+from collections.abc import Iterator
+from itertools import pairwise, product, starmap
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugbook.operators.joins import lookup, union_all
-from plugbook.workspace import checkpoint
+from plugbook.settings import SHUFFLE_PARTITIONS
+from plugbook.workspace import checkpoint, measure
 
 AXES = ("x", "y", "z")
-MAX_SITES_PER_LEAF = 64
+MAX_SITES_PER_LEAF = 512
 # Points that share a cube after this many halvings count as one site, which bounds the descent.
 _FINEST_LEVEL = 32
 _SETTLED, _LEAVES, _OPEN = "settled", "leaves", "open"
@@ -31,16 +35,18 @@ def weight_within(points: DataFrame, weight: str, distance: float, name: str) ->
     """
     scale = 2.0**_FINEST_LEVEL / distance
     located = checkpoint(points.withColumn("site", F.struct(*(F.floor(F.col(a) * scale).alias(a) for a in AXES))))
-    sites = checkpoint(located.groupBy("site").agg(*(F.avg(a).alias(a) for a in AXES), F.sum(weight).alias("weight")))
+    sites = located.groupBy("site").agg(*(F.avg(axis).alias(axis) for axis in AXES), F.sum(weight).alias("weight"))
+    sites = checkpoint(sites.withColumn("site_id", F.monotonically_increasing_id()))
 
-    levels = [_classify(_neighbouring_cubes(sites), 0, distance)]
+    levels = [_classify(_neighbouring_cubes(sites), distance)]
     while not levels[-1].where(F.col("state") == _OPEN).isEmpty():
-        levels.append(_classify(_halved_cubes(levels[-1], sites, len(levels)), len(levels), distance))
+        levels.append(_classify(_halved_cubes(levels[-1], sites, len(levels)), distance))
 
     pairs = union_all(levels)
     members = sites.withColumn("cube", F.explode(F.array(*(_cube(level) for level in range(len(levels))))))
     found = _from_settled_pairs(pairs, members).unionByName(_from_leaf_pairs(pairs, members, distance))
-    return located.join(found.groupBy("site").agg(F.sum("weight").alias(name)), "site").drop("site")
+    totals = found.groupBy("site_id").agg(F.sum("weight").alias(name))
+    return located.join(sites.select("site", "site_id").join(totals, "site_id"), "site").drop("site", "site_id")
 
 
 def _cube(level: int) -> Column:
@@ -70,7 +76,7 @@ def _halved_cubes(pairs: DataFrame, sites: DataFrame, level: int) -> DataFrame:
     return parents.join(cubes.toDF("cube", "a"), "cube").join(cubes.toDF("other", "b"), "other")
 
 
-def _classify(pairs: DataFrame, level: int, distance: float) -> DataFrame:
+def _classify(pairs: DataFrame, distance: float) -> DataFrame:
     """Keep the pairs of nodes `a` and `b` that come within `distance`, and say what they still need."""
     a, b = F.col("a"), F.col("b")
     gaps = [F.greatest(a[f"low_{i}"] - b[f"high_{i}"], b[f"low_{i}"] - a[f"high_{i}"], F.lit(0.0)) for i in AXES]
@@ -81,9 +87,7 @@ def _classify(pairs: DataFrame, level: int, distance: float) -> DataFrame:
         .otherwise(_OPEN)
     )
     near = pairs.where(_is_within(gaps, distance))
-    return checkpoint(
-        near.select(a["cube"].alias("cube"), b["cube"].alias("other"), b["weight"].alias("weight"), state.alias("state"))
-    )
+    return checkpoint(near.select("a.cube", b["cube"].alias("other"), "b.weight", state.alias("state")))
 
 
 def _is_within(differences: list[Column], distance: float) -> Column:
@@ -92,18 +96,33 @@ def _is_within(differences: list[Column], distance: float) -> Column:
 
 def _from_settled_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
     totals = pairs.where(F.col("state") == _SETTLED).groupBy("cube").agg(F.sum("weight").alias("weight"))
-    return lookup(members.select("site", "cube"), totals, ["cube"], "inner").drop("cube")
+    return lookup(members.select("site_id", "cube"), totals, ["cube"], "inner").drop("cube")
 
 
 def _from_leaf_pairs(pairs: DataFrame, members: DataFrame, distance: float) -> DataFrame:
     leaf_pairs = pairs.where(F.col("state") == _LEAVES).select("cube", "other")
     # Pairs come in both directions, so `cube` names every leaf. No larger cube is collected.
-    leaves = (
+    leaves = measure(
         lookup(members, leaf_pairs.select("cube").distinct(), ["cube"], "semi")
         .groupBy("cube")
-        .agg(F.collect_list(F.struct("site", *AXES, "weight")).alias("sites"))
+        .agg(F.collect_list(F.struct("site_id", *AXES, "weight")).alias("sites"))
     )
-    both = leaf_pairs.join(leaves.toDF("other", "other_sites"), "other").join(leaves, "cube")
-    compared = both.select(F.explode("sites").alias("a"), "other_sites").select("a", F.explode("other_sites").alias("b"))
-    near = compared.where(_is_within([F.col("a")[i] - F.col("b")[i] for i in AXES], distance))
-    return near.select("a.site", "b.weight")
+    other_leaves = leaves.select(F.col("cube").alias("other"), F.col("sites").alias("other_sites"))
+    # A pair is a few bytes but much work, so Spark must not size these tasks by their bytes.
+    spread = leaf_pairs.repartition(SHUFFLE_PARTITIONS.get(pairs.sparkSession), "cube")
+    both = lookup(lookup(spread, leaves, ["cube"], "inner"), other_leaves, ["other"], "inner")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, other = batch["sites"], batch["other_sites"]
+            a, b = (np.column_stack([side.values.field(axis) for axis in AXES]) for side in (own, other))
+            weights, found = other.values.field("weight").to_numpy().astype(float), np.zeros(len(a))
+            for mine, theirs in zip(*(starmap(slice, pairwise(side.offsets.to_numpy())) for side in (own, other))):
+                # Measuring from a nearby point keeps the expanded square |p|² - 2pq + |q|² precise.
+                p, q = a[mine] - a[mine.start], b[theirs] - a[mine.start]
+                slack = distance**2 - (p * p).sum(axis=1, keepdims=True)
+                found[mine] = ((q * q).sum(axis=1) - 2 * p @ q.T <= slack) @ weights[theirs]
+            site_ids, site_of = np.unique(own.values.field("site_id"), return_inverse=True)
+            yield pa.record_batch({"site_id": site_ids, "weight": np.bincount(site_of, found).astype(np.int64)})
+
+    return both.select("sites", "other_sites").mapInArrow(compare, "site_id bigint, weight bigint")

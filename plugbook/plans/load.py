@@ -84,7 +84,7 @@ def load_files(table: Table, csv: CsvFiles, rules: LoadRules = LoadRules(), mark
     if totals.rejected_rows:
         folders.append(_withdraw_rejected_rows(table, folder, ledger))
         table.check_count(folders, totals.table_rows)
-    table.commit([*table.version.data, *folders], ledger_folder, mark)
+    table.commit([*table.version.data, *folders], [*table.version.ledger, ledger_folder], mark)
 
     log.info("Loaded %d rows from %d files into %s", totals.table_rows, totals.files, table.folder.path)
     if totals.problems:
@@ -143,7 +143,8 @@ def _outcomes(table: Table, folder: str, csv: CsvFiles, rules: LoadRules) -> Dat
     counted = F.col("num_records" if rules.count_records else "num_lines")
     csv_rows = F.when(F.col("valid_utf8"), counted - int(csv.dialect.has_header))
     written_rows = F.coalesce("written_rows", F.lit(0))
-    verdict = _verdict(csv_rows, written_rows)
+    data_records = F.greatest(F.col("num_records") - int(csv.dialect.has_header), F.lit(0))
+    verdict = _verdict(csv_rows, data_records, written_rows)
     is_kept = verdict["status"].isin([OK, MISMATCH] if rules.keep_mismatched else [OK])
     return files.select(
         "file_id",
@@ -156,15 +157,16 @@ def _outcomes(table: Table, folder: str, csv: CsvFiles, rules: LoadRules) -> Dat
     )
 
 
-def _verdict(csv_rows: Column, written_rows: Column) -> Column:
+def _verdict(csv_rows: Column, data_records: Column, written_rows: Column) -> Column:
     def outcome(status: str, error: Column) -> Column:
         return F.struct(F.lit(status).alias("status"), error.alias("error"))
 
     both_counts = F.format_string("the file counts %d rows, but %d were read", csv_rows, written_rows)
     return (
         F.when(~F.col("valid_utf8"), outcome(BAD_ENCODING, F.lit("the file is not valid UTF-8")))
-        .when(F.col("unclosed_quote"), outcome(FAILED, F.lit("a quote is never closed")))
+        .when(F.col("broken_quoting"), outcome(FAILED, F.lit("a quote is misplaced or never closed")))
         .when(F.col(_FAULT.name).isNotNull(), outcome(FAILED, F.col(_FAULT.name)))
+        .when(data_records != written_rows, outcome(FAILED, F.lit("the file changed while it was read")))
         .when(csv_rows != written_rows, outcome(MISMATCH, both_counts))
         .otherwise(outcome(OK, F.lit(None)))
     )

@@ -11,7 +11,7 @@ from plugbook.history.extracts import EXTRACT_DATE
 from plugbook.operators.joins import lookup, union_all
 from plugbook.operators.periods import Periods
 from plugbook.operators.ranking import count_by
-from plugbook.plans.load import FILE_ID
+from plugbook.plans.load import FILE_ID, read_ledger
 from plugbook.schema import COLUMNS, VEHICLE_ID
 from plugbook.sources.sinks import YEAR
 from plugbook.sources.table import RowCountMismatch, Table
@@ -19,6 +19,7 @@ from plugbook.workspace import checkpoint, measure_stored
 
 # Stored beside each row by `deduplicate`: how many rows it stands for.
 COPIES = StructField("copies", LongType())
+SMALL_FOLDER_BYTES = 1 << 30
 
 
 def merge_changes(table: Table, changes: DataFrame) -> None:
@@ -53,10 +54,16 @@ def deduplicate(table: Table) -> None:
     table.commit([repaired])
 
 
-def compact(table: Table) -> None:
-    """Rewrite the many small files that frequent appends leave as a few large ones."""
-    rows = table.read([FILE_ID])
-    table.replace(rows.hint("rebalance"), expected_rows=rows.count())
+def compact(table: Table, small_bytes: int = SMALL_FOLDER_BYTES) -> None:
+    """Merge the small folders that frequent loads leave, and their ledgers. Large ones stay as they are."""
+    data, ledger = table.version.data, table.version.ledger
+    small = [folder for folder in data if table.folder.size_bytes(folder) < small_bytes]
+    if len(small) > 1:
+        rows = table.read_folders(small, [FILE_ID])
+        data = [*(folder for folder in data if folder not in small), table.stage(rows.hint("rebalance"), rows.count())]
+    if len(ledger) > 1:
+        ledger = [table.stage_ledger(read_ledger(table))]
+    table.commit(data, ledger)
 
 
 def store_by_model_year(vehicles: DataFrame, table_path: str) -> Table:

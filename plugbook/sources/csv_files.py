@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plugbook.functions.csv import field_values, has_odd_quotes, header_names, header_positions
+from plugbook.functions.csv import field_values, has_odd_quotes, header_names, header_positions, is_well_quoted
 from plugbook.operators.joins import lookup, union_all
 from plugbook.schema import COLUMNS, HEADERS
 from plugbook.workspace import Measured, checkpoint, measure, measure_stored
@@ -25,7 +25,7 @@ BLOCK = ("file_id", "block")
 LINES_PER_BLOCK = 65_536
 # Spark cannot hold a much longer value, so a quote that stays open for longer was never meant to.
 MAX_QUOTED_BYTES = 1 << 30
-FILE_COLUMNS = ("file_id", "num_lines", "num_records", "continuation_lines", "valid_utf8", "unclosed_quote", "header")
+FILE_COLUMNS = ("file_id", "num_lines", "num_records", "continuation_lines", "valid_utf8", "broken_quoting", "header")
 
 
 @dataclass(frozen=True)
@@ -39,12 +39,12 @@ class CsvFiles:
     """A set of CSV files, split into records.
 
     `files` has one row per file: `file_id`, `num_lines`, `num_records` with the header,
-    `continuation_lines` that follow a quoted line break, `valid_utf8`, `unclosed_quote`, and the
+    `continuation_lines` that follow a quoted line break, `valid_utf8`, `broken_quoting`, and the
     `header` names, which are null if it has no record.
 
     `records` has one row per data record: `file_id`, its `fields`, and from its file the
     `header_width`, the `positions` of the vehicle columns, and whether the file is `readable`,
-    that is, valid UTF-8 with every quote closed.
+    that is, valid UTF-8 with no stray quote that leaves the end of a record in doubt.
     """
 
     files: DataFrame
@@ -79,19 +79,13 @@ def from_lines(lines: DataFrame, dialect: Dialect = Dialect(), file_ids: DataFra
     `file_ids` can name further files that have no lines.
     """
     blocks = checkpoint(_summarise_blocks(lines))
-    first_line = F.struct("block", F.col("first_line_no").alias("line_no"), F.col("first_line").alias("record"))
-    is_plain = ~F.col("has_breaks") & (F.col("filled_lines") > 0)
-    of_plain_blocks = {"num_records": F.col("filled_lines"), "continuation_lines": F.lit(0), "first_record": first_line}
-    parts = [blocks.withColumns({name: F.when(is_plain, value) for name, value in of_plain_blocks.items()})]
-    if file_ids is not None:
-        parts.append(file_ids)
+    parts = [_file_parts_of_blocks(blocks)] + ([] if file_ids is None else [file_ids])
 
-    with_breaks = measure_stored(blocks.where("has_breaks").select(*BLOCK, "odd_before", "unclosed_quote"))
+    with_breaks = measure_stored(blocks.where("has_breaks").select(*BLOCK, "odd_before", "broken_quoting"))
     if with_breaks.rows:
         joined = _join_quoted_breaks(lookup(lines, with_breaks, BLOCK, "inner"))
+        parts.append(_file_parts_of_records(joined, dialect))
         records = union_all([_one_record_per_line(lookup(lines, with_breaks, BLOCK, "anti")), joined])
-        itself = F.struct("block", "line_no", "record").alias("first_record")
-        parts.append(joined.select("file_id", "continuation_lines", F.lit(1).alias("num_records"), itself))
     else:
         records = _one_record_per_line(lines)
 
@@ -121,7 +115,7 @@ def _summarise_blocks(lines: DataFrame) -> DataFrame:
     never_closed = F.sum(odd_lines).over(whole_file) % 2 == 1
     closed_too_late = F.max("quoted_bytes").over(whole_file) > MAX_QUOTED_BYTES
     return blocks.withColumns(
-        {"has_breaks": starts_in_quotes | (odd_lines > 0), "unclosed_quote": never_closed | closed_too_late}
+        {"has_breaks": starts_in_quotes | (odd_lines > 0), "broken_quoting": never_closed | closed_too_late}
     )
 
 
@@ -142,7 +136,7 @@ def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
     spans_lines = continues | (F.col("is_odd") == 1)
 
     # An unclosed quote could swallow the rest of a file, so such a file's records keep one line.
-    piece = F.when(~(continues & F.col("unclosed_quote")), F.struct("block", "line_no", "line"))
+    piece = F.when(~(continues & F.col("broken_quoting")), F.struct("block", "line_no", "line"))
     spanning = (
         marked.where(spans_lines)
         .groupBy("file_id", F.shiftright("odd_before", 1))
@@ -159,20 +153,45 @@ def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
     return union_all([_one_record_per_line(marked.where(~spans_lines)), joined])
 
 
+def _file_parts_of_blocks(blocks: DataFrame) -> DataFrame:
+    """What each block tells of its file. Only one without quoted line breaks knows its records."""
+    first_line = F.struct("block", F.col("first_line_no").alias("line_no"), F.col("first_line").alias("record"))
+    is_plain = ~F.col("has_breaks") & (F.col("filled_lines") > 0)
+    return blocks.withColumns(
+        {
+            "num_records": F.when(is_plain, F.col("filled_lines")),
+            "continuation_lines": F.lit(0),
+            "first_record": F.when(is_plain, first_line),
+        }
+    )
+
+
+def _file_parts_of_records(records: DataFrame, dialect: Dialect) -> DataFrame:
+    """What each joined record tells of its file. Two stray quotes would join unrelated lines."""
+    is_misjoined = (F.col("continuation_lines") > 0) & ~is_well_quoted(F.col("record"), dialect.separator)
+    return records.select(
+        "file_id",
+        "continuation_lines",
+        F.lit(1).alias("num_records"),
+        is_misjoined.alias("broken_quoting"),
+        F.struct("block", "line_no", "record").alias("first_record"),
+    )
+
+
 def _summarise_files(parts: DataFrame, dialect: Dialect) -> DataFrame:
     """Add up what is known about parts of each file; a part has null for what it does not know."""
     counts = ("num_lines", "num_records", "continuation_lines")
     files = parts.groupBy("file_id").agg(
         *(F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in counts),
         F.coalesce(F.bool_and("valid_utf8"), F.lit(True)).alias("valid_utf8"),
-        F.coalesce(F.bool_or("unclosed_quote"), F.lit(False)).alias("unclosed_quote"),
+        F.coalesce(F.bool_or("broken_quoting"), F.lit(False)).alias("broken_quoting"),
         F.min("first_record").alias("first_record"),
     )
     named = files.withColumns(
         {
             "header": header_names(F.col("first_record.record"), dialect.separator),
             "header_line_no": F.col("first_record.line_no"),
-            "readable": F.col("valid_utf8") & ~F.col("unclosed_quote"),
+            "readable": F.col("valid_utf8") & ~F.col("broken_quoting"),
         }
     )
     return named.drop("first_record").select("*", *header_binding(F.col("header")))

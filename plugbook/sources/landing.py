@@ -7,6 +7,7 @@ may come cut at line ends into pieces named `<name>.part-<number>`, which are re
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Collection
 from urllib.parse import unquote
 
@@ -22,7 +23,10 @@ from plugbook.workspace import local_frame
 PIECE_SUFFIX = r"\.part-([0-9]{1,6})$"
 # Blocks are ordered by piece number, then by their offset within a piece of up to 8 TiB.
 _OFFSET_BITS = 43
-_MIN_PARTITIONS_SETTING = "spark.sql.files.minPartitionNum"
+_TASKS_PER_CORE = 2
+# Opening a file takes about as long as converting this much CSV. Spark's default of 4 MiB lets
+# many small deliveries inflate the split size until a large one is left to a single task.
+_OPEN_COST_BYTES = 128 * 1024
 
 
 class Landing:
@@ -31,11 +35,9 @@ class Landing:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = existing_path(spark, path).path
-        _pin_split_size(spark)
-        with few_listing_tasks(spark):
-            self._text = spark.read.text(literal_path(self.path), recursiveFileLookup=True)
+        self._lines = _scan_with_fixed_splits(spark, self.path)
         # Spark's file index holds this list anyway. Unlike a scan, it also knows the empty files.
-        self._file_ids = {re.sub(PIECE_SUFFIX, "", uri).replace(":///", ":/", 1) for uri in self._text.inputFiles()}
+        self._file_ids = {re.sub(PIECE_SUFFIX, "", uri).replace(":///", ":/", 1) for uri in self._lines.inputFiles()}
 
     def listing(self) -> DataFrame:
         """One row per delivery: its `file_id`, and its `name` within the folder."""
@@ -44,10 +46,9 @@ class Landing:
 
     def lines(self, file_ids: Collection[str] | None = None) -> DataFrame:
         """The lines of all deliveries, or of the given ones; the other files are not opened."""
-        located = locate_lines(self._text)
-        if file_ids is not None and not self._file_ids.issubset(file_ids):
-            located = located.where(is_one_of("file_id", file_ids))
-        return number_lines(located)
+        if file_ids is None or self._file_ids.issubset(file_ids):
+            return number_lines(self._lines)
+        return number_lines(self._lines.where(is_one_of("file_id", file_ids)))
 
     def read(self, file_ids: Collection[str] | None = None, dialect: Dialect = Dialect()) -> CsvFiles:
         """All deliveries, or the given ones, split into records."""
@@ -73,11 +74,28 @@ def number_lines(located: DataFrame) -> DataFrame:
     return located.withColumn("line_no", F.monotonically_increasing_id())
 
 
-def _pin_split_size(spark: SparkSession) -> None:
-    """Make every pass over the same files see the same blocks and line numbers.
+def _scan_with_fixed_splits(spark: SparkSession, path: str) -> DataFrame:
+    """The located lines at `path`, cut into the same blocks by every pass over them.
 
-    By default Spark derives the split size from the cores it has at that moment, which changes
-    when an executor is lost or added between two passes.
+    Spark derives the split size from the cores it has at that moment, which changes when an
+    executor is lost or added between two passes. A scan takes its settings from the session that
+    made it, so it is made in a copy of `spark` where they are fixed, and handed back through a view.
     """
-    if spark.conf.get(_MIN_PARTITIONS_SETTING, None) is None:
-        spark.conf.set(_MIN_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    reader = spark.newSession()
+    fixed = {
+        "spark.sql.files.minPartitionNum": str(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": str(_OPEN_COST_BYTES),
+    }
+    inherited = reader.conf.getAll
+    for key, value in (fixed | spark.conf.getAll).items():
+        if inherited.get(key) != value:
+            reader.conf.set(key, value)
+    with few_listing_tasks(reader):
+        text = reader.read.text(literal_path(path), recursiveFileLookup=True)
+
+    view = f"landing_{uuid.uuid4().hex}"
+    locate_lines(text).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

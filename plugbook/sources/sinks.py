@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plugbook.sources.folder import literal_path
+
 YEAR = "model_year"
 # Yearly reports are tiny, so their cost is creating one file per year. A few tasks share that.
 _YEAR_WRITERS = 8
@@ -31,4 +33,4 @@ def write_yearly_report(report: DataFrame, path: str, keep_other_years: bool = F
 
 def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A written report with its columns in order. The schema keeps an empty one readable."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(literal_path(path)).select(*schema.names)

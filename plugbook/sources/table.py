@@ -142,13 +142,13 @@ class Table:
     def read_ledger(self, schema: StructType, folders: Sequence[str] | None = None) -> DataFrame:
         return self._scan(self.version.ledger if folders is None else folders, schema)
 
-    def commit(self, data: Sequence[str], ledger: str | None = None, mark: Mark | None = None) -> None:
-        """Make `data` the table's folders, and add a ledger folder and a mark, in one step."""
+    def commit(self, data: Sequence[str], ledger: Sequence[str] | None = None, mark: Mark | None = None) -> None:
+        """In one step, make `data` and, if given, `ledger` the table's folders, and note `mark`."""
         version = replace(
             self.version,
             number=self.version.number + 1,
             data=list(data),
-            ledger=self.version.ledger + ([ledger] if ledger else []),
+            ledger=self.version.ledger if ledger is None else list(ledger),
             marks=self.version.marks | ({mark.writer: mark.batch} if mark else {}),
         )
         if not _publish(self.folder, version):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugbook.functions.csv import RECORD, field_values, has_odd_quotes, header_names
+from plugbook.functions.csv import RECORD, field_values, has_odd_quotes, header_names, is_well_quoted
 from plugbook.functions.lines import count_lines
 from plugbook.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 from plugbook.sources.csv_files import FILE_COLUMNS, CsvFiles, Dialect, header_binding
@@ -24,6 +24,10 @@ def from_uploads(uploads: DataFrame, dialect: Dialect = Dialect()) -> CsvFiles:
 
     An upload holds its own header, so this needs no join. Line breaks within quotes keep their kind.
     """
+
+    def is_misjoined(record: Column) -> Column:
+        return (record.contains("\n") | record.contains("\r")) & ~is_well_quoted(record, dialect.separator)
+
     text, records = F.col("text"), F.col("records")
     body = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     texts = uploads.select(F.col("upload_id").alias("file_id"), utf8_text(F.col("content")).alias("text"))
@@ -33,13 +37,14 @@ def from_uploads(uploads: DataFrame, dialect: Dialect = Dialect()) -> CsvFiles:
             "num_records": F.array_size(records).cast("bigint"),
             "continuation_lines": count_lines(F.array_join(records, "\n")) - F.array_size(records),
             "valid_utf8": text.isNotNull(),
-            "unclosed_quote": F.coalesce(has_odd_quotes(text), F.lit(False)),
+            "broken_quoting": F.coalesce(has_odd_quotes(text) | F.exists(records, is_misjoined), F.lit(False)),
             "header": header_names(F.get(records, 0), dialect.separator),
         }
     )
     files = checkpoint(split.select(*FILE_COLUMNS, F.spark_partition_id().alias("task")))
 
-    bound = split.select("file_id", "records", *header_binding(F.col("header")), (~F.col("unclosed_quote")).alias("readable"))
+    readable = ~F.col("broken_quoting")
+    bound = split.select("file_id", "records", *header_binding(F.col("header")), readable.alias("readable"))
     # The outer explode keeps Spark from splitting each upload once more, only to skip empty ones.
     exploded = bound.select("*", F.posexplode_outer(records).alias("index", "record"))
     data_records = exploded.where(F.col("index") >= int(dialect.has_header)).drop("records", "index")

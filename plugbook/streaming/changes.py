@@ -26,6 +26,9 @@ from plugbook.workspace import checkpoint, local_frame, measure_stored
 LATE_AFTER_HOURS = 168
 PUBLISHED_DAY = "published_day"
 ARCHIVE = StructType([*CHANGES, StructField(PUBLISHED_DAY, DateType())])
+# By default, files of a write that died wait out of sight until the next write publishes them too,
+# which would double their rows. This way they are visible at once, and the replay skips their rows.
+_COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 DAILY_CHANGES = "change_day date, state string, changes bigint, additions bigint, removals bigint, late_changes bigint"
 
 
@@ -159,7 +162,7 @@ class FeedArchive(StreamJob):
             changes = changes.join(archived.select("change_id"), "change_id", "anti")
         # Ranges keep a day's rows in few files, yet split a very busy day over several tasks.
         by_day = changes.repartitionByRange(SHUFFLE_PARTITIONS.get(self.spark), PUBLISHED_DAY, "change_id")
-        by_day.write.parquet(archive.path, mode="append", partitionBy=PUBLISHED_DAY)
+        by_day.write.options(**_COMMIT_BY_TASK).parquet(archive.path, mode="append", partitionBy=PUBLISHED_DAY)
 
     def result(self) -> DataFrame:
         archive = self.archive()

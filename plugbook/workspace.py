@@ -39,6 +39,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def written_table(frame: DataFrame, label: str) -> DataFrame:
+    """Write `frame` into the shared folder as Parquet, and read it from there."""
+    path = scratch_path(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Measured:
     """A stored DataFrame with its counted, not estimated, size."""

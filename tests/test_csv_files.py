@@ -50,11 +50,14 @@ def test_records_that_cross_the_edges_of_splits(spark, tmp_path, configure):
 
 
 def test_blocks_do_not_change_with_the_number_of_cores(spark, tmp_path, configure):
-    configure({"spark.sql.files.openCostInBytes": 10})
-    lines = Landing(spark, land(tmp_path, {"a.csv": csv_text([car()] * 200)})).lines()
+    settings = spark.conf.getAll
+    lines = Landing(spark, land(tmp_path, {"a.csv": csv_text([car()] * 8000)})).lines()
+    assert lines.sparkSession is spark and spark.conf.getAll == settings
+
     before = lines.select("block", "line_no").collect()
-    configure({"spark.sql.leafNodeDefaultParallelism": 3})
+    configure({"spark.sql.leafNodeDefaultParallelism": 3, "spark.sql.files.maxPartitionBytes": 50_000})
     assert lines.select("block", "line_no").collect() == before
+    assert len({row.block for row in before}) > 1
 
 
 def test_pieces_are_one_file_in_numeric_order(spark, tmp_path):
@@ -113,7 +116,7 @@ def test_a_runaway_quote_is_flagged_and_not_collected(spark, monkeypatch, last_l
     rows = [(1, index * csv_files.LINES_PER_BLOCK, text) for index, text in enumerate(texts)]
     csv = from_lines(in_blocks(local_frame(spark, rows, "file_id bigint, line_no bigint, line string")))
     (file,) = csv.files.collect()
-    assert (file.unclosed_quote, file.num_records, file.continuation_lines) == (True, 3, 6)
+    assert (file.broken_quoting, file.num_records, file.continuation_lines) == (True, 3, 6)
     assert not any("swallowed" in str(record.fields) for record in csv.records.collect())
 
 

@@ -8,9 +8,11 @@ from random import Random
 import pytest
 
 from plugbook.plans.ingest import bulk_append, ingest, ingest_first_deliveries, ingest_uploads
-from plugbook.plans.load import FILE_ID, LoadError, LoadRules, reconcile, require_ok
+from plugbook.plans.load import FILE_ID, LoadError, LoadRules, load_files, reconcile, require_ok
+from plugbook.plans.maintenance import compact
 from plugbook.schema import HEADERS, UPLOADS
 from plugbook.sources.csv_files import Dialect
+from plugbook.sources.landing import Landing
 from plugbook.sources.table import Table
 from plugbook.workspace import local_frame
 from tests import odd_data, plain_csv
@@ -69,6 +71,7 @@ def test_each_kind_of_problem_is_named(spark, landing, table_path, caplog):
         "empty.csv": "",
         "latin.csv": GOOD.encode() + b"Br\xe9a\n",
         "open.csv": GOOD + '"never closed\n',
+        "stray.csv": GOOD + '17" wheels\n18" wheels\n',
     }
     outcomes = ingest(spark, landing(files), table_path)
     assert outcomes_by_name(outcomes) == {
@@ -79,6 +82,7 @@ def test_each_kind_of_problem_is_named(spark, landing, table_path, caplog):
         "empty.csv": (-1, 0, "mismatch"),
         "latin.csv": (None, 0, "bad_encoding"),
         "open.csv": (4, 0, "failed"),
+        "stray.csv": (5, 0, "failed"),
     }
     assert "overflow.csv: failed: model_year is out of range: 2147483648" in caplog.text
     with pytest.raises(LoadError, match="gap.csv: mismatch: the file counts 4 rows, but 3 were read"):
@@ -94,6 +98,13 @@ def test_a_failed_file_leaves_the_table_as_it_was(spark, landing, table_path, co
     assert_same_rows(stored(spark.newSession(), table_path), as_tuples(earlier))
 
 
+def test_a_file_that_changes_between_two_passes_is_rejected(spark, landing, table_path):
+    csv = Landing(spark, landing({"a.csv": GOOD + "\n\n"})).read()
+    landing({"a.csv": GOOD + "x\n"})
+    (entry,) = load_files(Table.create(spark, table_path), csv).collect()
+    assert (entry.table_rows, entry.error) == (0, "the file changed while it was read")
+
+
 def test_missing_input_is_an_error_before_any_write(spark, tmp_path, landing, table_path):
     with pytest.raises(FileNotFoundError):
         ingest(spark, str(tmp_path / "absent"), table_path)
@@ -163,6 +174,16 @@ def test_reconcile_notices_rows_that_went_missing(spark, landing, table_path):
     assert [row[1:] for row in reconcile(table).collect()] == [(3, 2, False)]
 
 
+def test_compacting_keeps_rows_and_ledger(spark, landing, table_path):
+    source = landing({"a.csv": GOOD, "b.csv": GOOD})
+    ingest(spark, source, table_path, files_per_batch=1)
+    table = Table(spark, table_path)
+    compact(table)
+    assert (len(table.version.data), len(table.version.ledger)) == (1, 1)
+    ingest(spark, source, table_path)
+    assert [row[1:] for row in reconcile(Table(spark, table_path)).collect()] == [(3, 3, True)] * 2
+
+
 def test_uploads_are_loaded_once(spark, table_path):
     uploads = [{"upload_id": number, "content": GOOD.encode("utf-8-sig")} for number in range(2)]
     ingest_uploads(frame(spark, uploads[:1], UPLOADS), table_path)

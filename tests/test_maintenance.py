@@ -58,11 +58,14 @@ def test_deduplicating_twice_removes_nothing_more(table):
         assert sorted(row.copies for row in table.read([maintenance.COPIES]).collect()) == copies
 
 
-def test_compacting_keeps_the_rows_in_one_folder(spark, table):
-    table.append(frame(spark, STORED))
-    maintenance.compact(table)
-    assert len(table.version.data) == 1
-    assert_same_rows(content(table), as_tuples(STORED * 2))
+def test_compacting_merges_only_small_folders(spark, table):
+    many = [car(dol_vehicle_id=number, vin=str(hash((number, 1)))) for number in range(9000)]
+    for rows in (many, STORED):
+        table.append(frame(spark, rows))
+    large = table.version.data[1]
+    maintenance.compact(table, small_bytes=table.folder.size_bytes(large))
+    assert table.version.data[:-1] == [large]
+    assert_same_rows(content(table), as_tuples(STORED * 2 + many))
 
 
 @pytest.mark.parametrize(
@@ -74,6 +77,7 @@ def test_compacting_keeps_the_rows_in_one_folder(spark, table):
     ],
 )
 def test_a_write_that_loses_rows_is_not_committed(table, monkeypatch, job):
+    table.append(frame(table.spark, []))
     stage = Table.stage
     monkeypatch.setattr(Table, "stage", lambda self, rows, *rest: stage(self, rows.limit(1), *rest))
     with pytest.raises(RowCountMismatch):

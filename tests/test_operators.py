@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from itertools import product
+from itertools import pairwise, product
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from plugbook.operators import neighbours
-from plugbook.operators.components import connected_components
+from plugbook.operators import components, neighbours
 from plugbook.operators.edit_distance import LONGEST_SHORT_TEXT, near_matches
 from plugbook.operators.joins import lookup
 from plugbook.operators.sampling import stratified_sample
@@ -91,12 +90,15 @@ def test_neighbours_across_the_slices_of_a_hot_key(spark):
     assert_same_rows(walked.collect(), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark):
-    groups = [range(0, 400), range(1000, 1100), range(2000, 2010)]
-    edges = [(n, n + 1) for n in groups[0][:-1]] + [(1050, n) for n in groups[1]] + [(n, 2000 + (n + 1) % 10) for n in groups[2]]
-    labels = connected_components(local_frame(spark, [*edges, *edges[:5], (5000, 5000)], "a int, b int"))
+@pytest.mark.parametrize("edges_per_chunk", [1, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, configure, monkeypatch, edges_per_chunk):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_chunk})
+    monkeypatch.setattr(components, "BATCHES_PER_CHUNK", 1)
+    chain, star, ring = range(1000, 1000 + max(200, 5 * edges_per_chunk)), range(100), range(200, 210)
+    edges = [*pairwise(chain), *((50, node) for node in star), *pairwise([*ring, ring[0]])]
+    labels = components.connected_components(local_frame(spark, [*edges, *edges[:5], (500, 500)], "a int, b int"))
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
-    assert sorted(row[1] for row in found) == [list(group) for group in groups]
+    assert sorted(row[1] for row in found) == [list(star), list(ring), list(chain)]
 
 
 def test_near_matches_of_short_and_long_texts(spark):

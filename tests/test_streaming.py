@@ -158,6 +158,18 @@ def test_feed_archive(spark, tmp_path):
     assert folders == {f"published_day={row['published_day']}" for row in once.values()}
 
 
+def test_the_archive_recovers_from_a_write_that_died(spark, tmp_path):
+    rows = [change(number, number, day=0) for number in range(3)]
+    feeder = Feeder(spark, tmp_path, FeedArchive)
+    feeder.drop(rows)
+    # One change had been published, and another waited among the dead write's temporary files.
+    for row, place in zip(rows, ["", "_temporary/0/task_202401010000_0001_m_000000"]):
+        folder = tmp_path / "job" / "archive" / place / "published_day=2024-01-01"
+        folder.mkdir(parents=True)
+        pq.write_table(pa.Table.from_pylist([row], to_arrow_schema(CHANGES)), folder / f"{row['change_id']}.parquet")
+    assert sorted(row.change_id for row in feeder.run().collect()) == [0, 1, 2]
+
+
 def test_csv_files_are_loaded_exactly_once(spark, tmp_path, caplog):
     files = [(f"{number}.csv", text) for number, text in enumerate(odd_data.csv_texts(Random(9)))]
     feeder = Feeder(spark, tmp_path, CsvIngest)
