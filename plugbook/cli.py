@@ -20,6 +20,24 @@ log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 SHOWN_ROWS = 20
+# Checkpoints are intermediate results, so Spark may delete them once nothing uses them.
+SESSION_SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+OPTIONS = {
+    "--csv": {"required": True, "help": "a CSV file, or a folder of them"},
+    "--table": {"required": True, "help": "the folder of the vehicle table"},
+    "--output": {"required": True, "help": "the folder for the reports"},
+    "--changes": {"required": True, "help": "the Parquet change feed"},
+    "--extracts": {"required": True, "help": "the Parquet extracts"},
+    "--data": {"required": True, "help": "the folder that holds the datasets"},
+    "--source": {"required": True, "help": "the folder in which files arrive"},
+    "--folder": {"required": True, "help": "the folder for the job's checkpoint and output"},
+    "--separator": {"default": ",", "help": "the character between fields"},
+    "--count-records": {"action": "store_true", "help": "let empty lines and quoted line breaks pass the check"},
+    "--stop-on-error": {"action": "store_true", "help": "write no report unless every file is in order"},
+    "--strict": {"action": "store_true", "help": "bind fields by position, and reject a file for any bad record"},
+    "--multi-line": {"action": "store_true", "help": "allow quoted line breaks, at one task per file"},
+    "--keep-other-years": {"action": "store_true", "help": "keep the counts of years that the table lacks"},
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -31,10 +49,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("plugbook").setLevel(logging.INFO)
-    # Checkpoints are intermediate results, so Spark may delete them once nothing refers to them.
-    builder = SparkSession.builder.appName("plugbook").config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    spark = SparkSession.builder.appName("plugbook").config(map=SESSION_SETTINGS).getOrCreate()
     try:
-        options.command(builder.getOrCreate(), options)
+        options.command(spark, options)
     except (FileNotFoundError, LoadError, RowCountMismatch) as error:
         log.error("%s", error)
         return 1
@@ -43,8 +60,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load CSV files, check them, and write the four standard reports."""
-    dialect = Dialect(options.separator)
-    require_ok(reporting.csv_to_reports(spark, options.csv, options.table, options.output, dialect, options.stop_on_error))
+    outcomes = reporting.csv_to_reports(
+        spark,
+        options.csv,
+        options.table,
+        options.output,
+        Dialect(options.separator),
+        count_records=options.count_records,
+        stop_on_error=options.stop_on_error,
+    )
+    require_ok(outcomes)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -120,49 +145,28 @@ def _print_catalog() -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="plugbook", description="Load, check and report on vehicle registrations.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    path_help = {
-        "csv": "a CSV file, or a folder of them",
-        "table": "the folder of the vehicle table",
-        "output": "the folder for the reports",
-        "changes": "the Parquet change feed",
-        "extracts": "the Parquet extracts",
-        "data": "the folder that holds the datasets",
-        "source": "the folder in which files arrive",
-        "folder": "the folder for the job's checkpoint and output",
-    }
-
-    def add(name: str, command: Command, *paths: str, **flags: str) -> argparse.ArgumentParser:
+
+    def add(name: str, command: Command, options: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
-        for path in paths:
-            sub.add_argument(f"--{path}", required=True, help=path_help[path])
-        if "csv" in paths:
-            sub.add_argument("--separator", default=",", help="the character between fields")
-        for flag, text in flags.items():
-            sub.add_argument(f"--{flag.replace('_', '-')}", action="store_true", help=text)
+        for option in options.split():
+            sub.add_argument(option, **OPTIONS[option])
         return sub
 
-    add("run", _run, "csv", "table", "output", stop_on_error="write no report unless every file is in order")
-    add(
-        "ingest",
-        _ingest,
-        "csv",
-        "table",
-        strict="bind fields by position, and reject a file for any bad record",
-        count_records="check rows against records, so that empty lines and quoted line breaks pass",
-    )
-    add("bulk-load", _bulk_load, "csv", "table", multi_line="allow quoted line breaks, at one task per file")
-    add("check", _check, "table")
-    add("report", _report, "table", "output", keep_other_years="keep the counts of years that the table lacks")
-    add("merge", _merge, "table", "changes")
-    add("reload", _reload, "table", "extracts")
-    add("deduplicate", _deduplicate, "table")
-    add("compact", _compact, "table")
-
-    query = add("query", _query, "data")
+    add("run", _run, "--csv --table --output --separator --count-records --stop-on-error")
+    add("ingest", _ingest, "--csv --table --separator --count-records --strict")
+    add("bulk-load", _bulk_load, "--csv --table --separator --multi-line")
+    add("check", _check, "--table")
+    add("report", _report, "--table --output --keep-other-years")
+    add("merge", _merge, "--table --changes")
+    add("reload", _reload, "--table --extracts")
+    add("deduplicate", _deduplicate, "--table")
+    add("compact", _compact, "--table")
+
+    query = add("query", _query, "--data")
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("--output", help="a new folder to write the result to, as Parquet")
-    stream = add("stream", _stream, "source", "folder")
+    stream = add("stream", _stream, "--source --folder")
     stream.add_argument("name", choices=STREAM_JOBS, metavar="name", help="see the list command")
     stream.add_argument("--interval", help='keep running and look for files this often, such as "1 minute"')
     commands.add_parser("list", help="List the queries and streaming jobs.").set_defaults(command=None)

@@ -48,7 +48,8 @@ def registration_history(changes: DataFrame) -> DataFrame:
         return shift(turning_points, "changed_at", NEXT, "valid_to").where(F.col("values").isNotNull())
 
     # A removed vehicle has null values, like one that was never added.
-    events = usable(changes).select(VEHICLE_ID, *EFFECT_ORDER, F.when(~is_removal(), F.struct(*ATTRIBUTES)).alias("values"))
+    values = F.when(~is_removal(), F.struct(*ATTRIBUTES))
+    events = usable(changes).select(VEHICLE_ID, *EFFECT_ORDER, values.alias("values"))
     history = walk_in_order(events, VEHICLE_ID, ["changed_at"], [F.desc("change_id")], periods)
     return history.select(VEHICLE_ID, F.col("changed_at").alias("valid_from"), "valid_to", "values.*")
 

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from plugbook.operators.periods import Periods
 from plugbook.operators.ranking import count_by
-from plugbook.schema import COLUMNS, VEHICLE, VEHICLE_ID
+from plugbook.schema import COLUMNS, EXTRACT_DATE, VEHICLE, VEHICLE_ID
 
-EXTRACT_DATE = "extract_date"
 _COMPARISONS_PER_MASK = 32
 
 
@@ -22,28 +21,18 @@ def extract_diff(extracts: DataFrame) -> DataFrame:
     mask of the extracts that hold it. A row came or went wherever two adjacent bits differ.
     """
     periods = Periods(extracts, EXTRACT_DATE)
-    numbered = periods.number(extracts.where(F.col(VEHICLE_ID).isNotNull()))
-
-    # Consecutive masks overlap by one extract, so that every two adjacent extracts share a mask.
-    index, mask_start = F.col("period") - 1, F.col("mask_start")
-    own_start = index - index % _COMPARISONS_PER_MASK
-    starts = F.when((index == own_start) & (index > 0), F.array(own_start - _COMPARISONS_PER_MASK, own_start))
-    versions = (
-        numbered.withColumn("mask_start", F.explode(starts.otherwise(F.array(own_start))))
-        .groupBy(*COLUMNS, "mask_start")
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), index - mask_start)).alias("held"))
-    )
+    rows = _presence_masks(periods.number(extracts.where(F.col(VEHICLE_ID).isNotNull())))
     held, bit = F.col("held"), F.col("bit")
-    ids = versions.groupBy(VEHICLE_ID, "mask_start").agg(
+    ids = rows.groupBy(VEHICLE_ID, "first_period").agg(
         F.bit_or(held).alias("held"), F.bit_or(held.bitwiseXOR(F.shiftleft(held, 1))).alias("differs")
     )
 
-    last_bit = min(_COMPARISONS_PER_MASK, max(len(periods) - 1, 1))
-    changes = ids.withColumn("bit", F.explode(F.sequence(F.lit(1), F.lit(last_bit)))).where(F.bit_get("differs", bit) == 1)
-    difference = F.when(F.bit_get(held, bit - 1) == 0, "added").when(F.bit_get(held, bit) == 0, "removed").otherwise("changed")
-    return periods.date(changes.withColumn("period", mask_start + bit + 1)).select(
-        EXTRACT_DATE, VEHICLE_ID, "previous_date", difference.alias("difference")
-    )
+    bits = F.sequence(F.lit(1), F.lit(min(_COMPARISONS_PER_MASK, len(periods) + 1)))
+    changes = ids.withColumn("bit", F.explode(bits)).where(F.bit_get("differs", bit) == 1)
+    was_there, is_there = F.bit_get(held, bit - 1) == 1, F.bit_get(held, bit) == 1
+    difference = F.when(~was_there, "added").when(~is_there, "removed").otherwise("changed")
+    dated = periods.date(changes.withColumn("period", F.col("first_period") + bit))
+    return dated.select(EXTRACT_DATE, VEHICLE_ID, "previous_date", difference.alias("difference"))
 
 
 def extract_null_drift(extracts: DataFrame, max_rise: Fraction = Fraction(5, 100)) -> DataFrame:
@@ -93,5 +82,34 @@ def postal_leader_changes(extracts: DataFrame) -> DataFrame:
     return periods.date(changes).select(EXTRACT_DATE, "postal_code", *result, *(f"previous_{name}" for name in result))
 
 
+def fleet_retention(extracts: DataFrame) -> DataFrame:
+    """Of the vehicles that an extract listed for the first time, how many each later extract still lists.
+
+    A vehicle that skips an extract counts again when it returns. Null ids are ignored.
+    """
+    listed = extracts.select(VEHICLE_ID, EXTRACT_DATE).dropna().distinct()
+    # A vehicle has one row per extract here, however often its id is repeated.
+    joined = listed.withColumn("first_listed", F.min(EXTRACT_DATE).over(Window.partitionBy(VEHICLE_ID)))
+    cohort_size = F.first("vehicles").over(Window.partitionBy("first_listed").orderBy(EXTRACT_DATE))
+    cohorts = count_by(joined, ["first_listed", EXTRACT_DATE], "vehicles")
+    return cohorts.withColumn("share", F.col("vehicles") / cohort_size)
+
+
+def _presence_masks(numbered: DataFrame) -> DataFrame:
+    """Each distinct row with masks in which bit n of `held` says that `first_period` + n lists it.
+
+    Consecutive masks overlap by one extract, so that every two adjacent extracts share a mask.
+    """
+    period = F.col("period")
+    first = period - (period - 1) % _COMPARISONS_PER_MASK
+    also_ends_a_mask = (period == first) & (period > 1)
+    masks = F.when(also_ends_a_mask, F.array(first - _COMPARISONS_PER_MASK, first)).otherwise(F.array(first))
+    return (
+        numbered.withColumn("first_period", F.explode(masks))
+        .groupBy(*COLUMNS, "first_period")
+        .agg(F.bit_or(F.expr("shiftleft(1L, period - first_period)")).alias("held"))
+    )
+
+
 def _product(first: Column, second: Column) -> Column:
     return first.cast("decimal(16, 0)") * second.cast("decimal(16, 0)")

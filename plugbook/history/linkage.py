@@ -11,17 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugbook.history.extracts import EXTRACT_DATE
 from plugbook.operators.joins import lookup
 from plugbook.operators.periods import Periods
-from plugbook.schema import VEHICLE, VEHICLE_ID
-from plugbook.workspace import checkpoint, measure
+from plugbook.operators.ranking import count_by, first_per_group
+from plugbook.schema import EXTRACT_DATE, VEHICLE, VEHICLE_ID
+from plugbook.workspace import checkpoint
 
 PLACEHOLDER_ID = 0
 BUILD = ("vin", *VEHICLE, "model_year")
 ADDRESS = ("state", "city", "postal_code", "vehicle_location")
 # The blocks in which a hand-over is looked for, the stronger evidence first.
 BLOCKS = {"same_address": BUILD + ADDRESS, "same_vehicle": BUILD}
+# Anonymous records in the same narrowest block are taken to be one car.
+TRACK = "same_address"
 
 
 def link_anonymous_records(extracts: DataFrame) -> DataFrame:
@@ -41,16 +43,17 @@ def link_anonymous_records(extracts: DataFrame) -> DataFrame:
     anonymous = checkpoint(records.where(is_anonymous).select("period", VEHICLE_ID, *BUILD, *ADDRESS, *BLOCKS))
 
     # A track is what one anonymous car leaves behind: equal records over some extracts.
-    tracks = checkpoint(anonymous.dropna(subset=list(BLOCKS)).groupBy(*BLOCKS).agg(F.collect_set("period").alias("periods")))
-    links = _links(tracks, _vacancies(records.where(~is_anonymous), tracks))
-    resolved = tracks.join(links, "same_address", "left").select(
-        "same_address", "linked_vehicle_id", "evidence", F.size("periods").alias("extracts_seen")
+    seen_in = F.collect_set("period").alias("periods")
+    tracks = checkpoint(anonymous.dropna(subset=list(BLOCKS)).groupBy(*BLOCKS).agg(seen_in))
+    links = _uncontested(_claims(tracks, _vacancies(records.where(~is_anonymous), tracks)))
+    resolved = tracks.join(links, TRACK, "left").select(
+        TRACK, "linked_vehicle_id", "evidence", F.size("periods").alias("extracts_seen")
     )
 
     linked_id = F.col("linked_vehicle_id")
-    car_key = F.coalesce(linked_id.cast("string"), F.concat(F.lit("anonymous-"), F.hex("same_address")))
+    car_key = F.coalesce(linked_id.cast("string"), F.concat(F.lit("anonymous-"), F.hex(TRACK)))
     evidence = F.coalesce("evidence", F.when(F.col("extracts_seen") > 1, "anonymous_only").otherwise("unlinked"))
-    return periods.date(lookup(anonymous, resolved, ["same_address"])).select(
+    return periods.date(lookup(anonymous, resolved, [TRACK])).select(
         EXTRACT_DATE, VEHICLE_ID, *BUILD, *ADDRESS, linked_id, car_key.alias("car_key"), evidence.alias("evidence")
     )
 
@@ -62,8 +65,8 @@ def _block(name: str, columns: tuple[str, ...]) -> Column:
 
 
 def _by_block(rows: DataFrame) -> DataFrame:
-    strength_and_block = F.posexplode(F.array(*BLOCKS)).alias("strength", "block")
-    return rows.select("*", strength_and_block)
+    """Each row once per `block`, with the block's `tier`: its place in `BLOCKS`."""
+    return rows.select("*", F.posexplode(F.array(*BLOCKS)).alias("tier", "block"))
 
 
 def _vacancies(identified: DataFrame, tracks: DataFrame) -> DataFrame:
@@ -71,40 +74,41 @@ def _vacancies(identified: DataFrame, tracks: DataFrame) -> DataFrame:
 
     `candidate` holds that id and the extracts that list it, and is null if there are several.
     """
-    wanted_builds = tracks.select("same_vehicle").distinct()
-    sightings = checkpoint(
-        lookup(identified, wanted_builds, ["same_vehicle"], "semi").select(VEHICLE_ID, "period", *BLOCKS).distinct()
-    )
-    listed = lookup(identified.select(VEHICLE_ID, "period"), sightings.select(VEHICLE_ID).distinct(), [VEHICLE_ID], "semi")
-    presence = listed.groupBy(VEHICLE_ID).agg(F.sort_array(F.collect_set("period")).alias("listed_in"))
-
-    beside = F.array_except(F.array(F.col("period") - 1, F.col("period") + 1), "listed_in")
-    absences = _by_block(lookup(sightings, presence, [VEHICLE_ID], "inner").withColumn("period", F.explode(beside)))
-    candidate = F.struct(VEHICLE_ID, "listed_in")
-    return absences.groupBy("block", "period").agg(
-        F.when(F.min(VEHICLE_ID) == F.max(VEHICLE_ID), F.min(candidate)).alias("candidate")
-    )
+    look_alikes = lookup(identified, tracks.select("same_vehicle").distinct(), ["same_vehicle"], "semi")
+    sightings = checkpoint(look_alikes.select(VEHICLE_ID, "period", *BLOCKS).distinct())
+    listings = lookup(identified, sightings.select(VEHICLE_ID).distinct(), [VEHICLE_ID], "semi")
+    presence = listings.groupBy(VEHICLE_ID).agg(F.sort_array(F.collect_set("period")).alias("listed_in"))
+
+    missed = F.array_except(F.array(F.col("period") - 1, F.col("period") + 1), "listed_in")
+    absences = lookup(sightings, presence, [VEHICLE_ID], "inner").withColumn("period", F.explode(missed))
+    only_one = F.when(F.min(VEHICLE_ID) == F.max(VEHICLE_ID), F.min(F.struct(VEHICLE_ID, "listed_in")))
+    return _by_block(absences).groupBy("block", "period").agg(only_one.alias("candidate"))
 
 
-def _links(tracks: DataFrame, vacancies: DataFrame) -> DataFrame:
-    """The tracks with one fitting id in their strongest block, unless another track has as good a claim."""
+def _claims(tracks: DataFrame, vacancies: DataFrame) -> DataFrame:
+    """The tracks for which exactly one id fits in the best tier that offers any, once per `period`."""
     appearances = _by_block(tracks.withColumn("period", F.explode("periods")))
     offers = lookup(appearances, vacancies, ["block", "period"], "inner")
     candidate_id = F.col("candidate")[VEHICLE_ID]
-    fits = candidate_id.isNull() | ~F.arrays_overlap("periods", F.col("candidate.listed_in"))
+    fitting = offers.where(candidate_id.isNull() | ~F.arrays_overlap("periods", F.col("candidate.listed_in")))
+
     is_unique = (F.count(candidate_id) == F.count("*")) & (F.min(candidate_id) == F.max(candidate_id))
-    per_strength = (
-        offers.where(fits)
-        .groupBy("same_address", "periods", "strength")
-        .agg(F.when(is_unique, F.min(candidate_id)).alias("linked_vehicle_id"))
+    per_tier = fitting.groupBy(TRACK, "periods", "tier").agg(
+        F.when(is_unique, F.min(candidate_id)).alias("linked_vehicle_id")
     )
-    best = per_strength.groupBy("same_address", "periods").agg(F.min(F.struct("strength", "linked_vehicle_id")).alias("best"))
-    claims = checkpoint(best.select("same_address", F.explode("periods").alias("period"), "best.*").dropna())
+    best = first_per_group(per_tier, [TRACK], ["tier"]).dropna()
+    return checkpoint(best.withColumn("period", F.explode("periods")).drop("periods"))
+
 
-    # One id cannot be two records of one extract.
+def _uncontested(claims: DataFrame) -> DataFrame:
+    """The links that no other track claims as strongly, since an id is only one record of an extract."""
     slot = ["linked_vehicle_id", "period"]
-    rivals = claims.groupBy(*slot, "strength").count()
-    winners = rivals.groupBy(*slot).agg(F.when(F.min_by("count", "strength") == 1, F.min("strength")).alias("winner"))
-    settled = lookup(claims, measure(winners), slot, "inner").groupBy("same_address", "linked_vehicle_id", "strength")
-    upheld = settled.agg(F.bool_and(F.col("strength").eqNullSafe(F.col("winner"))).alias("upheld")).where("upheld")
-    return upheld.select("same_address", "linked_vehicle_id", F.lit(list(BLOCKS))[F.col("strength")].alias("evidence"))
+    winning_tier = F.when(F.min_by("claimants", "tier") == 1, F.min("tier")).alias("winning_tier")
+    winners = count_by(claims, [*slot, "tier"], "claimants").groupBy(*slot).agg(winning_tier)
+    links = (
+        lookup(claims, winners, slot, "inner")
+        .groupBy(TRACK, "linked_vehicle_id", "tier")
+        .agg(F.bool_and(F.col("tier").eqNullSafe(F.col("winning_tier"))).alias("wins_everywhere"))
+        .where("wins_everywhere")
+    )
+    return links.select(TRACK, "linked_vehicle_id", F.lit(list(BLOCKS))[F.col("tier")].alias("evidence"))

@@ -39,6 +39,11 @@ def postal_leader_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.postal_leader_changes(EXTRACTS.read(spark, data_dir))
 
 
+def fleet_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow how many of each extract's new vehicles the later extracts still list."""
+    return extracts.fleet_retention(EXTRACTS.read(spark, data_dir))
+
+
 def vehicle_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link records without a usable id to the same car in other extracts."""
     return linkage.link_anonymous_records(EXTRACTS.read(spark, data_dir))

@@ -22,7 +22,8 @@ _UNCHANGED = " AND ".join(f"{name} IS NOT DISTINCT FROM lag({name}) OVER vehicle
 REGISTRATION_HISTORY = f"""
 WITH {_CHANGES},
 counted AS (
-    SELECT * FROM changes QUALIFY row_number() OVER (PARTITION BY dol_vehicle_id, changed_at ORDER BY change_id DESC) = 1),
+    SELECT * FROM changes
+    QUALIFY row_number() OVER (PARTITION BY dol_vehicle_id, changed_at ORDER BY change_id DESC) = 1),
 turning_points AS (
     SELECT * FROM counted WINDOW vehicle AS (PARTITION BY dol_vehicle_id ORDER BY changed_at)
     QUALIFY removed OR lag(removed, 1, true) OVER vehicle OR NOT ({_UNCHANGED}))
@@ -93,3 +94,11 @@ FROM leaders c JOIN dates d ON d.extract_date = c.extract_date
 JOIN leaders p ON p.extract_date = d.previous_date AND p.postal_code IS NOT DISTINCT FROM c.postal_code
 WHERE c.make IS DISTINCT FROM p.make OR c.model IS DISTINCT FROM p.model
 """
+
+FLEET_RETENTION = """
+WITH firsts AS (SELECT dol_vehicle_id, min(extract_date) AS first_listed FROM vehicle_extracts GROUP BY ALL),
+cohorts AS (SELECT first_listed, count(dol_vehicle_id) AS cohort_size FROM firsts GROUP BY ALL)
+SELECT first_listed, extract_date, count(DISTINCT dol_vehicle_id) AS vehicles, vehicles / cohort_size AS share
+FROM vehicle_extracts JOIN firsts USING (dol_vehicle_id) JOIN cohorts USING (first_listed)
+GROUP BY first_listed, extract_date, cohort_size
+"""

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugbook.history.extracts import EXTRACT_DATE
 from plugbook.operators.periods import Periods
 from plugbook.operators.ranking import count_by
-from plugbook.reports.regions import COUNTY
+from plugbook.schema import COUNTY, EXTRACT_DATE
 
 MIN_EXTRACTS = 3
 

@@ -7,12 +7,13 @@ is divisible by five are held out, and are only used by `holdout_errors`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugbook.operators.joins import join_on, lookup
+from plugbook.operators.ranking import count_by
 from plugbook.schema import QUALIFIES, RANGE_TOO_SHORT, VEHICLE, VEHICLE_ID
 from plugbook.workspace import checkpoint
 
@@ -60,7 +61,8 @@ def predict_range(vehicles: DataFrame) -> DataFrame:
 
     earlier_years = Window.partitionBy(*VEHICLE, VEHICLE_TYPE).orderBy("model_year")
     latest_known = F.last(F.when(F.col("model_year").isNotNull(), F.col("own")), ignorenulls=True).over(earlier_years)
-    prediction = F.coalesce("own", latest_known, "of_model_and_type", "of_model", "of_type", examples.agg(median).scalar())
+    of_all_cars = examples.agg(median).scalar()
+    prediction = F.coalesce("own", latest_known, "of_model_and_type", "of_model", "of_type", of_all_cars)
     return combinations.select(*FEATURES, "unassessed_cars", prediction.alias("predicted_range"))
 
 
@@ -89,27 +91,26 @@ def holdout_errors(vehicles: DataFrame) -> DataFrame:
 
     The `error` is the mean absolute error in miles for range, and the Brier score for eligibility.
     """
-    scores = []
-    for target, label, predictions, loss in (
-        ("electric_range", known_range(), predict_range(vehicles), F.abs),
-        ("cafv_eligibility", known_eligibility(), predict_eligibility(vehicles), lambda miss: miss * miss),
-    ):
-        labelled = vehicles.select(*FEATURES, label.alias("label"), is_held_out().alias("held_out")).dropna(subset=["label"])
-        counts = checkpoint(labelled.groupBy(*labelled.columns).agg(F.count("*").alias("cars")))
-        examples, tests = counts.where("not held_out"), counts.where("held_out")
-
-        predicted = lookup(tests, predictions.toDF(*FEATURES, "unknown", "prediction"), FEATURES, "inner")
-        compared = _with_group_totals(predicted, examples, VEHICLE, _weighted_mean(F.col("label")).alias("model_mean"))
-        simple = F.coalesce("model_mean", examples.agg(_weighted_mean(F.col("label"))).scalar())
-        scores.append(
-            compared.withColumn("simple", simple).agg(
-                F.lit(target).alias("target"),
-                F.coalesce(F.sum("cars"), F.lit(0)).alias("held_out_cars"),
-                _weighted_mean(loss(F.col("prediction") - F.col("label"))).alias("error"),
-                _weighted_mean(loss(F.col("simple") - F.col("label"))).alias("model_mean_error"),
-            )
-        )
-    return scores[0].unionByName(scores[1])
+    of_range = _score(vehicles, known_range(), predict_range(vehicles), F.abs)
+    of_eligibility = _score(vehicles, known_eligibility(), predict_eligibility(vehicles), lambda miss: miss * miss)
+    return of_range.select(F.lit("electric_range").alias("target"), "*").union(
+        of_eligibility.select(F.lit("cafv_eligibility"), "*")
+    )
+
+
+def _score(vehicles: DataFrame, label: Column, predictions: DataFrame, loss: Callable[[Column], Column]) -> DataFrame:
+    labelled = vehicles.where(label.isNotNull()).withColumns({"label": label, "held_out": is_held_out()})
+    counts = checkpoint(count_by(labelled, [*FEATURES, "label", "held_out"], "cars"))
+    examples, tests = counts.where("not held_out"), counts.where("held_out")
+
+    mean_label = _weighted_mean(F.col("label"))
+    predicted = lookup(tests, predictions.toDF(*FEATURES, "unlabelled", "prediction"), FEATURES, "inner")
+    compared = _with_group_totals(predicted, examples, VEHICLE, mean_label.alias("model_mean"))
+    return compared.withColumn("model_mean", F.coalesce("model_mean", examples.agg(mean_label).scalar())).agg(
+        F.coalesce(F.sum("cars"), F.lit(0)).alias("held_out_cars"),
+        _weighted_mean(loss(F.col("prediction") - F.col("label"))).alias("error"),
+        _weighted_mean(loss(F.col("model_mean") - F.col("label"))).alias("model_mean_error"),
+    )
 
 
 def _examples(vehicles: DataFrame, label: Column, unlabelled: str) -> tuple[DataFrame, DataFrame]:

@@ -30,6 +30,7 @@ class _Centres(NamedTuple):
     squared_length: dict[int, float]
 
     def explained(self) -> float:
+        """The weighted squared lengths of the centres; the cost is that of the mixes less this."""
         return sum(self.cars[segment] * self.squared_length[segment] for segment in self.cars)
 
 
@@ -78,6 +79,7 @@ def _assign(mixes: DataFrame, centres: _Centres) -> DataFrame:
     for segment, cars in centres.cars.items():
         product = share * F.coalesce(f"cars_{segment}", F.lit(0)) / cars
         dot = F.sum((product * _FIXED_POINT).cast("bigint")).over(whole_code) / _FIXED_POINT
-        distances.append(F.struct((centres.squared_length[segment] - 2 * dot).alias("d"), F.lit(segment).alias("segment")))
+        distance = centres.squared_length[segment] - 2 * dot
+        distances.append(F.struct(distance.alias("distance"), F.lit(segment).alias("segment")))
     nearest = F.array_min(F.array(*distances))["segment"]
     return lookup(mixes, centres.table, ["make"]).select(*mixes.columns, nearest.alias("segment"))

@@ -64,18 +64,18 @@ def _deletions(text: Column) -> Column:
     """Hashes of `text` less none, one or two characters; a position past the end deletes nothing."""
     end = F.length(text) + 1
     less_one = F.transform(F.sequence(F.lit(1), end), lambda position: _without(text, position))
-    less_two = F.transform(
-        less_one,
-        lambda shorter, index: F.transform(F.sequence(index + 1, end), lambda later: F.xxhash64(_without(shorter, later))),
-    )
-    return F.flatten(less_two)
+
+    def less_another(shorter: Column, index: Column) -> Column:
+        return F.transform(F.sequence(index + 1, end), lambda position: F.xxhash64(_without(shorter, position)))
+
+    return F.flatten(F.transform(less_one, less_another))
 
 
 def _pieces(text: Column, length: Column, shift: Column) -> Column:
     """Hashes of the thirds that a text of `length` has, taken from `text` moved by `shift`."""
     size = F.floor(length / _PIECES).cast("int")
-    starts = [F.greatest(piece * size + 1 + shift, F.lit(1)) for piece in range(_PIECES)]
-    return F.array(*(F.xxhash64(length, F.lit(piece), F.substr(text, start, size)) for piece, start in enumerate(starts)))
+    pieces = [F.substr(text, F.greatest(number * size + 1 + shift, F.lit(1)), size) for number in range(_PIECES)]
+    return F.array(*(F.xxhash64(length, F.lit(number), piece) for number, piece in enumerate(pieces)))
 
 
 def _shifted_pieces(text: Column) -> Column:

@@ -108,7 +108,8 @@ def ingest_uploads(uploads: DataFrame, table_path: str, rules: LoadRules = LoadR
     table = Table.create(uploads.sparkSession, table_path)
     file_id = F.col("upload_id").cast("string")
     unseen = uploads.join(read_ledger(table), file_id == F.col("file_id"), "anti")
-    load_files(table, from_uploads(unseen), rules)
+    if not unseen.isEmpty():
+        load_files(table, from_uploads(unseen), rules)
     return uploads.select("upload_id", file_id.alias("file_id")).join(read_ledger(table), "file_id").drop("file_id")
 
 

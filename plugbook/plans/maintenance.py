@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
 from plugbook.history.changes import is_removal, latest_changes
-from plugbook.history.extracts import EXTRACT_DATE
 from plugbook.operators.joins import lookup, union_all
 from plugbook.operators.periods import Periods
 from plugbook.operators.ranking import count_by
 from plugbook.plans.load import FILE_ID, read_ledger
-from plugbook.schema import COLUMNS, VEHICLE_ID
+from plugbook.schema import COLUMNS, EXTRACT_DATE, VEHICLE_ID
 from plugbook.sources.sinks import YEAR
 from plugbook.sources.table import RowCountMismatch, Table
 from plugbook.workspace import checkpoint, measure_stored

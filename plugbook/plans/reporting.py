@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plugbook.history.extracts import EXTRACT_DATE
 from plugbook.operators.joins import union_all
 from plugbook.operators.periods import Periods
 from plugbook.operators.ranking import count_by, largest_first
 from plugbook.plans.ingest import ingest
 from plugbook.plans.load import LoadRules, require_ok
 from plugbook.reports import standard
+from plugbook.schema import EXTRACT_DATE
 from plugbook.sources.csv_files import Dialect
 from plugbook.sources.sinks import YEAR, read_report, write_report, write_yearly_report
 from plugbook.sources.table import Table
@@ -71,15 +73,17 @@ def csv_to_reports(
     table_path: str,
     output_dir: str,
     dialect: Dialect = Dialect(),
+    count_records: bool = False,
     stop_on_error: bool = False,
 ) -> DataFrame:
     """Load the CSV files at `source`, check each against its lines, and write the standard reports.
 
     A file that fails its load or its check is named in the log and kept out of the table, and so
     out of the reports. With `stop_on_error` it raises LoadError before any report is written.
-    Returns the ledger entry of each file.
+    `count_records` is that of `LoadRules`. Returns the ledger entry of each file.
     """
-    outcomes = ingest(spark, source, table_path, LoadRules(keep_mismatched=False), dialect)
+    rules = LoadRules(keep_mismatched=False, count_records=count_records)
+    outcomes = ingest(spark, source, table_path, rules, dialect)
     if stop_on_error:
         require_ok(outcomes)
     write_reports(Table(spark, table_path).read(), output_dir)
@@ -89,11 +93,18 @@ def csv_to_reports(
 def write_reports(vehicles: DataFrame, output_dir: str, keep_other_years: bool = False) -> None:
     """Write the standard reports into `output_dir`, each in place of its earlier run.
 
-    Every report scans only its own columns, and stays if a later one fails. With
-    `keep_other_years`, model years that `vehicles` lacks keep their earlier count.
+    The reports run side by side, and each scans only its own columns. If one fails, the others
+    are still written before its error is raised. With `keep_other_years`, model years that
+    `vehicles` lacks keep their earlier count.
     """
-    for report in REPORTS:
-        publish_report(report, vehicles, output_dir, keep_other_years)
+    runs = []
+    with ThreadPoolExecutor(len(REPORTS)) as pool:
+        for report in REPORTS:
+            # Each thread needs its own copy of the job group and other local properties.
+            publish = inheritable_thread_target(vehicles.sparkSession)(publish_report)
+            runs.append(pool.submit(publish, report, vehicles, output_dir, keep_other_years))
+    for run in runs:
+        run.result()
 
 
 def publish_report(report: Report, vehicles: DataFrame, output_dir: str, keep_other_years: bool = False) -> None:

@@ -40,7 +40,7 @@ _BAD_COLUMNS = listed(f"CASE WHEN {is_unusable(name)} THEN '{name}' END" for nam
 
 RECORD_DESTINATIONS = f"""
 SELECT record_id, CASE WHEN len(bad_columns) = 0 THEN 'table' ELSE 'quarantine' END AS destination, bad_columns
-FROM (SELECT record_id, list_filter([{_BAD_COLUMNS}], lambda name: name IS NOT NULL) AS bad_columns FROM raw_registrations)
+FROM (SELECT *, list_filter([{_BAD_COLUMNS}], lambda name: name IS NOT NULL) AS bad_columns FROM raw_registrations)
 """
 
 MERGED_VEHICLES = f"""
@@ -68,7 +68,8 @@ GROUP BY ALL
 WRITTEN_YEARS = f"SELECT * FROM ({CARS_BY_MODEL_YEAR}) WHERE model_year IS NOT NULL"
 
 STACKED_REPORTS = f"""
-SELECT report, city, postal_code, model_year, place, make, model, coalesce(num_electric_cars, popularity, num_cars) AS cars
+SELECT report, city, postal_code, model_year, place, make, model,
+    coalesce(num_electric_cars, popularity, num_cars) AS cars
 FROM (
     SELECT 'city' AS report, * FROM ({CARS_PER_CITY})
     UNION ALL BY NAME SELECT 'top3' AS report, * FROM ({TOP_3_VEHICLES})

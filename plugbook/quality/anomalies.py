@@ -68,7 +68,8 @@ def _surprises(vehicles: DataFrame) -> DataFrame:
         F.struct(_key(rule, rule.context).alias("context"), _key(rule, rule.context + rule.values).alias("combination"))
         for rule in EXPECTATIONS
     ]
-    counts = checkpoint(count_by(vehicles.select(F.inline(F.array(*keys))).dropna(), ["context", "combination"], "cars"))
+    judged = vehicles.select(F.inline(F.array(*keys))).dropna()
+    counts = checkpoint(count_by(judged, ["context", "combination"], "cars"))
     usual = counts.groupBy("context").agg(F.max("cars").alias("usual_cars"), F.count("*").alias("variants"))
     rarer = counts.join(usual.where(F.col("variants") > 1), "context").where(F.col("cars") < F.col("usual_cars"))
     return rarer.select("combination", F.log2(F.col("usual_cars") / F.col("cars")).alias("bits"))

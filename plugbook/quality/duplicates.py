@@ -9,7 +9,7 @@ from plugbook.operators.conversion import convert_leniently
 from plugbook.operators.joins import lookup
 from plugbook.operators.ranking import count_by
 from plugbook.schema import ATTRIBUTES, COLUMNS, VEHICLE_ID
-from plugbook.workspace import checkpoint, measure, measure_stored
+from plugbook.workspace import checkpoint
 
 
 def repeated_vehicle_ids(vehicles: DataFrame) -> DataFrame:
@@ -35,15 +35,16 @@ def repeated_vehicle_ids(vehicles: DataFrame) -> DataFrame:
 def preview_load(raw: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Tell what each raw record is to the stored table: overflow, no_id, new, stored or changed.
 
-    The table is first narrowed to the batch's ids. Records are then matched with distinct ids and
-    distinct rows, so an id that is common on both sides never multiplies.
+    The table is first narrowed to what the batch could match, by id and by a hash of the row.
+    Records then meet distinct ids and distinct rows, so an id common on both sides never multiplies.
     """
-    records = checkpoint(convert_leniently(raw))
-    batch_ids = records.select(VEHICLE_ID).dropna().distinct()
-    stored_rows = measure(lookup(vehicles, batch_ids, [VEHICLE_ID], "semi").distinct().withColumn("same_row", F.lit(True)))
-    stored_ids = measure_stored(stored_rows.frame.select(VEHICLE_ID, F.lit(True).alias("same_id")).distinct())
+    row_hash = F.xxhash64(*COLUMNS)
+    records = checkpoint(convert_leniently(raw).withColumn("row_hash", row_hash))
+    stored_rows = _also_in(records, "row_hash", vehicles.withColumn("row_hash", row_hash)).drop("row_hash")
+    stored_ids = _also_in(records, VEHICLE_ID, vehicles.select(VEHICLE_ID))
 
-    compared = lookup(records, stored_rows, COLUMNS).select("record_id", VEHICLE_ID, "overflow", "same_row")
+    compared = lookup(records, stored_rows.withColumn("same_row", F.lit(True)), COLUMNS)
+    compared = lookup(compared, stored_ids.withColumn("same_id", F.lit(True)), [VEHICLE_ID])
     outcome = (
         F.when(F.col("overflow"), "overflow")
         .when(F.col(VEHICLE_ID).isNull(), "no_id")
@@ -51,4 +52,9 @@ def preview_load(raw: DataFrame, vehicles: DataFrame) -> DataFrame:
         .when(F.col("same_id"), "changed")
         .otherwise("new")
     )
-    return lookup(compared, stored_ids, [VEHICLE_ID]).select("record_id", VEHICLE_ID, outcome.alias("outcome"))
+    return compared.select("record_id", VEHICLE_ID, outcome.alias("outcome"))
+
+
+def _also_in(records: DataFrame, key: str, stored: DataFrame) -> DataFrame:
+    """The distinct `stored` rows whose `key` some record has."""
+    return lookup(stored, records.select(key).distinct(), [key], "semi").distinct()

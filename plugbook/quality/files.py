@@ -113,6 +113,29 @@ def resent_files(file_list: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def sender_scorecard(file_list: DataFrame, csv: CsvFiles, resent: DataFrame) -> DataFrame:
+    """Per sending office, its files and how many of them had each kind of trouble.
+
+    It tells whom to ask for better deliveries. `resent` is the result of `resent_files`.
+    """
+    fails = F.bool_or(first_fault(parsed_integers()).isNotNull()).alias("fails")
+    overflowing = csv.records.select("file_id", *columns_by_name()).groupBy("file_id").agg(fails)
+    files = (
+        file_list.join(csv.files, "file_id", "left")
+        .join(overflowing, "file_id", "left")
+        .join(resent.select("file_id", "original_file_id"), "file_id", "left")
+    )
+    data_records = F.greatest(F.col("num_records") - 1, F.lit(0))
+    return files.groupBy("sender").agg(
+        F.count("*").alias("files"),
+        F.sum(data_records).alias("data_records"),
+        F.count_if(F.col("header") != F.lit(list(HEADERS))).alias("odd_header_files"),
+        F.count_if(F.col("num_lines").isNull() | (F.col("num_lines") - 1 != data_records)).alias("mismatched_files"),
+        F.count_if("fails").alias("overflowing_files"),
+        F.count("original_file_id").alias("resent_files"),
+    )
+
+
 def _ordered_digests(lines: DataFrame) -> DataFrame:
     """A digest per file that depends on line order, yet is a sum, so that no task sees a whole file."""
     position = F.col("lines_before") + F.row_number().over(Window.partitionBy(*BLOCK).orderBy("line_no"))

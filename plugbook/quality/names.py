@@ -13,8 +13,8 @@ from pyspark.sql.types import StringType
 from plugbook.functions.text import WHITE_SPACE_PATTERN
 from plugbook.operators.edit_distance import near_matches
 from plugbook.operators.joins import lookup
-from plugbook.operators.ranking import count_by
-from plugbook.schema import VEHICLE_ID
+from plugbook.operators.ranking import count_by, largest_first
+from plugbook.schema import CITY, VEHICLE_ID
 from plugbook.workspace import checkpoint
 
 NAME_COLUMNS = ("city", "make", "model")
@@ -51,18 +51,28 @@ def city_spelling_repair(vehicles: DataFrame, min_ratio: int = 10) -> DataFrame:
 
     The closest name wins, then the commonest. Two equally good names suggest nothing.
     """
-    cities = checkpoint(count_by(vehicles.dropna(subset=["state", "city"]), ["state", "city"], "num_rows"))
-    common = cities.where(F.col("num_rows") >= min_ratio).toDF("state", "suggested_city", "suggested_rows")
-    is_much_commoner = F.col("suggested_rows") >= F.col("num_rows") * min_ratio
-    matches = near_matches(cities, "city", common, "suggested_city", "state", is_much_commoner)
+    return _suggest_cities(checkpoint(count_by(vehicles.dropna(subset=CITY), CITY, "num_rows")), min_ratio)
 
-    merit = ["distance", "suggested_rows"]
-    best_first = Window.partitionBy("state", "city").orderBy("distance", F.desc("suggested_rows"))
-    ranked = matches.where(F.col("distance") > 0).withColumns(
-        {"place": F.row_number().over(best_first), "runner_up": F.lead(F.struct(*merit)).over(best_first)}
+
+def cars_per_repaired_city(vehicles: DataFrame, min_ratio: int = 10) -> DataFrame:
+    """Cars per state and city once the names are repaired; `repaired_cars` were stored under another.
+
+    Spellings with one `normal_form` first become the commonest of them. Names that are still rare
+    then follow `city_spelling_repair`. Rows without a state or city are counted as they are.
+    """
+    can_repair = F.col("state").isNotNull() & F.col("city").isNotNull()
+    spellings = count_by(vehicles, CITY, "cars").withColumn("form", F.when(can_repair, normal_form(F.col("city"))))
+    commonest = Window.partitionBy("state", "form").orderBy(largest_first("cars", ["city"]))
+    usual_spelling = F.when(can_repair, F.first("city").over(commonest)).otherwise(F.col("city"))
+    unified = checkpoint(spellings.select("state", F.col("city").alias("stored"), usual_spelling.alias("city"), "cars"))
+
+    cities = checkpoint(unified.dropna(subset=CITY).groupBy(*CITY).agg(F.sum("cars").alias("num_rows")))
+    suggestions = _suggest_cities(cities, min_ratio).select(*CITY, "suggested_city")
+    repaired = unified.join(suggestions, list(CITY), "left").withColumn("city", F.coalesce("suggested_city", "city"))
+    return repaired.groupBy(*CITY).agg(
+        F.sum("cars").alias("num_electric_cars"),
+        F.sum(F.when(F.col("stored") != F.col("city"), F.col("cars")).otherwise(0)).alias("repaired_cars"),
     )
-    clear_winners = ranked.where((F.col("place") == 1) & ~F.col("runner_up").eqNullSafe(F.struct(*merit)))
-    return clear_winners.select("state", "city", "suggested_city", "distance", "num_rows", "suggested_rows")
 
 
 def vin_model_backfill(vehicles: DataFrame) -> DataFrame:
@@ -77,3 +87,17 @@ def vin_model_backfill(vehicles: DataFrame) -> DataFrame:
         F.when(F.max("votes") * 2 > F.sum("votes"), F.max_by("model", "votes")).alias("filled_model"),
     )
     return lookup(gaps, verdicts, ["vin"]).fillna(0, ["witnesses"])
+
+
+def _suggest_cities(cities: DataFrame, min_ratio: int) -> DataFrame:
+    common = cities.where(F.col("num_rows") >= min_ratio).toDF("state", "suggested_city", "suggested_rows")
+    is_much_commoner = F.col("suggested_rows") >= F.col("num_rows") * min_ratio
+    matches = near_matches(cities, "city", common, "suggested_city", "state", is_much_commoner)
+
+    merit = F.struct("distance", "suggested_rows")
+    best_first = Window.partitionBy(*CITY).orderBy("distance", F.desc("suggested_rows"))
+    ranked = matches.where(F.col("distance") > 0).withColumns(
+        {"place": F.row_number().over(best_first), "runner_up": F.lead(merit).over(best_first)}
+    )
+    clear_winners = ranked.where((F.col("place") == 1) & ~F.col("runner_up").eqNullSafe(merit))
+    return clear_winners.select(*CITY, "suggested_city", "distance", "num_rows", "suggested_rows")

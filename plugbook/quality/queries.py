@@ -29,6 +29,12 @@ def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.resent_files(FILE_LIST.read(spark, data_dir), _archived_lines(spark, data_dir))
 
 
+def sender_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each sending office's files, and those with each kind of trouble."""
+    file_list, lines = FILE_LIST.read(spark, data_dir), _archived_lines(spark, data_dir)
+    return files.sender_scorecard(file_list, from_lines(lines), files.resent_files(file_list, lines))
+
+
 def source_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each upload's lines less the header."""
     return uploads.source_line_count(UPLOADS.read(spark, data_dir))
@@ -79,6 +85,11 @@ def city_spelling_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.city_spelling_repair(VEHICLES.read(spark, data_dir))
 
 
+def cars_per_repaired_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count cars per state and city after folding variant and misspelt names into the usual one."""
+    return names.cars_per_repaired_city(VEHICLES.read(spark, data_dir))
+
+
 def vin_model_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing models from cars with the same VIN prefix."""
     return names.vin_model_backfill(VEHICLES.read(spark, data_dir))

@@ -67,6 +67,16 @@ WINDOW copies AS (PARTITION BY lines ORDER BY received_at, file_id)
 QUALIFY file_id <> original_file_id
 """
 
+SENDER_SCORECARD = f"""
+SELECT sender, count(*) AS files, sum(coalesce(data_records, 0))::BIGINT AS data_records,
+    count(*) FILTER (NOT as_expected) AS odd_header_files, count(*) FILTER (matches IS NOT TRUE) AS mismatched_files,
+    count(*) FILTER (NOT lenient_ok) AS overflowing_files, count(original_file_id) AS resent_files
+FROM csv_files
+LEFT JOIN ({HEADER_DRIFT_AUDIT}) USING (file_id) LEFT JOIN ({LINE_RECORD_RECONCILIATION}) USING (file_id)
+LEFT JOIN ({LOADER_PARITY_CHECK}) USING (file_id) LEFT JOIN ({RESENT_FILE_DETECTION}) USING (file_id)
+GROUP BY sender
+"""
+
 SOURCE_LINE_COUNT = f"WITH {UPLOADED_FILES} SELECT file_id AS upload_id, num_lines - 1 AS csv_rows FROM texts"
 
 # The bytes are spelt as hex pairs, with CRLF as the single token NL.

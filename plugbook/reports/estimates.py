@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from plugbook.operators.ranking import count_by
 from plugbook.operators.sampling import stratified_sample
-from plugbook.reports.regions import COUNTY, roll_up
-from plugbook.schema import VEHICLE, VEHICLE_ID
+from plugbook.reports.regions import roll_up
+from plugbook.schema import COUNTY, VEHICLE, VEHICLE_ID
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 HLL_REGISTER_BITS = 14

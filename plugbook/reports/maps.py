@@ -15,7 +15,8 @@ from plugbook.operators.ranking import count_by
 def located_cars(vehicles: DataFrame) -> DataFrame:
     """`num_cars` per distinct location text, with `longitude` and `latitude` as text, null if invalid."""
     longitude, latitude = coordinates(F.col("vehicle_location"))
-    return count_by(vehicles, ["vehicle_location"], "num_cars").withColumns({"longitude": longitude, "latitude": latitude})
+    locations = count_by(vehicles, ["vehicle_location"], "num_cars")
+    return locations.withColumns({"longitude": longitude, "latitude": latitude})
 
 
 def valid_points(vehicles: DataFrame) -> DataFrame:

@@ -14,11 +14,18 @@ from plugbook.functions.text import strip_white_space
 from plugbook.operators.components import connected_components
 from plugbook.operators.joins import union_all
 from plugbook.operators.ranking import count_by
-from plugbook.schema import BATTERY_ONLY, NOT_ASSESSED, PLUG_IN_HYBRID, QUALIFIES, RANGE_TOO_SHORT, VEHICLE
+from plugbook.schema import (
+    BATTERY_ONLY,
+    CITY,
+    COUNTY,
+    NOT_ASSESSED,
+    PLUG_IN_HYBRID,
+    QUALIFIES,
+    RANGE_TOO_SHORT,
+    VEHICLE,
+)
 from plugbook.workspace import checkpoint, local_frame
 
-COUNTY = ("state", "county")
-CITY = ("state", "city")
 UTILITY_SEPARATOR = r"\|"
 
 
@@ -120,6 +127,8 @@ def linked_place_groups(vehicles: DataFrame, min_percent: int = 5) -> DataFrame:
         codes.join(components, "postal_code", "left").withColumn("component", F.coalesce("component", "postal_code"))
     )
     groups = members.groupBy("component").agg(
-        F.min("postal_code").alias("group_id"), F.count("*").alias("group_codes"), F.sum("code_cars").alias("group_cars")
+        F.min("postal_code").alias("group_id"),
+        F.count("*").alias("group_codes"),
+        F.sum("code_cars").alias("group_cars"),
     )
     return members.join(groups, "component").select("postal_code", "group_id", "group_codes", "group_cars")

@@ -13,7 +13,9 @@ CARS_BY_MODEL_YEAR = "SELECT model_year, count(*) AS num_cars FROM electric_vehi
 
 VEHICLE_POPULARITY = "SELECT make, model, count(*) AS popularity FROM electric_vehicles GROUP BY ALL"
 
-POSTAL_VEHICLE_POPULARITY = "SELECT postal_code, make, model, count(*) AS popularity FROM electric_vehicles GROUP BY ALL"
+POSTAL_VEHICLE_POPULARITY = """
+SELECT postal_code, make, model, count(*) AS popularity FROM electric_vehicles GROUP BY ALL
+"""
 
 TABLE_ROW_COUNT = "SELECT count(*) AS table_rows FROM electric_vehicles"
 

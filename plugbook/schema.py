@@ -53,6 +53,10 @@ VEHICLE_ID = "dol_vehicle_id"
 ATTRIBUTES = tuple(name for name in COLUMNS if name != VEHICLE_ID)
 # A "vehicle" in the reports is a make and model, across all model years.
 VEHICLE = ("make", "model")
+# County and city names recur in several states.
+COUNTY = ("state", "county")
+CITY = ("state", "city")
+EXTRACT_DATE = "extract_date"
 
 # The labels of electric_vehicle_type and cafv_eligibility.
 BATTERY_ONLY = "Battery only"

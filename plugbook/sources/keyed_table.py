@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from plugbook.operators.joins import join_on
+from plugbook.operators.joins import join_on, lookup
 from plugbook.operators.ranking import first_per_group
 from plugbook.sources.table import Mark, Table
+from plugbook.workspace import measure_stored
 
 MAX_UPDATE_FOLDERS = 16
 MAX_UPDATE_SHARE = 0.25
@@ -31,8 +32,13 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._merged(self.table.version.data)
 
-    def has(self, mark: Mark) -> bool:
-        return self.table.has(mark)
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        """The stored rows with the keys of `batch`, a checkpoint with one row per key.
+
+        Each folder is narrowed before they are merged, so a small batch shuffles none of the table.
+        """
+        wanted = measure_stored(batch.select(*self.keys))
+        return self._merged(self.table.version.data, lambda rows: lookup(rows, wanted, self.keys, "semi"))
 
     def upsert(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Insert `rows`, at most one per key, in place of the stored rows with their keys."""
@@ -52,16 +58,16 @@ class KeyedTable:
         if sum(map(size, updates)) > MAX_UPDATE_SHARE * size(base):
             return [self.table.stage(self._merged(folders))]
         if len(updates) > MAX_UPDATE_FOLDERS:
-            return [base, self.table.stage(self._newest(updates))]
+            return [base, self.table.stage(self._newest(self.table.read_folders(updates, [_WRITTEN_IN])))]
         return folders
 
-    def _merged(self, folders: list[str]) -> DataFrame:
-        base = self.table.read_folders(folders[:1])
+    def _merged(self, folders: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        base = narrow(self.table.read_folders(folders[:1]))
         if len(folders) <= 1:
             return base
-        updates = self._newest(folders[1:]).drop(_WRITTEN_IN.name)
-        return join_on(base, updates.select(*self.keys), self.keys, "anti").unionByName(updates)
+        updates = narrow(self.table.read_folders(folders[1:], [_WRITTEN_IN]))
+        newest = (updates if len(folders) == 2 else self._newest(updates)).drop(_WRITTEN_IN.name)
+        return join_on(base, updates.select(*self.keys), self.keys, "anti").unionByName(newest)
 
-    def _newest(self, updates: list[str]) -> DataFrame:
-        rows = self.table.read_folders(updates, [_WRITTEN_IN])
-        return rows if len(updates) == 1 else first_per_group(rows, self.keys, [F.desc(_WRITTEN_IN.name)])
+    def _newest(self, updates: DataFrame) -> DataFrame:
+        return first_per_group(updates, self.keys, [F.desc(_WRITTEN_IN.name)])

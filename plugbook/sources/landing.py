@@ -86,9 +86,9 @@ def _scan_with_fixed_splits(spark: SparkSession, path: str) -> DataFrame:
         "spark.sql.files.minPartitionNum": str(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism),
         "spark.sql.files.openCostInBytes": str(_OPEN_COST_BYTES),
     }
-    inherited = reader.conf.getAll
     for key, value in (fixed | spark.conf.getAll).items():
-        if inherited.get(key) != value:
+        # The caller's SQL and Hadoop settings are kept. Those of the application are shared anyway.
+        if not key.startswith("spark.") or reader.conf.isModifiable(key):
             reader.conf.set(key, value)
     with few_listing_tasks(reader):
         text = reader.read.text(literal_path(path), recursiveFileLookup=True)

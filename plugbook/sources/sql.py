@@ -44,8 +44,8 @@ def is_unusable(name: str, strict: bool = False) -> str:
 
 
 def typed_columns(strict: bool = False) -> str:
-    values = {name: integer_value(name, strict) if name in INTEGER_COLUMNS else f"nullif({name}, '')" for name in COLUMNS}
-    return listed(f"{value} AS {name}" for name, value in values.items())
+    integers = {name: integer_value(name, strict) for name in INTEGER_COLUMNS}
+    return listed(integers.get(name, f"nullif({name}, '')") + f" AS {name}" for name in COLUMNS)
 
 
 def utc_date(instant: str) -> str:

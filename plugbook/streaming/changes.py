@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 
 from plugbook.functions.dates import MICROS_PER_HOUR, utc_date
 from plugbook.history.changes import ADD, EFFECT_ORDER, REMOVE, is_removal, latest_changes
-from plugbook.operators.joins import join_on, lookup
+from plugbook.operators.joins import join_on
 from plugbook.operators.ranking import first_per_group
 from plugbook.plans.reporting import CITY
 from plugbook.schema import CHANGES, COLUMNS, VEHICLE_ID
@@ -21,7 +21,7 @@ from plugbook.sources.folder import Folder, literal_path
 from plugbook.sources.keyed_table import KeyedTable
 from plugbook.sources.table import Mark
 from plugbook.streaming.job import StreamJob
-from plugbook.workspace import checkpoint, local_frame, measure_stored
+from plugbook.workspace import checkpoint, local_frame
 
 LATE_AFTER_HOURS = 168
 PUBLISHED_DAY = "published_day"
@@ -32,14 +32,14 @@ _COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 DAILY_CHANGES = "change_day date, state string, changes bigint, additions bigint, removals bigint, late_changes bigint"
 
 
-class CurrentRegistrations(StreamJob):
-    """Each vehicle as its latest change left it.
+class LatestChangeJob(StreamJob):
+    """A job that stores each vehicle's `kept_columns` as its latest change left them.
 
-    A removed vehicle keeps a hidden row with the time of its removal, so that an older change
-    which arrives afterwards cannot revive it.
+    A removed vehicle keeps a row that is marked `removed`, with the time of its removal, so that
+    an older change which arrives afterwards cannot revive it.
     """
 
-    kept_columns = COLUMNS
+    kept_columns: tuple[str, ...]
 
     def vehicles(self) -> KeyedTable:
         stored = [CHANGES[name] for name in (*self.kept_columns, "change_id", "changed_at")]
@@ -49,6 +49,22 @@ class CurrentRegistrations(StreamJob):
     def stream(self, source: str) -> DataFrame:
         return self.read_parquet(source, CHANGES).select(*self.kept_columns, "change_type", *EFFECT_ORDER)
 
+    @staticmethod
+    def newer_than_stored(batch: DataFrame, vehicles: KeyedTable, *recalled: str) -> DataFrame:
+        """The batch's changes that overtake the table, with the `recalled` columns of the row `before`."""
+        latest = checkpoint(latest_changes(batch).withColumn("removed", is_removal()))
+        stored = vehicles.rows_for(latest).select(
+            VEHICLE_ID, F.struct(*EFFECT_ORDER).alias("stored_order"), F.struct("removed", *recalled).alias("before")
+        )
+        is_newer = F.col("stored_order").isNull() | (F.struct(*EFFECT_ORDER) > F.col("stored_order"))
+        return latest.join(stored, VEHICLE_ID, "left").where(is_newer)
+
+
+class CurrentRegistrations(LatestChangeJob):
+    """The registered vehicles, each with the values of its latest change."""
+
+    kept_columns = COLUMNS
+
     def apply(self, batch: DataFrame, mark: Mark) -> None:
         vehicles = self.vehicles()
         vehicles.upsert(self.newer_than_stored(batch, vehicles), mark)
@@ -56,17 +72,8 @@ class CurrentRegistrations(StreamJob):
     def result(self) -> DataFrame:
         return self.vehicles().read().where("not removed").drop("removed")
 
-    @staticmethod
-    def newer_than_stored(batch: DataFrame, vehicles: KeyedTable) -> DataFrame:
-        """The batch's changes that overtake the table, each with the row it replaces as `stored`."""
-        latest = checkpoint(latest_changes(batch).withColumn("removed", is_removal()))
-        affected = lookup(vehicles.read(), measure_stored(latest.select(VEHICLE_ID)), [VEHICLE_ID], "semi")
-        compared = latest.join(affected.select(VEHICLE_ID, F.struct("*").alias("stored")), VEHICLE_ID, "left")
-        stored_order = F.struct(*(F.col("stored")[name].alias(name) for name in EFFECT_ORDER))
-        return compared.where(F.col("stored.change_id").isNull() | (F.struct(*EFFECT_ORDER) > stored_order))
-
 
-class CityCounts(CurrentRegistrations):
+class CityCounts(LatestChangeJob):
     """Cars per city as vehicles are added, move and are removed.
 
     Only each vehicle's city is stored. A batch takes one from every city that a vehicle left and
@@ -80,9 +87,9 @@ class CityCounts(CurrentRegistrations):
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
         vehicles, report = self.vehicles(), self.report()
-        newer = checkpoint(self.newer_than_stored(batch, vehicles))
+        newer = checkpoint(self.newer_than_stored(batch, vehicles, "city"))
         entered = newer.where("not removed").select("city", F.lit(1).alias("step"))
-        left = newer.where("not stored.removed").select("stored.city", F.lit(-1).alias("step"))
+        left = newer.where("not before.removed").select("before.city", F.lit(-1).alias("step"))
         net = entered.unionByName(left).groupBy("city").agg(F.sum("step").alias("step"))
         total = F.coalesce("num_electric_cars", F.lit(0)) + F.col("step")
 
@@ -103,7 +110,8 @@ class DailyChanges(StreamJob):
     output_mode = "update"
 
     def counts(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/counts", StructType.fromDDL(DAILY_CHANGES), ["change_day", "state"])
+        schema = StructType.fromDDL(DAILY_CHANGES)
+        return KeyedTable(self.spark, f"{self.folder}/counts", schema, ["change_day", "state"])
 
     def stream(self, source: str) -> DataFrame:
         delay = F.unix_micros("published_at") - F.unix_micros("changed_at")

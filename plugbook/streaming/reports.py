@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from plugbook.operators.joins import lookup
 from plugbook.operators.ranking import count_by
 from plugbook.plans.reporting import POSTAL, TOP_3, YEARLY
 from plugbook.reports import standard
@@ -59,8 +58,7 @@ class PostalLeaders(StreamJob):
         # Counts only grow, so a code's new leader is its old one or the best of those that changed.
         report = self.report()
         challengers = checkpoint(standard.postal_leaders(batch))
-        holders = lookup(report.read(), challengers.select("postal_code"), ["postal_code"], "semi")
-        report.upsert(standard.postal_leaders(challengers.unionByName(holders)), mark)
+        report.upsert(standard.postal_leaders(challengers.unionByName(report.rows_for(challengers))), mark)
 
     def result(self) -> DataFrame:
         return self.report().read()

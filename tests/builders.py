@@ -41,10 +41,10 @@ def car(**values) -> dict:
     return CAR | values
 
 
-def change(change_id: int, vehicle_id: int | None, day: float | None, change_type: str | None = "change", **values) -> dict:
+def change(change_id: int, vehicle_id: int | None, day: float | None, **values) -> dict:
     """A change that takes effect, and is published, `day` days into the feed."""
     at = None if day is None else START + timedelta(days=day)
-    feed = {"change_id": change_id, "change_type": change_type, "changed_at": at, "published_at": at or START}
+    feed = {"change_id": change_id, "change_type": "change", "changed_at": at, "published_at": at or START}
     return car(dol_vehicle_id=vehicle_id) | feed | values
 
 

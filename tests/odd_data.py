@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 from datetime import date, timedelta
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -67,7 +68,10 @@ VALUES = {
         "POINT (1 2)\n",
         None,
     ],
-    "electric_utility": ["A", "A|B", f" A |{NO_BREAK_SPACE}B\t|A||C", "a", "|", " ", 'D "X", E\\', "F\n\nG|A", "", None],
+    "electric_utility": [
+        *["A", "A|B", f" A |{NO_BREAK_SPACE}B\t|A||C", "a", "|", " "],
+        *['D "X", E\\', "F\n\nG|A", "", None],
+    ],
     "census_tract": ["04012000300", "4012000300", None],
 }
 NUMBER_TEXTS = [
@@ -108,7 +112,8 @@ def csv_texts(random: Random) -> list[str]:
         return [_vehicle(random) | values for _ in range(count)]
 
     def one_line_cars(count: int = 4, **values) -> list[dict]:
-        return [car(dol_vehicle_id=random.randrange(50), city=random.choice(["Ostmere", "Wick"]), **values) for _ in range(count)]
+        cities = ["Ostmere", "Wick"]
+        return [car(dol_vehicle_id=random.randrange(50), city=random.choice(cities), **values) for _ in range(count)]
 
     plain = csv_text(one_line_cars())
     header, *lines = plain.splitlines(keepends=True)
@@ -141,7 +146,8 @@ def changes(random: Random, count: int = 300) -> list[dict]:
     days = [0, 30, 31, 32, 91, 92, 121, 400]
     offsets = [timedelta(0), timedelta(microseconds=-1), *(timedelta(hours=hour) for hour in range(1, 12))]
     delays = [timedelta(0), timedelta(hours=168), timedelta(hours=168, microseconds=1), timedelta(days=-2)]
-    states = [car(state=state, county=county, city=county) for state in ("XA", "XB", None) for county in ("Wick", "Ely", None)]
+    places = product(["XA", "XB", None], ["Wick", "Ely", None])
+    states = [car(state=state, county=county, city=county) for state, county in places]
     rows = []
     for change_id in random.sample(range(-10, 10 * count), count):
         at = START + timedelta(days=random.choice(days)) + random.choice(offsets)
@@ -190,7 +196,7 @@ def _extracts(random: Random) -> list[dict]:
     fleet = [_vehicle(random) | {"postal_code": random.choice(["01207", "01208", None])} for _ in range(24)]
     rows = []
     for number in range(70):
-        fleet[random.randrange(len(fleet))] |= {name: random.choice(VALUES[name]) for name in ("make", "model", "county")}
+        random.choice(fleet).update({name: random.choice(VALUES[name]) for name in ("make", "model", "county")})
         listed = [row for row in fleet if random.random() < 0.85] + [fleet[0]] * random.randrange(2)
         if number == 40:
             listed = [row | {"dol_vehicle_id": None} for row in listed]
@@ -204,6 +210,7 @@ def _file_list(random: Random, num_files: int) -> list[dict]:
         {
             "file_id": file_id,
             "file_name": f"office/list {file_id % 14 // 2 if file_id < 2 or file_id > 13 else file_id}.csv",
+            "sender": ["north", "south", None][file_id % 3],
             "received_at": START + timedelta(days=random.randrange(2)),
         }
         for file_id in range(num_files + 1)

@@ -11,6 +11,10 @@ from tests.builders import car, frame
 from tests.comparison import assert_same_rows
 
 
+def is_known(name: str, value) -> bool:
+    return value is not None and not (name in ZERO_MEANS_UNKNOWN and value == 0)
+
+
 def test_planted_faults_are_flagged_with_their_reason(spark):
     planted = {
         1: ({"electric_range": 2400}, "range_for_vehicle"),
@@ -24,7 +28,8 @@ def test_planted_faults_are_flagged_with_their_reason(spark):
 
     scored = unusual_registrations(frame(spark, cars)).collect()
     assert len(scored) == len(cars)
-    assert {row.dol_vehicle_id: row.reason for row in scored if row.needs_review} == {n: why for n, (_, why) in planted.items()}
+    flagged = {row.dol_vehicle_id: row.reason for row in scored if row.needs_review}
+    assert flagged == {number: reason for number, (_, reason) in planted.items()}
     assert {row.score for row in scored if row.dol_vehicle_id not in planted} == {0.0}
 
 
@@ -37,7 +42,7 @@ def test_scores_match_counting_by_hand(spark, odd_dir):
         judged = {
             index: (tuple(row[name] for name in rule.context), tuple(row[name] for name in rule.values))
             for index, row in enumerate(rows)
-            if all(row[name] is not None and (row[name] or name not in ZERO_MEANS_UNKNOWN) for name in rule.context + rule.values)
+            if all(is_known(name, row[name]) for name in rule.context + rule.values)
         }
         counts = defaultdict(Counter)
         for context, values in judged.values():

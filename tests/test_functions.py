@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import Column
@@ -92,14 +92,14 @@ def test_last_of_equal_headers_counts(spark):
 
 
 def test_grid_cells_use_the_digits_as_written(spark):
-    expected = {"-114.41": -1145, "28.3": 283, "-0.0": 0, "-0.01": -1, "-1.1": -11, "007": 70, "-1.1" + "0" * 40 + "1": -12}
+    expected = {"-114.41": -1145, "28.3": 283, "-0.0": 0, "-0.01": -1, "-1.1": -11, "007": 70, f"-1.1{1:041}": -12}
     longitude, _ = coordinates(text())
     points = [f"POINT ({number} 0)" for number in expected]
     assert evaluate(spark, points, floor_tenths(longitude)) == list(expected.values())
 
 
 def test_utc_date_ignores_the_session_time_zone(spark):
-    instants = [datetime(2024, 3, 31, 23, 59, 59, 999_999, timezone.utc), datetime(1969, 12, 31, 12, tzinfo=timezone.utc)]
+    instants = [datetime.fromisoformat(f"{utc}+00:00") for utc in ("2024-03-31 23:59:59.999999", "1969-12-31 12:00")]
     assert evaluate(spark, instants, utc_date(text()), "timestamp") == [date(2024, 3, 31), date(1969, 12, 31)]
 
 
@@ -119,5 +119,5 @@ def test_conversion_keeps_every_record_and_all_text(spark):
     raw = {"record_id": 1, "model_year": "soon", "base_msrp": "0", "postal_code": "01207", "city": " ", "make": ""}
     converted = convert_leniently(frame(spark, [raw, {"record_id": 2, "base_msrp": "3000000000"}], RAW_RECORDS))
     first, second = sorted(converted.collect())
-    assert (first.model_year, first.base_msrp, first.postal_code, first.city, first.make) == (None, 0, "01207", " ", None)
+    assert [first[name] for name in raw] == [1, None, 0, "01207", " ", None]
     assert (first.overflow, second.overflow, second.base_msrp) == (False, True, None)

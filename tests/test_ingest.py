@@ -115,7 +115,8 @@ def test_missing_input_is_an_error_before_any_write(spark, tmp_path, landing, ta
 
 def test_unlisted_files_are_ignored(spark, landing, table_path):
     names = local_frame(spark, [("a.csv",)], "name string")
-    assert list(outcomes_by_name(ingest(spark, landing({"a.csv": GOOD, "b.csv": GOOD}), table_path, names=names))) == ["a.csv"]
+    outcomes = ingest(spark, landing({"a.csv": GOOD, "b.csv": GOOD}), table_path, names=names)
+    assert list(outcomes_by_name(outcomes)) == ["a.csv"]
     assert len(stored(spark, table_path)) == 3
 
 
@@ -193,7 +194,14 @@ def test_uploads_are_loaded_once(spark, table_path):
 
 class TestRestart:
     FILES = {"1.csv": GOOD, "2.csv": GOOD, "3.csv": OVERFLOWING, "4.csv": GOOD + "\n", "5.csv": "", "6.csv": GOOD}
-    FINAL = [(1, "skipped", 0), (2, "loaded", 3), (3, "failed", 0), (4, "loaded", 3), (5, "loaded", 0), (6, "skipped", 0)]
+    FINAL = [
+        (1, "skipped", 0),
+        (2, "loaded", 3),
+        (3, "failed", 0),
+        (4, "loaded", 3),
+        (5, "loaded", 0),
+        (6, "skipped", 0),
+    ]
 
     @pytest.fixture
     def run(self, spark, landing, table_path):

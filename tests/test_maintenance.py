@@ -100,7 +100,8 @@ def test_one_model_year_is_read_without_the_others(spark, tmp_path):
 
 
 def test_a_batch_is_counted_once(spark, tmp_path):
-    batch = frame(spark, [{"postal_code": "01207", "make": "VOLTARA", "model": model} for model in ("GLIDE", "")], RAW_RECORDS)
+    records = [{"postal_code": "01207", "make": "VOLTARA", "model": model} for model in ("GLIDE", "")]
+    batch = frame(spark, records, RAW_RECORDS)
     for name in ("monday", "monday", "tuesday", "monday"):
         counts = incremental.start_counts(frame(spark, STORED), str(tmp_path))
         incremental.add_batch(counts, batch, name)
@@ -125,7 +126,7 @@ class TestQuarantine:
         (good,), (bad,) = map(content, tables)
         assert (good.model_year, good.city, good.postal_code) == (2021, None, "01207")
         assert (bad.model_year, bad.base_msrp, bad.city) == (" ", "3000000000", "")
-        assert dict(zip(bad.bad_columns, bad.reasons)) == {"model_year": "not a whole number", "base_msrp": "out of range"}
+        assert (bad.bad_columns, bad.reasons) == (["model_year", "base_msrp"], ["not a whole number", "out of range"])
 
     def test_a_stop_between_the_two_commits_is_made_good(self, spark, tables, monkeypatch):
         with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

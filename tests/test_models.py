@@ -130,7 +130,8 @@ def test_charging_sites_are_centred_and_beat_a_grid(vehicles):
 @pytest.mark.parametrize("distinct_points", [1, 20, 23])
 def test_charging_sites_within_one_town(spark, distinct_points):
     locations = [f"POINT (-101.{100 + n * n} 38.{n % 5})" for n in range(distinct_points)]
-    check_charging_sites(frame(spark, [car(vehicle_location=text) for text in [*locations, locations[0], "POINT (0 0.0)"]]))
+    cars = [car(vehicle_location=text) for text in [*locations, locations[0], "POINT (0 0.0)"]]
+    check_charging_sites(frame(spark, cars))
 
 
 def test_segments_beat_grouping_around_the_largest_codes(vehicles):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from itertools import pairwise, product
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -12,12 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from plugbook.operators import components, neighbours
-from plugbook.operators.edit_distance import LONGEST_SHORT_TEXT, near_matches
 from plugbook.operators.joins import lookup
 from plugbook.operators.sampling import stratified_sample
 from plugbook.operators.sequences import NEXT, PREVIOUS, walk_in_order
 from plugbook.operators.skew import hot_key_test
-from plugbook.quality.names import city_spelling_repair
 from plugbook.reports.maps import cars_within_radius
 from plugbook.settings import HOT_KEY_ROWS
 from plugbook.workspace import local_frame
@@ -25,22 +23,6 @@ from tests.builders import car, frame
 from tests.comparison import assert_same_rows
 
 
-def edit_distance(first: str, second: str) -> int:
-    row = list(range(len(second) + 1))
-    for i, a in enumerate(first, start=1):
-        diagonal, row[0] = row[0], i
-        for j, b in enumerate(second, start=1):
-            diagonal, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, diagonal + (a != b))
-    return row[-1]
-
-
-def misspell(random: Random, text: str, edits: int) -> str:
-    for _ in range(edits):
-        at = random.randrange(len(text) + 1)
-        text = text[:at] + random.choice(["", "a", " ", "\N{GRINNING FACE}"]) + text[at + random.randrange(2) :]
-    return text
-
-
 def test_hot_keys_are_found_in_a_sample(spark, configure):
     configure({HOT_KEY_ROWS.key: 5000})
     rows = spark.range(60_000).select(F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END").alias("key"))
@@ -60,7 +42,8 @@ def test_lookup_with_hot_keys(spark, how):
         "anti": [(key,) for key in keys if key not in table],
     }
     rows = local_frame(spark, [(key,) for key in keys], "key int").repartition(6)
-    assert_same_rows(lookup(rows, local_frame(spark, table.items(), "key int, name string"), ["key"], how).collect(), expected[how])
+    joined = lookup(rows, local_frame(spark, table.items(), "key int, name string"), ["key"], how)
+    assert_same_rows(joined.collect(), expected[how])
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
@@ -101,42 +84,6 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark, configure, monkeypa
     assert sorted(row[1] for row in found) == [list(star), list(ring), list(chain)]
 
 
-def test_near_matches_of_short_and_long_texts(spark):
-    random = Random(2)
-    lengths = [0, 1, 2, 3, 9, *range(LONGEST_SHORT_TEXT - 3, LONGEST_SHORT_TEXT + 5), 200]
-    targets = {"".join(random.choices("ab c", k=length)) for length in lengths}
-    probes = {misspell(random, target, edits) for target in targets for edits in (0, 1, 1, 2, 2, 2, 2, 3, 4)}
-    found = near_matches(
-        local_frame(spark, [("XA", text) for text in probes], "state string, probe string"),
-        "probe",
-        local_frame(spark, [("XA", text) for text in targets] + [("XB", "a")], "state string, target string"),
-        "target",
-        "state",
-        F.lit(True),
-    )
-    pairs = [("XA", *pair, edit_distance(*pair)) for pair in product(probes, targets)]
-    assert_same_rows(found.collect(), [pair for pair in pairs if pair[-1] <= 2])
-
-
-def test_city_spelling_repair(spark):
-    random = Random(3)
-    counts = {("XA", "Ostmere"): 40, ("XA", "Ostmore"): 40, ("XA", "Westmere"): 90, ("XB", "Wick"): 10, ("XB", "Wik"): 1}
-    for _ in range(60):
-        state, city = random.choice(list(counts)[:4])
-        counts.setdefault((random.choice([state, "XB"]), misspell(random, city, random.randrange(1, 4))), random.randrange(1, 6))
-
-    expected = []
-    for (state, city), rows in counts.items():
-        rivals = [(edit_distance(city, name), -n, name) for (s, name), n in counts.items() if s == state and n >= 10 * rows]
-        best, runner_up, *_ = [*sorted(rival for rival in rivals if rival[0] <= 2), None, None]
-        if best and (runner_up is None or runner_up[:2] != best[:2]):
-            expected.append((state, city, best[2], best[0], rows, -best[1]))
-
-    cars = [car(state=state, city=city) for state, city in Counter(counts).elements()] + [car(state=None), car(city=None)]
-    assert len(expected) > 10
-    assert_same_rows(city_spelling_repair(frame(spark, cars)).collect(), expected)
-
-
 def test_radius_counts_in_crowds_at_the_pole_and_across_the_meridian(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "MAX_SITES_PER_LEAF", 8)
     random = np.random.default_rng(4)
@@ -144,7 +91,7 @@ def test_radius_counts_in_crowds_at_the_pole_and_across_the_meridian(spark, monk
         [
             random.normal((-101.2, 38.5), 0.04, (500, 2)),
             random.normal((-101.2, 38.5), 0.00003, (50, 2)),
-            np.column_stack([random.choice([-1, 1], 60) * random.uniform(179.94, 180, 60), random.uniform(10, 10.05, 60)]),
+            np.column_stack([random.uniform(-0.06, 0.06, 60) % 360 - 180, random.uniform(10, 10.05, 60)]),
             np.column_stack([random.uniform(-180, 180, 60), random.uniform(89.95, 90, 60)]),
             np.column_stack([np.arange(20), np.full(20, -90)]),
         ]

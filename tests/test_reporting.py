@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -49,7 +50,8 @@ def test_reports_come_largest_first(spark):
 def test_ties_never_add_rows_and_do_not_depend_on_partitioning(spark, partitions):
     cars = frame(spark, [car(model=model) for model in (None, "D", "C", "B", "A", "E", "E")]).repartition(partitions)
     assert [(row.place, row.model) for row in standard.top_vehicles(cars).collect()] == [(1, "E"), (2, "A"), (3, "B")]
-    assert [row.model for row in standard.top_vehicle_by_postal_code(cars.where("model <=> null or model < 'E'")).collect()] == ["A"]
+    all_tied = cars.where("model is null or model < 'E'")
+    assert [row.model for row in standard.top_vehicle_by_postal_code(all_tied).collect()] == ["A"]
 
 
 def test_reports_are_snappy_parquet_under_their_names(spark, tmp_path):
@@ -96,17 +98,22 @@ def test_yearly_refresh_keeps_absent_years_and_other_reports(spark, tmp_path):
     listed = [(early, 2010), (early, 2020), (early, 2020), (late, 2020), (late, None)]
     extracts = frame(spark, [car(extract_date=day, model_year=year) for day, year in listed], EXTRACTS)
     for _ in range(2):
-        assert_same_rows(reporting.refresh_yearly_report(extracts, str(tmp_path)).collect(), [(2010, 1, early), (2020, 1, late)])
+        written = reporting.refresh_yearly_report(extracts, str(tmp_path))
+        assert_same_rows(written.collect(), [(2010, 1, early), (2020, 1, late)])
     assert reporting.CITY.read(spark, str(tmp_path)).count() == 3
 
 
 class TestCsvToReports:
-    FILES = {"good.csv": csv_text(CARS), "gap.csv": csv_text(CARS) + "\n", "overflow.csv": csv_text([car(base_msrp=2**40)])}
+    FILES = {
+        "good.csv": csv_text(CARS),
+        "gap.csv": csv_text(CARS) + "\n",
+        "overflow.csv": csv_text([car(base_msrp=2**40)]),
+    }
 
     @pytest.fixture
     def run(self, spark, tmp_path):
         source = land(tmp_path / "landing", self.FILES)
-        return lambda **options: reporting.csv_to_reports(spark, source, f"{tmp_path}/table", f"{tmp_path}/out", **options)
+        return partial(reporting.csv_to_reports, spark, source, f"{tmp_path}/table", f"{tmp_path}/out")
 
     def test_only_checked_files_reach_the_reports_also_on_a_rerun(self, spark, run, tmp_path, caplog):
         for _ in range(2):

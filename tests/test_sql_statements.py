@@ -39,6 +39,7 @@ STATEMENTS = {
     quality.line_record_reconciliation: quality_sql.LINE_RECORD_RECONCILIATION,
     quality.loader_parity_check: quality_sql.LOADER_PARITY_CHECK,
     quality.resent_file_detection: quality_sql.RESENT_FILE_DETECTION,
+    quality.sender_scorecard: quality_sql.SENDER_SCORECARD,
     quality.source_line_count: quality_sql.SOURCE_LINE_COUNT,
     quality.upload_preflight: quality_sql.UPLOAD_PREFLIGHT,
     quality.conversion_loss_audit: quality_sql.CONVERSION_LOSS_AUDIT,
@@ -55,6 +56,7 @@ STATEMENTS = {
     history.extract_diff: history_sql.EXTRACT_DIFF,
     history.extract_null_drift: history_sql.EXTRACT_NULL_DRIFT,
     history.postal_leader_changes: history_sql.POSTAL_LEADER_CHANGES,
+    history.fleet_retention: history_sql.FLEET_RETENTION,
     models.county_fleet_forecast: models_sql.COUNTY_FLEET_FORECAST,
     plans.lenient_type_conversion: plans_sql.CONVERTED_RECORDS,
     plans.raw_records_with_nulls: plans_sql.RAW_RECORDS_WITH_NULLS,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from operator import itemgetter
 from random import Random
 
 import pyarrow as pa
@@ -21,7 +22,7 @@ from plugbook.streaming.changes import CityCounts, CurrentRegistrations, DailyCh
 from plugbook.streaming.ingest import CsvIngest
 from plugbook.streaming.reports import PostalLeaders, TopVehicles, YearlyCounts
 from tests import odd_data, plain_csv
-from tests.builders import as_tuples, car, change, land
+from tests.builders import car, change, land
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 DATA = odd_data.datasets()
@@ -66,12 +67,12 @@ class Feeder:
 
 def registered(changes: list[dict]) -> list[dict]:
     usable = [row for row in changes if row["dol_vehicle_id"] is not None and row["changed_at"] is not None]
-    latest = {row["dol_vehicle_id"]: row for row in sorted(usable, key=lambda row: (row["changed_at"], row["change_id"]))}
+    latest = {row["dol_vehicle_id"]: row for row in sorted(usable, key=itemgetter("changed_at", "change_id"))}
     return [row for row in latest.values() if row["change_type"] != "remove"]
 
 
-def arrow_rows(result) -> list[tuple]:
-    return [tuple(row.values()) for row in result.toArrow().to_pylist()]
+def in_change_order(rows) -> list[dict]:
+    return sorted(rows, key=itemgetter("change_id"))
 
 
 @pytest.mark.parametrize(
@@ -86,10 +87,10 @@ def test_reports_on_appended_rows(spark, tmp_path, odd_dir, job_type, statement)
 
 def test_a_latecomer_overtakes_the_leaders(spark, tmp_path):
     feeder = Feeder(spark, tmp_path, TopVehicles, VEHICLES)
-    feeder.drop([car(model=model) for model in "AAAABBBBCCCD" + "D"])
+    feeder.drop([car(model=model) for model in "AAAABBBBCCCDD"])
     assert [row.model for row in feeder.run().orderBy("place").collect()] == ["A", "B", "C"]
     feeder.drop([car(model="D")] * 3)
-    assert [(row.model, row.popularity) for row in feeder.run().orderBy("place").collect()] == [("D", 5), ("A", 4), ("B", 4)]
+    assert_same_rows(feeder.run().drop("make").collect(), [(1, "D", 5), (2, "A", 4), (3, "B", 4)])
 
 
 def test_a_batch_rewrites_only_its_own_years(spark, tmp_path):
@@ -104,8 +105,8 @@ def test_a_batch_rewrites_only_its_own_years(spark, tmp_path):
 
 def test_current_registrations(spark, tmp_path):
     result = Feeder(spark, tmp_path, CurrentRegistrations).in_waves(FEED)
-    expected = as_tuples(registered(FEED), [*COLUMNS, "change_id", "changed_at"])
-    assert_same_rows([row[:-1] + (row[-1].timestamp(),) for row in arrow_rows(result)], [row[:-1] + (row[-1].timestamp(),) for row in expected])
+    expected = [{name: row[name] for name in (*COLUMNS, "change_id", "changed_at")} for row in registered(FEED)]
+    assert in_change_order(result.toArrow().to_pylist()) == in_change_order(expected)
 
 
 def test_a_late_change_neither_overwrites_nor_revives(spark, tmp_path):
@@ -127,8 +128,14 @@ def test_city_counts_survive_a_stop_between_their_two_tables(spark, tmp_path, mo
     feeder.run()
     feeder.drop([change(3, 1, day=2, city=None)])
     upsert = KeyedTable.upsert
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "upsert", lambda table, *rest: upsert(table, *rest) if table.keys == ["city"] else 1 / 0)
+
+    def crash_after_the_report(table, rows, mark):
+        if table.keys != ["city"]:
+            raise ConnectionError("made-up crash")
+        upsert(table, rows, mark)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(KeyedTable, "upsert", crash_after_the_report)
         feeder.run()
     assert_same_rows(feeder.run().collect(), [(None, 2)])
 
@@ -153,7 +160,7 @@ def test_daily_changes(spark, tmp_path):
 def test_feed_archive(spark, tmp_path):
     result = Feeder(spark, tmp_path, FeedArchive).in_waves(FEED)
     once = {row["change_id"]: row | {"published_day": row["published_at"].date()} for row in FEED}
-    assert sorted(result.toArrow().to_pylist(), key=lambda row: row["change_id"]) == [once[key] for key in sorted(once)]
+    assert in_change_order(result.toArrow().to_pylist()) == in_change_order(once.values())
     folders = {path.name for path in (tmp_path / "job" / "archive").iterdir() if path.is_dir()}
     assert folders == {f"published_day={row['published_day']}" for row in once.values()}
 

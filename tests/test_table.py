@@ -113,6 +113,8 @@ def test_keyed_updates_are_written_beside_the_base_until_they_are_many(spark, tm
         keyed.upsert(local_frame(spark, rows.items(), "key bigint, value string").coalesce(1))
         expected.update(rows)
         assert_same_rows(keyed.read().collect(), expected.items())
+        some = keyed.rows_for(local_frame(spark, [(None,), (1,), (4999,), (-1,)], "key bigint")).collect()
+        assert_same_rows(some, [(key, expected[key]) for key in (None, 1, 4999)])
         return keyed.table.version.data
 
     (base,) = upsert([None, *range(5000)], "base")
