@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from itertools import islice
 
@@ -17,6 +18,8 @@ from plugbook.sources.landing import Landing
 from plugbook.sources.table import Table
 from plugbook.sources.uploads import from_uploads
 
+log = logging.getLogger(__name__)
+
 FILES_PER_BATCH = 10_000
 
 
@@ -60,8 +63,11 @@ def ingest(
     if retry_rejected:
         finished = finished.where((F.col("status") == OK) | (F.col("table_rows") > 0))
     pending = wanted.join(finished, "file_id", "anti")
+    opened_at = table.version.number
     for file_ids in islice(_batches(pending, files_per_batch), max_batches):
         load_files(table, landing.read(file_ids, dialect), rules)
+    if table.version.number == opened_at:
+        log.info("Loaded nothing: no file at %s is new to %s", landing.path, table.folder.path)
     return wanted.join(read_ledger(table), "file_id", "left").select("name", *LEDGER.names)
 
 

@@ -22,6 +22,7 @@ MAX_BROADCAST_BYTES = Setting("spark.plugbook.maxBroadcastBytes", 64 * 1024 * 10
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.plugbook.hotKeyRows", 100_000)
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @contextmanager
@@ -48,5 +49,4 @@ def compilable_stages(spark: SparkSession) -> AbstractContextManager[None]:
 
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """List many paths with one task per core. Spark's default is one per path."""
-    cores = spark.sparkContext.defaultParallelism
-    return session_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+    return session_defaults(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism})

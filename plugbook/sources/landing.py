@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugbook.functions.text import is_one_of
-from plugbook.settings import few_listing_tasks
+from plugbook.settings import LISTING_TASKS
 from plugbook.sources.csv_files import CsvFiles, Dialect, from_lines
 from plugbook.sources.folder import existing_path, literal_path
 from plugbook.workspace import local_frame
@@ -35,7 +35,8 @@ class Landing:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = existing_path(spark, path).path
-        self._lines = _scan_with_fixed_splits(spark, self.path)
+        pattern = literal_path(self.path)
+        self._lines = located_lines(spark, lambda session: session.read.text(pattern, recursiveFileLookup=True))
         # Spark's file index holds this list anyway. Unlike a scan, it also knows the empty files.
         self._file_ids = {re.sub(PIECE_SUFFIX, "", uri).replace(":///", ":/", 1) for uri in self._lines.inputFiles()}
 
@@ -57,45 +58,47 @@ class Landing:
         return from_lines(self.lines(file_ids), dialect, expected)
 
 
-def locate_lines(text: DataFrame) -> DataFrame:
-    """Give each line of a batch or streaming text scan its `file_id` and `block`."""
-    uri, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-    maybe_piece = name.contains(".part-")
-    piece = F.when(maybe_piece, F.regexp_extract(name, PIECE_SUFFIX, 1).try_cast("bigint"))
-    return text.select(
-        F.when(maybe_piece, F.regexp_replace(uri, PIECE_SUFFIX, "")).otherwise(uri).alias("file_id"),
-        (F.shiftleft(F.coalesce(piece, F.lit(0)), _OFFSET_BITS) + F.col("_metadata.file_block_start")).alias("block"),
-        F.col("value").alias("line"),
-    )
-
-
-def number_lines(located: DataFrame) -> DataFrame:
-    """Add `line_no`, which rises within each block because one task reads it from start to end."""
-    return located.withColumn("line_no", F.monotonically_increasing_id())
-
-
-def _scan_with_fixed_splits(spark: SparkSession, path: str) -> DataFrame:
-    """The located lines at `path`, cut into the same blocks by every pass over them.
+def located_lines(spark: SparkSession, read_text: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """Each `line` of a batch or streaming text scan with its `file_id` and `block`, the same in every pass.
 
     Spark derives the split size from the cores it has at that moment, which changes when an
     executor is lost or added between two passes. A scan takes its settings from the session that
     made it, so it is made in a copy of `spark` where they are fixed, and handed back through a view.
     """
-    reader = spark.newSession()
-    fixed = {
-        "spark.sql.files.minPartitionNum": str(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism),
-        "spark.sql.files.openCostInBytes": str(_OPEN_COST_BYTES),
-    }
-    for key, value in (fixed | spark.conf.getAll).items():
-        # The caller's SQL and Hadoop settings are kept. Those of the application are shared anyway.
-        if not key.startswith("spark.") or reader.conf.isModifiable(key):
-            reader.conf.set(key, value)
-    with few_listing_tasks(reader):
-        text = reader.read.text(literal_path(path), recursiveFileLookup=True)
-
     view = f"landing_{uuid.uuid4().hex}"
-    locate_lines(text).createGlobalTempView(view)
+    _locate(read_text(_session_with_fixed_splits(spark))).createGlobalTempView(view)
     try:
         return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
         spark.catalog.dropGlobalTempView(view)
+
+
+def number_lines(located: DataFrame) -> DataFrame:
+    """Add `line_no`, which rises within each block because one task reads it from start to end."""
+    return located.withColumn("line_no", F.monotonically_increasing_id())
+
+
+def _session_with_fixed_splits(spark: SparkSession) -> SparkSession:
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {
+        "spark.sql.files.minPartitionNum": _TASKS_PER_CORE * cores,
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+        LISTING_TASKS: cores,
+    }
+    session = spark.newSession()
+    for key, value in (defaults | spark.conf.getAll).items():
+        # The caller's SQL and Hadoop settings are kept. Those of the application are shared anyway.
+        if not key.startswith("spark.") or session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
+def _locate(text: DataFrame) -> DataFrame:
+    uri, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    maybe_piece = name.contains(".part-")
+    piece = F.when(maybe_piece, F.regexp_extract(name, PIECE_SUFFIX, 1).try_cast("bigint"))
+    return text.select(
+        F.when(maybe_piece, F.regexp_replace(uri, PIECE_SUFFIX, "")).otherwise(uri).alias("file_id"),
+        (F.shiftleft(F.coalesce(piece, F.lit(0)), _OFFSET_BITS) + F.col("_metadata.file_block_start")).alias("block"),
+        F.col("value").alias("line"),
+    )

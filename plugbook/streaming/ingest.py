@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from plugbook.plans.load import FILE_ID, load_files, read_ledger
 from plugbook.sources.csv_files import from_lines
-from plugbook.sources.landing import locate_lines, number_lines
+from plugbook.sources.landing import located_lines, number_lines
 from plugbook.sources.table import Mark, Table
 from plugbook.streaming.job import StreamJob
 
@@ -23,7 +23,7 @@ class CsvIngest(StreamJob):
         return Table.create(self.spark, f"{self.folder}/table")
 
     def stream(self, source: str) -> DataFrame:
-        return locate_lines(self.read_text(source))
+        return located_lines(self.spark, lambda session: session.readStream.options(**self.read_options).text(source))
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
         table = self.table()

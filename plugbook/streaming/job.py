@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from plugbook.settings import few_listing_tasks, session_defaults
+from plugbook.settings import session_defaults
 from plugbook.sources.folder import existing_path, literal_path
 from plugbook.sources.table import Mark
 
@@ -34,9 +34,9 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> None:
         self.spark = spark
         self.folder = folder
-        self._read_options = {"recursiveFileLookup": True}
+        self.read_options = {"recursiveFileLookup": True}
         if max_files_per_batch:
-            self._read_options["maxFilesPerTrigger"] = max_files_per_batch
+            self.read_options["maxFilesPerTrigger"] = max_files_per_batch
 
     @abstractmethod
     def stream(self, source: str) -> DataFrame:
@@ -65,14 +65,10 @@ class StreamJob(ABC):
 
     def catch_up(self, source: str) -> None:
         """Process everything that has arrived since the last run, and stop."""
-        with few_listing_tasks(self.spark):
-            self.start(source).awaitTermination()
+        self.start(source).awaitTermination()
 
     def read_parquet(self, source: str, schema: StructType) -> DataFrame:
-        return self.spark.readStream.options(**self._read_options).schema(schema).parquet(source)
-
-    def read_text(self, source: str) -> DataFrame:
-        return self.spark.readStream.options(**self._read_options).text(source)
+        return self.spark.readStream.options(**self.read_options).schema(schema).parquet(source)
 
     def _apply_marked(self, batch: DataFrame, batch_id: int) -> None:
         # Batch numbers belong to a checkpoint, and so does the query id.

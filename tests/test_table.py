@@ -126,7 +126,7 @@ def test_keyed_updates_are_written_beside_the_base_until_they_are_many(spark, tm
 
 def test_scratch_paths_are_new_and_in_the_shared_folder(spark):
     first, second = scratch_path(spark, "x"), scratch_path(spark, "x")
-    assert first != second and first.startswith(spark.sparkContext.getCheckpointDir())
+    assert first != second and first.startswith(shared_folder(spark))
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
