@@ -5,7 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugbook.reports.maps import valid_points
@@ -40,6 +40,7 @@ def charging_site_centres(vehicles: DataFrame, sites: int = 20, seed: int = 0) -
 
     starts = _starting_centres(points.frame, sites, np.random.default_rng(seed))
     clusters = min((_assign(points.frame, centres) for centres in starts), key=lambda found: found.cost)
+    # Each step lowers the cost, by giving an unused site to a badly served point or by centring all sites.
     while True:
         unused = min(sites, points.rows) - len(clusters.centres)
         if unused and len(extra := _worst_served(points.frame, clusters.centres, unused)):
@@ -61,7 +62,7 @@ def _with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
     return measured.withColumns({"centre": F.array_position("squares", least) - 1, "cost": least * F.col("cars")})
 
 
-def _totals() -> list:
+def _totals() -> list[Column]:
     means = [(F.sum(F.col(axis) * F.col("cars")) / F.sum("cars")).alias(axis) for axis in ("longitude", "latitude")]
     return [*means, F.sum("cars").alias("cars")]
 

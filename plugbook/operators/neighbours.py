@@ -10,7 +10,7 @@ closely (the dual-tree method of Gray and Moore, "N-body problems in statistical
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise, product, starmap
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,8 @@ def weight_within(points: DataFrame, weight: str, distance: float, name: str) ->
     `points` has the coordinates `x`, `y` and `z`; distance is measured along a straight line.
     """
     scale = 2.0**_FINEST_LEVEL / distance
-    located = checkpoint(points.withColumn("site", F.struct(*(F.floor(F.col(a) * scale).alias(a) for a in AXES))))
+    finest_cube = F.struct(*(F.floor(F.col(axis) * scale).alias(axis) for axis in AXES))
+    located = checkpoint(points.withColumn("site", finest_cube))
     sites = located.groupBy("site").agg(*(F.avg(axis).alias(axis) for axis in AXES), F.sum(weight).alias("weight"))
     sites = checkpoint(sites.withColumn("site_id", F.monotonically_increasing_id()))
 
@@ -50,24 +51,28 @@ def weight_within(points: DataFrame, weight: str, distance: float, name: str) ->
 
 
 def _cube(level: int) -> Column:
-    corner = (F.shiftright(F.col("site")[a], _FINEST_LEVEL - level).alias(a) for a in AXES)
+    corner = (F.shiftright(F.col("site")[axis], _FINEST_LEVEL - level).alias(axis) for axis in AXES)
     return F.struct(F.lit(level).alias("level"), *corner)
 
 
 def _cubes(sites: DataFrame, level: int) -> DataFrame:
     """The occupied cubes of a level, each with its `parent` and a `node` of totals and bounds."""
-    bounds = [bound for a in AXES for bound in (F.min(a).alias(f"low_{a}"), F.max(a).alias(f"high_{a}"))]
     cubes = sites.groupBy(_cube(level).alias("cube"), _cube(max(level - 1, 0)).alias("parent")).agg(
-        F.count("*").alias("sites"), F.sum("weight").alias("weight"), *bounds
+        F.count("*").alias("sites"),
+        F.sum("weight").alias("weight"),
+        F.struct(*(F.min(axis).alias(axis) for axis in AXES)).alias("low"),
+        F.struct(*(F.max(axis).alias(axis) for axis in AXES)).alias("high"),
     )
-    return cubes.select("parent", F.struct(*(c for c in cubes.columns if c != "parent")).alias("node"))
+    return cubes.select("parent", F.struct("cube", "sites", "weight", "low", "high").alias("node"))
 
 
 def _neighbouring_cubes(sites: DataFrame) -> DataFrame:
     cubes = _cubes(sites, 0).select("node")
-    steps = F.expr("array({})".format(", ".join(f"array{step}" for step in product((-1, 0, 1), repeat=len(AXES)))))
-    beside = F.struct("a.cube.level", *((F.col("a.cube")[a] + F.col("step")[i]).alias(a) for i, a in enumerate(AXES)))
-    return cubes.toDF("a").withColumn("step", F.explode(steps)).join(cubes.toDF("b"), beside == F.col("b.cube"))
+    around = cubes.toDF("a")
+    for axis in AXES:
+        own = F.col("a.cube")[axis]
+        around = around.withColumn(axis, F.explode(F.sequence(own - 1, own + 1)))
+    return around.join(cubes.toDF("b"), F.struct("a.cube.level", *AXES) == F.col("b.cube"))
 
 
 def _halved_cubes(pairs: DataFrame, sites: DataFrame, level: int) -> DataFrame:
@@ -79,8 +84,8 @@ def _halved_cubes(pairs: DataFrame, sites: DataFrame, level: int) -> DataFrame:
 def _classify(pairs: DataFrame, distance: float) -> DataFrame:
     """Keep the pairs of nodes `a` and `b` that come within `distance`, and say what they still need."""
     a, b = F.col("a"), F.col("b")
-    gaps = [F.greatest(a[f"low_{i}"] - b[f"high_{i}"], b[f"low_{i}"] - a[f"high_{i}"], F.lit(0.0)) for i in AXES]
-    spans = [F.greatest(a[f"high_{i}"] - b[f"low_{i}"], b[f"high_{i}"] - a[f"low_{i}"]) for i in AXES]
+    gaps = [F.expr(f"greatest(a.low.{axis} - b.high.{axis}, b.low.{axis} - a.high.{axis}, 0D)") for axis in AXES]
+    spans = [F.expr(f"greatest(a.high.{axis} - b.low.{axis}, b.high.{axis} - a.low.{axis})") for axis in AXES]
     state = (
         F.when(_is_within(spans, distance), _SETTLED)
         .when(F.greatest(a["sites"], b["sites"]) <= MAX_SITES_PER_LEAF, _LEAVES)
@@ -117,7 +122,8 @@ def _from_leaf_pairs(pairs: DataFrame, members: DataFrame, distance: float) -> D
             own, other = batch["sites"], batch["other_sites"]
             a, b = (np.column_stack([side.values.field(axis) for axis in AXES]) for side in (own, other))
             weights, found = other.values.field("weight").to_numpy().astype(float), np.zeros(len(a))
-            for mine, theirs in zip(*(starmap(slice, pairwise(side.offsets.to_numpy())) for side in (own, other))):
+            own_leaves, partners = (starmap(slice, pairwise(side.offsets.to_numpy())) for side in (own, other))
+            for mine, theirs in zip(own_leaves, partners):
                 # Measuring from a nearby point keeps the expanded square |p|² - 2pq + |q|² precise.
                 p, q = a[mine] - a[mine.start], b[theirs] - a[mine.start]
                 slack = distance**2 - (p * p).sum(axis=1, keepdims=True)

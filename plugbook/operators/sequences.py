@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from plugbook.operators.ranking import first_per_group
 from plugbook.operators.skew import hot_key_test
+from plugbook.settings import SHUFFLE_PARTITIONS
 
 PREVIOUS = 1
 NEXT = -1
 _SLICE = "_slice"
+# Slices are hashed to tasks, which is only even if each task gets several.
+_SLICES_PER_TASK = 8
 
 # shift(events, column, PREVIOUS or NEXT, name) adds the neighbouring event's `column` as `name`.
 Shift = Callable[[DataFrame, str, int, str], DataFrame]
@@ -42,7 +45,9 @@ def walk_in_order(
     if is_hot is None:
         return result
 
-    sliced = distinct(events.where(is_hot)).repartitionByRange(key, *order).withColumn(_SLICE, F.spark_partition_id())
+    slices = _SLICES_PER_TASK * SHUFFLE_PARTITIONS.get(events.sparkSession)
+    in_ranges = distinct(events.where(is_hot)).repartitionByRange(slices, key, *order)
+    sliced = in_ranges.withColumn(_SLICE, F.spark_partition_id())
     return result.unionByName(step(sliced, partial(_shift_across_slices, key, order)).drop(_SLICE))
 
 
@@ -53,15 +58,19 @@ def _shift(key: str, order: Sequence[str], events: DataFrame, column: str, offse
 def _shift_across_slices(
     key: str, order: Sequence[str], events: DataFrame, column: str, offset: int, name: str
 ) -> DataFrame:
+    # With a fixed number of partitions, Spark cannot merge the slices again because they compress well.
+    tasks = SHUFFLE_PARTITIONS.get(events.sparkSession)
     in_slice = Window.partitionBy(key, _SLICE).orderBy(*order)
-    marked = events.withColumns(
+    marked = events.repartition(tasks, key, _SLICE).withColumns(
         {
             name: F.lag(column, offset).over(in_slice),
             "_no_neighbour": F.lag(_SLICE, offset).over(in_slice).isNull(),
             "_other_end": F.lag(_SLICE, -offset).over(in_slice).isNull(),
         }
     )
+    # The two ends of every slice form one group per key, in which they are each other's neighbours.
     is_inner = ~F.col("_no_neighbour") & ~F.col("_other_end")
-    among_ends = Window.partitionBy(key, F.when(is_inner, F.col(_SLICE))).orderBy(*order)
-    neighbour = F.when(F.col("_no_neighbour"), F.lag(column, offset).over(among_ends)).otherwise(F.col(name))
-    return marked.withColumn(name, neighbour).drop("_no_neighbour", "_other_end")
+    grouped = marked.withColumn("_group", F.when(is_inner, F.col(_SLICE))).repartition(tasks, key, "_group")
+    across = F.lag(column, offset).over(Window.partitionBy(key, "_group").orderBy(*order))
+    neighbour = F.when(F.col("_no_neighbour"), across).otherwise(F.col(name))
+    return grouped.withColumn(name, neighbour).drop("_no_neighbour", "_other_end", "_group")

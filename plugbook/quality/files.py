@@ -17,15 +17,15 @@ _DIGEST_SLICE = 15
 _DIGEST_SLICES = 4
 
 
-def header_drift(csv: CsvFiles) -> DataFrame:
-    """Compare each file's header with the expected one, before columns load as null or swapped.
+def header_drift(headers: DataFrame) -> DataFrame:
+    """Compare each file's `header` with the expected one, before columns load as null or swapped.
 
     Lists the `missing`, `unknown` and `repeated` names, and tells whether the expected names that
     are there are `reordered`.
     """
     names, expected = F.col("header"), F.lit(list(HEADERS))
     later_copies = F.filter(names, lambda name, index: F.array_position(names, name) <= index)
-    return csv.files.where(names.isNotNull()).select(
+    return headers.select(
         "file_id",
         F.array_except(expected, names).alias("missing"),
         F.array_except(names, expected).alias("unknown"),
@@ -78,7 +78,8 @@ def loader_parity(csv: CsvFiles) -> DataFrame:
         F.count_if(F.col("lenient") != F.col("strict")).alias("differing_records"),
     )
     with compilable_stages(per_file.sparkSession):
-        files = csv.files.select("file_id").join(checkpoint(per_file), "file_id", "left")
+        per_file = checkpoint(per_file)
+    files = csv.files.select("file_id").join(per_file, "file_id", "left")
     filled = files.fillna({"lenient_ok": True, "strict_ok": True, "differing_records": 0})
     return filled.withColumn(
         "differing_records", F.when(F.col("lenient_ok") & F.col("strict_ok"), F.col("differing_records"))
@@ -88,16 +89,15 @@ def loader_parity(csv: CsvFiles) -> DataFrame:
 def resent_files(file_list: DataFrame, lines: DataFrame) -> DataFrame:
     """Find the files that repeat an earlier file's lines, under any name, and would double its rows.
 
-    A first pass sums line hashes without a shuffle, which rules out nearly every file. Only files
+    A first pass sums line hashes where the lines are read, which rules out nearly every file. Only files
     that agree there have their lines numbered, to compare them in order by SHA-256.
     """
-    blocks = checkpoint(
-        lines.groupBy(*BLOCK).agg(F.count("*").alias("num_lines"), _exact_sum(F.xxhash64("line")).alias("bag"))
-    )
-    files = blocks.groupBy("file_id").agg(F.sum("num_lines").alias("num_lines"), F.sum("bag").alias("bag"))
+    hash_sum = _exact_sum(F.xxhash64("line")).alias("hash_sum")
+    blocks = checkpoint(lines.groupBy(*BLOCK).agg(F.count("*").alias("num_lines"), hash_sum))
+    files = blocks.groupBy("file_id").agg(F.sum("num_lines").alias("num_lines"), F.sum("hash_sum").alias("hash_sum"))
     listed = files.join(file_list.select("file_id", "file_name", "received_at"), "file_id")
-    shared = listed.groupBy("num_lines", "bag").count().where(F.col("count") > 1)
-    suspects = checkpoint(listed.join(shared, ["num_lines", "bag"], "semi"))
+    shared = listed.groupBy("num_lines", "hash_sum").count().where(F.col("count") > 1)
+    suspects = checkpoint(listed.join(shared, ["num_lines", "hash_sum"], "semi"))
 
     lines_before = F.sum("num_lines").over(Window.partitionBy("file_id").orderBy("block")) - F.col("num_lines")
     offsets = blocks.join(suspects, "file_id", "semi").select(*BLOCK, lines_before.alias("lines_before"))

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plugbook.quality import anomalies, columns, duplicates, files, names, uploads
-from plugbook.sources.csv_files import from_lines, in_blocks
+from plugbook.sources.csv_files import from_lines, headers_of, in_blocks
 from plugbook.sources.datasets import FILE_LINES, FILE_LIST, RAW_RECORDS, UPLOADS, VEHICLES
 
 
 def header_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each delivered file's header with the expected one."""
-    return files.header_drift(from_lines(_archived_lines(spark, data_dir)))
+    return files.header_drift(headers_of(_archived_lines(spark, data_dir)))
 
 
 def line_record_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

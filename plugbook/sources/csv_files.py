@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from plugbook.functions.csv import field_values, has_odd_quotes, header_names, header_positions, is_well_quoted
 from plugbook.operators.joins import lookup, union_all
+from plugbook.operators.ranking import first_per_group
 from plugbook.schema import COLUMNS, HEADERS
 from plugbook.workspace import Measured, checkpoint, measure, measure_stored
 
@@ -93,6 +94,21 @@ def from_lines(lines: DataFrame, dialect: Dialect = Dialect(), file_ids: DataFra
     return CsvFiles(files.frame.select(*FILE_COLUMNS), _data_records(records, files, dialect), dialect)
 
 
+def headers_of(lines: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
+    """The `header` of each `file_id` that has one, in a single pass unless a header spans lines."""
+    filled = lines.where(F.col("line") != "")
+    first_lines = checkpoint(first_per_group(filled, ["file_id"], ["block", "line_no"]))
+    goes_on = has_odd_quotes(F.col("line"))
+    names = header_names(F.col("line"), dialect.separator)
+    headers = first_lines.where(~goes_on).select("file_id", names.alias("header"))
+
+    spanning = measure_stored(first_lines.where(goes_on).select("file_id"))
+    if not spanning.rows:
+        return headers
+    assembled = from_lines(lookup(lines, spanning, ["file_id"], "semi"), dialect)
+    return headers.unionByName(assembled.files.select("file_id", "header"))
+
+
 def _summarise_blocks(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     filled_line_no = F.when(line != "", F.col("line_no"))

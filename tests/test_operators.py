@@ -56,7 +56,7 @@ def test_lookup_spreads_copies_of_one_key_over_tasks(spark):
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_neighbours_across_the_slices_of_a_hot_key(spark):
     random = Random(1)
-    events = [(key, at, random.randrange(3)) for key, count in ((1, 300), (2, 40), (3, 4)) for at in range(count)]
+    events = [(key, at, random.randrange(3)) for key, count in ((1, 900), (2, 40), (3, 4)) for at in range(count)]
 
     def step(rows, shift):
         kept = shift(rows, "value", PREVIOUS, "before").where("value = 0 and at % 50 < 30")
@@ -73,6 +73,15 @@ def test_neighbours_across_the_slices_of_a_hot_key(spark):
     assert_same_rows(walked.collect(), expected)
 
 
+def test_a_hot_key_is_walked_by_many_tasks(spark, configure):
+    configure({HOT_KEY_ROWS.key: 1000})
+    events = spark.range(30_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key"), "id")
+    walked = walk_in_order(events, "key", ["id"], [F.col("id")], lambda rows, shift: shift(rows, "id", NEXT, "next"))
+    per_task = walked.where("next = id + 3").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in per_task) == 9999
+    assert max(row["count"] for row in per_task) < 3000
+
+
 @pytest.mark.parametrize("edges_per_chunk", [1, 10_000])
 def test_components_of_a_long_chain_a_star_and_a_ring(spark, configure, monkeypatch, edges_per_chunk):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_chunk})
