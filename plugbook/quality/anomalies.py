@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from plugbook.operators.joins import lookup
 from plugbook.operators.ranking import count_by
 from plugbook.schema import VEHICLE, VEHICLE_ID
-from plugbook.workspace import checkpoint, measure
+from plugbook.workspace import checkpoint, measure_stored
 
 
 class Expectation(NamedTuple):
@@ -43,12 +43,13 @@ def unusual_registrations(vehicles: DataFrame, review_bits: float = 7.0) -> Data
     times rarer than its model's usual one scores 10. Missing values are not judged. `reason` names
     the largest part, and `needs_review` is set where that part reaches `review_bits`.
     """
-    surprises = measure(_surprises(vehicles))
+    surprises = checkpoint(_surprises(vehicles))
     judged = dict.fromkeys(column for rule in EXPECTATIONS for column in (*rule.context, *rule.values))
     scored = vehicles.select(VEHICLE_ID, *judged)
     for rule in EXPECTATIONS:
-        keyed = scored.withColumn("combination", _key(rule, rule.context + rule.values))
-        found = lookup(keyed, surprises, ["combination"])
+        # Each rule's table is measured alone, so that one large table does not shuffle the cars for all.
+        rare = measure_stored(surprises.where(F.col("rule") == rule.name).drop("rule"))
+        found = lookup(scored.withColumn("combination", _key(rule.context + rule.values)), rare, ["combination"])
         scored = found.withColumn(rule.name, F.coalesce("bits", F.lit(0.0))).drop("combination", "bits")
 
     parts = {rule.name: F.col(rule.name) for rule in EXPECTATIONS}
@@ -63,19 +64,24 @@ def unusual_registrations(vehicles: DataFrame, review_bits: float = 7.0) -> Data
 
 
 def _surprises(vehicles: DataFrame) -> DataFrame:
-    """The `bits` of every `combination` that is not the commonest of its context, in one pass."""
+    """Per `rule`, the `bits` of every `combination` that is not the commonest of its context, in one pass."""
     keys = [
-        F.struct(_key(rule, rule.context).alias("context"), _key(rule, rule.context + rule.values).alias("combination"))
+        F.struct(
+            F.lit(rule.name).alias("rule"),
+            _key(rule.context).alias("context"),
+            _key(rule.context + rule.values).alias("combination"),
+        )
         for rule in EXPECTATIONS
     ]
     judged = vehicles.select(F.inline(F.array(*keys))).dropna()
-    counts = checkpoint(count_by(judged, ["context", "combination"], "cars"))
-    usual = counts.groupBy("context").agg(F.max("cars").alias("usual_cars"), F.count("*").alias("variants"))
-    rarer = counts.join(usual.where(F.col("variants") > 1), "context").where(F.col("cars") < F.col("usual_cars"))
-    return rarer.select("combination", F.log2(F.col("usual_cars") / F.col("cars")).alias("bits"))
+    counts = checkpoint(count_by(judged, judged.columns, "cars"))
+    usual = counts.groupBy("rule", "context").agg(F.max("cars").alias("usual_cars"), F.min("cars").alias("fewest_cars"))
+    mixed = usual.where(F.col("fewest_cars") < F.col("usual_cars"))
+    rarer = counts.join(mixed, ["rule", "context"]).where(F.col("cars") < F.col("usual_cars"))
+    return rarer.select("rule", "combination", F.log2(F.col("usual_cars") / F.col("cars")).alias("bits"))
 
 
-def _key(rule: Expectation, columns: tuple[str, ...]) -> Column:
-    """A hash of the rule and `columns`; null unless all of them are known."""
+def _key(columns: tuple[str, ...]) -> Column:
+    """A hash of `columns`; null unless all of them are known."""
     known = [F.col(name) != 0 if name in ZERO_MEANS_UNKNOWN else F.col(name).isNotNull() for name in columns]
-    return F.when(reduce(operator.and_, known), F.xxhash64(F.lit(rule.name), *columns))
+    return F.when(reduce(operator.and_, known), F.xxhash64(*columns))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plugbook.plans.ingest import scan_csv
-from plugbook.schema import COLUMNS
+from plugbook.schema import COLUMNS, HEADERS
 from plugbook.sources import csv_files
 from plugbook.sources.csv_files import Dialect, columns_by_name, from_lines, in_blocks
 from plugbook.sources.landing import Landing
@@ -35,6 +35,26 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     assert_same_rows(scanned(spark, land(tmp_path, QUIRKY_FILES)), expected_rows(QUIRKY_FILES))
 
 
+def test_random_well_formed_files(spark, tmp_path):
+    random = Random(11)
+    awkward = ["a", "7", '"', ",", "\n", " ", "\\", "\t", "\0", "#", "\N{LINE SEPARATOR}", "\N{GRINNING FACE}"]
+
+    def field(text: str) -> str:
+        needs_quotes = any(character in text for character in '",\n')
+        return '"{}"'.format(text.replace('"', '""')) if needs_quotes or random.random() < 0.2 else text
+
+    def noise(count: int) -> list[str]:
+        return ["".join(random.choices(awkward, k=random.choice([0, 1, 2, 5]))) for _ in range(count)]
+
+    def random_file() -> str:
+        header = random.choices([*HEADERS, *noise(2)], k=random.randrange(1, 22))
+        records = [header, *(noise(random.choice([len(header), random.randrange(1, 25)])) for _ in range(4))]
+        return "".join("\n" * random.choice([0, 0, 0, 1]) + ",".join(map(field, record)) + "\n" for record in records)
+
+    files = {f"{number}.csv": random_file() for number in range(200)}
+    assert_same_rows(scanned(spark, land(tmp_path, files)), expected_rows(files))
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_records_that_cross_the_edges_of_splits(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 300})
@@ -93,6 +113,13 @@ def test_listing_has_awkward_names_and_empty_files(spark, tmp_path):
         assert [row.file_id for row in landing.lines([file_ids[name]]).collect()] == [file_ids[name]] * 2
 
 
+def test_files_that_are_not_asked_for_are_not_opened(spark, tmp_path):
+    # Reading the second file would fail, as it is not what its name says.
+    landing = Landing(spark, land(tmp_path, {"a.csv": csv_text([car()]), "b.csv.gz": "not compressed"}))
+    (wanted,) = landing.listing().where("name = 'a.csv'").collect()
+    assert landing.lines([wanted.file_id]).count() == 2
+
+
 def test_a_single_file_is_a_source_too(spark, tmp_path):
     land(tmp_path, {"a.csv": csv_text([car()]), "b.csv": csv_text([car()])})
     assert [row[0] for row in scanned(spark, str(tmp_path / "a.csv"))] == ["a.csv"]
