@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plugbook.schema import COLUMNS, HEADERS, VEHICLES
+from plugbook.settings import HOT_KEY_ROWS, MAX_BROADCAST_BYTES
 from plugbook.workspace import local_frame
 
 CAR = {
@@ -34,6 +35,13 @@ CAR = {
     "census_tract": "04012000300",
 }
 START = datetime(2024, 1, 1, tzinfo=timezone.utc)
+# Makes a few rows take the paths of very large data: no broadcast, many hot keys, many tasks.
+AS_ON_A_CLUSTER = {
+    MAX_BROADCAST_BYTES.key: 0,
+    HOT_KEY_ROWS.key: 10,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def car(**values) -> dict:

@@ -6,8 +6,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from plugbook.settings import HOT_KEY_ROWS, MAX_BROADCAST_BYTES
 from tests import odd_data
+from tests.builders import AS_ON_A_CLUSTER
 
 
 @pytest.fixture(scope="session")
@@ -47,15 +47,7 @@ def configure(spark) -> Iterator:
 
 @pytest.fixture
 def as_on_a_cluster(configure) -> None:
-    """Make a few rows take the paths of very large data: no broadcast, many hot keys, many tasks."""
-    configure(
-        {
-            MAX_BROADCAST_BYTES.key: 0,
-            HOT_KEY_ROWS.key: 10,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(AS_ON_A_CLUSTER)
 
 
 @pytest.fixture(scope="session")

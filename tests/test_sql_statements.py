@@ -1,7 +1,13 @@
-"""Every query with an exact result against its plain SQL statement, on usual, odd and empty data."""
+"""Every query with an exact result against its plain SQL statement, on usual, odd and empty data.
+
+The odd data is run with the settings that make it take the paths of very large data.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from plugbook.history import queries as history
@@ -14,6 +20,7 @@ from plugbook.quality import queries as quality
 from plugbook.quality import sql as quality_sql
 from plugbook.reports import queries as reports
 from plugbook.reports import sql as reports_sql
+from tests.builders import AS_ON_A_CLUSTER
 from tests.comparison import assert_matches_sql
 
 STATEMENTS = {
@@ -77,20 +84,25 @@ STATEMENTS = {
     plans.year_partition_refresh_job: plans_sql.LATEST_COUNT_PER_YEAR,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-
 
-@each_query
-def test_on_sample_data(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), STATEMENTS[query], sample_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def comparisons(request, spark) -> Iterator[dict[Callable, Future]]:
+    """The selected comparisons on one data folder. They mostly wait for planning, so they run side by side."""
+    data_dir = request.getfixturevalue(request.param)
+    session = spark.newSession()
+    if request.param == "odd_dir":
+        for key, value in AS_ON_A_CLUSTER.items():
+            session.conf.set(key, value)
 
+    def compare(query: Callable) -> None:
+        assert_matches_sql(query(session, data_dir), STATEMENTS[query], data_dir)
 
-@each_query
-@pytest.mark.usefixtures("as_on_a_cluster")
-def test_on_odd_data_with_hot_keys(spark, odd_dir, query):
-    assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case["query"]: pool.submit(compare, case["query"]) for case in cases if case["comparisons"] == request.param}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_empty_data(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), STATEMENTS[query], empty_dir)
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_statement(comparisons, query):
+    comparisons[query].result()
