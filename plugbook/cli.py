@@ -13,6 +13,7 @@ from plugbook import schema
 from plugbook.catalog import QUERIES, STREAM_JOBS
 from plugbook.plans import ingest, maintenance, reporting
 from plugbook.plans.load import LoadError, LoadRules, reconcile, require_ok
+from plugbook.settings import APPLICATION_SETTINGS
 from plugbook.sources.csv_files import Dialect
 from plugbook.sources.table import RowCountMismatch, Table
 
@@ -20,8 +21,6 @@ log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 SHOWN_ROWS = 20
-# Checkpoints are intermediate results, so Spark may delete them once nothing uses them.
-SESSION_SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 OPTIONS = {
     "--csv": {"required": True, "help": "a CSV file, or a folder of them"},
     "--table": {"required": True, "help": "the folder of the vehicle table"},
@@ -49,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("plugbook").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("plugbook").config(map=SESSION_SETTINGS).getOrCreate()
+    spark = SparkSession.builder.appName("plugbook").config(map=APPLICATION_SETTINGS).getOrCreate()
     try:
         options.command(spark, options)
     except (FileNotFoundError, LoadError, RowCountMismatch) as error:

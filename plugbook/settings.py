@@ -24,6 +24,16 @@ HOT_KEY_ROWS = Setting("spark.plugbook.hotKeyRows", 100_000)
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# These only take effect when an application starts. The command line sets them.
+APPLICATION_SETTINGS = {
+    # Checkpoints are intermediate results, so Spark may delete them once nothing uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load generates more classes than the default cache holds, and the next needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:

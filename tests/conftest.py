@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from plugbook.settings import APPLICATION_SETTINGS
 from tests import odd_data
 from tests.builders import AS_ON_A_CLUSTER
 
@@ -15,10 +16,10 @@ def spark() -> SparkSession:
     # The time zone is far from UTC so that a result which depends on it fails.
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=APPLICATION_SETTINGS)
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

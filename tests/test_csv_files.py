@@ -6,6 +6,7 @@ import gzip
 from random import Random
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from plugbook.plans.ingest import scan_csv
@@ -80,6 +81,11 @@ def test_blocks_do_not_change_with_the_number_of_cores(spark, tmp_path, configur
     assert len({row.block for row in before}) > 1
 
 
+def test_a_session_that_differs_in_an_application_setting_can_read(spark, tmp_path):
+    session = SparkSession.builder.config("spark.task.maxFailures", "7").getOrCreate()
+    assert len(scanned(session, land(tmp_path, {"a.csv": csv_text([car()])}))) == 1
+
+
 def test_pieces_are_one_file_in_numeric_order(spark, tmp_path):
     text = csv_text([car(dol_vehicle_id=n, city="two\nlines") for n in range(6)])
     pieces = {f"big.csv.part-{number}": line for number, line in enumerate(text.splitlines(keepends=True))}
