@@ -113,7 +113,10 @@ def read_ledger(table: Table) -> DataFrame:
 
 
 def reconcile(table: Table) -> DataFrame:
-    """Recount the rows that `table` holds from each file, and compare them with the file's lines."""
+    """Recount the rows that `table` holds from each file, and compare them with the file's lines.
+
+    Rows that a merge, reload or deduplication has replaced no longer count for their file.
+    """
     stored = count_by(table.read([FILE_ID]), ["file_id"], "table_rows")
     files = read_ledger(table).select("file_id", "csv_rows").join(stored, "file_id", "left").fillna(0, ["table_rows"])
     return files.withColumn("matches", F.col("csv_rows").eqNullSafe(F.col("table_rows")))
