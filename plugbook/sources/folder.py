@@ -16,7 +16,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         given = self._new_path(path)
-        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        # The same configuration as Spark's readers get, with any credentials set on the session.
+        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._own_children: set[str] = set()
         self.path: str = self._fs.makeQualified(given).toString()
 
