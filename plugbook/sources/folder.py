@@ -56,6 +56,13 @@ class Folder:
             self._fs.delete(draft, False)
         return created
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that nothing has yet."""
+        target = self._child(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
+            raise OSError(f"Cannot rename {self.resolve(name)} to {target.toString()}")
+
     def new_child(self, parent: str) -> str:
         """An unused name within `parent`. Only what is written under such a name can be discarded."""
         name = f"{parent}/{uuid.uuid4().hex}"
