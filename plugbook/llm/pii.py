@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
@@ -22,9 +23,12 @@ _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
 _YEAR = r"(?:19|20)\d\d"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
-# Names under which programs keep credentials, and the prefixes of well-known access keys.
+# Names under which programs keep credentials, and the prefixes of well-known access keys and key ids.
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
-_KEY_PREFIX = "(?:AKIA|ASIA|gh[pousr]_|sk-|xox[abp]-)"
+_KEY_PREFIX = "(?:gh[pousr]_|sk-|xox[abp]-)"
+_KEY_ID_PREFIXES = ("AKIA", "ASIA")
+_KEY_ID_PREFIX = f"(?:{'|'.join(_KEY_ID_PREFIXES)})"
+_SECRET = rf"(?:{_SECRET_NAME}|{_KEY_PREFIX}(?=[\w-]{{16}}))(?=[\w+/-]*\d)[\w+/-]{{8,}}+"
 # A value neither starts nor ends within a word or a decimal number.
 _START, _END = r"(?<![\p{L}\p{N}])(?<!\d\.)", r"(?![\p{L}\p{N}])(?!\.\d)"
 
@@ -74,15 +78,16 @@ def _rewrite(documents: DataFrame, cipher: Feistel, carry: Sequence[str]) -> Dat
         return result.otherwise(F.struct(F.lit("").alias("kind"), match.alias("old"), F.lit(None).alias("new")))
 
     def assemble(found: Column) -> Column:
-        pieces = F.zip_with(F.split(text, pattern), found, lambda gap, f: F.concat_ws("", gap, F.coalesce(f["new"], f["old"])))
+        shown = F.transform(found, lambda f: F.coalesce(f["new"], f["old"]))
         kinds = F.filter(found, lambda f: f["new"].isNotNull())["kind"]
         return F.struct(
-            F.when(F.size(found) == 0, text).otherwise(F.array_join(pieces, "")).alias("rewritten"),
+            F.when(F.size(found) == 0, text).otherwise(_interleaved(F.split(text, pattern), shown)).alias("rewritten"),
             kinds.alias("kinds"),
         )
 
-    # Every kind of value has a digit or an at sign, which is much quicker to look for.
-    matches = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, pattern, 0)).otherwise(F.array().cast("array<string>"))
+    # Every value has one of these, which are much quicker to look for.
+    has_sign = reduce(or_, map(text.contains, _KEY_ID_PREFIXES), text.rlike("[0-9@]"))
+    matches = F.when(has_sign, F.regexp_extract_all(text, pattern, 0)).otherwise(F.array().cast("array<string>"))
     rewritten = documents.select("doc_id", *carry, once(let(F.transform(matches, replacement), assemble)))
     total = F.size("kinds").cast("long")
     return rewritten.select(
@@ -94,14 +99,17 @@ def _rewrite(documents: DataFrame, cipher: Feistel, carry: Sequence[str]) -> Dat
     )
 
 
+def _interleaved(gaps: Column, values: Column) -> Column:
+    return F.array_join(F.zip_with(gaps, values, lambda gap, value: F.concat_ws("", gap, value)), "")
+
+
 def _digits_of(text: Column) -> Column:
     return F.regexp_replace(text, r"\D", "")
 
 
 def _with_digits(layout: Column, new_digits: Column) -> Column:
     """`layout` with its digits replaced, in order."""
-    pieces = F.zip_with(F.split(layout, r"\d"), F.split(new_digits, ""), lambda gap, d: F.concat_ws("", gap, d))
-    return F.array_join(pieces, "")
+    return _interleaved(F.split(layout, r"\d"), F.split(new_digits, ""))
 
 
 def _permuted_digits(number: Column, permute: Permute) -> Column:
@@ -121,7 +129,7 @@ def _permuted_characters(text: Column, permute: Permute) -> Column:
     def rewrite(places: Column) -> Column:
         values = F.transform(places, lambda place: F.ascii(place["character"]) - F.ascii(place["alphabet"]))
         permuted = permute(values, F.transform(places, lambda place: F.length(place["alphabet"])))
-        characters = F.zip_with(places, permuted, lambda p, value: F.substr(p["alphabet"], value.cast("int") + 1, F.lit(1)))
+        characters = F.zip_with(places["alphabet"], permuted, lambda a, n: F.substr(a, n.cast("int") + 1, F.lit(1)))
         return F.array_join(characters, "")
 
     return let(F.transform(F.regexp_extract_all(text, F.lit("."), 0), alphabet), rewrite)
@@ -134,7 +142,9 @@ def _email(match: Column, permute: Permute) -> Column:
 
 
 def _credential(match: Column, permute: Permute) -> Column:
-    label, value = (F.regexp_extract(match, f"((?:{_SECRET_NAME})?{_KEY_PREFIX}?)(.*)", group) for group in (1, 2))
+    """The name and the prefix are kept."""
+    parts = f"((?:{_SECRET_NAME})?(?:{_KEY_PREFIX}|{_KEY_ID_PREFIX})?)(.*)"
+    label, value = (F.regexp_extract(match, parts, group) for group in (1, 2))
     return F.concat(label, _permuted_characters(value, permute))
 
 
@@ -214,7 +224,7 @@ def _date(match: Column, permute: Permute) -> Column:
 # Where several kinds fit at one place, the first counts.
 KINDS = (
     Kind("emails", rf"(?<!{_MAILBOX}){_MAILBOX}++@[\p{{L}}\p{{N}}.-]{{1,253}}\.\p{{L}}{{2,24}}", _email),
-    Kind("credentials", rf"(?:{_SECRET_NAME}|{_KEY_PREFIX}(?=[\w-]{{16}}))(?=[\w+/-]*\d)[\w+/-]{{8,}}+", _credential),
+    Kind("credentials", rf"{_SECRET}|{_KEY_ID_PREFIX}[A-Z\d]{{16}}", _credential),
     Kind("ibans", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)", _iban),
     Kind("cards", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
     Kind("ssns", r"\d{3}-\d\d-\d{4}", _social_security_number),
