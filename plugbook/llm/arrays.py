@@ -54,6 +54,11 @@ def bounds_of(counts: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
 
 
+def list_array(values: np.ndarray, counts: Sequence[int] | np.ndarray) -> pa.ListArray:
+    """`values` as consecutive lists of the given lengths."""
+    return pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), values)
+
+
 def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
     """A hash of every `size` consecutive values."""
     count = max(len(values) - size + 1, 0)

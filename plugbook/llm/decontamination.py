@@ -112,8 +112,8 @@ class _Shingles:
 
     def weights(self, first_word: int, end_word: int) -> Counter:
         letters = self.words.ends[first_word:end_word] - self.words.starts[first_word:end_word]
-        weights = Counter()
-        for shingle, weight in zip(self.hashes[first_word : end_word - 1].tolist(), (letters[1:] + letters[:-1]).tolist()):
+        shingles, weights = self.hashes[first_word : end_word - 1], Counter()
+        for shingle, weight in zip(shingles.tolist(), (letters[1:] + letters[:-1]).tolist()):
             weights[shingle] += weight
         return weights
 
@@ -161,8 +161,8 @@ class _ItemIndex:
                 text = int(np.searchsorted(bounds, position, side="right")) - 1
                 if position + size < bounds[text + 1]:
                     _, passage, offset = listed[owner]
-                    first = position - offset
-                    yield distance, max(first, bounds[text]), min(first + passage.words, bounds[text + 1]), text, passage
+                    first, end = position - offset, position - offset + passage.words
+                    yield distance, max(first, bounds[text]), min(end, bounds[text + 1]), text, passage
             # A text that is shorter than the window is one window itself.
             short = np.flatnonzero((counts < size) & (2 * counts >= size))
             for position, owner, distance in index.search(shingles.votes.between(bounds[short], bounds[short + 1] - 1)):

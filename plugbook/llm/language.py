@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugbook.llm.arrays import SLICE_BYTES, WordReader, bounds_of, decoded, slices, window_hashes
+from plugbook.llm.arrays import SLICE_BYTES, WordReader, decoded, list_array, slices, window_hashes
 from plugbook.llm.expressions import let, once, url_host, utf8
 from plugbook.operators.joins import lookup
 from plugbook.workspace import measure_stored, written_table
@@ -126,12 +126,15 @@ def _array(values: Sequence[Column]) -> Column:
     return F.array(*values).cast("array<double>")
 
 
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def _smoothed(votes: str, prior: Column, strength: float) -> Column:
     """The mean of a Dirichlet posterior, given the `votes` of a page's group without the page's own."""
 
     def normalised(counts: Column) -> Column:
-        total = F.aggregate(counts, F.lit(0.0), lambda so_far, count: so_far + count)
-        return let(total, lambda whole: F.transform(counts, lambda count: count / whole))
+        return let(_total(counts), lambda whole: F.transform(counts, lambda count: count / whole))
 
     others = F.zip_with(votes, "vote", lambda group, own: F.greatest(group - own, F.lit(0.0)))
     return let(F.zip_with(others, prior, lambda count, share: count + strength * share), normalised)
@@ -145,8 +148,10 @@ def _log_posterior(names: Column, overall: Column, rules: FusionRules) -> Column
     # By Bayes' rule, P(declared | language) is in proportion to P(language | declared) / P(language).
     declared = F.col("declared")
     trust = F.when(F.array_contains(names, declared), rules.markup_accuracy).otherwise(0.0)
-    expected = F.zip_with(names, overall, lambda name, share: (1 - trust) * share + F.when(name == declared, trust).otherwise(0.0))
-    given_markup = F.when(declared.isNull(), overall).otherwise(_smoothed("declared_votes", expected, rules.markup_strength))
+    named = F.transform(names, lambda name: (name == declared).cast("double"))
+    expected = F.zip_with(named, overall, lambda is_named, share: trust * is_named + (1 - trust) * share)
+    observed = _smoothed("declared_votes", expected, rules.markup_strength)
+    given_markup = F.when(declared.isNull(), overall).otherwise(observed)
     markup = F.zip_with(given_markup, overall, lambda given, share: given / share)
     context = F.zip_with(prior, markup, lambda share, ratio: F.log(share * ratio))
     return F.zip_with("log_likelihood", context, lambda text, rest: text + rest)
@@ -157,7 +162,7 @@ def _likeliest(scores: Column, names: Column) -> Column:
 
 
 def _decision(logs: Column, names: Column) -> Column:
-    odds = let(F.array_max(logs), lambda top: F.aggregate(logs, F.lit(0.0), lambda total, log: total + F.exp(log - top)))
+    odds = let(F.array_max(logs), lambda top: _total(F.transform(logs, lambda log: F.exp(log - top))))
     return F.struct(_likeliest(logs, names).alias("lang"), F.try_divide(F.lit(1.0), odds).alias("confidence"))
 
 
@@ -174,7 +179,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while counts:
             language, grams = counts.popitem()
             buckets = np.flatnonzero(grams).astype(np.int32)
-            yield pa.record_batch({"lang": pa.repeat(language, len(buckets)), "bucket": buckets, "grams": grams[buckets]})
+            languages = pa.repeat(language, len(buckets))
+            yield pa.record_batch({"lang": languages, "bucket": buckets, "grams": grams[buckets]})
 
     reader, counts = WordReader(), defaultdict(partial(np.zeros, 1 << BUCKET_BITS, np.int64))
     for batch in slices(batches, "text"):
@@ -190,9 +196,6 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _read_pages(model: TextModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def as_lists(matrix: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array(bounds_of([matrix.shape[1]] * len(matrix)), pa.int32()), matrix.ravel())
-
     reader = WordReader()
     for batch in slices(batches, "html"):
         pages = decoded(batch["html"])
@@ -204,12 +207,13 @@ def _read_pages(model: TextModel, batches: Iterator[pa.RecordBatch]) -> Iterator
         odds = np.exp(logs - logs.max(axis=1, keepdims=True, initial=-np.inf))
         votes = odds / odds.sum(axis=1, keepdims=True) * logs.any(axis=1, keepdims=True)
         declared = [match[1].lower() if match else None for match in map(_DECLARED.search, pages)]
+        widths = [len(model.languages)] * len(pages)
         yield pa.record_batch(
             {
                 "page_id": batch["page_id"],
                 "host": batch["host"],
                 "declared": pa.array(declared, pa.string()),
-                "log_likelihood": as_lists(logs),
-                "vote": as_lists(votes),
+                "log_likelihood": list_array(logs.ravel(), widths),
+                "vote": list_array(votes.ravel(), widths),
             }
         )

@@ -63,7 +63,8 @@ def jaccard_matrix(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     for first in range(0, len(holders), width):
         some = holders[first : first + width]
         members = np.zeros((count, len(some)), np.float32)
-        members[owners[column_bounds[first] : column_bounds[first + len(some)]], np.repeat(np.arange(len(some)), some)] = 1
+        rows = owners[column_bounds[first] : column_bounds[first + len(some)]]
+        members[rows, np.repeat(np.arange(len(some)), some)] = 1
         shared += members @ members.T
     np.fill_diagonal(shared, sizes)
     return shared / (sizes[:, None] + sizes - shared)

@@ -58,7 +58,8 @@ def apply_quality_rules(
 
     words, removed = F.col("n_words").cast("long"), F.col("n_removed_words").cast("long")
     base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
-    depleted = (removed > 0) & ((words - removed < rules.min_words) | (100 * removed > rules.max_removed_percent * words))
+    too_little_left = (words - removed < rules.min_words) | (100 * removed > rules.max_removed_percent * words)
+    depleted = (removed > 0) & too_little_left
     return cleaned.select(
         *keys,
         *(F.col(name).cast("long") for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),

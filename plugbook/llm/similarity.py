@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plugbook.llm.arrays import WordReader, bounds_of, decoded, slices
+from plugbook.llm.arrays import WordReader, decoded, list_array, slices
 from plugbook.llm.expressions import text_hash, utf8
 from plugbook.llm.minhash import Banding, component_roots, jaccard_matrix
 from plugbook.operators.components import connected_components
@@ -143,7 +143,7 @@ def _sign(rules: JoinRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         shingles, bounds = reader.read(decoded(batch["text"])).shingles(rules.shingle_words)
         counts = np.diff(bounds)
         hashes = banding.hashes(shingles, bounds[:-1][counts > 0])
-        bands = pa.ListArray.from_arrays(pa.array(bounds_of((counts > 0) * banding.bands), pa.int32()), hashes.ravel())
+        bands = list_array(hashes.ravel(), (counts > 0) * banding.bands)
         yield pa.record_batch(
             {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "shingles": counts, "bands": bands}
         )

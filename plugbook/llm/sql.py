@@ -60,7 +60,8 @@ WITH texts AS (
         count(*) FILTER (line_words > 0) - count(DISTINCT line) FILTER (line_words > 0) AS n_dup_lines,
         count(frequent.letters) AS n_removed_lines,
         coalesce(sum(line_words) FILTER (frequent.letters IS NOT NULL), 0)::BIGINT AS n_removed_words
-    FROM lines LEFT JOIN frequent ON lines.source IS NOT DISTINCT FROM frequent.source AND lines.letters = frequent.letters
+    FROM lines
+    LEFT JOIN frequent ON lines.source IS NOT DISTINCT FROM frequent.source AND lines.letters = frequent.letters
     GROUP BY doc_id
 ), measures AS (
     SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

@@ -86,7 +86,8 @@ class BatchTokenizer:
     def _encode_apart(self, chunks: Sequence[str]) -> list[bytes]:
         encoded = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoded.ids, "<u4").tobytes()
-        bounds = (bounds_of(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(chunks))) * ID_BYTES).tolist()
+        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(chunks))
+        bounds = bounds_of(counts * ID_BYTES).tolist()
         return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
 
 

@@ -33,7 +33,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
         raise ValueError(f"A prefix has 1 to 32 bits, not {prefix_bits}")
     host, path = F.col("host"), F.col("path")
     tidy = rules.where(host != "").select(
-        (~F.col("verdict").eqNullSafe(ALLOW)).alias("blocks"), lower_ascii(host).alias("host"), or_empty(path).alias("path")
+        (~F.col("verdict").eqNullSafe(ALLOW)).alias("blocks"),
+        lower_ascii(host).alias("host"),
+        or_empty(path).alias("path"),
     )
     rule = F.concat(host, path)
     precedence = F.struct(F.length(rule).alias("length"), "blocks", F.length(host).alias("host"), rule.alias("rule"))
@@ -53,7 +55,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
 
     parts = pages.select("page_id", "url", url_host("url").alias("host"), url_path("url").alias("path"))
     expanded = parts.withColumn("expression", F.explode_outer(_expressions(host, path, most_labels or 1, path_lengths)))
-    hashed = expanded.withColumn("digest", F.sha2("expression", 256)).withColumn("prefix", _prefix("digest", prefix_bits))
+    hashed = expanded.withColumn("digest", F.sha2("expression", 256))
+    hashed = hashed.withColumn("prefix", _prefix("digest", prefix_bits))
     met = lookup(hashed, listed.select("prefix", "rule_digest", "precedence"), ["prefix"])
     confirmed = F.when(F.col("digest") == F.col("rule_digest"), F.col("precedence"))
     judged = met.groupBy("page_id", "url", "host", "path").agg(F.max(confirmed).alias("winner"))

@@ -30,6 +30,7 @@ RECORDS_PER_ARCHIVE = 10_000
 
 _RECORDS = "headers map<string, string>, payload binary"
 _BATCH_BYTES = 1 << 22
+_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Length: %d\r\n\r\n"
 _HEADER_END = re.compile(rb"\r?\n\r?\n")
 
 
@@ -142,7 +143,7 @@ def _record_id(page_id: Column, uri: Column, date: Column) -> Column:
 
 def _record(is_revisit: Column) -> Column:
     date = F.lit(datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
-    http = F.format_string("HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Length: %d\r\n\r\n", F.length("payload"))
+    http = F.format_string(_HTTP_HEAD, F.length("payload"))
     body = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))
     original = F.col("original")
     headers = {
