@@ -34,13 +34,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A repeated row stays once. Null and empty texts are copies of each other. A null id stays only
     if its class has no other, and different texts that tie on the least id both stay.
     """
-    classes = similarity.jaccard_join(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    firsts = classes.groupBy("doc_id", "text_hash").agg((F.count("*") > 1).alias("repeated"))
-    rows = docs.select(*COLUMNS, text_hash("text").alias("text_hash"))
-    kept = lookup(rows, firsts, ["doc_id", "text_hash"], "inner")
-    # Only repeated rows, which are rare, pay for a shuffle of their texts.
-    once = kept.where("repeated").dropDuplicates(["doc_id", "text_hash"])
-    return kept.where(~F.col("repeated")).unionByName(once).select(*COLUMNS)
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "text_hash").alias("key")
+    firsts = similarity.jaccard_join(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(key)
+    rows = docs.select(*COLUMNS, text_hash("text").alias("text_hash")).select(*COLUMNS, key)
+    # Both steps are on the same key, so the texts are shuffled once.
+    return rows.join(firsts, "key", "semi").dropDuplicates(["key"]).select(*COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
