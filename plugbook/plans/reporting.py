@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +23,14 @@ from plugbook.schema import EXTRACT_DATE
 from plugbook.sources.csv_files import Dialect
 from plugbook.sources.sinks import YEAR, read_report, write_report, write_yearly_report
 from plugbook.sources.table import Table
-from plugbook.workspace import checkpoint
+from plugbook.workspace import checkpoint, local_frame
 
+# The previews are part of what the jobs deliver, so they are shown unless this logger is turned down.
 log = logging.getLogger(__name__)
+log.setLevel(logging.INFO)
 
 PREVIEW_ROWS = 5
+Result = TypeVar("Result")
 
 
 class Report(NamedTuple):
@@ -90,24 +94,17 @@ def csv_to_reports(
     return outcomes
 
 
-def write_reports(vehicles: DataFrame, output_dir: str, keep_other_years: bool = False) -> None:
+def write_reports(vehicles: DataFrame, output_dir: str, keep_other_years: bool = True) -> None:
     """Write the standard reports into `output_dir`, each in place of its earlier run.
 
     The reports run side by side, and each scans only its own columns. If one fails, the others
-    are still written before its error is raised. With `keep_other_years`, model years that
-    `vehicles` lacks keep their earlier count.
+    are still written before its error is raised. Model years that `vehicles` lacks keep their
+    earlier count, unless `keep_other_years` is off.
     """
-    runs = []
-    with ThreadPoolExecutor(len(REPORTS)) as pool:
-        for report in REPORTS:
-            # Each thread needs its own copy of the job group and other local properties.
-            publish = inheritable_thread_target(vehicles.sparkSession)(publish_report)
-            runs.append(pool.submit(publish, report, vehicles, output_dir, keep_other_years))
-    for run in runs:
-        run.result()
+    _for_each_report(vehicles.sparkSession, lambda r: publish_report(r, vehicles, output_dir, keep_other_years))
 
 
-def publish_report(report: Report, vehicles: DataFrame, output_dir: str, keep_other_years: bool = False) -> None:
+def publish_report(report: Report, vehicles: DataFrame, output_dir: str, keep_other_years: bool = True) -> None:
     """Write one standard report, and log its shape and first rows."""
     if report is YEARLY:
         write_yearly_report(report.build(vehicles), report.path(output_dir), keep_other_years)
@@ -127,19 +124,14 @@ def read_reports(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def summarise_reports(vehicles: DataFrame) -> DataFrame:
-    """The `num_rows` and `num_columns` of each standard report, without writing it."""
-    shapes = []
-    for report in REPORTS:
-        rows = report.build(vehicles)
-        _log_preview(report, rows)
-        shapes.append(
-            rows.agg(
-                F.lit(report.name).alias("report"),
-                F.count("*").alias("num_rows"),
-                F.lit(len(rows.columns)).alias("num_columns"),
-            )
-        )
-    return union_all(shapes)
+    """The `num_rows` and `num_columns` of each standard report, whose first rows are logged but not published."""
+
+    def shape(report: Report) -> tuple[str, int, int]:
+        rows = checkpoint(report.build(vehicles))
+        return report.name, _log_preview(report, rows), len(rows.columns)
+
+    spark = vehicles.sparkSession
+    return local_frame(spark, _for_each_report(spark, shape), "report string, num_rows bigint, num_columns int")
 
 
 def refresh_yearly_report(extracts: DataFrame, output_dir: str) -> DataFrame:
@@ -153,14 +145,27 @@ def refresh_yearly_report(extracts: DataFrame, output_dir: str) -> DataFrame:
     periods = Periods(counts, EXTRACT_DATE)
     # Without any extract, one empty run still leaves a readable folder.
     for date in periods.dates() or [F.lit(None)]:
-        write_yearly_report(counts.where(F.col(EXTRACT_DATE) == date), path, keep_other_years=True)
+        write_yearly_report(counts.where(F.col(EXTRACT_DATE) == date), path)
     return read_report(extracts.sparkSession, path, StructType.fromDDL(DATED_YEARLY_COLUMNS))
 
 
-def _log_preview(report: Report, rows: DataFrame) -> None:
-    if not log.isEnabledFor(logging.INFO):
-        return
+def _for_each_report(spark: SparkSession, work: Callable[[Report], Result]) -> list[Result]:
+    with ThreadPoolExecutor(len(REPORTS)) as pool:
+        # Each thread needs its own copy of the job group and other local properties.
+        runs = [pool.submit(inheritable_thread_target(spark)(work), report) for report in REPORTS]
+    return [run.result() for run in runs]
+
+
+def _log_preview(report: Report, rows: DataFrame) -> int:
+    """Log the shape and first rows of a stored report, and return its number of rows."""
     *keys, count = rows.columns
     first_rows = rows.orderBy(largest_first(count, keys)).take(PREVIEW_ROWS)
+    num_rows = len(first_rows) if len(first_rows) < PREVIEW_ROWS else rows.count()
     preview = "".join(f"\n  {row.asDict()}" for row in first_rows)
-    log.info("Report %s has %d rows and %d columns%s", report.name, rows.count(), len(rows.columns), preview)
+    message = f"Report {report.name} has {num_rows} rows and {len(rows.columns)} columns{preview}"
+    if log.hasHandlers():
+        log.info("%s", message)
+    elif log.isEnabledFor(logging.INFO):
+        # Until an application sets up logging, Python shows only warnings.
+        print(message, file=sys.stderr)
+    return num_rows

@@ -73,7 +73,7 @@ class YearlyCounts(StreamJob):
         return count_by(self.read_parquet(source, VEHICLES), [YEAR], "num_cars")
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
-        write_yearly_report(batch, YEARLY.path(self.folder), keep_other_years=True)
+        write_yearly_report(batch, YEARLY.path(self.folder))
 
     def result(self) -> DataFrame:
         if not Folder(self.spark, self.folder).exists(YEARLY.folder):

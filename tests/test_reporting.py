@@ -1,13 +1,12 @@
 from __future__ import annotations
 
-import logging
 from datetime import date
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
-from plugbook.plans import reporting
+from plugbook.plans import queries, reporting
 from plugbook.plans.load import LoadError
 from plugbook.reports import standard
 from plugbook.schema import EXTRACTS
@@ -57,7 +56,7 @@ def test_ties_never_add_rows_and_do_not_depend_on_partitioning(spark, partitions
 def test_reports_are_snappy_parquet_under_their_names(spark, tmp_path):
     output_dir = tmp_path / "new" / "reports"
     reporting.write_reports(frame(spark, CARS), str(output_dir))
-    columns = {path.name: pq.read_table(path).column_names for path in output_dir.iterdir()}
+    columns = {path.name: pq.read_table(path).column_names for path in output_dir.glob("[!_]*")}
     assert columns == {
         "electric_cars_per_city.parquet": ["city", "num_electric_cars"],
         "top_3_most_popular_vehicles.parquet": ["make", "model", "popularity"],
@@ -84,9 +83,26 @@ def test_finished_reports_stay_if_a_later_one_fails(spark, tmp_path):
     assert [report.read(spark, str(tmp_path)).count() for report in reporting.REPORTS[:3]] == [3, 3, 3]
 
 
+@pytest.mark.parametrize("keep_other_years", [False, True])
+def test_a_failed_rerun_leaves_the_earlier_reports_readable(spark, tmp_path, keep_other_years):
+    reporting.write_reports(frame(spark, CARS), str(tmp_path))
+    failing = frame(spark, CARS).repartition(2).where("raise_error('made-up failure ' || rand()) IS NULL")
+    with pytest.raises(Exception, match="made-up failure"):
+        reporting.write_reports(failing, str(tmp_path), keep_other_years)
+    assert_same_rows(reporting.read_reports(spark, str(tmp_path)).collect(), STACKED)
+
+
+@pytest.mark.parametrize("query", [queries.report_job, queries.report_summary])
+def test_previews_are_shown_without_any_logging_set_up(spark, sample_dir, capsys, monkeypatch, query):
+    monkeypatch.setattr(reporting.log, "propagate", False)
+    query(spark, sample_dir)
+    shown = capsys.readouterr().err
+    assert all(f"Report {report.name} has" in shown for report in reporting.REPORTS)
+    assert shown.count("num_electric_cars") == 5
+
+
 @pytest.mark.parametrize("job", [reporting.write_reports, lambda cars, _: reporting.summarise_reports(cars)])
 def test_shape_and_first_five_rows_are_logged(spark, tmp_path, caplog, job):
-    caplog.set_level(logging.INFO, "plugbook")
     job(frame(spark, [car(city=f"City {n}") for n in range(7)]), str(tmp_path))
     (city_entry,) = [message for message in caplog.messages if message.startswith("Report city")]
     assert "7 rows and 2 columns" in city_entry and city_entry.count("num_electric_cars") == 5
