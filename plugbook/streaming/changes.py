@@ -13,22 +13,17 @@ from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 from plugbook.functions.dates import MICROS_PER_HOUR, utc_date
 from plugbook.history.changes import ADD, EFFECT_ORDER, REMOVE, is_removal, latest_changes
 from plugbook.operators.joins import join_on
-from plugbook.operators.ranking import first_per_group
 from plugbook.plans.reporting import CITY
 from plugbook.schema import CHANGES, COLUMNS, VEHICLE_ID
-from plugbook.settings import SHUFFLE_PARTITIONS, few_listing_tasks
-from plugbook.sources.folder import Folder, literal_path
+from plugbook.sources.day_folders import DayFolders
 from plugbook.sources.keyed_table import KeyedTable
 from plugbook.sources.table import Mark
 from plugbook.streaming.job import StreamJob
-from plugbook.workspace import checkpoint, local_frame
+from plugbook.workspace import checkpoint
 
 LATE_AFTER_HOURS = 168
 PUBLISHED_DAY = "published_day"
 ARCHIVE = StructType([*CHANGES, StructField(PUBLISHED_DAY, DateType())])
-# By default, files of a write that died wait out of sight until the next write publishes them too,
-# which would double their rows. This way they are visible at once, and the replay skips their rows.
-_COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 DAILY_CHANGES = "change_day date, state string, changes bigint, additions bigint, removals bigint, late_changes bigint"
 
 
@@ -104,18 +99,21 @@ class CityCounts(LatestChangeJob):
 class DailyChanges(StreamJob):
     """Changes per state and UTC day of effect, and how many were published over a week late.
 
-    The state store holds one small key per change, to count a redelivery only once.
+    To count a redelivery only once, the ids are stored by day of publication. The stream itself
+    keeps no state, and a batch reads only the ids of its own days.
     """
 
-    output_mode = "update"
-
     def counts(self) -> KeyedTable:
         schema = StructType.fromDDL(DAILY_CHANGES)
         return KeyedTable(self.spark, f"{self.folder}/counts", schema, ["change_day", "state"])
 
+    def counted_ids(self) -> DayFolders:
+        schema = StructType([ARCHIVE["change_id"], ARCHIVE[PUBLISHED_DAY]])
+        return DayFolders(self.spark, f"{self.folder}/counted", schema, "change_id", PUBLISHED_DAY)
+
     def stream(self, source: str) -> DataFrame:
         delay = F.unix_micros("published_at") - F.unix_micros("changed_at")
-        changes = (
+        return (
             self.read_parquet(source, CHANGES)
             .where(F.col("changed_at").isNotNull())
             .select(
@@ -123,59 +121,44 @@ class DailyChanges(StreamJob):
                 "change_type",
                 "state",
                 utc_date(F.col("changed_at")).alias("change_day"),
+                utc_date(F.col("published_at")).alias(PUBLISHED_DAY),
                 (delay > LATE_AFTER_HOURS * MICROS_PER_HOUR).alias("is_late"),
             )
         )
-        return (
-            changes.dropDuplicates(["change_id"])
-            .groupBy("change_day", "state")
-            .agg(
+
+    def apply(self, batch: DataFrame, mark: Mark) -> None:
+        counts, counted_ids = self.counts(), self.counted_ids()
+        new = checkpoint(counted_ids.unseen(batch))
+        added = checkpoint(
+            new.groupBy(*counts.keys).agg(
                 F.count("*").alias("changes"),
                 F.count_if(F.col("change_type") == ADD).alias("additions"),
                 F.count_if(F.col("change_type") == REMOVE).alias("removals"),
                 F.count_if("is_late").alias("late_changes"),
             )
         )
+        sums = [F.sum(name).alias(name) for name in added.columns if name not in counts.keys]
 
-    def apply(self, batch: DataFrame, mark: Mark) -> None:
-        # A replayed batch must still be computed, because that is what commits its state.
-        self.counts().upsert(checkpoint(batch), mark)
+        # The counts go first: if the job stops in between, the replay skips them and stores the ids.
+        counts.upsert(added.unionByName(counts.rows_for(added)).groupBy(*counts.keys).agg(*sums), mark)
+        counted_ids.add(new)
 
     def result(self) -> DataFrame:
         return self.counts().read()
 
 
 class FeedArchive(StreamJob):
-    """Every change once, in one folder per UTC day of publication.
-
-    A redelivery has the same publication day as its original. So instead of remembering every id
-    ever seen, a batch is compared with the archive's folders for its own days. That also makes a
-    replay add only what an interrupted write left out.
-    """
+    """Every change once, in one folder per UTC day of publication."""
 
     def stream(self, source: str) -> DataFrame:
         return self.read_parquet(source, CHANGES).withColumn(PUBLISHED_DAY, utc_date(F.col("published_at")))
 
-    def archive(self) -> Folder:
-        return Folder(self.spark, f"{self.folder}/archive")
+    def archive(self) -> DayFolders:
+        return DayFolders(self.spark, f"{self.folder}/archive", ARCHIVE, "change_id", PUBLISHED_DAY)
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
         archive = self.archive()
-        days = batch.select(F.col(PUBLISHED_DAY).cast("string")).distinct().collect()
-        known_days = {f"{PUBLISHED_DAY}={day}" for (day,) in days}.intersection(archive.children("."))
-
-        changes = first_per_group(batch, ["change_id"], ["published_at"])
-        if known_days:
-            archived = self._read(CHANGES, *(f"{archive.path}/{day}" for day in known_days))
-            changes = changes.join(archived.select("change_id"), "change_id", "anti")
-        # Ranges keep a day's rows in few files, yet split a very busy day over several tasks.
-        by_day = changes.repartitionByRange(SHUFFLE_PARTITIONS.get(self.spark), PUBLISHED_DAY, "change_id")
-        by_day.write.options(**_COMMIT_BY_TASK).parquet(archive.path, mode="append", partitionBy=PUBLISHED_DAY)
+        archive.add(archive.unseen(batch))
 
     def result(self) -> DataFrame:
-        archive = self.archive()
-        return self._read(ARCHIVE, archive.path) if archive.exists() else local_frame(self.spark, [], ARCHIVE)
-
-    def _read(self, schema: StructType, *paths: str) -> DataFrame:
-        with few_listing_tasks(self.spark):
-            return self.spark.read.schema(schema).parquet(*map(literal_path, paths))
+        return self.archive().read()

@@ -17,12 +17,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from plugbook.plans.sql import WRITTEN_YEARS
 from plugbook.reports.sql import TOP_3_VEHICLES, TOP_VEHICLE_BY_POSTAL_CODE
 from plugbook.schema import CHANGES, COLUMNS, VEHICLES
+from plugbook.sources.day_folders import DayFolders
 from plugbook.sources.keyed_table import KeyedTable
 from plugbook.streaming.changes import CityCounts, CurrentRegistrations, DailyChanges, FeedArchive
 from plugbook.streaming.ingest import CsvIngest
 from plugbook.streaming.reports import PostalLeaders, TopVehicles, YearlyCounts
 from tests import odd_data, plain_csv
-from tests.builders import car, change, land
+from tests.builders import car, change, frame, land
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 DATA = odd_data.datasets()
@@ -65,6 +66,10 @@ class Feeder:
         return self.run()
 
 
+def made_up_crash(*_) -> None:
+    raise ConnectionError("made-up crash")
+
+
 def registered(changes: list[dict]) -> list[dict]:
     usable = [row for row in changes if row["dol_vehicle_id"] is not None and row["changed_at"] is not None]
     latest = {row["dol_vehicle_id"]: row for row in sorted(usable, key=itemgetter("changed_at", "change_id"))}
@@ -157,11 +162,37 @@ def test_daily_changes(spark, tmp_path):
     assert_same_rows(Feeder(spark, tmp_path, DailyChanges).in_waves(FEED).collect(), expected)
 
 
+def test_a_late_redelivery_after_a_restart_counts_once_without_stream_state(spark, tmp_path, monkeypatch):
+    feeder = Feeder(spark, tmp_path, DailyChanges)
+    feeder.drop([change(1, 1, day=0)])
+    # The first run dies between storing the counts and storing the ids.
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(DayFolders, "add", made_up_crash)
+        feeder.run()
+    feeder.drop([change(2, 1, day=900)])
+    feeder.run()
+    feeder.drop([change(1, 1, day=0), change(3, 2, day=0)])
+    assert [row.changes for row in feeder.run().orderBy("change_day").collect()] == [2, 1]
+    assert not (tmp_path / "job" / "checkpoint" / "state").exists()
+
+
+def test_a_failed_write_shows_nothing_in_the_archive(spark, tmp_path):
+    archive = FeedArchive(spark, str(tmp_path)).archive()
+    rows = frame(spark, [change(number, number, day=number) for number in range(20)], CHANGES)
+    rows = rows.withColumn("published_day", F.to_date("published_at"))
+    archive.add(rows.where("change_id < 2"))
+    # This stands for a task that fails after the others have finished their files.
+    failing = rows.repartition(4).withColumn("vin", F.expr("IF(change_id = 19, raise_error('made-up crash'), vin)"))
+    with pytest.raises(Exception, match="made-up crash"):
+        archive.add(archive.unseen(failing))
+    assert sorted(row.change_id for row in archive.read().collect()) == [0, 1]
+
+
 def test_feed_archive(spark, tmp_path):
     result = Feeder(spark, tmp_path, FeedArchive).in_waves(FEED)
     once = {row["change_id"]: row | {"published_day": row["published_at"].date()} for row in FEED}
     assert in_change_order(result.toArrow().to_pylist()) == in_change_order(once.values())
-    folders = {path.name for path in (tmp_path / "job" / "archive").iterdir() if path.is_dir()}
+    folders = {path.name for path in (tmp_path / "job" / "archive").glob("[!_.]*")}
     assert folders == {f"published_day={row['published_day']}" for row in once.values()}
 
 
