@@ -15,7 +15,6 @@ from plugbook.operators.joins import lookup
 from plugbook.operators.ranking import count_by, largest_first, top_k
 from plugbook.workspace import Measured, checkpoint, measure
 
-MAX_STEPS = 20
 MIN_IMPROVEMENT = 0.02
 # Products are summed as integers in this unit. Their order then cannot matter, so codes with
 # equal mixes get exactly equal distances.
@@ -50,12 +49,11 @@ def postal_market_segments(vehicles: DataFrame, segments: int = 6) -> DataFrame:
     largest = top_k(codes, segments, largest_first("num_cars", ["postal_code"]), "segment").drop("num_cars")
     centres = _centres(mixes.join(F.broadcast(largest), "postal_code"), segments)
     cost = None
-    for _ in range(MAX_STEPS):
+    while True:
         centres = _centres(_assign(mixes, centres), segments)
         previous_cost, cost = cost, total - centres.explained()
         if previous_cost is not None and cost >= previous_cost - MIN_IMPROVEMENT * abs(previous_cost):
-            break
-    return _assign(mixes, centres).select("postal_code", "num_cars", "segment").distinct()
+            return _assign(mixes, centres).select("postal_code", "num_cars", "segment").distinct()
 
 
 def _centres(assigned: DataFrame, segments: int) -> _Centres:

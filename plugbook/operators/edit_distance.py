@@ -6,20 +6,28 @@ the keys gives the candidates, and Spark's `levenshtein` decides on the whole te
 - Short texts: both sides reach a common text by deleting at most two characters.
 - Long texts have too many such deletions. Cut in three, at least one third is untouched by two
   edits, and stands at most two places from where it was.
+
+Very many texts can share a key, such as long ones with a common start. The probes of such a key are
+dealt over several tasks, each with a copy of its targets, and only the matches leave those tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugbook.settings import SHUFFLE_PARTITIONS
+from plugbook.operators.joins import lookup
+from plugbook.operators.ranking import count_by
+from plugbook.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from plugbook.workspace import Measured, checkpoint, measure
 
 MAX_DISTANCE = 2
 LONGEST_SHORT_TEXT = 32
 _PIECES = MAX_DISTANCE + 1
+# Salts are hashed to tasks, which is only even if each task gets several.
+_SALTS_PER_TASK = 4
 
 
 def near_matches(
@@ -40,16 +48,35 @@ def near_matches(
         _pieces(target_text, target_length, F.lit(0))
     )
 
-    joined = _with_keys(probes, probe_keys).join(_with_keys(targets, target_keys), [group, "_key"])
-    candidates = joined.where(condition).drop("_key").distinct()
+    keys = [group, "_key"]
+    probes, targets = _with_keys(probes, probe_keys), _with_keys(targets, target_keys)
+    crowded = _crowded_keys(probes, targets, keys)
+    salts = F.coalesce("_salts", F.lit(1))
+    probes = lookup(probes, crowded, keys).withColumn("_salt", F.pmod(F.xxhash64(probe_text), salts))
+    targets = lookup(targets, crowded, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+
+    # With a fixed number of partitions, Spark cannot merge the salted keys again because their rows are few.
+    tasks = SHUFFLE_PARTITIONS.get(probes.sparkSession)
+    probes, targets = (side.drop("_salts").repartition(tasks, *keys, "_salt") for side in (probes, targets))
+    candidates = probes.join(targets.hint("merge"), [*keys, "_salt"]).where(condition).drop("_key", "_salt")
     distance = F.levenshtein(probe_text, target_text, MAX_DISTANCE)
-    return candidates.withColumn("distance", distance).where(F.col("distance") >= 0)
+    return candidates.withColumn("distance", distance).where(F.col("distance") >= 0).distinct()
 
 
 def _with_keys(texts: DataFrame, keys: Column) -> DataFrame:
     # A text has about a hundred keys, so even a small table is worth spreading before they are made.
     spread = texts.repartition(SHUFFLE_PARTITIONS.get(texts.sparkSession))
-    return spread.withColumn("_key", F.explode(F.array_distinct(keys))).hint("merge")
+    keyed = checkpoint(spread.withColumn("_key", F.array_distinct(keys)))
+    return keyed.withColumn("_key", F.explode("_key"))
+
+
+def _crowded_keys(probes: DataFrame, targets: DataFrame, keys: Sequence[str]) -> Measured:
+    """The keys under which too many pairs meet for one task, each with the `_salts` to spread them over."""
+    spark = probes.sparkSession
+    sides = count_by(probes, keys, "_probes").join(count_by(targets, keys, "_targets"), list(keys))
+    needed = F.ceil(F.col("_probes").cast("double") * F.col("_targets") / HOT_KEY_ROWS.get(spark))
+    salts = F.least(needed, F.lit(_SALTS_PER_TASK * SHUFFLE_PARTITIONS.get(spark)))
+    return measure(sides.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1))
 
 
 def _each(first: Column | int, last: Column | int, keys: Callable[[Column], Column]) -> Column:

@@ -79,6 +79,20 @@ def test_near_matches_of_short_and_long_texts(spark):
     assert_same_rows(found.collect(), [pair for pair in pairs if pair[-1] <= 2])
 
 
+def test_thousands_of_long_names_with_one_start_are_spread_over_tasks(spark):
+    random = Random(3)
+    names = ["Upper and Lower Ostmere on the " + "".join(random.choices("abcdefghijkl", k=14)) for _ in range(2000)]
+    probes = local_frame(spark, [("XA", f"{name[:-1]}?") for name in names], "state string, probe string")
+    targets = local_frame(spark, [("XA", name) for name in names], "state string, target string")
+    found = near_matches(probes, "probe", targets, "target", "state", F.lit(True))
+    assert_same_rows(found.collect(), [("XA", f"{name[:-1]}?", name, 1) for name in names])
+
+    # With the key of the common start alone, the matches that one task finds show its share of the pairs.
+    common_key = F.xxhash64(F.lit(len(names[0])), F.lit(0), F.lit(names[0][:15]))
+    in_first_task = (F.col("_key") == common_key) & (F.spark_partition_id() == 0)
+    assert 0 < near_matches(probes, "probe", targets, "target", "state", in_first_task).count() < len(names) / 2
+
+
 def test_city_spelling_repair(vehicles, city_counts):
     expected = suggestions(city_counts)
     assert len(expected) > 10
