@@ -32,6 +32,11 @@ def occurrences(text: Column, part: str) -> Column:
     return (removed / len(part.encode())).cast("int")
 
 
+def decoded_uri(uri: Column) -> Column:
+    """The path that a file's URI spells. Unlike in a query string, a plus sign stands for itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def is_one_of(column: str, values: Iterable[str]) -> Column:
     """`Column.isin` for thousands of texts. That sends each one to the JVM by itself; this sends one.
 

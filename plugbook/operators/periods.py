@@ -32,6 +32,11 @@ class Periods:
         """`rows` with their date replaced by its `period`."""
         return rows.join(self._calendar().drop("previous_date"), self._date_column).drop(self._date_column)
 
+    def first_from(self, date: Column) -> Column:
+        """The first period on or after `date`; one more than the last if there is none."""
+        days = F.lit(self._days).cast("array<int>")
+        return F.size(F.filter(days, lambda day: day < F.unix_date(date))) + 1
+
     def date(self, rows: DataFrame) -> DataFrame:
         """`rows` with the date and `previous_date` of their `period`. Unknown periods are dropped."""
         return rows.join(self._calendar(), "period")

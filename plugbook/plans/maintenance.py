@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
+from plugbook.functions.text import is_one_of
 from plugbook.history.changes import is_removal, latest_changes
 from plugbook.operators.joins import lookup, union_all
 from plugbook.operators.periods import Periods
@@ -13,23 +14,33 @@ from plugbook.operators.ranking import count_by
 from plugbook.plans.load import FILE_ID, read_ledger
 from plugbook.schema import COLUMNS, EXTRACT_DATE, VEHICLE_ID
 from plugbook.sources.sinks import YEAR
-from plugbook.sources.table import RowCountMismatch, Table
+from plugbook.sources.table import PART, RowCountMismatch, Table
 from plugbook.workspace import checkpoint, measure_stored
 
 # Stored beside each row by `deduplicate`: how many rows it stands for.
 COPIES = StructField("copies", LongType())
 SMALL_FOLDER_BYTES = 1 << 30
+# Loads and merges compact the table by themselves once it has this many small folders.
+MAX_SMALL_FOLDERS = 32
 
 
 def merge_changes(table: Table, changes: DataFrame) -> None:
     """Apply each vehicle's latest change, so that updates replace rows instead of piling up.
 
     A removal deletes all rows of its id, and any other change becomes the id's only row. Rows
-    without an id or without a change stay as they are.
+    without an id or without a change stay as they are. A scan of the ids finds the Parquet files
+    that hold a changed one, and only those are rewritten.
     """
     latest = checkpoint(latest_changes(changes).select(*COLUMNS, "change_type"))
-    untouched = lookup(table.read([FILE_ID]), measure_stored(latest.select(VEHICLE_ID)), [VEHICLE_ID], "anti")
-    table.replace(union_all([untouched, latest.where(~is_removal()).select(*COLUMNS)]))
+    changed = measure_stored(latest.select(VEHICLE_ID))
+    stored = table.read([FILE_ID, PART])
+    # One name per file, which Spark's file index holds anyway.
+    affected = lookup(stored.select(VEHICLE_ID, PART.name), changed, [VEHICLE_ID], "semi").select(PART.name).distinct()
+    parts = [part for (part,) in affected.collect()]
+
+    unchanged = lookup(stored.where(is_one_of(PART.name, parts)).drop(PART.name), changed, [VEHICLE_ID], "anti")
+    table.replace_parts(parts, union_all([unchanged, latest.where(~is_removal()).select(*COLUMNS)]))
+    compact(table, min_folders=MAX_SMALL_FOLDERS)
 
 
 def reload_newest_extract(table: Table, extracts: DataFrame) -> None:
@@ -46,23 +57,34 @@ def reload_newest_extract(table: Table, extracts: DataFrame) -> None:
 def deduplicate(table: Table) -> None:
     """Keep one of each set of identical rows. `table.read([COPIES])` tells how many there were."""
     rows = table.read()
-    repaired = table.stage(count_by(rows, rows.columns, COPIES.name))
+    commit_counted_copies(table, count_by(rows, rows.columns, COPIES.name), rows.count())
+
+
+def commit_counted_copies(table: Table, rows: DataFrame, stored_rows: int) -> None:
+    """Replace the table with `rows`, if the `copies` that were written add up to `stored_rows`."""
+    repaired = table.stage(rows)
     accounted_for = table.read_folders([repaired], [COPIES]).agg(F.sum(COPIES.name)).collect()[0][0] or 0
-    if accounted_for != (stored_rows := rows.count()):
+    if accounted_for != stored_rows:
         raise RowCountMismatch(f"The repaired table stands for {accounted_for} of {stored_rows} rows")
     table.commit([repaired])
 
 
-def compact(table: Table, small_bytes: int = SMALL_FOLDER_BYTES) -> None:
-    """Merge the small folders that frequent loads leave, and their ledgers. Large ones stay as they are."""
+def compact(table: Table, small_bytes: int = SMALL_FOLDER_BYTES, min_folders: int = 2) -> None:
+    """Merge the small folders that frequent loads leave, and their ledgers, if there are `min_folders` of them.
+
+    Large folders stay as they are.
+    """
     data, ledger = table.version.data, table.version.ledger
+    if max(len(data), len(ledger)) < min_folders:
+        return
     small = [folder for folder in data if table.folder.size_bytes(folder) < small_bytes]
-    if len(small) > 1:
+    if len(small) >= min_folders:
         rows = table.read_folders(small, [FILE_ID])
         data = [*(folder for folder in data if folder not in small), table.stage(rows.hint("rebalance"), rows.count())]
-    if len(ledger) > 1:
+    if len(ledger) >= min_folders:
         ledger = [table.stage_ledger(read_ledger(table))]
-    table.commit(data, ledger)
+    if (data, ledger) != (table.version.data, table.version.ledger):
+        table.commit(data, ledger)
 
 
 def store_by_model_year(vehicles: DataFrame, table_path: str) -> Table:

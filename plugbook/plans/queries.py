@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plugbook.history import reconciliation
 from plugbook.operators.conversion import convert_leniently, empty_fields_to_null
-from plugbook.plans import incremental, ingest, load, maintenance, quarantine, reporting
+from plugbook.plans import curation, incremental, ingest, load, maintenance, quarantine, reporting
 from plugbook.sources.datasets import CHANGES, EXTRACTS, RAW_RECORDS, UPLOADS, VEHICLES
 from plugbook.sources.table import Table
 from plugbook.workspace import scratch_path
@@ -79,6 +80,17 @@ def table_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read([maintenance.COPIES])
 
 
+def curated_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a cleaned copy of the stored registrations, with each row's copies and repairs."""
+    return curation.write_curated_table(VEHICLES.read(spark, data_dir), scratch_path(spark, "curated")).read()
+
+
+def extract_feed_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every extract against the changes in effect on its date, and store the discrepancies."""
+    extracts, changes = EXTRACTS.read(spark, data_dir), CHANGES.read(spark, data_dir)
+    return reconciliation.write_discrepancies(extracts, changes, scratch_path(spark, "discrepancies"))
+
+
 def year_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the registrations with one folder per model year."""
     return maintenance.store_by_model_year(VEHICLES.read(spark, data_dir), scratch_path(spark, "by-year")).read()

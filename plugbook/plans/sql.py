@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from plugbook.reports.sql import CARS_BY_MODEL_YEAR, CARS_PER_CITY, TOP_3_VEHICLES, TOP_VEHICLE_BY_POSTAL_CODE
+from plugbook.reports.sql import (
+    CARS_BY_MODEL_YEAR,
+    CARS_PER_CITY,
+    LOCATED_VEHICLES,
+    TOP_3_VEHICLES,
+    TOP_VEHICLE_BY_POSTAL_CODE,
+)
 from plugbook.schema import COLUMNS, INTEGER_COLUMNS
 from plugbook.sources.sql import (
     ANY_OVERFLOW,
     LATEST_CHANGES,
+    SPACE,
     UPLOADED_FILES,
     VEHICLE_COLUMNS,
     is_unusable,
     listed,
+    same,
     typed_columns,
 )
 
@@ -88,3 +96,58 @@ LATEST_COUNT_PER_YEAR = """
 SELECT model_year, count(*) AS num_cars, extract_date FROM vehicle_extracts WHERE model_year IS NOT NULL
 GROUP BY model_year, extract_date QUALIFY extract_date = max(extract_date) OVER (PARTITION BY model_year)
 """
+
+_USUAL_NAMES = listed(
+    f"(SELECT usual FROM spellings WHERE column_name = '{name}' AND spelling = stored.{name}) AS {name}"
+    for name in ("city", "make", "model")
+)
+_CHANGED_COLUMNS = listed(f"CASE WHEN {name} IS DISTINCT FROM stored.{name} THEN '{name}' END" for name in COLUMNS)
+
+CURATED_VEHICLES = f"""
+WITH {LOCATED_VEHICLES},
+merged AS (SELECT {VEHICLE_COLUMNS}, is_valid, count(*) AS copies FROM located GROUP BY ALL),
+forms AS (
+    SELECT column_name, spelling, count(*) AS num_rows,
+        trim(regexp_replace(lower(nfc_normalize(spelling)), '{SPACE}+', ' ', 'g'), ' ') AS form
+    FROM merged UNPIVOT (spelling FOR column_name IN (city, make, model)) GROUP BY ALL),
+spellings AS (
+    SELECT *, CASE WHEN form <> '' THEN first(spelling) OVER variants END AS usual FROM forms
+    WINDOW variants AS (PARTITION BY column_name, form ORDER BY num_rows DESC, spelling)),
+unified AS (
+    SELECT stored, * REPLACE (
+        CASE WHEN regexp_full_match(vin, '[A-Z0-9]{{10}}') THEN vin END AS vin,
+        CASE WHEN regexp_full_match(postal_code, '[0-9]{{5}}') THEN postal_code END AS postal_code,
+        CASE WHEN is_valid THEN vehicle_location END AS vehicle_location,
+        CASE WHEN electric_range >= 0 THEN electric_range END AS electric_range,
+        CASE WHEN base_msrp >= 0 THEN base_msrp END AS base_msrp,
+        {_USUAL_NAMES})
+    FROM merged stored),
+majorities AS (
+    SELECT vin, model AS filled_model FROM unified WHERE model IS NOT NULL GROUP BY vin, model
+    QUALIFY 2 * count(*) > sum(count(*)) OVER (PARTITION BY vin)),
+filled AS (SELECT * REPLACE (coalesce(model, filled_model) AS model) FROM unified LEFT JOIN majorities USING (vin))
+SELECT {VEHICLE_COLUMNS}, copies, list_filter([{_CHANGED_COLUMNS}], lambda name: name IS NOT NULL) AS repaired_columns
+FROM filled
+"""
+
+RECONCILED_EXTRACTS = f"""
+WITH cut_offs AS (
+    SELECT DISTINCT extract_date, epoch_us(extract_date + INTERVAL 1 DAY) AS cut_off FROM vehicle_extracts),
+deciding AS (
+    SELECT * FROM cut_offs JOIN registration_feed ON epoch_us(changed_at) < cut_off
+    WHERE dol_vehicle_id IN (SELECT dol_vehicle_id FROM vehicle_extracts)
+    QUALIFY row_number() OVER (PARTITION BY extract_date, dol_vehicle_id ORDER BY changed_at DESC, change_id DESC) = 1),
+listed AS (
+    SELECT DISTINCT extract_date, dol_vehicle_id, true AS is_listed
+    FROM vehicle_extracts WHERE dol_vehicle_id IS NOT NULL),
+agreeing AS (
+    SELECT DISTINCT d.extract_date, d.change_id, true AS is_equal
+    FROM deciding d JOIN vehicle_extracts e ON {same("d", "e", ["extract_date", *COLUMNS])})
+SELECT extract_date, dol_vehicle_id, change_id, epoch_us(published_at) >= cut_off AS published_late, CASE
+    WHEN change_id IS NULL THEN 'no_change'
+    WHEN change_type = 'remove' THEN CASE WHEN is_listed THEN 'not_removed' ELSE 'agrees' END
+    WHEN is_listed IS NULL THEN 'missing'
+    WHEN is_equal THEN 'agrees'
+    ELSE 'differs' END AS outcome
+FROM listed FULL JOIN deciding USING (extract_date, dol_vehicle_id) LEFT JOIN agreeing USING (extract_date, change_id)
+"""

@@ -6,7 +6,7 @@ import unicodedata
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -36,15 +36,22 @@ def name_variant_groups(vehicles: DataFrame, columns: Sequence[str] = NAME_COLUM
 
     Spellings are counted first, so each is normalised once.
     """
-    cells = vehicles.unpivot([], list(columns), "column_name", "spelling").dropna()
-    spellings = count_by(cells, ["column_name", "spelling"], "num_rows")
-    group = Window.partitionBy("column_name", "normal_form")
-    grouped = spellings.withColumn("normal_form", normal_form(F.col("spelling"))).select(
-        "column_name", "spelling", "normal_form", "num_rows", F.sum("num_rows").over(group).alias("group_rows")
-    )
+    group_rows = F.sum("num_rows").over(_variants())
+    grouped = _spellings(vehicles, columns).withColumn("group_rows", group_rows)
     return grouped.where(F.col("group_rows") > F.col("num_rows"))
 
 
+def respellings(vehicles: DataFrame, columns: Sequence[str] = NAME_COLUMNS) -> DataFrame:
+    """The `usual` form of each `column_name` and `spelling` that is blank or not the commonest of its variants.
+
+    Ties go to the lesser spelling, and a blank one's usual form is empty.
+    """
+    commonest = F.first("spelling").over(_variants().orderBy(largest_first("num_rows", ["spelling"])))
+    is_blank = F.col("normal_form") == ""
+    chosen = _spellings(vehicles, columns).withColumn("usual", F.when(is_blank, "").otherwise(commonest))
+    return chosen.where(is_blank | (F.col("usual") != F.col("spelling"))).select("column_name", "spelling", "usual")
+
+
 def city_spelling_repair(vehicles: DataFrame, min_ratio: int = 10) -> DataFrame:
     """Suggest the intended city for a rare name: one within two edits, in the same state, with at
     least `min_ratio` times the rows.
@@ -81,12 +88,26 @@ def vin_model_backfill(vehicles: DataFrame) -> DataFrame:
     The stored VIN is the ten-character prefix that encodes make, model and year.
     """
     gaps = vehicles.where(F.col("model").isNull()).select(VEHICLE_ID, "vin", "make")
+    return lookup(gaps, majority_models(vehicles), ["vin"]).fillna(0, ["witnesses"])
+
+
+def majority_models(vehicles: DataFrame) -> DataFrame:
+    """Per `vin`, the `witnesses` that have a model, and the `filled_model` if more than half of them agree."""
     votes = count_by(vehicles.dropna(subset=["vin", "model"]), ["vin", "model"], "votes")
-    verdicts = votes.groupBy("vin").agg(
+    return votes.groupBy("vin").agg(
         F.sum("votes").alias("witnesses"),
         F.when(F.max("votes") * 2 > F.sum("votes"), F.max_by("model", "votes")).alias("filled_model"),
     )
-    return lookup(gaps, verdicts, ["vin"]).fillna(0, ["witnesses"])
+
+
+def _variants() -> WindowSpec:
+    return Window.partitionBy("column_name", "normal_form")
+
+
+def _spellings(vehicles: DataFrame, columns: Sequence[str]) -> DataFrame:
+    cells = vehicles.unpivot([], list(columns), "column_name", "spelling").dropna()
+    spellings = count_by(cells, ["column_name", "spelling"], "num_rows")
+    return spellings.select("column_name", "spelling", normal_form(F.col("spelling")).alias("normal_form"), "num_rows")
 
 
 def _suggest_cities(cities: DataFrame, min_ratio: int) -> DataFrame:

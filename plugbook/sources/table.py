@@ -15,19 +15,23 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from plugbook.functions.text import decoded_uri, is_one_of
 from plugbook.operators.joins import union_all
 from plugbook.schema import VEHICLES
 from plugbook.settings import compilable_stages
 from plugbook.sources.folder import Folder, existing_path, literal_path
 from plugbook.workspace import local_frame
 
+# Asked for as an extra column, this is the path of the Parquet file that holds a row.
+PART = StructField("_part", StringType())
 _MAX_VERSIONS = 10**9
 
 
@@ -54,6 +58,8 @@ class Version:
     data: list[str]
     ledger: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
+    # Files within the `data` folders whose rows were rewritten elsewhere.
+    replaced: list[str] = field(default_factory=list)
 
 
 class Table:
@@ -93,7 +99,7 @@ class Table:
 
     def read_folders(self, folders: Sequence[str], extra: Sequence[StructField] = ()) -> DataFrame:
         """The rows in some folders of the table, whether they are committed or only staged."""
-        schema = StructType([*self.schema, *extra])
+        schema = StructType([*self.schema, *(column for column in extra if column.name not in self.schema.names)])
         if self.version.partition_by and folders:
             return union_all([self._scan([folder], schema) for folder in folders]).select(*schema.names)
         return self._scan(folders, schema)
@@ -108,6 +114,11 @@ class Table:
         if not self.has(mark):
             self.commit([self.stage(rows, expected_rows)], mark=mark)
 
+    def replace_parts(self, parts: Collection[str], rows: DataFrame) -> None:
+        """Swap the content of some files, named as in the column `PART`, for `rows`."""
+        replaced = [part.removeprefix(f"{self.folder.path}/") for part in parts]
+        self.commit([*self.version.data, self.stage(rows)], replaced=replaced)
+
     def has(self, mark: Mark | None) -> bool:
         return mark is not None and self.version.marks.get(mark.writer, -1) >= mark.batch
 
@@ -142,7 +153,13 @@ class Table:
     def read_ledger(self, schema: StructType, folders: Sequence[str] | None = None) -> DataFrame:
         return self._scan(self.version.ledger if folders is None else folders, schema)
 
-    def commit(self, data: Sequence[str], ledger: Sequence[str] | None = None, mark: Mark | None = None) -> None:
+    def commit(
+        self,
+        data: Sequence[str],
+        ledger: Sequence[str] | None = None,
+        mark: Mark | None = None,
+        replaced: Sequence[str] = (),
+    ) -> None:
         """In one step, make `data` and, if given, `ledger` the table's folders, and note `mark`."""
         version = replace(
             self.version,
@@ -150,6 +167,7 @@ class Table:
             data=list(data),
             ledger=self.version.ledger if ledger is None else list(ledger),
             marks=self.version.marks | ({mark.writer: mark.batch} if mark else {}),
+            replaced=_within(data, [*self.version.replaced, *replaced]),
         )
         if not _publish(self.folder, version):
             raise ConcurrentWrite(f"Version {version.number} of {self.folder.path} was written by someone else")
@@ -164,7 +182,19 @@ class Table:
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(literal_path(self.folder.resolve(name)) for name in folders))
+        paths = [literal_path(self.folder.resolve(name)) for name in folders]
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        replaced = _within(folders, self.version.replaced)
+        if replaced or PART in schema.fields:
+            # Spark applies a condition on the path to its list of files, so the others are not opened.
+            located = rows.withColumn(PART.name, decoded_uri(F.col("_metadata.file_path")))
+            rows = located.where(~is_one_of(PART.name, map(self.folder.resolve, replaced))).select(*schema.names)
+        return rows
+
+
+def _within(folders: Sequence[str], files: Sequence[str]) -> list[str]:
+    prefixes = tuple(f"{folder}/" for folder in folders)
+    return [file for file in files if f"{file}/".startswith(prefixes)]
 
 
 def _version_file(number: int) -> str:

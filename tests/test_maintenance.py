@@ -1,13 +1,14 @@
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
-from plugbook.plans import incremental, maintenance, quarantine
+from plugbook.history.reconciliation import write_discrepancies
+from plugbook.plans import curation, incremental, maintenance, quarantine
 from plugbook.schema import CHANGES, EXTRACTS, RAW_RECORDS
-from plugbook.sources.table import RowCountMismatch, Table
-from tests.builders import as_tuples, car, change, frame
+from plugbook.sources.table import PART, RowCountMismatch, Table
+from tests.builders import START, as_tuples, car, change, frame
 from tests.comparison import assert_same_rows
 
 STORED = [car(dol_vehicle_id=vehicle_id) for vehicle_id in (1, 1, 2, 2, 3, 3, None)]
@@ -41,6 +42,45 @@ def test_merge_inserts_replaces_and_deletes_and_can_be_repeated(spark, table):
         assert_same_rows(content(table), as_tuples(merged))
 
 
+@pytest.mark.parametrize("partition_by", [[], ["city"]], ids=["plain", "partitioned"])
+def test_a_small_merge_rewrites_only_the_files_with_its_ids(spark, tmp_path, partition_by):
+    cars = [car(dol_vehicle_id=number, city=f"City {number % 4}/50%+") for number in range(40)]
+    table = Table.create(spark, str(tmp_path / "the table"), partition_by=partition_by)
+    table.append(frame(spark, cars).repartition(4))
+    before = set(table.read([PART]).select(PART.name).collect())
+
+    maintenance.merge_changes(table, frame(spark, [change(1, 7, day=1, city="Moved")], CHANGES))
+    assert len(before) == 4 and len(before - set(table.read([PART]).select(PART.name).collect())) == 1
+    merged = as_tuples([*cars[:7], car(dol_vehicle_id=7, city="Moved"), *cars[8:]])
+    assert_same_rows(content(table), merged)
+    maintenance.compact(table)
+    assert_same_rows(content(table), merged)
+    assert table.version.replaced == []
+
+
+def test_the_curated_table_accounts_for_rows_and_repairs(spark, tmp_path):
+    stored = [car(), car(), car(base_msrp=1), car(city=" OSTMERE", model=" ", postal_code="1207", electric_range=-1)]
+    curated = curation.write_curated_table(frame(spark, [*stored, car(county="Fen")]), str(tmp_path)).read()
+    repairs = ["city", "postal_code", "model", "electric_range"]
+    rows = as_tuples([car(), car(base_msrp=1), car(postal_code=None, electric_range=None), car(county="Fen")])
+    extras = [(2, []), (1, []), (1, repairs), (1, [])]
+    assert_same_rows(curated.collect(), [(*row, *extra) for row, extra in zip(rows, extras)])
+
+
+def test_only_disagreements_of_extracts_and_feed_are_stored(spark, tmp_path):
+    first, second = date(2024, 1, 2), date(2024, 2, 1)
+    listed = [(first, 1), (first, 2), (first, 3), (first, 4), (second, 1), (second, None)]
+    extracts = frame(spark, [car(extract_date=day, dol_vehicle_id=number) for day, number in listed], EXTRACTS)
+    feed = [change(1, 1, day=1.99), change(2, 1, day=2, city="Moved"), change(3, 2, day=0, change_type="remove")]
+    feed += [change(4, 3, day=0, published_at=START + timedelta(days=2)), change(5, 9, day=0)]
+    outcomes = write_discrepancies(extracts, frame(spark, feed, CHANGES), str(tmp_path))
+
+    wrong = [(second, 1, 2, False, "differs"), (first, 2, 3, False, "not_removed"), (second, 3, 4, False, "missing")]
+    right = [(first, 1, 1, False, "agrees"), (second, 2, 3, False, "agrees"), (first, 3, 4, True, "agrees")]
+    assert_same_rows(outcomes.collect(), [*wrong, *right, (first, 4, None, None, "no_change")])
+    assert_same_rows(Table(spark, str(tmp_path)).read().collect(), wrong)
+
+
 def test_reload_never_doubles_the_table(spark, table):
     for _ in range(2):
         maintenance.reload_newest_extract(table, frame(spark, EXTRACT, EXTRACTS))

@@ -75,6 +75,8 @@ STATEMENTS = {
     plans.registration_upsert_job: plans_sql.MERGED_VEHICLES,
     plans.table_reload_job: plans_sql.RELOADED_VEHICLES,
     plans.table_deduplication: plans_sql.DISTINCT_VEHICLES,
+    plans.curated_table_job: plans_sql.CURATED_VEHICLES,
+    plans.extract_feed_reconciliation_job: plans_sql.RECONCILED_EXTRACTS,
     plans.year_partitioned_table: plans_sql.STORED_VEHICLES,
     plans.incremental_report_counts: plans_sql.UPDATED_POSTAL_COUNTS,
     plans.report_job: plans_sql.STACKED_REPORTS,
