@@ -34,8 +34,7 @@ OPTIONS = {
     "--count-records": {"action": "store_true", "help": "let empty lines and quoted line breaks pass the check"},
     "--stop-on-error": {"action": "store_true", "help": "write no report unless every file is in order"},
     "--strict": {"action": "store_true", "help": "bind fields by position, and reject a file for any bad record"},
-    "--multi-line": {"action": "store_true", "help": "allow quoted line breaks, at one task per file"},
-    "--keep-other-years": {"action": "store_true", "help": "keep the counts of years that the table lacks"},
+    "--drop-other-years": {"action": "store_true", "help": "drop the counts of years that the table no longer has"},
 }
 
 
@@ -79,7 +78,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _bulk_load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append well-formed CSV by column position, as fast as Spark can read it."""
-    ingest.bulk_append(spark, options.csv, options.table, Dialect(options.separator), options.multi_line)
+    ingest.bulk_append(spark, options.csv, options.table, Dialect(options.separator))
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -91,7 +90,7 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the four standard reports from the table."""
-    reporting.write_reports(Table(spark, options.table).read(), options.output, options.keep_other_years)
+    reporting.write_reports(Table(spark, options.table).read(), options.output, not options.drop_other_years)
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -154,9 +153,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add("run", _run, "--csv --table --output --separator --count-records --stop-on-error")
     add("ingest", _ingest, "--csv --table --separator --count-records --strict")
-    add("bulk-load", _bulk_load, "--csv --table --separator --multi-line")
+    add("bulk-load", _bulk_load, "--csv --table --separator")
     add("check", _check, "--table")
-    add("report", _report, "--table --output --keep-other-years")
+    add("report", _report, "--table --output --drop-other-years")
     add("merge", _merge, "--table --changes")
     add("reload", _reload, "--table --extracts")
     add("deduplicate", _deduplicate, "--table")

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugbook.functions.csv import QUOTE
+from plugbook.functions.csv import QUOTE, has_odd_quotes
+from plugbook.functions.text import is_one_of
 from plugbook.operators.ranking import first_per_group
-from plugbook.plans.load import LEDGER, MAX_FILES_NAMED, MISMATCH, OK, LoadRules, load_files, read_ledger
-from plugbook.sources.csv_files import Dialect, columns_by_name
+from plugbook.plans.load import LEDGER, MAX_FILES_NAMED, MISMATCH, OK, LoadError, LoadRules, load_files, read_ledger
+from plugbook.plans.maintenance import MAX_SMALL_FOLDERS, compact
+from plugbook.sources.csv_files import Dialect, columns_by_name, reading_fault
 from plugbook.sources.folder import existing_path, literal_path
 from plugbook.sources.landing import Landing
 from plugbook.sources.table import Table
@@ -26,12 +27,15 @@ FILES_PER_BATCH = 10_000
 def scan_csv(spark: SparkSession, source: str, dialect: Dialect = Dialect()) -> DataFrame:
     """The records at `source` as `file_id` and the vehicle columns, unconverted.
 
-    Each file's own header binds its fields. Missing and empty fields are null.
+    Each file's own header binds its fields. Missing and empty fields are null. A file is read whole
+    or not at all: a bad encoding raises UnicodeError, and broken quoting or a quoted value beyond
+    the size limit raises LoadError. Both name the files and the reasons.
     """
-    csv = Landing(spark, source).read(dialect=dialect)
-    undecodable = csv.files.where(~F.col("valid_utf8")).select("file_id").take(MAX_FILES_NAMED)
-    if undecodable:
-        raise UnicodeError(f"Not valid UTF-8: {[row.file_id for row in undecodable]}")
+    csv = Landing(spark, source).read(dialect)
+    faulty = csv.files.select("file_id", "valid_utf8", reading_fault().alias("fault")).dropna().take(MAX_FILES_NAMED)
+    if faulty:
+        error = LoadError if all(file.valid_utf8 for file in faulty) else UnicodeError
+        raise error("\n".join(f"{file.file_id}: {file.fault}" for file in faulty))
     return csv.records.select("file_id", *columns_by_name())
 
 
@@ -62,10 +66,10 @@ def ingest(
     finished = read_ledger(table)
     if retry_rejected:
         finished = finished.where((F.col("status") == OK) | (F.col("table_rows") > 0))
-    pending = wanted.join(finished, "file_id", "anti")
     opened_at = table.version.number
-    for file_ids in islice(_batches(pending, files_per_batch), max_batches):
-        load_files(table, landing.read(file_ids, dialect), rules)
+    for batch in islice(landing.batches(files_per_batch, finished, None if names is None else wanted), max_batches):
+        load_files(table, batch.read(dialect), rules)
+        compact(table, min_folders=MAX_SMALL_FOLDERS)
     if table.version.number == opened_at:
         log.info("Loaded nothing: no file at %s is new to %s", landing.path, table.folder.path)
     return wanted.join(read_ledger(table), "file_id", "left").select("name", *LEDGER.names)
@@ -116,30 +120,32 @@ def ingest_uploads(uploads: DataFrame, table_path: str, rules: LoadRules = LoadR
     unseen = uploads.join(read_ledger(table), file_id == F.col("file_id"), "anti")
     if not unseen.isEmpty():
         load_files(table, from_uploads(unseen), rules)
+        compact(table, min_folders=MAX_SMALL_FOLDERS)
     return uploads.select("upload_id", file_id.alias("file_id")).join(read_ledger(table), "file_id").drop("file_id")
 
 
-def bulk_append(
-    spark: SparkSession, source: str, table_path: str, dialect: Dialect = Dialect(), multi_line: bool = False
-) -> Table:
-    """Append well-formed CSV by column position, in one pass of Spark's own reader.
+def bulk_append(spark: SparkSession, source: str, table_path: str, dialect: Dialect = Dialect()) -> Table:
+    """Append well-formed CSV by column position, with Spark's own reader.
 
     This is the fastest load. It keeps no ledger, and any bad record fails all of `source` and
-    leaves the table as it was. Quoted line breaks need `multi_line`, which makes each file one task.
+    leaves the table as it was. Files are split over tasks, but for those that a first look finds
+    to hold a quoted line break, each of which Spark has to read in one task.
     """
     path = literal_path(existing_path(spark, source).path)
     table = Table.create(spark, table_path)
-    rows = spark.read.csv(
-        path,
-        schema=table.schema,
-        sep=dialect.separator,
-        header=dialect.has_header,
-        escape=QUOTE,
-        multiLine=multi_line,
-        mode="FAILFAST",
-        recursiveFileLookup=True,
+    reader = spark.read.schema(table.schema).options(
+        sep=dialect.separator, header=dialect.has_header, escape=QUOTE, mode="FAILFAST", recursiveFileLookup=True
     )
+    line, file = F.col("value"), "_metadata.file_path"
+    odd_lines = spark.read.text(path, recursiveFileLookup=True).where(line.contains(QUOTE) & has_odd_quotes(line))
+    unsplittable = [uri for (uri,) in odd_lines.select(file).distinct().collect()]
+
+    rows = reader.csv(path)
+    if unsplittable:
+        has_breaks = is_one_of(file, unsplittable)
+        rows = rows.where(~has_breaks).unionByName(reader.csv(path, multiLine=True).where(has_breaks))
     table.append(rows)
+    compact(table, min_folders=MAX_SMALL_FOLDERS)
     return table
 
 
@@ -149,13 +155,3 @@ def _listed(landing: Landing, names: DataFrame) -> DataFrame:
     if absent:
         raise FileNotFoundError(f"Listed but not in {landing.path}: {[row.name for row in absent]}")
     return found
-
-
-def _batches(pending: DataFrame, size: int) -> Iterator[list[str]]:
-    """The pending file ids in order, fetched one bounded page at a time."""
-    last = ""
-    while page := pending.where(F.col("file_id") > last).select("file_id").orderBy("file_id").take(size):
-        yield [row.file_id for row in page]
-        if len(page) < size:
-            return
-        last = page[-1].file_id

@@ -14,7 +14,7 @@ from plugbook.operators.conversion import first_fault, parsed_integers, typed_co
 from plugbook.operators.joins import lookup
 from plugbook.operators.ranking import count_by, first_per_group
 from plugbook.schema import COLUMNS, fields
-from plugbook.sources.csv_files import CsvFiles, columns_by_name, columns_by_position
+from plugbook.sources.csv_files import CsvFiles, columns_by_name, columns_by_position, reading_fault
 from plugbook.sources.table import Mark, Table
 from plugbook.workspace import measure_stored
 
@@ -166,8 +166,8 @@ def _verdict(csv_rows: Column, data_records: Column, written_rows: Column) -> Co
 
     both_counts = F.format_string("the file counts %d rows, but %d were read", csv_rows, written_rows)
     return (
-        F.when(~F.col("valid_utf8"), outcome(BAD_ENCODING, F.lit("the file is not valid UTF-8")))
-        .when(F.col("broken_quoting"), outcome(FAILED, F.lit("a quote is misplaced or never closed")))
+        F.when(~F.col("valid_utf8"), outcome(BAD_ENCODING, reading_fault()))
+        .when(reading_fault().isNotNull(), outcome(FAILED, reading_fault()))
         .when(F.col(_FAULT.name).isNotNull(), outcome(FAILED, F.col(_FAULT.name)))
         .when(data_records != written_rows, outcome(FAILED, F.lit("the file changed while it was read")))
         .when(csv_rows != written_rows, outcome(MISMATCH, both_counts))

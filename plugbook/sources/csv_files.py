@@ -11,6 +11,7 @@ value may hold a line break. Here files are read as lines in blocks of bounded s
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,9 +25,20 @@ from plugbook.workspace import Measured, checkpoint, measure, measure_stored
 
 BLOCK = ("file_id", "block")
 LINES_PER_BLOCK = 65_536
-# Spark cannot hold a much longer value, so a quote that stays open for longer was never meant to.
+# Spark cannot hold a much longer value, so a file with one is refused.
 MAX_QUOTED_BYTES = 1 << 30
-FILE_COLUMNS = ("file_id", "num_lines", "num_records", "continuation_lines", "valid_utf8", "broken_quoting", "header")
+# With more blocks that hold a quoted line break, naming their files would cost more than it saves.
+MAX_NAMED_BLOCKS = 10_000
+FILE_COLUMNS = (
+    "file_id",
+    "num_lines",
+    "num_records",
+    "continuation_lines",
+    "valid_utf8",
+    "broken_quoting",
+    "overlong_value",
+    "header",
+)
 
 
 @dataclass(frozen=True)
@@ -40,12 +52,12 @@ class CsvFiles:
     """A set of CSV files, split into records.
 
     `files` has one row per file: `file_id`, `num_lines`, `num_records` with the header,
-    `continuation_lines` that follow a quoted line break, `valid_utf8`, `broken_quoting`, and the
-    `header` names, which are null if it has no record.
+    `continuation_lines` that follow a quoted line break, `valid_utf8`, `broken_quoting`, whether
+    it has an `overlong_value`, and the `header` names, which are null if it has no record.
 
     `records` has one row per data record: `file_id`, its `fields`, and from its file the
-    `header_width`, the `positions` of the vehicle columns, and whether the file is `readable`,
-    that is, valid UTF-8 with no stray quote that leaves the end of a record in doubt.
+    `header_width`, the `positions` of the vehicle columns, and whether the file is `readable`.
+    The records of a file with a `reading_fault` may be cut or run together, and must not be used.
     """
 
     files: DataFrame
@@ -53,6 +65,15 @@ class CsvFiles:
     dialect: Dialect
 
 
+def reading_fault() -> Column:
+    """Why a file of `CsvFiles.files` cannot be split into records; null if it can."""
+    return (
+        F.when(~F.col("valid_utf8"), "the file is not valid UTF-8")
+        .when(F.col("broken_quoting"), "a quote is misplaced or never closed")
+        .when(F.col("overlong_value"), f"a quoted value is longer than the limit of {MAX_QUOTED_BYTES} bytes")
+    )
+
+
 def columns_by_name() -> list[Column]:
     """The vehicle columns of `CsvFiles.records` as text, bound by their file's header."""
     return [F.expr(f"get(fields, positions[{index}]) AS {name}") for index, name in enumerate(COLUMNS)]
@@ -73,18 +94,27 @@ def in_blocks(numbered_lines: DataFrame) -> DataFrame:
     return numbered_lines.withColumn("block", F.col("line_no") - F.pmod("line_no", F.lit(LINES_PER_BLOCK)))
 
 
-def from_lines(lines: DataFrame, dialect: Dialect = Dialect(), file_ids: DataFrame | None = None) -> CsvFiles:
+def from_lines(
+    lines: DataFrame,
+    dialect: Dialect = Dialect(),
+    file_ids: DataFrame | None = None,
+    lines_of: Callable[[Collection[str]], DataFrame] | None = None,
+) -> CsvFiles:
     """Assemble CSV files from their lines: `file_id`, `block`, `line_no` and `line`.
 
-    A file's text is its lines in (block, line_no) order, and a line_no is unique within its file.
-    `file_ids` can name further files that have no lines.
+    A file's text is its lines in (block, line_no) order, and a line_no is unique within its block.
+    `file_ids` can name further files that have no lines. `lines_of` reads only the given files, in
+    the same blocks; with it, the pass over quoted line breaks skips the files that have none.
     """
     blocks = checkpoint(_summarise_blocks(lines))
     parts = [_file_parts_of_blocks(blocks)] + ([] if file_ids is None else [file_ids])
 
-    with_breaks = measure_stored(blocks.where("has_breaks").select(*BLOCK, "odd_before", "broken_quoting"))
+    with_breaks = measure_stored(blocks.where("has_breaks").select(*BLOCK, "odd_before", "runs_away"))
     if with_breaks.rows:
-        joined = _join_quoted_breaks(lookup(lines, with_breaks, BLOCK, "inner"))
+        affected = lines
+        if lines_of and with_breaks.rows <= MAX_NAMED_BLOCKS:
+            affected = lines_of({row.file_id for row in with_breaks.frame.select("file_id").collect()})
+        joined = _join_quoted_breaks(lookup(affected, with_breaks, BLOCK, "inner"))
         parts.append(_file_parts_of_records(joined, dialect))
         records = union_all([_one_record_per_line(lookup(lines, with_breaks, BLOCK, "anti")), joined])
     else:
@@ -131,7 +161,12 @@ def _summarise_blocks(lines: DataFrame) -> DataFrame:
     never_closed = F.sum(odd_lines).over(whole_file) % 2 == 1
     closed_too_late = F.max("quoted_bytes").over(whole_file) > MAX_QUOTED_BYTES
     return blocks.withColumns(
-        {"has_breaks": starts_in_quotes | (odd_lines > 0), "broken_quoting": never_closed | closed_too_late}
+        {
+            "has_breaks": starts_in_quotes | (odd_lines > 0),
+            "broken_quoting": never_closed,
+            "overlong_value": closed_too_late & ~never_closed,
+            "runs_away": never_closed | closed_too_late,
+        }
     )
 
 
@@ -151,8 +186,8 @@ def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
     continues = F.col("odd_before") % 2 == 1
     spans_lines = continues | (F.col("is_odd") == 1)
 
-    # An unclosed quote could swallow the rest of a file, so such a file's records keep one line.
-    piece = F.when(~(continues & F.col("broken_quoting")), F.struct("block", "line_no", "line"))
+    # A runaway quote could swallow the rest of a file. Such a file is refused, so its lines need no joining.
+    piece = F.when(~(continues & F.col("runs_away")), F.struct("block", "line_no", "line"))
     spanning = (
         marked.where(spans_lines)
         .groupBy("file_id", F.shiftright("odd_before", 1))
@@ -165,6 +200,7 @@ def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
         pieces[0]["line_no"].alias("line_no"),
         F.array_join(pieces["line"], "\n").alias("record"),
         "continuation_lines",
+        (F.size(pieces) > F.col("continuation_lines")).alias("is_whole"),
     )
     return union_all([_one_record_per_line(marked.where(~spans_lines)), joined])
 
@@ -184,7 +220,7 @@ def _file_parts_of_blocks(blocks: DataFrame) -> DataFrame:
 
 def _file_parts_of_records(records: DataFrame, dialect: Dialect) -> DataFrame:
     """What each joined record tells of its file. Two stray quotes would join unrelated lines."""
-    is_misjoined = (F.col("continuation_lines") > 0) & ~is_well_quoted(F.col("record"), dialect.separator)
+    is_misjoined = F.col("is_whole") & ~is_well_quoted(F.col("record"), dialect.separator)
     return records.select(
         "file_id",
         "continuation_lines",
@@ -200,14 +236,15 @@ def _summarise_files(parts: DataFrame, dialect: Dialect) -> DataFrame:
     files = parts.groupBy("file_id").agg(
         *(F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in counts),
         F.coalesce(F.bool_and("valid_utf8"), F.lit(True)).alias("valid_utf8"),
-        F.coalesce(F.bool_or("broken_quoting"), F.lit(False)).alias("broken_quoting"),
+        *(F.coalesce(F.bool_or(flag), F.lit(False)).alias(flag) for flag in ("broken_quoting", "overlong_value")),
         F.min("first_record").alias("first_record"),
     )
     named = files.withColumns(
         {
             "header": header_names(F.col("first_record.record"), dialect.separator),
+            "header_block": F.col("first_record.block"),
             "header_line_no": F.col("first_record.line_no"),
-            "readable": F.col("valid_utf8") & ~F.col("broken_quoting"),
+            "readable": reading_fault().isNull(),
         }
     )
     return named.drop("first_record").select("*", *header_binding(F.col("header")))
@@ -215,8 +252,8 @@ def _summarise_files(parts: DataFrame, dialect: Dialect) -> DataFrame:
 
 def _data_records(records: DataFrame, files: Measured, dialect: Dialect) -> DataFrame:
     from_file = ["header_width", "positions", "readable"]
-    bound = lookup(records, files.select("file_id", "header_line_no", *from_file), ["file_id"], "inner")
+    bound = lookup(records, files.select("file_id", "header_block", "header_line_no", *from_file), ["file_id"], "inner")
     if dialect.has_header:
-        bound = bound.where(F.col("line_no") != F.col("header_line_no"))
+        bound = bound.where((F.col("block") != F.col("header_block")) | (F.col("line_no") != F.col("header_line_no")))
     fields = field_values(F.col("record"), dialect.separator)
     return bound.select("file_id", fields.alias("fields"), *from_file)

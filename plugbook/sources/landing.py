@@ -6,19 +6,21 @@ may come cut at line ends into pieces named `<name>.part-<number>`, which are re
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from itertools import chain, groupby, islice
+from operator import attrgetter
 from urllib.parse import unquote
 
+from py4j.java_collections import JavaArray
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugbook.functions.text import is_one_of
+from plugbook.functions.text import decoded_uri, is_one_of
 from plugbook.settings import LISTING_TASKS
 from plugbook.sources.csv_files import CsvFiles, Dialect, from_lines
 from plugbook.sources.folder import existing_path, literal_path
-from plugbook.workspace import local_frame
+from plugbook.workspace import written_table
 
 PIECE_SUFFIX = r"\.part-([0-9]{1,6})$"
 # Blocks are ordered by piece number, then by their offset within a piece of up to 8 TiB.
@@ -27,35 +29,56 @@ _TASKS_PER_CORE = 2
 # Opening a file takes about as long as converting this much CSV. Spark's default of 4 MiB lets
 # many small deliveries inflate the split size until a large one is left to a single task.
 _OPEN_COST_BYTES = 128 * 1024
+# A longer listing is written to the shared folder, so that it is not sent along with every job.
+_MAX_FILES_IN_A_PLAN = 20_000
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 class Landing:
-    """The deliveries at `path`, a file or a folder, as they are now. A missing path is an error."""
+    """The deliveries at `path`, a file or a folder, as they are now. A missing path is an error.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    `uris` limits them to some of its files, and then the folder is not listed again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, uris: Collection[str] | None = None) -> None:
         self.spark = spark
         self.path = existing_path(spark, path).path
-        pattern = literal_path(self.path)
-        self._lines = located_lines(spark, lambda session: session.read.text(pattern, recursiveFileLookup=True))
-        # Spark's file index holds this list anyway. Unlike a scan, it also knows the empty files.
-        self._file_ids = {re.sub(PIECE_SUFFIX, "", uri).replace(":///", ":/", 1) for uri in self._lines.inputFiles()}
+        patterns = [literal_path(name) for name in ([self.path] if uris is None else map(unquote, uris))]
+        self._lines = located_lines(spark, lambda session: session.read.text(patterns, recursiveFileLookup=True))
+
+        # Unlike a scan, Spark's file index also knows the empty files. Its list stays within the JVM.
+        found = self._lines._jdf.inputFiles()
+        self._file_count = len(found)
+        uri = F.regexp_replace("value", "^([^:]*):///", "$1:/")
+        file_id = F.regexp_replace(uri, PIECE_SUFFIX, "")
+        files = _frame_of_strings(spark, found).select(file_id.alias("file_id"), uri.alias("uri"))
+        self._files = files if self._file_count <= _MAX_FILES_IN_A_PLAN else written_table(files, "listing")
 
     def listing(self) -> DataFrame:
         """One row per delivery: its `file_id`, and its `name` within the folder."""
-        rows = [(uri, unquote(uri).removeprefix(f"{self.path}/")) for uri in self._file_ids]
-        return local_frame(self.spark, rows, "file_id string, name string")
+        path, prefix = decoded_uri(F.col("file_id")), f"{self.path}/"
+        name = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
+        return self._files.select("file_id", name.alias("name")).distinct()
+
+    def batches(self, size: int, skipped: DataFrame, wanted: DataFrame | None = None) -> Iterator[Landing]:
+        """The `wanted` deliveries, by default all, less those `skipped`, in order and `size` at a time.
+
+        Both tables hold a `file_id`. They are joined once, and the result is fetched piece by piece.
+        """
+        pending = self._files if wanted is None else self._files.join(wanted, "file_id", "semi")
+        pending = pending.join(skipped, "file_id", "anti")
+        rows = sorted(pending.collect()) if self._file_count <= size else pending.orderBy("file_id").toLocalIterator()
+        deliveries = ([row.uri for row in pieces] for _, pieces in groupby(rows, attrgetter("file_id")))
+        while uris := list(chain.from_iterable(islice(deliveries, size))):
+            yield self if len(uris) == self._file_count else Landing(self.spark, self.path, uris)
 
     def lines(self, file_ids: Collection[str] | None = None) -> DataFrame:
         """The lines of all deliveries, or of the given ones; the other files are not opened."""
-        if file_ids is None or self._file_ids.issubset(file_ids):
-            return number_lines(self._lines)
-        return number_lines(self._lines.where(is_one_of("file_id", file_ids)))
+        return number_lines(self._lines if file_ids is None else self._lines.where(is_one_of("file_id", file_ids)))
 
-    def read(self, file_ids: Collection[str] | None = None, dialect: Dialect = Dialect()) -> CsvFiles:
-        """All deliveries, or the given ones, split into records."""
-        file_ids = self._file_ids if file_ids is None else file_ids
-        expected = local_frame(self.spark, [(file_id,) for file_id in file_ids], "file_id string")
-        return from_lines(self.lines(file_ids), dialect, expected)
+    def read(self, dialect: Dialect = Dialect()) -> CsvFiles:
+        """The deliveries, split into records."""
+        return from_lines(self.lines(), dialect, self._files.select("file_id"), self.lines)
 
 
 def located_lines(spark: SparkSession, read_text: Callable[[SparkSession], DataFrame]) -> DataFrame:
@@ -66,7 +89,10 @@ def located_lines(spark: SparkSession, read_text: Callable[[SparkSession], DataF
     made it, so it is made in a copy of `spark` where they are fixed, and handed back through a view.
     """
     view = f"landing_{uuid.uuid4().hex}"
-    _locate(read_text(_session_with_fixed_splits(spark))).createGlobalTempView(view)
+    text = read_text(_session_with_fixed_splits(spark))
+    if not text.isStreaming:
+        _fix_split_size(text)
+    _locate(text).createGlobalTempView(view)
     try:
         return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
@@ -78,10 +104,16 @@ def number_lines(located: DataFrame) -> DataFrame:
     return located.withColumn("line_no", F.monotonically_increasing_id())
 
 
+def _frame_of_strings(spark: SparkSession, strings: JavaArray) -> DataFrame:
+    values = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(strings)
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(values, encoder).toDF(), spark)
+
+
 def _session_with_fixed_splits(spark: SparkSession) -> SparkSession:
     cores = spark.sparkContext.defaultParallelism
     defaults = {
-        "spark.sql.files.minPartitionNum": _TASKS_PER_CORE * cores,
+        _MIN_SPLITS: _TASKS_PER_CORE * cores,
         "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
         LISTING_TASKS: cores,
     }
@@ -93,6 +125,17 @@ def _session_with_fixed_splits(spark: SparkSession) -> SparkSession:
     return session
 
 
+def _fix_split_size(text: DataFrame) -> None:
+    """Spark also derives the split size from the bytes to be read, which are fewer when files are skipped."""
+    session = text.sparkSession
+    settings = session._jsparkSession.sessionState().conf()
+    open_cost = settings.filesOpenCostInBytes()
+    total = text._jdf.queryExecution().analyzed().stats().sizeInBytes() + len(text._jdf.inputFiles()) * open_cost
+    size = min(settings.filesMaxPartitionBytes(), max(open_cost, total // int(session.conf.get(_MIN_SPLITS))))
+    session.conf.set("spark.sql.files.maxPartitionBytes", size)
+    session.conf.set(_MIN_SPLITS, 1)
+
+
 def _locate(text: DataFrame) -> DataFrame:
     uri, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
     maybe_piece = name.contains(".part-")

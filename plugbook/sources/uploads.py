@@ -38,15 +38,17 @@ def from_uploads(uploads: DataFrame, dialect: Dialect = Dialect()) -> CsvFiles:
             "continuation_lines": count_lines(F.array_join(records, "\n")) - F.array_size(records),
             "valid_utf8": text.isNotNull(),
             "broken_quoting": F.coalesce(has_odd_quotes(text) | F.exists(records, is_misjoined), F.lit(False)),
+            "overlong_value": F.lit(False),
             "header": header_names(F.get(records, 0), dialect.separator),
         }
     )
-    files = checkpoint(split.select(*FILE_COLUMNS, F.spark_partition_id().alias("task")))
+    # Decoding and splitting are most of the work, so their result is kept for both files and records.
+    split = checkpoint(split.select(*FILE_COLUMNS, "records", F.spark_partition_id().alias("task")))
+    files = split.drop("records")
 
     readable = ~F.col("broken_quoting")
     bound = split.select("file_id", "records", *header_binding(F.col("header")), readable.alias("readable"))
-    # The outer explode keeps Spark from splitting each upload once more, only to skip empty ones.
-    exploded = bound.select("*", F.posexplode_outer(records).alias("index", "record"))
+    exploded = bound.select("*", F.posexplode(records).alias("index", "record"))
     data_records = exploded.where(F.col("index") >= int(dialect.has_header)).drop("records", "index")
     if _is_unbalanced(files):
         data_records = data_records.repartition(SHUFFLE_PARTITIONS.get(uploads.sparkSession))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from plugbook.plans.load import FILE_ID, load_files, read_ledger
+from plugbook.plans.maintenance import MAX_SMALL_FOLDERS, compact
 from plugbook.sources.csv_files import from_lines
 from plugbook.sources.landing import located_lines, number_lines
 from plugbook.sources.table import Mark, Table
@@ -29,6 +30,7 @@ class CsvIngest(StreamJob):
         table = self.table()
         if not table.has(mark):
             load_files(table, from_lines(number_lines(batch)), mark=mark)
+            compact(table, min_folders=MAX_SMALL_FOLDERS)
 
     def result(self) -> DataFrame:
         table = self.table()

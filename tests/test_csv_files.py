@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from plugbook.plans.ingest import scan_csv
+from plugbook.plans.ingest import ingest, scan_csv
+from plugbook.plans.load import LoadError
 from plugbook.schema import COLUMNS, HEADERS
 from plugbook.sources import csv_files
 from plugbook.sources.csv_files import Dialect, columns_by_name, from_lines, in_blocks
@@ -142,15 +143,41 @@ def test_invalid_utf8_is_an_error(spark, tmp_path):
         scan_csv(spark, land(tmp_path, {"latin.csv": latin}))
 
 
-@pytest.mark.parametrize("last_line", ["never closed", 'closed far too late"'])
-def test_a_runaway_quote_is_flagged_and_not_collected(spark, monkeypatch, last_line):
+def test_a_value_beyond_the_size_limit_is_refused_with_its_reason(spark, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr(csv_files, "MAX_QUOTED_BYTES", 500)
+    configure({"spark.sql.files.maxPartitionBytes": 300})
+    files = {"long.csv": csv_text([car(city="line\n" * 400)]), "fine.csv": csv_text([car(city="two\nlines")])}
+    source = land(tmp_path / "in", files)
+    with pytest.raises(LoadError, match="^[^\n]*long.csv: a quoted value is longer than the limit of 500 bytes$"):
+        scan_csv(spark, source)
+    outcomes = ingest(spark, source, str(tmp_path / "table")).where("status = 'failed'")
+    assert outcomes.select("name", "error").collect() == [
+        ("long.csv", "a quoted value is longer than the limit of 500 bytes")
+    ]
+
+
+def test_broken_quoting_is_an_error(spark, tmp_path):
+    with pytest.raises(LoadError, match="open.csv: a quote is misplaced or never closed"):
+        scan_csv(spark, land(tmp_path, {"open.csv": 'City\n"Wick\nOstmere\n'}))
+
+
+def test_skipping_files_leaves_the_blocks_of_the_others_as_they_are(spark, tmp_path):
+    landing = Landing(spark, land(tmp_path, {"a.csv": csv_text([car()] * 3000), "b.csv": csv_text([car()] * 40_000)}))
+    (wanted,) = landing.listing().where("name = 'a.csv'").collect()
+    among_all = landing.lines().groupBy("file_id", "block").count().where(F.col("file_id") == wanted.file_id).collect()
+    assert len(among_all) > 0
+    assert_same_rows(landing.lines([wanted.file_id]).groupBy("file_id", "block").count().collect(), among_all)
+
+
+@pytest.mark.parametrize(("last_line", "flags"), [("never closed", (True, False)), ('closed too late"', (False, True))])
+def test_a_runaway_quote_is_flagged_and_not_collected(spark, monkeypatch, last_line, flags):
     monkeypatch.setattr(csv_files, "MAX_QUOTED_BYTES", 20)
     texts = ["City", "Wick", '"Ostmere', *["swallowed"] * 5, last_line]
     rows = [(1, index * csv_files.LINES_PER_BLOCK, text) for index, text in enumerate(texts)]
     csv = from_lines(in_blocks(local_frame(spark, rows, "file_id bigint, line_no bigint, line string")))
     (file,) = csv.files.collect()
-    assert (file.broken_quoting, file.num_records, file.continuation_lines) == (True, 3, 6)
-    assert not any("swallowed" in str(record.fields) for record in csv.records.collect())
+    assert (file.broken_quoting, file.overlong_value, file.num_records, file.continuation_lines) == (*flags, 3, 6)
+    assert not any("swallowed" in str(record.fields) or record.readable for record in csv.records.collect())
 
 
 def test_uploads_give_the_same_records_and_keep_quoted_line_ends(spark):

@@ -167,6 +167,32 @@ def test_bulk_append_is_all_or_nothing(spark, tmp_path, table_path):
     assert_same_rows(stored(spark, table_path), as_tuples(CARS))
 
 
+def test_bulk_append_splits_a_large_file_and_keeps_quoted_line_breaks(spark, landing, table_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 20_000})
+    plain, broken = [car(dol_vehicle_id=n) for n in range(1000)], [car(city="two\nlines")] * 300
+    table = bulk_append(spark, landing({"plain.csv": csv_text(plain), "with break.csv": csv_text(broken)}), table_path)
+    assert_same_rows(table.read().collect(), as_tuples(plain + broken))
+    assert len(table.read().inputFiles()) > 5
+
+
+def test_many_batches_give_the_same_ledger_from_one_pending_list(spark, tmp_path, landing, monkeypatch):
+    files = {f"office {n} [50%+].csv": (GOOD, OVERFLOWING, "")[n % 3] for n in range(5)}
+    source = landing(files | {f"cut.csv.part-{n}": line for n, line in enumerate(GOOD.splitlines(keepends=True))})
+    at_once = outcomes_by_name(ingest(spark, source, f"{tmp_path}/at-once"))
+
+    fetches, opened = [], []
+    frame_type, read = type(spark.range(0)), Landing.read
+    fetch = frame_type.toLocalIterator
+    monkeypatch.setattr(frame_type, "toLocalIterator", lambda rows: fetches.append(rows) or fetch(rows))
+    monkeypatch.setattr(Landing, "read", lambda batch, how: opened.append(batch.listing().count()) or read(batch, how))
+    monkeypatch.setattr("plugbook.sources.landing._MAX_FILES_IN_A_PLAN", 5)
+    monkeypatch.setattr("plugbook.plans.ingest.MAX_SMALL_FOLDERS", 3)
+    assert outcomes_by_name(ingest(spark, source, f"{tmp_path}/batched", files_per_batch=2)) == at_once
+    assert (len(fetches), opened) == (1, [2, 2, 2])
+    table = Table(spark, f"{tmp_path}/batched")
+    assert max(len(table.version.data), len(table.version.ledger)) < 3 and table.read().count() == 9
+
+
 def test_reconcile_notices_rows_that_went_missing(spark, landing, table_path):
     ingest(spark, landing({"a.csv": GOOD}), table_path)
     table = Table(spark, table_path)
