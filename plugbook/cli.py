@@ -137,7 +137,7 @@ def _print_catalog() -> None:
     for title, entries in (("Queries", QUERIES), ("Streaming jobs", STREAM_JOBS)):
         print(f"{title}:")
         for name, entry in entries.items():
-            print(f"  {name:30}{inspect.getdoc(entry).splitlines()[0]}")
+            print(f"  {name:32} {inspect.getdoc(entry).splitlines()[0]}")
 
 
 def _parser() -> argparse.ArgumentParser:
