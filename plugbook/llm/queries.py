@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plugbook.llm import decontamination, language, packing, pii, quality, sharding, similarity, urls, warc
 from plugbook.llm.datasets import BENCHMARK, DOCUMENTS, PAGES
 from plugbook.llm.expressions import utf8
-from plugbook.workspace import local_frame, scratch_path
+from plugbook.workspace import scratch_path
 
 # The verdict, host and path of each rule for the crawl.
 URL_RULES = (
@@ -78,7 +78,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each page, the rule that decides on its URL, and the verdict."""
-    return urls.judge_urls(PAGES.read(spark, data_dir), local_frame(spark, URL_RULES, urls.RULE_SCHEMA))
+    return urls.judge_urls(PAGES.read(spark, data_dir), urls.rule_table(spark, URL_RULES))
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:

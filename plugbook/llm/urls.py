@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugbook.llm.expressions import lower_ascii, or_empty, url_host, url_path
@@ -15,6 +17,12 @@ RULE_SCHEMA = "verdict string, host string, path string"
 MAX_RULE_PATH = 2048
 
 
+def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """A few rules, each a verdict, a host and a path, as a table."""
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules)).cast(f"array<struct<{RULE_SCHEMA}>>")
+    return spark.range(0, 1, numPartitions=1).select(F.inline(listed))
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_bits: int = 32) -> DataFrame:
     """Judge the `pages` (`page_id`, `url`) by `rules` (`verdict`, `host`, `path`), of which there may be many.
 
