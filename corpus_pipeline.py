@@ -37,7 +37,6 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "text_hash").alias("key")
     firsts = similarity.jaccard_join(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(key)
     rows = docs.select(*COLUMNS, text_hash("text").alias("text_hash")).select(*COLUMNS, key)
-    # Both steps are on the same key, so the texts are shuffled once.
     return rows.join(firsts, "key", "semi").dropDuplicates(["key"]).select(*COLUMNS)
 
 
