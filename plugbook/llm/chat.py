@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from plugbook.llm.arrays import decoded, slices
 from plugbook.llm.expressions import utf8
+from plugbook.llm.tasks import map_batches
 
 ROLES = ("system", "user", "assistant")
 # The label of a line that goes on with the turn before it.
@@ -76,7 +77,7 @@ def fit_transcript_model(labelled: DataFrame) -> TranscriptModel:
     name opens a turn of its role, so that a model fitted on no rows still follows explicit markers.
     """
     rows = labelled.select(utf8("transcript").alias("transcript"), "labels")
-    counted = rows.mapInArrow(_count, "table int, state int, value int, lines long")
+    counted = map_batches(rows, _count, "table int, state int, value int, lines long")
     tables = [np.full((_STATES + 1, _STATES), _SMOOTHING), *(np.full((_STATES, n), _SMOOTHING) for n in _FEATURE_SIZES)]
     for role in range(len(ROLES)):
         tables[1][2 * role, 1 + role] += 10
@@ -105,7 +106,7 @@ def format_transcripts(transcripts: DataFrame, model: TranscriptModel, keys: Seq
     """
     rows = transcripts.select(F.struct(*keys).alias("keys"), utf8("transcript").alias("transcript"))
     schema = rows.select("keys", F.lit(None).cast(_MESSAGES).alias("messages")).schema
-    parsed = rows.mapInArrow(partial(_parse, model), schema)
+    parsed = map_batches(rows, partial(_parse, model), schema)
     turns = F.size("messages").cast("long").alias("n_turns")
     return parsed.select("keys.*", "messages", turns, render_chatml(F.col("messages")).alias("text"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from plugbook.llm.arrays import WordReader, Words, decoded, slices, window_hashes
 from plugbook.llm.expressions import or_empty, utf8
 from plugbook.llm.simhash import HammingIndex, Votes
+from plugbook.llm.tasks import map_batches
 from plugbook.operators.joins import lookup, union_all
 from plugbook.workspace import written_table
 
@@ -61,7 +62,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRu
     """
     texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     passes = [
-        written_table(texts.mapInArrow(partial(_search, block, rules), _LEAKS), "leaks")
+        written_table(map_batches(texts, partial(_search, block, rules), _LEAKS), "leaks")
         for block in _item_blocks(items, rules)
     ]
     best = F.min(F.struct((-F.col("similarity")).alias("rank"), "distance", "start", "end", "similarity"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from plugbook.llm.arrays import SLICE_BYTES, WordReader, decoded, list_array, slices, window_hashes
 from plugbook.llm.expressions import let, once, url_host, utf8
+from plugbook.llm.tasks import map_batches
 from plugbook.operators.joins import lookup
 from plugbook.workspace import measure_stored, written_table
 
@@ -55,7 +56,7 @@ def fit_text_model(documents: DataFrame) -> TextModel:
     ignored. Without any text, the model knows no language.
     """
     labelled = documents.where(F.col("lang").isNotNull()).select("lang", utf8("text").alias("text"))
-    counts = labelled.mapInArrow(_count_grams, "lang string, bucket int, grams long").groupBy("lang", "bucket")
+    counts = map_batches(labelled, _count_grams, "lang string, bucket int, grams long").groupBy("lang", "bucket")
     counts = written_table(counts.agg(F.sum("grams").alias("grams")), "trigrams")
     languages = sorted(row.lang for row in counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
@@ -85,7 +86,7 @@ def identify_languages(pages: DataFrame, model: TextModel, rules: FusionRules =
     host = F.regexp_replace(url_host("url"), r"^.*@|\.?(?::\d*)?\z", "")
     given = pages.select(F.col("page_id").cast("long"), host.alias("host"), utf8("html").alias("html"))
     schema = "page_id long, host string, declared string, log_likelihood array<double>, vote array<double>"
-    evidence = written_table(given.mapInArrow(partial(_read_pages, model), schema), "evidence")
+    evidence = written_table(map_batches(given, partial(_read_pages, model), schema), "evidence")
 
     count = len(model.languages)
     total = _array([F.sum(F.col("vote")[index]) for index in range(count)]).alias("vote")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from plugbook.llm.arrays import bounds_of, slices
 from plugbook.llm.expressions import utf8
+from plugbook.llm.tasks import map_batches
 from plugbook.llm.tokens import ID_BYTES, BatchTokenizer
 
 # A sequence id keeps this many values for the exponent of its length.
@@ -40,7 +41,7 @@ def split_documents(documents: DataFrame, tokenizer_file: str, max_length: int =
         raise ValueError(f"The longest sequence must be a power of two, not {max_length}")
     texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     cut = partial(_cut, Path(tokenizer_file).read_text(encoding="utf-8"), max_length, end_id)
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return map_batches(texts, cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
 def bucket_sequences(pieces: DataFrame, lanes: int = 4096) -> DataFrame:
@@ -69,6 +70,8 @@ def _cut(definition: str, max_length: int, end_id: int, batches: Iterator[pa.Rec
     sizes = max_length >> np.arange(max_length.bit_length())
     for batch in slices(batches, "text", _SLICE_BYTES):
         tokenizer = tokenizer or BatchTokenizer(definition)
+        # Arrow's allocator would otherwise hold on to the memory of earlier slices.
+        pa.default_memory_pool().release_unused()
         ids, totals = tokenizer.encode(batch["text"], end_id)
         counts = (totals[:, None] // sizes) % 2
         counts[:, 0] = totals // max_length

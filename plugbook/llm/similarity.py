@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from plugbook.llm.arrays import WordReader, decoded, list_array, slices
 from plugbook.llm.expressions import text_hash, utf8
 from plugbook.llm.minhash import Banding, component_roots, jaccard_matrix
+from plugbook.llm.tasks import map_batches
 from plugbook.operators.components import connected_components
 from plugbook.operators.joins import lookup
 from plugbook.settings import SHUFFLE_PARTITIONS
@@ -59,7 +60,7 @@ def jaccard_join(documents: DataFrame, rules: JoinRules = JoinRules()) -> DataFr
     rows = documents.select(
         F.col("doc_id").cast("long"), text_hash("text").alias("text_hash"), utf8("text").alias("text")
     )
-    signed = rows.mapInArrow(partial(_sign, rules), "doc_id long, text_hash long, shingles long, bands array<long>")
+    signed = map_batches(rows, partial(_sign, rules), "doc_id long, text_hash long, shingles long, bands array<long>")
     signatures = written_table(signed, "signatures")
     texts = written_table(
         signatures.groupBy("text_hash").agg(
@@ -118,7 +119,7 @@ def _verify(rows: DataFrame, tiles: DataFrame, rules: JoinRules) -> DataFrame:
     )
     tasks = SHUFFLE_PARTITIONS.get(rows.sparkSession)
     ordered = dealt.repartition(tasks, "low", "high").sortWithinPartitions("low", "high", "text_hash")
-    return ordered.mapInArrow(partial(_compare_tiles, rules), "text_hash long, links long, root long")
+    return map_batches(ordered, partial(_compare_tiles, rules), "text_hash long, links long, root long")
 
 
 def _classes(texts: DataFrame, verified: DataFrame) -> DataFrame:

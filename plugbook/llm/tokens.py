@@ -4,22 +4,19 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
-from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from plugbook.llm.arrays import bounds_of, decoded
 
 # Ids are stored as unsigned little-endian numbers of this many bytes.
 ID_BYTES = 4
-MAX_REMEMBERED_CHUNKS = 700_000
+MAX_REMEMBERED_BYTES = 32 * 1024 * 1024
 
 _CHUNKS_PER_CALL = 2000
-# Longer chunks seldom come again.
-_MAX_REMEMBERED_BYTES = 32
 
 
 class BatchTokenizer:
@@ -36,7 +33,7 @@ class BatchTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _splits_at_words(json.loads(definition))
-        self._remembered: dict[bytes, bytes] = {}
+        self._chunks = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[pa.Buffer, np.ndarray]:
         """The ids of the UTF-8 `texts` in one buffer, each followed by `end_id`, and how many each has."""
@@ -45,11 +42,12 @@ class BatchTokenizer:
         cuts = self._cuts(np.frombuffer(data or b"", np.uint8), text_bounds)
         chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
         coded = chunks.dictionary_encode()
-        encodings = [*self._encodings(coded.dictionary), array("I", [end_id]).tobytes()]
+        end = pa.array([end_id.to_bytes(ID_BYTES, "little")], pa.large_binary())
+        encodings = pa.concat_arrays([self._encodings(coded.dictionary), end])
 
         text_ends = np.searchsorted(cuts, text_bounds[1:])
         order = np.insert(coded.indices.to_numpy(), text_ends, len(encodings) - 1)
-        _, id_offsets, ids = pa.array(encodings, pa.large_binary()).take(order).buffers()
+        _, id_offsets, ids = encodings.take(order).buffers()
         ends = np.frombuffer(id_offsets, np.int64)[text_ends + np.arange(1, len(texts) + 1)] // ID_BYTES
         return ids, np.diff(ends, prepend=0)
 
@@ -69,26 +67,28 @@ class BatchTokenizer:
         is_cut[text_bounds - start] = True
         return np.flatnonzero(is_cut) + start
 
-    def _encodings(self, distinct: pa.Array) -> list[bytes]:
-        if len(self._remembered) > MAX_REMEMBERED_CHUNKS:
-            self._remembered.clear()
-        chunks = distinct.to_pylist()
-        encodings = list(map(self._remembered.get, chunks))
-        missing = [index for index, encoding in enumerate(encodings) if encoding is None]
-        for first in range(0, len(missing), _CHUNKS_PER_CALL):
-            some = missing[first : first + _CHUNKS_PER_CALL]
-            for index, encoding in zip(some, self._encode_apart(decoded(distinct.take(some)))):
-                encodings[index] = encoding
-                if len(chunks[index]) <= _MAX_REMEMBERED_BYTES:
-                    self._remembered[chunks[index]] = encoding
-        return encodings
-
-    def _encode_apart(self, chunks: Sequence[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, "<u4").tobytes()
+    def _encodings(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each chunk. Earlier chunks are remembered in arrays, which take less room than a dict."""
+        if self._chunks.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
+            self._chunks = self._ids = pa.array([], pa.large_binary())
+        # Looking the remembered chunks up among the new ones hashes only the smaller of the two.
+        places = pc.index_in(self._chunks, distinct).fill_null(len(distinct)).to_numpy()
+        known_at = np.full(len(distinct) + 1, -1)
+        known_at[places] = np.arange(len(places))
+        missing = np.flatnonzero(known_at[:-1] < 0)
+        known_at[missing] = len(self._chunks) + np.arange(len(missing))
+
+        new = distinct.take(missing)
+        calls = (new.slice(first, _CHUNKS_PER_CALL) for first in range(0, len(new), _CHUNKS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_apart, calls)])
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        return self._ids.take(known_at[:-1])
+
+    def _encode_apart(self, chunks: pa.Array) -> pa.Array:
+        encoded = self._tokenizer.encode(decoded(chunks), is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(chunks))
-        bounds = bounds_of(counts * ID_BYTES).tolist()
-        return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
+        buffers = [None, pa.py_buffer(bounds_of(counts * ID_BYTES)), pa.py_buffer(np.array(encoded.ids, "<u4"))]
+        return pa.Array.from_buffers(pa.large_binary(), len(chunks), buffers)
 
 
 def _splits_at_words(definition: dict) -> bool:

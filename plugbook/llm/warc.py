@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from plugbook.llm.arrays import slices
 from plugbook.llm.expressions import or_empty
+from plugbook.llm.tasks import map_batches
 from plugbook.operators.joins import lookup
 from plugbook.sources.folder import Folder, existing_path, literal_path
 from plugbook.workspace import measure_stored, written_table
@@ -60,7 +61,7 @@ def write_archives(captures: DataFrame, folder: str, min_revisit_bytes: int = MI
     resolved = lookup(records, measure_stored(written_table(originals.drop("copies"), "originals")), ["digest"])
 
     is_revisit = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(page)
-    members = resolved.select(_record(is_revisit).alias("record")).mapInArrow(_compress, "member binary")
+    members = map_batches(resolved.select(_record(is_revisit).alias("record")), _compress, "member binary")
     # The text writer copies bytes as they are, and ends each row with the zero that `_compress` left off.
     writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", RECORDS_PER_ARCHIVE)
     writer.text(folder, compression="none", lineSep="\0")
@@ -79,7 +80,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """
     path = literal_path(existing_path(spark, folder).path)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
-    records = files.select("path", "content").mapInArrow(_parse, _RECORDS)
+    records = map_batches(files.select("path", "content"), _parse, _RECORDS)
     headers = F.col("headers")
     return records.select(
         headers["page-id"].try_cast("long").alias("page_id"),
