@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import islice
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from plugbook.workspace import Measured, measure, written_table
 
 # A task follows links within this many Arrow batches at a time, by default a million edges.
 BATCHES_PER_CHUNK = 100
+_EDGES_PER_BATCH = 10_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,8 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[Measured] = []
     # Spark's size estimate passes through a checkpoint and would be cubed in every step, until
     # planning never ends. A written table starts again from its real size.
-    while not (edges := written_table(_distinct_edges(edges), "edges")).isEmpty():
-        merges.append(measure(_lowest_connected(edges, seed=len(merges))))
+    while count := (edges := written_table(_distinct_edges(edges), "edges")).count():
+        # Full chunks see more of each component than many small ones, which saves whole steps.
+        chunks = edges.coalesce(ceil(count / (BATCHES_PER_CHUNK * _EDGES_PER_BATCH)))
+        merges.append(measure(_lowest_connected(chunks, seed=len(merges))))
         for end in ("a", "b"):
             edges = lookup(edges, merges[-1].select(F.col("node").alias(end), "component"), [end], "inner")
             edges = edges.withColumn(end, F.col("component")).drop("component")
