@@ -14,7 +14,7 @@ from plugbook.llm.datasets import BENCHMARK, DOCUMENTS
 from plugbook.llm.expressions import text_hash
 from plugbook.llm.queries import pseudonym_key, tokenizer_file
 from plugbook.operators.joins import lookup
-from plugbook.workspace import written_table
+from plugbook.workspace import measure_stored, written_table
 
 COLUMNS = DOCUMENTS.schema.names
 
@@ -34,10 +34,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A repeated row stays once. Null and empty texts are copies of each other. A null id stays only
     if its class has no other, and different texts that tie on the least id both stay.
     """
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "text_hash").alias("key")
-    firsts = similarity.jaccard_join(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(key)
-    rows = docs.select(*COLUMNS, text_hash("text").alias("text_hash")).select(*COLUMNS, key)
-    return rows.join(firsts, "key", "semi").dropDuplicates(["key"]).select(*COLUMNS)
+    keys = ["doc_id", "text_hash"]
+    # Grouping within the join's own plan would keep Spark from splitting a large group of copies.
+    linked = written_table(similarity.jaccard_join(docs).where(F.col("n_links") > 0), "linked-documents")
+    members = written_table(linked.groupBy(*keys, "class_id").agg(F.count("*").alias("n_rows")), "class-members")
+    is_first, is_repeated = F.col("doc_id").eqNullSafe(F.col("class_id")), F.col("n_rows") > 1
+
+    # The exceptions are looked up, as they are fewer than the rows that stay. Only repeated rows need grouping.
+    rows = docs.select(*COLUMNS, text_hash("text").alias("text_hash"))
+    single = lookup(rows, measure_stored(members.where(~is_first | is_repeated).select(*keys)), keys, "anti")
+    repeated = lookup(rows, measure_stored(members.where(is_first & is_repeated).select(*keys)), keys, "semi")
+    return single.unionByName(repeated.dropDuplicates(keys)).select(*COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
