@@ -69,6 +69,14 @@ def test_odd_rows(spark, data_dir, name, kept):
     assert_same_rows(result.collect(), [ODD[index] for index in kept])
 
 
+def test_one_row_of_each_class_stays_however_often_rows_repeat(spark, data_dir):
+    near = edited(Random(1), TEXT, 2)
+    texts = [(1, TEXT)] * 3 + [(2, TEXT)] * 2 + [(3, near)] * 2 + [(None, near), (2, OTHER), (5, OTHER), (6, ITEM)]
+    rows = [(doc_id, text, "en", "a", len(text)) for doc_id, text in texts]
+    kept = STAGES["near_duplicates"](spark, table(spark, rows, DOCUMENTS.schema), data_dir)
+    assert_same_rows(kept.select("doc_id", "text").collect(), [(1, TEXT), (2, OTHER), (6, ITEM)])
+
+
 def test_packing_odd_rows(spark, data_dir):
     pieces = STAGES["packing"](spark, table(spark, ODD, DOCUMENTS.schema), data_dir).collect()
     assert sorted((piece.doc_id or 0) for piece in pieces if piece.start == 0) == [0, 1, 2, 3, 3, 4]
