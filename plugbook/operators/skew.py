@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugbook.settings import HOT_KEY_ROWS
+from plugbook.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
-# Any key beyond the heaviest thousand holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
+# Any key beyond this many per task holds less than a quarter of an average task's rows, so splitting it gains nothing.
+HOT_KEYS_PER_TASK = 4
 # A key at the threshold is expected this often in the sample, which makes missing it unlikely.
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
@@ -31,7 +31,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .count()
         .where(F.col("count") > threshold * fraction)
         .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
+        .limit(HOT_KEYS_PER_TASK * SHUFFLE_PARTITIONS.get(rows.sparkSession))
         .collect()
     )
     return key_hash.isin([row.key_hash for row in heaviest]) if heaviest else None

@@ -17,7 +17,7 @@ from plugbook.operators.sampling import stratified_sample
 from plugbook.operators.sequences import NEXT, PREVIOUS, walk_in_order
 from plugbook.operators.skew import hot_key_test
 from plugbook.reports.maps import cars_within_radius
-from plugbook.settings import HOT_KEY_ROWS
+from plugbook.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 from plugbook.workspace import local_frame
 from tests.builders import car, frame
 from tests.comparison import assert_same_rows
@@ -30,6 +30,12 @@ def test_hot_keys_are_found_in_a_sample(spark, configure):
     assert hot_key_test(rows.where("key > 7"), ["key"]) is None
 
 
+def test_every_key_that_outweighs_a_task_is_hot_however_many_there_are(spark, configure):
+    configure({HOT_KEY_ROWS.key: 10, SHUFFLE_PARTITIONS.key: 1300})
+    rows = spark.range(24_000, numPartitions=1).select((F.col("id") % 1200).alias("key"))
+    assert rows.where(~hot_key_test(rows, ["key"])).isEmpty()
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_lookup_with_hot_keys(spark, how):
