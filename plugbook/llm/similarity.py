@@ -18,13 +18,16 @@ from plugbook.llm.expressions import text_hash, utf8
 from plugbook.llm.minhash import Banding, component_roots, jaccard_matrix
 from plugbook.llm.tasks import map_batches
 from plugbook.operators.components import connected_components
-from plugbook.operators.joins import lookup
+from plugbook.operators.joins import lookup, union_all
 from plugbook.settings import SHUFFLE_PARTITIONS
 from plugbook.workspace import measure_stored, written_table
 
 # A task compares two blocks at a time. On average a block is within both of these sizes.
 BLOCK_TEXTS = 500
 BLOCK_SHINGLES = 500_000
+# A clan is many texts that are already known to be connected. This stands for belonging to none.
+_NO_CLAN = 0
+_CARRIED = ("doc_id", "n_copies")
 
 
 @dataclass(frozen=True)
@@ -41,14 +44,16 @@ class JoinRules:
         return Banding.for_recall(self.threshold, self.recall, self.max_hashes)
 
 
-def jaccard_join(documents: DataFrame, rules: JoinRules = JoinRules()) -> DataFrame:
+def jaccard_join(documents: DataFrame, rules: JoinRules = JoinRules(), count_links: bool = True) -> DataFrame:
     """Link the similar `documents` (`doc_id`, `text`), and put those that links connect in one class.
 
     Equal texts are handled once. Distinct texts are shuffled on their MinHash band hashes. Those
     that share a bucket are dealt into blocks of bounded size, and every two blocks that meet in a
     bucket are compared on their full n-gram sets. No bucket is capped and no pair becomes a row: a
     task returns only link counts and a spanning forest. Counting the links among n different near
-    copies still takes time in n squared, but that is spread over as many tasks.
+    copies still takes time in n squared, but that is spread over as many tasks. Without
+    `count_links`, such a group is first connected in linear time and then compared only with the
+    texts outside it. That gives the same classes, and `has_links` in place of `n_links`.
 
     Returns one row for each input row: `doc_id`, `text_hash`, `class_id` (the least `doc_id` of
     the class), `n_links` (the other rows that are similar enough) and `n_copies` (the rows with the
@@ -71,17 +76,24 @@ def jaccard_join(documents: DataFrame, rules: JoinRules = JoinRules()) -> DataFr
         ),
         "texts",
     )
-    verified = written_table(_verify(rows, _tiles(texts), rules), "links")
-    classes = written_table(_classes(texts, verified), "classes")
+    members, homes = _shared_buckets(texts)
+    found = []
+    if not count_links and not (crowded := _crowded(homes, "home")).isEmpty():
+        found.append(_verify(rows, _random_tiles(homes, crowded), rules))
+        homes = _with_clans(homes, found[0])
+    found.append(_verify(rows, _tiles(members, homes), rules))
+
+    classes = written_table(_classes(texts, union_all(found)), "classes")
+    links = F.col("n_links") if count_links else (F.col("n_links") > 0).alias("has_links")
     return (
         signatures.select("doc_id", "text_hash")
         .join(classes, "text_hash")
-        .select("doc_id", "text_hash", "class_id", "n_links", "n_copies")
+        .select("doc_id", "text_hash", "class_id", links, "n_copies")
     )
 
 
-def _tiles(texts: DataFrame) -> DataFrame:
-    """Each text that shares a bucket, with its `block` and the `partners`, the blocks that it meets."""
+def _shared_buckets(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of each bucket that has several, and each such text with the `home` whose blocks it goes to."""
     bands = texts.select("text_hash", F.explode("bands").alias("bucket"))
     buckets = bands.groupBy("bucket").agg(F.min("text_hash").alias("lead"), F.count("*").alias("texts"))
     shared = written_table(buckets.where(F.col("texts") > 1).drop("texts"), "buckets")
@@ -89,17 +101,51 @@ def _tiles(texts: DataFrame) -> DataFrame:
 
     # Near copies tend to see the same least text, so most groups have one home and travel once.
     homes = members.groupBy("text_hash").agg(F.min("lead").alias("home")).join(texts.drop("bands"), "text_hash")
-    homes = written_table(homes, "homes")
+    return members, written_table(homes, "homes").withColumn("clan", F.lit(_NO_CLAN).cast("long"))
+
+
+def _crowded(texts: DataFrame, group: str) -> DataFrame:
+    """Each `group` whose texts do not fit one block, with the number of `blocks` that they need."""
     needed = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("shingles") / BLOCK_SHINGLES)
-    large = homes.groupBy("home").agg(F.ceil(needed).alias("blocks")).where(F.col("blocks") > 1)
+    return written_table(texts.groupBy(group).agg(F.ceil(needed).alias("blocks")).where(F.col("blocks") > 1), "crowded")
+
+
+def _random_tiles(homes: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Deal each text of a `crowded` home twice into a block that meets only itself.
+
+    The first deal stays within the home. The second mixes all homes, which ties the blocks of the first together.
+    """
+    all_blocks = crowded.agg(F.sum("blocks")).first()[0]
+    within = F.xxhash64("home", F.pmod("text_hash", "blocks"))
+    across = F.xxhash64(F.pmod(F.xxhash64("text_hash"), F.lit(all_blocks)))
+    dealt = homes.join(crowded, "home").withColumn("block", F.explode(F.array(within, across)))
+    return written_table(dealt.select("text_hash", "block", F.array("block").alias("partners"), *_CARRIED), "tiles")
+
+
+def _with_clans(homes: DataFrame, verified: DataFrame) -> DataFrame:
+    """Make a `clan` with a home of its own of each connected group that fills several blocks."""
+    sized = written_table(_components(verified).join(homes.select("text_hash", "shingles"), "text_hash"), "connected")
+    clans = sized.join(_crowded(sized, "component"), "component", "semi").select("text_hash", "component")
+    home = F.when(F.col("component").isNull(), F.col("home")).otherwise(F.xxhash64("component"))
+    moved = homes.join(clans, "text_hash", "left").withColumns({"home": home, "clan": F.coalesce("component", "clan")})
+    return written_table(moved.drop("component"), "homes")
+
+
+def _tiles(members: DataFrame, homes: DataFrame) -> DataFrame:
+    """Each text with its `block` and the `partners`, the blocks outside its clan that it meets in a bucket."""
     block = F.xxhash64("home", F.pmod("text_hash", F.coalesce("blocks", F.lit(1))))
-    blocks = homes.join(written_table(large, "large-homes"), "home", "left").withColumn("block", block)
+    blocks = homes.join(_crowded(homes, "home"), "home", "left").select("text_hash", "clan", block.alias("block"))
+    placed = written_table(members.join(blocks, "text_hash"), "placed")
+
+    clan = F.col("clan")
+    present = placed.groupBy("bucket").agg(F.collect_set(F.struct("clan", "block")).alias("present"))
+    outside = F.filter("present", lambda other: (clan == _NO_CLAN) | (other["clan"] != clan))["block"]
+    met = present.withColumn("clan", F.explode(F.array_distinct("present.clan")))
+    met = written_table(met.select("bucket", "clan", outside.alias("met")).where(F.size("met") > 0), "met")
 
-    placed = written_table(members.join(blocks.select("text_hash", "block"), "text_hash"), "placed")
-    met = written_table(placed.groupBy("bucket").agg(F.collect_set("block").alias("met")), "met")
     partners = F.array_distinct(F.flatten(F.collect_set("met")))
-    tiles = placed.join(met, "bucket").groupBy("text_hash", "block").agg(partners.alias("partners"))
-    return written_table(tiles.join(homes.select("text_hash", "doc_id", "n_copies"), "text_hash"), "tiles")
+    tiles = placed.join(met, ["bucket", "clan"]).groupBy("text_hash", "block").agg(partners.alias("partners"))
+    return written_table(tiles.join(homes.select("text_hash", *_CARRIED), "text_hash"), "tiles")
 
 
 def _verify(rows: DataFrame, tiles: DataFrame, rules: JoinRules) -> DataFrame:
@@ -119,14 +165,20 @@ def _verify(rows: DataFrame, tiles: DataFrame, rules: JoinRules) -> DataFrame:
     )
     tasks = SHUFFLE_PARTITIONS.get(rows.sparkSession)
     ordered = dealt.repartition(tasks, "low", "high").sortWithinPartitions("low", "high", "text_hash")
-    return map_batches(ordered, partial(_compare_tiles, rules), "text_hash long, links long, root long")
+    compared = map_batches(ordered, partial(_compare_tiles, rules), "text_hash long, links long, root long")
+    return written_table(compared, "links")
+
+
+def _components(verified: DataFrame) -> DataFrame:
+    """The `component` of each linked `text_hash`."""
+    edges = verified.select(F.col("text_hash").alias("a"), F.col("root").alias("b"))
+    return connected_components(edges).withColumnRenamed("node", "text_hash")
 
 
 def _classes(texts: DataFrame, verified: DataFrame) -> DataFrame:
     """Each text's `class_id`, `n_links` and `n_copies`."""
-    components = connected_components(verified.select(F.col("text_hash").alias("a"), F.col("root").alias("b")))
     links = verified.groupBy("text_hash").agg(F.sum("links").alias("links"))
-    linked = components.withColumnRenamed("node", "text_hash").join(links, "text_hash")
+    linked = _components(verified).join(links, "text_hash")
     linked = written_table(linked.join(texts.select("text_hash", "doc_id"), "text_hash"), "linked")
     names = written_table(linked.groupBy("component").agg(F.min("doc_id").alias("class_id")), "class-ids")
     named = linked.join(names, "component").select("text_hash", "class_id", "links")

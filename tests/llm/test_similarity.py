@@ -4,6 +4,7 @@ import re
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from plugbook.llm import similarity
 from plugbook.llm.similarity import jaccard_join
@@ -59,6 +60,36 @@ def test_splitting_groups_into_blocks_loses_and_doubles_no_link(spark, monkeypat
     assert_same_rows(joined(spark, corpus()), brute_force(corpus()))
 
 
+def assert_classes_without_counts(spark, rows):
+    classes = jaccard_join(documents(spark, rows), count_links=False).drop("text_hash").collect()
+    expected = [(doc_id, class_id, links > 0, copies) for doc_id, class_id, links, copies in brute_force(rows)]
+    assert_same_rows(classes, expected)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_classes_stay_the_same_when_links_are_not_counted(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_TEXTS", 7)
+    assert_classes_without_counts(spark, [*corpus(), (None, corpus()[0][1]), (900, None), (900, None)])
+
+
+def test_a_large_group_travels_only_a_few_times_when_links_are_not_counted(spark, monkeypatch):
+    verify, travelled = similarity._verify, []
+
+    def counting(rows, tiles, rules):
+        travelled.append(tiles.agg(F.sum(F.size("partners"))).first()[0] or 0)
+        return verify(rows, tiles, rules)
+
+    monkeypatch.setattr(similarity, "_verify", counting)
+    monkeypatch.setattr(similarity, "BLOCK_TEXTS", 10)
+    random = Random(4)
+    text = prose(random, 120)
+    # The last text shares buckets with the group, but is too far from it to link.
+    texts = [*(edited(random, text, 1) for _ in range(500)), edited(random, text, 4)]
+    assert_classes_without_counts(spark, list(enumerate(texts)))
+    # Comparing every two of the fifty blocks would move each text fifty times.
+    assert sum(travelled) < 8 * len(texts)
+
+
 def test_odd_rows(spark):
     random = Random(3)
     text, long = prose(random, 100), prose(random, 150_000)
