@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     keys = ["doc_id", "text_hash"]
     # Grouping within the join's own plan would keep Spark from splitting a large group of copies.
-    linked = written_table(similarity.jaccard_join(docs).where(F.col("n_links") > 0), "linked-documents")
+    linked = written_table(similarity.jaccard_join(docs, count_links=False).where("has_links"), "linked-documents")
     members = written_table(linked.groupBy(*keys, "class_id").agg(F.count("*").alias("n_rows")), "class-members")
     is_first, is_repeated = F.col("doc_id").eqNullSafe(F.col("class_id")), F.col("n_rows") > 1
 
