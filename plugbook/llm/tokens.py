@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from plugbook.llm.arrays import bounds_of, decoded
 
@@ -32,15 +34,17 @@ class BatchTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _splits_at_words(json.loads(definition))
+        parsed = json.loads(definition)
+        self._token_bytes = _token_bytes(parsed) if _splits_at_words(parsed) else None
         self._chunks = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[pa.Buffer, np.ndarray]:
         """The ids of the UTF-8 `texts` in one buffer, each followed by `end_id`, and how many each has."""
-        _, offsets, data = (whole := texts.cast(pa.large_binary())).buffers()
-        text_bounds = np.frombuffer(offsets, np.int64)[whole.offset : whole.offset + len(whole) + 1]
-        cuts = self._cuts(np.frombuffer(data or b"", np.uint8), text_bounds)
-        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
+        data, text_bounds = _contents(texts.cast(pa.large_binary()))
+        is_cut = self._word_ends(data)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        chunks = _binary_array(data, cuts)
         coded = chunks.dictionary_encode()
         end = pa.array([end_id.to_bytes(ID_BYTES, "little")], pa.large_binary())
         encodings = pa.concat_arrays([self._encodings(coded.dictionary), end])
@@ -51,12 +55,10 @@ class BatchTokenizer:
         ends = np.frombuffer(id_offsets, np.int64)[text_ends + np.arange(1, len(texts) + 1)] // ID_BYTES
         return ids, np.diff(ends, prepend=0)
 
-    def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-        """The text bounds, and the places where a word of Latin letters ends or a space follows a sign."""
-        start = text_bounds[0]
-        data = data[start : text_bounds[-1]]
+    def _word_ends(self, data: np.ndarray) -> np.ndarray:
+        """For each place, whether a word of Latin letters ends there or a space follows a sign."""
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_words:
+        if self._token_bytes is not None:
             before, after = data[:-1], data[1:]
             space = after == ord(" ")
             letter = (before | 32) - ord("a") < 26
@@ -64,8 +66,7 @@ class BatchTokenizer:
             two_bytes = np.concatenate(([False], before[:-1] - 0xC3 < 29))[: len(before)]
             stop = (after == ord(".")) | (after == ord(",")) | (after == ord("\n"))
             is_cut[1:-1] = space & ((before - 33 < 94) | two_bytes) | letter & stop
-        is_cut[text_bounds - start] = True
-        return np.flatnonzero(is_cut) + start
+        return is_cut
 
     def _encodings(self, distinct: pa.Array) -> pa.Array:
         """The ids of each chunk. Earlier chunks are remembered in arrays, which take less room than a dict."""
@@ -85,19 +86,58 @@ class BatchTokenizer:
         return self._ids.take(known_at[:-1])
 
     def _encode_apart(self, chunks: pa.Array) -> pa.Array:
-        encoded = self._tokenizer.encode(decoded(chunks), is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(chunks))
-        buffers = [None, pa.py_buffer(bounds_of(counts * ID_BYTES)), pa.py_buffer(np.array(encoded.ids, "<u4"))]
-        return pa.Array.from_buffers(pa.large_binary(), len(chunks), buffers)
+        """The ids of each chunk. Chunks that meet at the end of a word are encoded as one text, which is quicker."""
+        data, bounds = _contents(_valid_utf8(chunks))
+        runs = _binary_array(data, bounds[~self._word_ends(data)[bounds]]).cast(pa.large_string())
+        run_ids = [run.ids for run in self._tokenizer.encode_batch_fast(runs.to_pylist(), add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(run_ids), "<u4")
+        if self._token_bytes is None:
+            id_bounds = bounds_of([len(run) for run in run_ids])
+        else:
+            id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        return _binary_array(ids, id_bounds * ID_BYTES)
+
+
+def _contents(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all `values`, and the bounds of each within them."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
+def _valid_utf8(values: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+    """Bytes that are not UTF-8 become the replacement character."""
+    try:
+        values.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        return pa.array(decoded(values), pa.large_binary())
+    return values
+
+
+def _token_bytes(definition: dict) -> np.ndarray:
+    """For each id of a byte-level vocabulary, in which a character is a byte, how much text it stands for."""
+    lengths = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in definition.get("added_tokens") or []}
+    table = np.zeros(max(lengths) + 1, np.int64)
+    table[list(lengths)] = list(lengths.values())
+    return table
 
 
 def _splits_at_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether no token crosses the end of a word, and a text's tokens spell out exactly its bytes."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     added = definition.get("added_tokens") or []
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and definition.get("normalizer") is None
+        and model.get("type") == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" .,\n") for token in added)
     )

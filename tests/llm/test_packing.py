@@ -41,6 +41,16 @@ def test_encoding_by_chunks_gives_the_ids_of_whole_texts(tokenizers, texts):
     assert np.frombuffer(ids, "<u4", counts.sum()).tolist() == sum(expected, [])
 
 
+def test_bytes_that_are_not_utf8_count_as_the_replacement_character(tokenizers):
+    batched, plain = tokenizers
+    # These texts are corrupted on purpose for the test.
+    texts = [b"caf\xc3 latte\xff, half \xe5\xad. sound words", b"\xc3\xc3 x\xc3", b"\xa9 after"]
+    ids, counts = batched.encode(pa.array(texts, pa.binary()), end_id=1)
+    expected = [ids_of(plain, text.decode(errors="replace")) for text in texts]
+    assert counts.tolist() == list(map(len, expected))
+    assert np.frombuffer(ids, "<u4", counts.sum()).tolist() == sum(expected, [])
+
+
 def test_pieces_give_back_every_document(spark, tmp_path):
     random, tokenizer = Random(4), Tokenizer.from_file(queries.tokenizer_file())
     texts = {1: None, 2: "", 3: " a" * 2047, 4: " a" * 2046, 5: prose(random, 40_000), None: "naïve 字 🙂\n\n x"}
