@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugbook.llm.expressions import let, once, or_empty, text_hash
-from plugbook.operators.joins import join_on, lookup
+from plugbook.operators.joins import join_on, lookup, union_all
 from plugbook.workspace import measure_stored, written_table
 
 # In Java's patterns, white space is the space and the characters from tab to carriage return.
@@ -25,11 +25,15 @@ class QualityRules:
     min_words: int = 20
     # The share of its words that may lie in repeated windows.
     max_repeat_percent: int = 30
-    # A line is removed if it is in more than this many of a host's documents, and in more than this share of them.
+    # A line is removed if it is in more than this many of a host's documents, however large the host is.
     max_line_documents: int = 4
+    # Short lines also repeat by chance, so they must be in more than this share of the host's documents too.
     max_line_share: float = 0.005
     # A document that loses more than this share of its words is depleted.
     max_removed_percent: int = 50
+    # A short line has at most this many runs of letters and, as some scripts have no spaces, this many letters.
+    short_line_words: int = 2
+    short_line_letters: int = 20
 
 
 def apply_quality_rules(
@@ -46,13 +50,13 @@ def apply_quality_rules(
 
     A null text stays null and, like an empty one, fails with all counts zero. Long texts are
     measured whole. Null is a host like any other. Repeated rows get the same result, other
-    columns are ignored, and no rows give no rows. Texts are shuffled only if the hosts' lists of
-    lines are too large to broadcast, and then hot hosts are salted.
+    columns are ignored, and no rows give no rows. Texts are shuffled only if the numbers of the
+    lines to remove are too many to broadcast, and then much-copied texts are salted.
     """
     keys = ["doc_id", host, *carry]
     rows = documents.select(*keys, "text")
-    boilerplate = frequent_lines(rows, rules, host).groupBy(host).agg(F.collect_list("line_hash").alias("frequent"))
-    listed = lookup(rows, measure_stored(written_table(boilerplate, "boilerplate")), [host])
+    boilerplate = measure_stored(written_table(_frequent_line_numbers(rows, rules, host), "boilerplate"))
+    listed = lookup(rows.withColumn("text_hash", text_hash("text")), boilerplate, [host, "text_hash"])
     measured = listed.select("*", once(_text_measures(or_empty("text"))))
     cleaned = measured.select("*", once(_without_lines(F.col("text"), F.col("frequent"))))
 
@@ -72,46 +76,71 @@ def apply_quality_rules(
     )
 
 
-def frequent_lines(documents: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
-    """The host, `line_hash` and number of `documents` of every line that is above both limits.
+def _frequent_line_numbers(documents: DataFrame, rules: QualityRules, host: str) -> DataFrame:
+    """For each host and `text_hash` with boilerplate, the numbers of its `frequent` lines, from zero.
 
-    Lines compare by their letters in lower case, so dates, counters and spacing make no
-    difference, and lines without letters never count. Equal texts are one document; otherwise a
-    much-copied text would be its own boilerplate. Because of the limit on the share, a host has
-    at most its average lines per document divided by that share, however large it is.
+    Equal texts are one document; otherwise a much-copied text would be its own boilerplate. Lines
+    are marked by a join, so a host may have any number of them, and no list is longer than its text.
     """
-    hashes = F.array_distinct(F.array_compact(_line_hashes(F.col("text"))))
-    hashed = documents.select(host, text_hash("text").alias("text_hash"), hashes.alias("line_hashes"))
-    distinct = written_table(hashed.dropDuplicates([host, "text_hash"]), "line-hashes")
-    lines = distinct.select(host, F.explode("line_hashes").alias("line_hash"))
-    counts = lines.groupBy(host, "line_hash").agg(F.count("*").alias("documents"))
+    hashed = documents.select(host, text_hash("text").alias("text_hash"), once(_line_hashes(F.col("text"), rules)))
+    texts = written_table(hashed.dropDuplicates([host, "text_hash"]), "line-hashes")
+    frequent = measure_stored(written_table(_frequent_lines(texts, rules, host), "frequent-lines"))
+    lines = texts.select(host, "text_hash", F.posexplode("line_hashes").alias("number", "line_hash"))
+    marked = lookup(lines.where(F.col("line_hash").isNotNull()), frequent, [host, "line_hash"], "semi")
+    return marked.groupBy(host, "text_hash").agg(F.sort_array(F.collect_list("number")).alias("frequent"))
+
+
+def _frequent_lines(texts: DataFrame, rules: QualityRules, host: str) -> DataFrame:
+    """The host and `line_hash` of every line to remove. A line is short only if all its spellings are."""
+    long_hashes = F.array_distinct(F.array_compact(F.zip_with("line_hashes", "are_long", lambda h, on: F.when(on, h))))
+    short_hashes = F.array_except(F.array_compact("line_hashes"), long_hashes)
+    lines = union_all(
+        [
+            texts.select(host, F.explode(hashes).alias("line_hash"), F.lit(is_long).alias("is_long"))
+            for hashes, is_long in ((long_hashes, True), (short_hashes, False))
+        ]
+    )
+    counts = lines.groupBy(host, "line_hash").agg(F.count("*").alias("documents"), F.max("is_long").alias("is_long"))
     repeated = written_table(counts.where(F.col("documents") > rules.max_line_documents), "repeated-lines")
-    sizes = written_table(distinct.groupBy(host).agg(F.count("*").alias("host_documents")), "host-sizes")
+    sizes = written_table(texts.groupBy(host).agg(F.count("*").alias("host_documents")), "host-sizes")
     above_share = F.col("documents") > rules.max_line_share * F.col("host_documents")
-    return join_on(repeated, sizes, [host]).where(above_share).drop("host_documents")
+    return join_on(repeated, sizes, [host]).where(F.col("is_long") | above_share).select(host, "line_hash")
+
+
+def _line_hashes(text: Column, rules: QualityRules) -> Column:
+    """One of the `line_hashes` per line, null for a line without letters, and which of the lines `are_long`.
+
+    Lines compare by their letters in lower case, so dates, counters and spacing make no difference.
+    """
 
+    def line_hash(line: Column) -> Column:
+        return F.when(F.trim(line) != "", F.xxhash64(F.lower(F.replace(line, F.lit(" ")))))
 
-def _line_hashes(text: Column) -> Column:
-    """One hash per line, null for a line without letters."""
-    letters = F.split(F.lower(F.regexp_replace(text, r"[^\p{L}\n]+", "")), "\n")
-    return F.transform(letters, lambda line: F.when(line != "", F.xxhash64(line)))
+    def is_long(line: Column) -> Column:
+        letters = F.length(F.replace(line, F.lit(" ")))
+        words = F.length(F.trim(line)) - letters + 1
+        return (letters > rules.short_line_letters) | (words > rules.short_line_words)
+
+    def describe(lines: Column) -> Column:
+        hashes, are_long = F.transform(lines, line_hash), F.transform(lines, is_long)
+        return F.struct(hashes.alias("line_hashes"), are_long.alias("are_long"))
+
+    return let(F.split(F.regexp_replace(or_empty(text), r"[^\p{L}\n]+", " "), "\n"), describe)
 
 
 def _without_lines(text: Column, frequent: Column) -> Column:
     def remove(lines: Column) -> Column:
-        removed = F.filter(lines, lambda line: line["frequent"])["text"]
+        def joined(numbers: Column) -> Column:
+            return F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")
+
         return F.struct(
-            F.size(removed).alias("n_removed_lines"),
-            F.regexp_count(F.array_join(removed, "\n"), F.lit(WORD)).alias("n_removed_words"),
-            F.array_join(F.filter(lines, lambda line: ~line["frequent"])["text"], "\n").alias("remaining"),
+            F.size(frequent).alias("n_removed_lines"),
+            F.regexp_count(joined(frequent), F.lit(WORD)).alias("n_removed_words"),
+            joined(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), frequent)).alias("remaining"),
         )
 
-    def mark(line: Column, line_hash: Column) -> Column:
-        return F.struct(line.alias("text"), F.array_contains(frequent, line_hash).eqNullSafe(True).alias("frequent"))
-
     untouched = F.struct(F.lit(0).alias("n_removed_lines"), F.lit(0).alias("n_removed_words"), text.alias("remaining"))
-    marked = F.zip_with(F.split(text, "\n"), _line_hashes(text), mark)
-    return F.when(text.isNull() | frequent.isNull(), untouched).otherwise(let(marked, remove))
+    return F.when(text.isNull() | frequent.isNull(), untouched).otherwise(let(F.split(text, "\n"), remove))
 
 
 def _text_measures(text: Column) -> Column:

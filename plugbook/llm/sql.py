@@ -54,7 +54,8 @@ WITH texts AS (
 ), frequent AS (
     SELECT lines.source, letters FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source
     WHERE letters <> '' GROUP BY ALL
-    HAVING count(DISTINCT digest) > greatest(4, 0.005 * any_value(host_documents))
+    HAVING count(DISTINCT digest) > 4 AND (count(DISTINCT digest) > 0.005 * any_value(host_documents)
+        OR max(len(regexp_extract_all(line, '\pL+'))) > 2 OR length(letters) > 20)
 ), by_lines AS (
     SELECT doc_id,
         count(*) FILTER (line_words > 0) - count(DISTINCT line) FILTER (line_words > 0) AS n_dup_lines,

@@ -7,6 +7,7 @@ import pytest
 from plugbook.llm import queries, sql
 from plugbook.llm.datasets import DOCUMENTS
 from plugbook.llm.quality import QualityRules, apply_quality_rules
+from tests.builders import AS_ON_A_CLUSTER
 from tests.llm.corpus import assert_matches_statement, prose, table
 
 RANDOM = Random(5)
@@ -56,5 +57,21 @@ def test_a_line_must_also_pass_the_share_of_its_host(spark):
         assert judged.where("n_removed_lines = 1").count() == removed
 
 
+@pytest.mark.parametrize("settings", [{}, AS_ON_A_CLUSTER], ids=["broadcast", "salted"])
+def test_a_large_host_loses_its_long_lines_and_keeps_rare_short_ones(spark, configure, settings):
+    configure(settings)
+    # The notices are made up for the test. Five of 1,200 documents are less than the share.
+    notices = {0: "Sign up now", 1: "字" * 21, 2: prose(RANDOM, 40), 3: "Thank you"}
+    bodies = [prose(RANDOM, 25) for _ in range(1200)]
+    texts = [f"{notices[n // 5]}\n{body}\n\n{notices[n // 5]}" if n < 20 else body for n, body in enumerate(bodies)]
+    texts[20:24] = [f"Only four texts have this\n{body}" for body in bodies[20:24]]
+    rows = corpus(spark, [(n, text, "large") for n, text in enumerate(texts)])
+    judged = apply_quality_rules(rows)
+    result = judged.orderBy("doc_id").collect()
+    assert [row.text for row in result] == [f"{body}\n" for body in bodies[:15]] + texts[15:]
+    assert [row.doc_id for row in result if row.depleted] == list(range(10, 15))
+    assert_matches_statement(judged.drop("source", "text"), sql.DOCUMENT_QUALITY, documents=rows)
+
+
 def test_no_rows(spark):
     assert apply_quality_rules(corpus(spark, [])).collect() == []
