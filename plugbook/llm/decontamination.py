@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from math import ceil
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plugbook.llm.arrays import WordReader, Words, decoded, slices, window_hashes
+from plugbook.llm.arrays import WordReader, Words, bounds_of, decoded, ranges, slices, window_hashes
 from plugbook.llm.expressions import or_empty, utf8
 from plugbook.llm.simhash import HammingIndex, Votes
 from plugbook.llm.tasks import map_batches
@@ -27,13 +28,14 @@ MAX_PASSAGE_WORDS = 128
 # What the items of one pass over the documents may take up in each task.
 MAX_INDEX_BYTES = 64 * 1024 * 1024
 
+_FILTER_SLOTS = 1 << 22
 _LEAKS = "doc_id long, item_id long, start long, end long, distance int, similarity double"
 _LEAK_TYPES = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.float64())
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    # Bits by which a window's fingerprint may differ from an item's. Every four more cost several times the work.
+    # Bits within which a window is found by its fingerprint. Further ones are found by their shared word pairs.
     radius: int = 11
     # The least weighted Jaccard similarity of the word pairs of an item and of the text that matches it.
     threshold: float = 0.6
@@ -51,14 +53,15 @@ def find_leaks(documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRu
     A window of about an item's size slides word by word over every text. Each window whose SimHash
     is within the radius of that of the item's head or tail is a candidate. It is widened to the
     item's exact size and verified by weighted Jaccard similarity, in which a pair of words weighs
-    its letters times its occurrences. Case, punctuation and spacing are ignored, and an item that
-    is otherwise unchanged is always found. Documents are never shuffled. Items go to the tasks in
-    blocks of bounded size, with one pass over the documents for each block.
+    its letters times its occurrences. Edits can move a fingerprint beyond any useful radius, so a
+    window that shares enough pairs with the item is a candidate too, and none that reaches the
+    threshold is missed. Case, punctuation and spacing are ignored. Documents are never shuffled.
+    Items go to the tasks in blocks of bounded size, with one pass over the documents for each block.
 
     Returns `doc_id`, `item_id`, the match's `start` and `end` in code points, the Hamming `distance`
-    and the `similarity`; of equally similar matches the nearest, then the first. Null or empty texts
-    and tables match nothing, texts of any length are searched whole, null ids are carried as they
-    are, repeated rows give one match, and other columns are ignored.
+    and the `similarity`; of equally similar matches the nearest within the radius, then the first.
+    Null or empty texts and tables match nothing, texts of any length are searched whole, null ids
+    are carried as they are, repeated rows give one match, and other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     passes = [
@@ -101,6 +104,8 @@ class _Passage(NamedTuple):
     item_id: int | None
     words: int
     weights: Counter
+    # The fingerprint of the window at its head.
+    head: int
 
 
 class _Shingles:
@@ -118,6 +123,64 @@ class _Shingles:
             weights[shingle] += weight
         return weights
 
+    def head(self, first_word: int, end_word: int, size: int) -> int:
+        """The fingerprint of the first `size` pairs of these words, or of all if they are fewer."""
+        return int(self.votes.between(np.array([first_word]), np.array([min(first_word + size, end_word - 1)]))[0])
+
+
+class _OverlapIndex:
+    """Finds all windows that share enough word pairs with a passage to possibly reach the threshold.
+
+    Such a window shares at least that part of the passage's weight. The pairs that most passages have
+    are taken as shared, up to half of that weight, so that everyday pairs need not be looked up.
+    """
+
+    def __init__(self, passages: Sequence[_Passage], threshold: float) -> None:
+        self._passages = passages
+        uses = Counter(shingle for passage in passages for shingle in passage.weights)
+        shingles, owners, needed = [], [], []
+        for owner, passage in enumerate(passages):
+            least, assumed = max(int(threshold * passage.weights.total()), 1), 0
+            for shingle in sorted(passage.weights, key=uses.get, reverse=True):
+                if 2 * (assumed + passage.weights[shingle]) <= least:
+                    assumed += passage.weights[shingle]
+                else:
+                    shingles.append(shingle)
+                    owners.append(owner)
+            needed.append(least - assumed)
+        hashes = np.array(shingles, np.uint64)
+        order = np.argsort(hashes)
+        self._hashes, self._owners = hashes[order], np.array(owners, np.int64)[order]
+        self._needed = np.array(needed, np.int64)
+        self._pairs = np.array([passage.words - 1 for passage in passages], np.int64)
+        self._listed = np.zeros(_FILTER_SLOTS, bool)
+        self._listed[hashes % _FILTER_SLOTS] = True
+
+    def search(self, shingles: _Shingles) -> Iterator[tuple[int, int, int, _Passage]]:
+        """(first word, end word, text, passage) for each such window, cut off where its text starts or ends."""
+        words = shingles.words
+        positions = np.flatnonzero(self._listed[shingles.hashes % _FILTER_SLOTS])
+        low, high = (np.searchsorted(self._hashes, shingles.hashes[positions], side) for side in ("left", "right"))
+        positions, owners = np.repeat(positions, high - low), self._owners[ranges(low, high - low)]
+        order = np.argsort(owners, kind="stable")
+        positions, owners = positions[order], owners[order]
+        texts = np.searchsorted(words.bounds, positions, side="right") - 1
+        letters = words.ends - words.starts
+        sums = bounds_of(letters[positions] + letters[positions + 1])
+
+        # On this scale, the hits of different texts or passages are never within one window.
+        stride = len(letters) + len(words.bounds) * MAX_PASSAGE_WORDS
+        places = owners * stride + texts * MAX_PASSAGE_WORDS + positions
+        # The windows in which a hit is the first must reach the hit that completes the needed weight.
+        completing = np.searchsorted(sums, sums[:-1] + self._needed[owners]) - 1
+        reach = np.append(places, np.iinfo(np.int64).max)[completing] - places
+        counts = np.minimum(self._pairs[owners] - reach, np.diff(places, prepend=-MAX_PASSAGE_WORDS))
+        for hit in np.flatnonzero(counts > 0).tolist():
+            text, position, passage = int(texts[hit]), int(positions[hit]), self._passages[owners[hit]]
+            start, end = words.bounds[text : text + 2].tolist()
+            for first in range(position - int(counts[hit]) + 1, position + 1):
+                yield max(first, start), min(first + passage.words, end), text, passage
+
 
 class _ItemIndex:
     """The items' fingerprints. Items of nearly the same size share a window size, and so a scan."""
@@ -126,15 +189,18 @@ class _ItemIndex:
         self._threshold = rules.threshold
         shingles = _Shingles(reader.read([text for _, text in items]))
         bounds = shingles.words.bounds.tolist()
-        windows = defaultdict(list)
+        windows, passages = defaultdict(list), []
         for (item_id, _), start, end in zip(items, bounds, bounds[1:]):
             if end - start < rules.min_words:
                 continue
             cuts = np.linspace(start, end, ceil((end - start) / MAX_PASSAGE_WORDS) + 1).astype(int).tolist()
             for first, last in zip(cuts, cuts[1:]):
-                passage = _Passage(item_id, last - first, shingles.weights(first, last))
-                size = _window_size(passage.words - 1)
+                size = _window_size(last - first - 1)
+                head = shingles.head(first, last, size)
+                passage = _Passage(item_id, last - first, shingles.weights(first, last), head)
+                passages.append(passage)
                 windows[size] += [(first + offset, passage, offset) for offset in {0, passage.words - 1 - size}]
+        self._overlaps = _OverlapIndex(passages, rules.threshold)
         self._sizes = {}
         for size, listed in windows.items():
             starts = np.array([start for start, _, _ in listed])
@@ -144,12 +210,17 @@ class _ItemIndex:
         """(text, item_id, start, end, distance, similarity) for the best verified match of each text and item."""
         shingles = _Shingles(words)
         best = {}
-        for distance, first, end, text, passage in sorted(self._candidates(shingles), key=lambda found: found[:3]):
+        near = sorted(self._candidates(shingles), key=lambda found: found[:3])
+        overlapping = ((None, *window) for window in self._overlaps.search(shingles))
+        for distance, first, end, text, passage in chain(near, overlapping):
             key = text, passage.item_id
             to_beat = best[key][-1] if key in best else 0
             if to_beat < 1:
                 similarity = _weighted_jaccard(passage.weights, shingles.weights(first, end))
                 if similarity >= self._threshold and similarity > to_beat:
+                    if distance is None:
+                        head = shingles.head(first, end, _window_size(passage.words - 1))
+                        distance = (head ^ passage.head).bit_count()
                     span = words.starts[first] - words.origins[text], words.ends[end - 1] - words.origins[text]
                     best[key] = *key, *span, distance, similarity
         return iter(best.values())

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 from random import Random
 
 import pytest
@@ -52,6 +53,31 @@ def test_edited_items_are_found_with_their_exact_similarity(spark):
         assert leak.similarity == pytest.approx(shared / sum((first | second).values()))
 
 
+def test_every_window_that_reaches_the_threshold_is_found(spark):
+    random = Random(2)
+    # The items and their edits are made up for the test. Few letters make some word pairs recur.
+    listed = [(number, prose(random, count, "ab")) for number, count in enumerate([5, 9, 14, 20, 30, 45])]
+    rows = []
+    for number in range(360):
+        item = listed[number % len(listed)][1]
+        changed = edited(random, item, random.randint(1, 1 + item.count(" ") // 6)).split()[random.randrange(3) :]
+        around = [prose(random, random.choice([0, 3, 20]), "ab").split() for _ in range(2)]
+        rows.append((number, " ".join(around[0] + changed + around[1])))
+
+    def weights(words: list[str]) -> Counter:
+        return Counter(pair for pair in zip(words, words[1:]) for _ in "".join(pair))
+
+    def best(item: list[str], text: list[str]) -> float:
+        wanted = weights(item)
+        windows = (weights(text[max(first, 0) : first + len(item)]) for first in range(2 - len(item), len(text)))
+        return max((wanted & window).total() / (wanted | window).total() for window in windows)
+
+    scores = {(doc, item): best(passage.split(), text.split()) for doc, text in rows for item, passage in listed}
+    expected = {key: similarity for key, similarity in scores.items() if similarity >= LeakRules().threshold}
+    leaks = find_leaks(documents(spark, rows), items(spark, listed)).collect()
+    assert len(expected) > 100 and {(leak.doc_id, leak.item_id): leak.similarity for leak in leaks} == expected
+
+
 def test_verification_turns_down_a_candidate(spark):
     item = prose(RANDOM, 64)
     # Its last seven words lie outside the window at its head, which is therefore unchanged.
