@@ -41,8 +41,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, its shard of at most 64 MiB."""
-    return sharding.assign_shards(DOCUMENTS.read(spark, data_dir))
+    """Write the documents into shards of at most 64 MiB of text, and list each one's shard as it is read back."""
+    folder = scratch_path(spark, "shards")
+    carried = [name for name in DOCUMENTS.schema.names if name != "doc_id"]
+    sharded = sharding.assign_shards(DOCUMENTS.read(spark, data_dir), carry=carried)
+    sharding.write_shards(sharded, folder)
+    return spark.read.schema(sharded.schema).parquet(folder).select(*sharded.drop(*carried).columns)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

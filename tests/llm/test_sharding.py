@@ -6,7 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from plugbook.llm import queries
+from plugbook.llm.datasets import DOCUMENTS
 from plugbook.llm.sharding import HASH_BITS, assign_shards, write_shards
+from plugbook.workspace import local_frame
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents
 
@@ -48,5 +51,17 @@ def test_shards_are_written_as_one_file_each_within_the_limit(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "shards")).select("doc_id", "text").collect(), ROWS)
 
 
+@pytest.mark.parametrize("rows", [[*ROWS, (None, None)], []], ids=["some rows", "no rows"])
+def test_the_query_lists_shards_that_hold_the_whole_documents(spark, tmp_path, rows):
+    stored = [(doc_id, text, "en", "host", 0) for doc_id, text in rows]
+    local_frame(spark, stored, DOCUMENTS.schema).write.parquet(DOCUMENTS.path(str(tmp_path)))
+    listed = queries.document_shards(spark, str(tmp_path))
+    expected = assign_shards(documents(spark, rows))
+    assert listed.dtypes == expected.dtypes
+    assert_same_rows(listed.collect(), expected.collect())
+    assert all("/shard_id=" in file for file in listed.inputFiles())
+    assert_same_rows(spark.read.schema(DOCUMENTS.schema).parquet(*listed.inputFiles()).collect(), stored)
+
+
 def test_no_rows(spark):
     assert assign_shards(documents(spark, [])).collect() == []
