@@ -29,20 +29,23 @@ def lookup(rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], ho
     The table is measured first. A small one is broadcast, so that `rows` is not shuffled. A large
     one is shuffled, with the hot keys of `rows` salted over many tasks.
     """
-    spark = rows.sparkSession
     side = table if isinstance(table, Measured) else measure(table)
-    if side.size_bytes <= MAX_BROADCAST_BYTES.get(spark):
+    if side.size_bytes <= MAX_BROADCAST_BYTES.get(rows.sparkSession):
         return join_on(rows, F.broadcast(side.frame), keys, how)
+    return salted_join(rows, side.frame, keys, how)
 
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """`lookup` in a table that grows with `rows`: both are shuffled, and the hot keys of `rows` are salted."""
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
-        return join_on(rows, side.frame.hint("merge"), keys, how)
+        return join_on(rows, table.hint("merge"), keys, how)
 
     # Salting by input partition also splits exact copies, and gives a retried task the same salt.
-    salts = SHUFFLE_PARTITIONS.get(spark)
+    salts = SHUFFLE_PARTITIONS.get(rows.sparkSession)
     salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    replicated = side.frame.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    replicated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return join_on(salted, replicated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
