@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugbook.llm import decontamination, language, packing, pii, quality, sharding, similarity, urls, warc
+from plugbook.llm import bpe, decontamination, language, packing, pii, quality, sharding, similarity, urls, warc
 from plugbook.llm.datasets import BENCHMARK, DOCUMENTS, PAGES
 from plugbook.llm.expressions import utf8
 from plugbook.workspace import scratch_path
@@ -24,15 +24,18 @@ URL_RULES = (
 PSEUDONYM_KEY_SETTING = "spark.plugbook.pseudonymSecret"
 # Anyone can undo pseudonyms made with this key, so it only suits trials.
 TRIAL_PSEUDONYM_KEY = "plugbook-trial-key"
+# The files of a byte-level BPE, and of one that is in lower case and marks word ends.
+BYTE_BPE = "byte_bpe_50k.json"
+WORD_BPE = "word_bpe_49k.json"
 
 
 def pseudonym_key(spark: SparkSession) -> str:
     return spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_PSEUDONYM_KEY)
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The byte-level BPE vocabulary in `folder`, by default that in the variable TOKENIZER_DIR."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(folder: str | None = None, name: str = BYTE_BPE) -> str:
+    """The vocabulary `name` in `folder`, by default that in the variable TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +91,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with pseudonyms in place of its personal data, and their number by kind."""
     return pii.pseudonymise(DOCUMENTS.read(spark, data_dir), pseudonym_key(spark))
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document and decode it again, and give its number of tokens and a digest of both results."""
+    vocabulary = tokenizer_file(name=WORD_BPE)
+    encoded = bpe.encode_texts(DOCUMENTS.read(spark, data_dir), vocabulary).withColumns(
+        {
+            "n_tokens": F.array_size("ids").cast("long"),
+            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
+        }
+    )
+    kept = ["doc_id", "n_tokens", "ids_sha256"]
+    decoded = bpe.decode_ids(encoded, vocabulary, keys=[*kept, "n_merged"])
+    return decoded.select(*kept, F.sha2("text", 256).alias("decoded_sha256"), "n_merged")
