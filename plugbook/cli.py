@@ -7,7 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from plugbook import schema
 from plugbook.catalog import QUERIES, STREAM_JOBS
@@ -15,7 +15,9 @@ from plugbook.plans import ingest, maintenance, reporting
 from plugbook.plans.load import LoadError, LoadRules, reconcile, require_ok
 from plugbook.settings import APPLICATION_SETTINGS
 from plugbook.sources.csv_files import Dialect
-from plugbook.sources.table import RowCountMismatch, Table
+from plugbook.sources.datasets import VEHICLES
+from plugbook.sources.publishing import UnfinishedWrite
+from plugbook.sources.table import NameTaken, RowCountMismatch, Table
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +26,7 @@ SHOWN_ROWS = 20
 OPTIONS = {
     "--csv": {"required": True, "help": "a CSV file, or a folder of them"},
     "--table": {"required": True, "help": "the folder of the vehicle table"},
+    "--name": {"default": VEHICLES.name, "help": "the name by which SQL knows the table"},
     "--output": {"required": True, "help": "the folder for the reports"},
     "--changes": {"required": True, "help": "the Parquet change feed"},
     "--extracts": {"required": True, "help": "the Parquet extracts"},
@@ -50,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("plugbook").config(map=APPLICATION_SETTINGS).getOrCreate()
     try:
         options.command(spark, options)
-    except (FileNotFoundError, LoadError, RowCountMismatch) as error:
+    except (FileNotFoundError, LoadError, NameTaken, RowCountMismatch, UnfinishedWrite) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -70,6 +73,17 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     require_ok(outcomes)
 
 
+def _create(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Create the table under a name if it is absent, and undo a write to it that was interrupted."""
+    Table.create(spark, options.table, name=options.name)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a SQL statement that names the table, and show its first rows or write all of them."""
+    Table(spark, options.table, options.name)
+    _deliver(spark.sql(options.statement), options.output)
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the CSV files that the table does not hold yet, each all or nothing."""
     rules = LoadRules(strict=options.strict, count_records=options.count_records)
@@ -95,7 +109,8 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a Parquet change feed into the table by vehicle id."""
-    maintenance.merge_changes(Table(spark, options.table), spark.read.schema(schema.CHANGES).parquet(options.changes))
+    changes = spark.read.schema(schema.CHANGES).parquet(options.changes)
+    maintenance.merge_changes(Table.recover(spark, options.table), changes)
 
 
 def _reload(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -106,21 +121,17 @@ def _reload(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _deduplicate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep one of each set of identical rows in the table."""
-    maintenance.deduplicate(Table(spark, options.table))
+    maintenance.deduplicate(Table.recover(spark, options.table))
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the small folders that frequent loads leave in the table."""
-    maintenance.compact(Table(spark, options.table))
+    maintenance.compact(Table.recover(spark, options.table))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on a data folder, and show its first rows or write all of them."""
-    result = QUERIES[options.name](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(SHOWN_ROWS, truncate=False)
+    _deliver(QUERIES[options.name](spark, options.data), options.output)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -133,6 +144,13 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         job.result().show(SHOWN_ROWS, truncate=False)
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(SHOWN_ROWS, truncate=False)
+
+
 def _print_catalog() -> None:
     for title, entries in (("Queries", QUERIES), ("Streaming jobs", STREAM_JOBS)):
         print(f"{title}:")
@@ -152,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     add("run", _run, "--csv --table --output --separator --count-records --stop-on-error")
+    add("create", _create, "--table --name")
     add("ingest", _ingest, "--csv --table --separator --count-records --strict")
     add("bulk-load", _bulk_load, "--csv --table --separator")
     add("check", _check, "--table")
@@ -163,7 +182,10 @@ def _parser() -> argparse.ArgumentParser:
 
     query = add("query", _query, "--data")
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
-    query.add_argument("--output", help="a new folder to write the result to, as Parquet")
+    sql = add("sql", _sql, "--table --name")
+    sql.add_argument("statement", help=f'such as "SELECT count(*) FROM {VEHICLES.name}"')
+    for sub in (query, sql):
+        sub.add_argument("--output", help="a new folder to write the result to, as Parquet")
     stream = add("stream", _stream, "--source --folder")
     stream.add_argument("name", choices=STREAM_JOBS, metavar="name", help="see the list command")
     stream.add_argument("--interval", help='keep running and look for files this often, such as "1 minute"')

@@ -11,7 +11,17 @@ from pyspark.sql import functions as F
 from plugbook.functions.csv import QUOTE, has_odd_quotes
 from plugbook.functions.text import is_one_of
 from plugbook.operators.ranking import first_per_group
-from plugbook.plans.load import LEDGER, MAX_FILES_NAMED, MISMATCH, OK, LoadError, LoadRules, load_files, read_ledger
+from plugbook.plans.load import (
+    LEDGER,
+    MAX_FILES_NAMED,
+    MISMATCH,
+    OK,
+    LoadError,
+    LoadRules,
+    ledger_folders,
+    load_files,
+    read_ledger,
+)
 from plugbook.plans.maintenance import MAX_SMALL_FOLDERS, compact
 from plugbook.sources.csv_files import Dialect, columns_by_name, reading_fault
 from plugbook.sources.folder import existing_path, literal_path
@@ -66,11 +76,11 @@ def ingest(
     finished = read_ledger(table)
     if retry_rejected:
         finished = finished.where((F.col("status") == OK) | (F.col("table_rows") > 0))
-    opened_at = table.version.number
+    earlier_loads = ledger_folders(table)
     for batch in islice(landing.batches(files_per_batch, finished, None if names is None else wanted), max_batches):
         load_files(table, batch.read(dialect), rules)
         compact(table, min_folders=MAX_SMALL_FOLDERS)
-    if table.version.number == opened_at:
+    if ledger_folders(table) == earlier_loads:
         log.info("Loaded nothing: no file at %s is new to %s", landing.path, table.folder.path)
     return wanted.join(read_ledger(table), "file_id", "left").select("name", *LEDGER.names)
 

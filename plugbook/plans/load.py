@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from plugbook.functions.text import is_one_of
-from plugbook.operators.conversion import first_fault, parsed_integers, typed_columns
+from plugbook.operators.conversion import empty_fields_to_null, first_fault, parsed_integers, typed_columns
 from plugbook.operators.joins import lookup
 from plugbook.operators.ranking import count_by, first_per_group
 from plugbook.schema import COLUMNS, fields
@@ -35,10 +35,11 @@ LEDGER = StructType(
         status=StringType(),
         error=StringType(),
         rejected_rows=LongType(),
-        table_version=LongType(),
+        load_number=LongType(),
     )
 )
 MAX_FILES_NAMED = 20
+_LEDGER_FOLDER = "_ledger"
 _FAULT = StructField("fault", StringType())
 
 
@@ -71,8 +72,9 @@ def load_files(table: Table, csv: CsvFiles, rules: LoadRules = LoadRules(), mark
     entries in one commit. No file's outcome affects another's.
     """
     folder = table.stage(convert_records(csv.records.where("readable"), rules.strict))
-    ledger_folder = table.stage_ledger(_outcomes(table, folder, csv, rules))
-    ledger = table.read_ledger(LEDGER, [ledger_folder])
+    number = _next_load_number(table)
+    ledger_folder = stage_ledger(table, _outcomes(table, folder, csv, rules, number))
+    ledger = table.scan([ledger_folder], LEDGER)
 
     totals = ledger.agg(
         F.count("*").alias("files"),
@@ -80,11 +82,11 @@ def load_files(table: Table, csv: CsvFiles, rules: LoadRules = LoadRules(), mark
         F.coalesce(F.sum("table_rows"), F.lit(0)).alias("table_rows"),
         F.sum("rejected_rows").alias("rejected_rows"),
     ).collect()[0]
-    folders = [folder]
     if totals.rejected_rows:
-        folders.append(_withdraw_rejected_rows(table, folder, ledger))
-        table.check_count(folders, totals.table_rows)
-    table.commit([*table.version.data, *folders], [*table.version.ledger, ledger_folder], mark)
+        _withdraw_rejected_rows(table, folder, ledger)
+        table.check_count([folder], totals.table_rows)
+    table.commit([ledger_folder, folder], mark=mark)
+    ledger = table.scan([_ledger_folder(number)], LEDGER)
 
     log.info("Loaded %d rows from %d files into %s", totals.table_rows, totals.files, table.folder.path)
     if totals.problems:
@@ -92,6 +94,29 @@ def load_files(table: Table, csv: CsvFiles, rules: LoadRules = LoadRules(), mark
     return ledger
 
 
+def append_records(table: Table, raw: DataFrame, mark: Mark | None = None) -> None:
+    """Append records whose vehicle columns are text as one lenient load, unless `mark` is in the table.
+
+    Empty fields and unparsable numbers become null. A number too large for its column raises
+    LoadError, and no record is added.
+    """
+    if not table.has(mark):
+        integers = parsed_integers()
+        rows = empty_fields_to_null(raw).select(*typed_columns(integers), first_fault(integers).alias(_FAULT.name))
+        append_unless_faulty(table, rows, mark)
+
+
+def append_unless_faulty(table: Table, rows: DataFrame, mark: Mark | None = None) -> None:
+    """Append `rows` if their column `fault` is null throughout. Else add none, and raise LoadError with a fault."""
+    folder = table.stage(rows)
+    faults = table.read_folders([folder], [_FAULT]).select(_FAULT.name).dropna()
+    count, example = faults.agg(F.count("*"), F.min(_FAULT.name)).collect()[0]
+    if count:
+        table.discard(folder)
+        raise LoadError(f"Nothing was loaded because of {count} bad records, such as: {example}")
+    table.commit([folder], mark=mark)
+
+
 def convert_records(records: DataFrame, strict: bool) -> DataFrame:
     """The typed row of each record, with its `file_id` and the `fault` that would fail its file."""
     width = F.size("fields")
@@ -106,10 +131,19 @@ def convert_records(records: DataFrame, strict: bool) -> DataFrame:
 
 def read_ledger(table: Table) -> DataFrame:
     """The latest outcome of every file that was ever offered to `table`."""
-    entries = table.read_ledger(LEDGER)
-    if len(table.version.ledger) <= 1:
-        return entries
-    return first_per_group(entries, ["file_id"], [F.desc("table_version")])
+    folders = ledger_folders(table)
+    entries = table.scan(folders, LEDGER)
+    return entries if len(folders) <= 1 else first_per_group(entries, ["file_id"], [F.desc("load_number")])
+
+
+def ledger_folders(table: Table) -> list[str]:
+    """The folders of the ledger, oldest first. They lie beside the rows, where SQL does not see them."""
+    return [f"{_LEDGER_FOLDER}/{name}" for name in table.folder.children(_LEDGER_FOLDER)]
+
+
+def stage_ledger(table: Table, entries: DataFrame) -> str:
+    """Stage the next folder of the ledger, to be committed together with the rows that it describes."""
+    return table.stage_for(_ledger_folder(_next_load_number(table)), entries)
 
 
 def reconcile(table: Table) -> DataFrame:
@@ -135,7 +169,15 @@ def require_ok(ledger: DataFrame) -> None:
         raise LoadError(problems)
 
 
-def _outcomes(table: Table, folder: str, csv: CsvFiles, rules: LoadRules) -> DataFrame:
+def _next_load_number(table: Table) -> int:
+    return max(map(int, table.folder.children(_LEDGER_FOLDER)), default=0) + 1
+
+
+def _ledger_folder(load_number: int) -> str:
+    return f"{_LEDGER_FOLDER}/{load_number:010d}"
+
+
+def _outcomes(table: Table, folder: str, csv: CsvFiles, rules: LoadRules, load_number: int) -> DataFrame:
     written = (
         table.read_folders([folder], [FILE_ID, _FAULT])
         .groupBy("file_id")
@@ -156,7 +198,7 @@ def _outcomes(table: Table, folder: str, csv: CsvFiles, rules: LoadRules) -> Dat
         verdict["status"].alias("status"),
         verdict["error"].alias("error"),
         F.when(is_kept, 0).otherwise(written_rows).alias("rejected_rows"),
-        F.lit(table.version.number + 1).cast("bigint").alias("table_version"),
+        F.lit(load_number).cast("bigint").alias("load_number"),
     )
 
 
@@ -175,8 +217,8 @@ def _verdict(csv_rows: Column, data_records: Column, written_rows: Column) -> Co
     )
 
 
-def _withdraw_rejected_rows(table: Table, folder: str, ledger: DataFrame) -> str:
-    """Take the Parquet parts that hold rejected rows out of `folder`, and stage their other rows anew.
+def _withdraw_rejected_rows(table: Table, folder: str, ledger: DataFrame) -> None:
+    """Write the Parquet parts of the staged `folder` that hold rejected rows anew, without those rows.
 
     One bad file thus costs the rewrite of a few parts, not of the whole load.
     """
@@ -189,4 +231,4 @@ def _withdraw_rejected_rows(table: Table, folder: str, ledger: DataFrame) -> str
     accepted = lookup(written.where(is_one_of("part", parts)), rejected, ["file_id"], "anti")
     rest = table.stage(accepted.drop("part"))
     table.folder.discard(folder, parts)
-    return rest
+    table.fold_into(folder, rest)

@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from plugbook.functions.text import is_one_of
 from plugbook.history.changes import is_removal, latest_changes
-from plugbook.operators.joins import lookup, union_all
 from plugbook.operators.periods import Periods
 from plugbook.operators.ranking import count_by
-from plugbook.plans.load import FILE_ID, read_ledger
+from plugbook.plans.load import FILE_ID, ledger_folders, read_ledger, stage_ledger
 from plugbook.schema import COLUMNS, EXTRACT_DATE, VEHICLE_ID
+from plugbook.sources.keyed_table import KeyedTable
 from plugbook.sources.sinks import YEAR
-from plugbook.sources.table import PART, RowCountMismatch, Table
-from plugbook.workspace import checkpoint, measure_stored
+from plugbook.sources.table import LOAD_PREFIX, RowCountMismatch, Table
+from plugbook.workspace import checkpoint
 
 # Stored beside each row by `deduplicate`: how many rows it stands for.
 COPIES = StructField("copies", LongType())
 SMALL_FOLDER_BYTES = 1 << 30
-# Loads and merges compact the table by themselves once it has this many small folders.
+# Loads compact the table by themselves once it has this many small folders.
 MAX_SMALL_FOLDERS = 32
 
 
@@ -28,19 +27,16 @@ def merge_changes(table: Table, changes: DataFrame) -> None:
     """Apply each vehicle's latest change, so that updates replace rows instead of piling up.
 
     A removal deletes all rows of its id, and any other change becomes the id's only row. Rows
-    without an id or without a change stay as they are. A scan of the ids finds the Parquet files
-    that hold a changed one, and only those are rewritten.
+    without an id or without a change stay as they are. Only the hash buckets of the changed ids
+    are read and rewritten, together with any rows that were appended since the last merge.
     """
     latest = checkpoint(latest_changes(changes).select(*COLUMNS, "change_type"))
-    changed = measure_stored(latest.select(VEHICLE_ID))
-    stored = table.read([FILE_ID, PART])
-    # One name per file, which Spark's file index holds anyway.
-    affected = lookup(stored.select(VEHICLE_ID, PART.name), changed, [VEHICLE_ID], "semi").select(PART.name).distinct()
-    parts = [part for (part,) in affected.collect()]
+    KeyedTable(table, [VEHICLE_ID], [FILE_ID]).replace_keys(latest, latest.where(~is_removal()).select(*COLUMNS))
 
-    unchanged = lookup(stored.where(is_one_of(PART.name, parts)).drop(PART.name), changed, [VEHICLE_ID], "anti")
-    table.replace_parts(parts, union_all([unchanged, latest.where(~is_removal()).select(*COLUMNS)]))
-    compact(table, min_folders=MAX_SMALL_FOLDERS)
+
+def find_vehicles(table: Table, ids: DataFrame) -> DataFrame:
+    """The stored rows with a `dol_vehicle_id` of `ids`. After a merge, only the buckets of those ids are read."""
+    return KeyedTable(table, [VEHICLE_ID]).rows_for(checkpoint(ids.select(VEHICLE_ID).distinct()))
 
 
 def reload_newest_extract(table: Table, extracts: DataFrame) -> None:
@@ -66,25 +62,24 @@ def commit_counted_copies(table: Table, rows: DataFrame, stored_rows: int) -> No
     accounted_for = table.read_folders([repaired], [COPIES]).agg(F.sum(COPIES.name)).collect()[0][0] or 0
     if accounted_for != stored_rows:
         raise RowCountMismatch(f"The repaired table stands for {accounted_for} of {stored_rows} rows")
-    table.commit([repaired])
+    table.commit([repaired], table.folders())
 
 
 def compact(table: Table, small_bytes: int = SMALL_FOLDER_BYTES, min_folders: int = 2) -> None:
     """Merge the small folders that frequent loads leave, and their ledgers, if there are `min_folders` of them.
 
-    Large folders stay as they are.
+    In a partitioned table, a small partition is rewritten if it has that many files. Large folders
+    and hash buckets stay as they are.
     """
-    data, ledger = table.version.data, table.version.ledger
-    if max(len(data), len(ledger)) < min_folders:
-        return
-    small = [folder for folder in data if table.folder.size_bytes(folder) < small_bytes]
-    if len(small) >= min_folders:
-        rows = table.read_folders(small, [FILE_ID])
-        data = [*(folder for folder in data if folder not in small), table.stage(rows.hint("rebalance"), rows.count())]
-    if len(ledger) >= min_folders:
-        ledger = [table.stage_ledger(read_ledger(table))]
-    if (data, ledger) != (table.version.data, table.version.ledger):
-        table.commit(data, ledger)
+    staged, replaced = [], _fragments(table, small_bytes, min_folders)
+    if replaced:
+        rows = table.read_folders(replaced, [FILE_ID])
+        staged.append(table.stage(rows.hint("rebalance"), rows.count()))
+    if len(ledger := ledger_folders(table)) >= min_folders:
+        staged.append(stage_ledger(table, read_ledger(table)))
+        replaced += ledger
+    if staged:
+        table.commit(staged, replaced)
 
 
 def store_by_model_year(vehicles: DataFrame, table_path: str) -> Table:
@@ -95,3 +90,17 @@ def store_by_model_year(vehicles: DataFrame, table_path: str) -> Table:
     table = Table.create(vehicles.sparkSession, table_path, partition_by=[YEAR])
     table.replace(vehicles, expected_rows=vehicles.count())
     return table
+
+
+def _fragments(table: Table, small_bytes: int, least: int) -> list[str]:
+    def small(folders: list[str]) -> list[str]:
+        return [folder for folder in folders if table.folder.size_bytes(folder) < small_bytes]
+
+    def pieces(folder: str) -> list[str]:
+        return [name for name in table.folder.children(folder) if name.startswith((LOAD_PREFIX, "part-"))]
+
+    if table.partition_by:
+        return small([partition for partition in table.folders() if len(pieces(partition)) >= least])
+    loads = pieces(".")
+    small_loads = small(loads) if len(loads) >= least else []
+    return small_loads if len(small_loads) >= least else []

@@ -47,8 +47,10 @@ def load_with_quarantine(raw: DataFrame, table: Table, quarantine: Table, batch_
 
     _check_same_records(raw, union_all([table.read_folders([good], [RECORD_ID]), quarantine.read_folders([bad])]))
     for target, folder in ((quarantine, bad), (table, good)):
-        if not target.has(mark):
-            target.commit([*target.version.data, folder], mark=mark)
+        if target.has(mark):
+            target.discard(folder)
+        else:
+            target.commit([folder], mark=mark)
 
 
 def record_destinations(table: Table, quarantine: Table) -> DataFrame:

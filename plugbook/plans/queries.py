@@ -6,15 +6,23 @@ are never changed.
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plugbook.history import reconciliation
 from plugbook.operators.conversion import convert_leniently, empty_fields_to_null
 from plugbook.plans import curation, incremental, ingest, load, maintenance, quarantine, reporting
+from plugbook.plans.star_schema import StarSchema
 from plugbook.sources.datasets import CHANGES, EXTRACTS, RAW_RECORDS, UPLOADS, VEHICLES
-from plugbook.sources.table import Table
+from plugbook.sources.table import Table, register
 from plugbook.workspace import scratch_path
 
+log = logging.getLogger(__name__)
+
+_CARS_PER_CITY = "SELECT :stage AS stage, city, count(*) AS num_electric_cars FROM IDENTIFIER(:table) GROUP BY city"
+
 
 def lenient_type_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the raw records to the table's types, keeping every record."""
@@ -27,15 +35,54 @@ def raw_records_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the stored registrations into a table without copying them, reopen it and read it."""
-    return Table(spark, _table_of_stored_vehicles(spark, data_dir).folder.path).read()
+    """Enter the stored registrations in the catalog where they lie, and scan them by their name."""
+    name = _unused_table_name()
+    register(spark, name, VEHICLES.path(data_dir))
+    return spark.table(name)
 
 
 def copied_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create an empty typed table and append the stored registrations to it."""
-    table = Table.create(spark, scratch_path(spark, "vehicles"))
+    """Create an empty typed table, append the stored registrations, and read it after a second create."""
+    return Table.create(spark, _table_of_stored_vehicles(spark, data_dir).folder.path).read()
+
+
+def sql_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take one table through two loads, a merge and a new session, and count by plain SQL after each.
+
+    The `stage` is loaded, appended, merged or reopened. If the raw records hold a number that is too
+    large, their load is logged as failed, adds nothing, and the job goes on.
+    """
+    name, location, counts_path = _unused_table_name(), scratch_path(spark, "vehicles"), scratch_path(spark, "counts")
+
+    def count(session: SparkSession, stage: str) -> None:
+        session.sql(_CARS_PER_CITY, {"stage": stage, "table": name}).write.parquet(counts_path, mode="append")
+
+    table = Table.create(spark, location, name=name)
     table.append(VEHICLES.read(spark, data_dir))
-    return table.read()
+    count(spark, "loaded")
+
+    try:
+        load.append_records(table, RAW_RECORDS.read(spark, data_dir))
+    except load.LoadError as error:
+        log.warning("The load of %s into %s failed. %s", RAW_RECORDS.name, name, error)
+    count(spark, "appended")
+
+    maintenance.merge_changes(table, CHANGES.read(spark, data_dir))
+    count(spark, "merged")
+
+    # The sessions of one application share its catalog, so that has to forget the table first. No file is touched.
+    spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": name})
+    new_session = spark.newSession()
+    Table.create(new_session, location, name=name)
+    count(new_session, "reopened")
+    return spark.read.parquet(counts_path)
+
+
+def star_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the extracts one by one into a fact table with two dimensions, and join those again."""
+    star = StarSchema(spark, scratch_path(spark, "star"))
+    star.load(EXTRACTS.read(spark, data_dir))
+    return star.read()
 
 
 def upload_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +178,13 @@ def year_partition_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _table_of_stored_vehicles(spark: SparkSession, data_dir: str) -> Table:
-    return Table.create(spark, scratch_path(spark, "vehicles"), adopt=VEHICLES.path(data_dir))
+    table = Table.create(spark, scratch_path(spark, "vehicles"))
+    table.append(VEHICLES.read(spark, data_dir))
+    return table
+
+
+def _unused_table_name() -> str:
+    return f"{VEHICLES.name}_{uuid.uuid4().hex}"
 
 
 def _published(report: reporting.Report, spark: SparkSession, data_dir: str) -> DataFrame:

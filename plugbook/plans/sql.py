@@ -57,6 +57,30 @@ SELECT {VEHICLE_COLUMNS} FROM electric_vehicles ANTI JOIN latest USING (dol_vehi
 UNION ALL SELECT {VEHICLE_COLUMNS} FROM registered
 """
 
+CITY_COUNTS_BY_STAGE = f"""
+WITH {LATEST_CHANGES},
+appended AS (
+    {STORED_VEHICLES}
+    UNION ALL SELECT {VEHICLE_COLUMNS} FROM ({CONVERTED_RECORDS}) QUALIFY NOT bool_or(overflow) OVER ()),
+merged AS (SELECT city FROM appended ANTI JOIN latest USING (dol_vehicle_id) UNION ALL SELECT city FROM registered)
+SELECT stage, city, count(*) AS num_electric_cars
+FROM (
+    SELECT 'loaded' AS stage, city FROM electric_vehicles UNION ALL SELECT 'appended', city FROM appended
+    UNION ALL SELECT 'merged', city FROM merged UNION ALL SELECT 'reopened', city FROM merged)
+GROUP BY ALL
+"""
+
+# The values of the dimensions' keys are open, so they are left out.
+FACTS_WITHOUT_KEYS = f"""
+SELECT extract_date, {VEHICLE_COLUMNS},
+    min(extract_date) OVER (PARTITION BY vin, model_year, make, model, electric_vehicle_type, cafv_eligibility,
+        electric_range, base_msrp) AS vehicle_since,
+    min(extract_date) OVER (PARTITION BY state, county, city, postal_code, legislative_district, vehicle_location,
+        electric_utility, census_tract) AS place_since,
+    count(*) AS num_rows
+FROM vehicle_extracts GROUP BY extract_date, {VEHICLE_COLUMNS}
+"""
+
 RELOADED_VEHICLES = f"""
 SELECT {VEHICLE_COLUMNS} FROM vehicle_extracts WHERE extract_date = (SELECT max(extract_date) FROM vehicle_extracts)
 UNION ALL {STORED_VEHICLES} WHERE NOT EXISTS (SELECT 1 FROM vehicle_extracts)

@@ -21,6 +21,8 @@ class Setting(NamedTuple):
 MAX_BROADCAST_BYTES = Setting("spark.plugbook.maxBroadcastBytes", 64 * 1024 * 1024)
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.plugbook.hotKeyRows", 100_000)
+# A table that is changed by key gets enough hash buckets for each to hold at most this much on average.
+BUCKET_BYTES = Setting("spark.plugbook.bucketBytes", 256 * 1024 * 1024)
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 

@@ -33,6 +33,14 @@ class Folder:
         statuses = self._fs.listStatus(self._child(name)) if self.exists(name) else []
         return sorted(status.getPath().getName() for status in statuses)
 
+    def partitions(self, name: str) -> list[str]:
+        """The innermost folders such as `year=2020/state=XA` below `name`, relative to it."""
+        found = []
+        for child in self.children(name):
+            if "=" in child:
+                found += [f"{child}/{inner}" for inner in self.partitions(f"{name}/{child}")] or [child]
+        return found
+
     def size_bytes(self, name: str) -> int:
         return self._fs.getContentSummary(self._child(name)).getLength()
 
@@ -52,7 +60,9 @@ class Folder:
         finally:
             stream.close()
         created = not self.exists(name) and self._fs.rename(draft, self._child(name))
-        if not created:
+        if created:
+            self._own_children.add(name)
+        else:
             self._fs.delete(draft, False)
         return created
 
@@ -70,12 +80,16 @@ class Folder:
         return name
 
     def discard(self, name: str, files: Collection[str] | None = None) -> None:
-        """Remove a folder that `new_child` of this object named, or only the given files in it."""
-        if name not in self._own_children:
+        """Remove what this object made or named, or only the given files in it and in its partitions."""
+        if not any(f"{name}/".startswith(f"{own}/") for own in self._own_children) or ".." in name.split("/"):
             raise ValueError(f"{self.resolve(name)} was not made by this run")
-        doomed = [name] if files is None else [f"{name}/{file}" for file in self.children(name) if file in files]
-        for target in doomed:
-            self._fs.delete(self._child(target), True)
+        if files is None:
+            self._fs.delete(self._child(name), True)
+            self._own_children.discard(name)
+            return
+        for folder in [f"{name}/{partition}" for partition in self.partitions(name)] or [name]:
+            for file in set(self.children(folder)).intersection(files):
+                self._fs.delete(self._child(f"{folder}/{file}"), False)
 
     def _child(self, name: str) -> JavaObject:
         return self._new_path(self.path, name)

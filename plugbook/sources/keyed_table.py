@@ -1,73 +1,112 @@
-"""A table with one row per key, for small updates to a large table."""
+"""Finding and changing the rows of a table by key, without touching most of it.
+
+Rows lie in one folder per hash bucket of their key. A lookup reads the buckets of its keys, and a
+change rewrites them, so every file always holds current rows and SQL needs no help to read them.
+Appends stay free of shuffles: their rows wait in their own folders until the next change deals them out.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructField
 
-from plugbook.operators.joins import join_on, lookup
-from plugbook.operators.ranking import first_per_group
+from plugbook.functions.text import decoded_uri
+from plugbook.operators.joins import lookup, union_all
+from plugbook.settings import BUCKET_BYTES
 from plugbook.sources.table import Mark, Table
-from plugbook.workspace import measure_stored
+from plugbook.workspace import Measured, checkpoint, measure_stored
 
-MAX_UPDATE_FOLDERS = 16
-MAX_UPDATE_SHARE = 0.25
-_WRITTEN_IN = StructField("_written_in", LongType())
+BUCKET = "bucket"
+# A table that outgrows its buckets is dealt out anew into the next of these numbers. The last one
+# bounds the folders that a change lists and renames.
+BUCKET_COUNTS = (8, 32, 128, 512, 2048, 8192, 32768)
 
 
 class KeyedTable:
-    """A `Table` whose first folder is its base, and whose later folders override it by key.
+    """A `table` seen by the columns `keys`. Null is a key like any other, and a key may have many rows.
 
-    Rewriting the table for every batch would cost its whole size each time. Instead a batch is
-    written beside the base, and merged into it once the updates reach a quarter of its size.
+    `extra` names columns that writers stored beside the rows, and that rewritten rows are to keep.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> None:
-        self.table = Table.create(spark, path, schema)
-        self.keys = list(keys)
+    def __init__(self, table: Table, keys: Sequence[str], extra: Sequence[StructField] = ()) -> None:
+        if BUCKET in table.schema.names:
+            raise ValueError(f"The table at {table.folder.path} has a column that is named like its {BUCKET} folders")
+        self.table, self.keys, self._extra = table, list(keys), extra
+        self._layout_prefix = f"by-{'-'.join(keys)}-"
 
     def read(self) -> DataFrame:
-        return self._merged(self.table.version.data)
+        return self.table.read()
 
     def rows_for(self, batch: DataFrame) -> DataFrame:
-        """The stored rows with the keys of `batch`, a checkpoint with one row per key.
-
-        Each folder is narrowed before they are merged, so a small batch shuffles none of the table.
-        """
-        wanted = measure_stored(batch.select(*self.keys))
-        return self._merged(self.table.version.data, lambda rows: lookup(rows, wanted, self.keys, "semi"))
+        """The stored rows with the keys of `batch`, a stored DataFrame with one row per key."""
+        wanted = self._keys_of(batch)
+        return lookup(self.table.read_folders(self._folders_for(wanted)), wanted, self.keys, "semi")
 
     def upsert(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Insert `rows`, at most one per key, in place of the stored rows with their keys."""
+        if not self.table.has(mark):
+            rows = checkpoint(rows.select(*self.table.schema.names))
+            self.replace_keys(rows, rows, mark)
+
+    def replace_keys(self, batch: DataFrame, rows: DataFrame, mark: Mark | None = None) -> None:
+        """In one step, delete all rows with the keys of `batch`, as in `rows_for`, and add `rows`."""
         table = self.table
+        table.check_columns(rows)
         if table.has(mark):
             return
-        update = rows.select(*table.schema.names, F.lit(table.version.number).cast("bigint").alias(_WRITTEN_IN.name))
-        staged = table.stage(update)
-        folders = self._compacted([*table.version.data, staged])
-        table.commit(folders, mark=mark)
-        if staged not in folders:
-            table.folder.discard(staged)
-
-    def _compacted(self, folders: list[str]) -> list[str]:
-        base, *updates = folders
-        size = self.table.folder.size_bytes
-        if sum(map(size, updates)) > MAX_UPDATE_SHARE * size(base):
-            return [self.table.stage(self._merged(folders))]
-        if len(updates) > MAX_UPDATE_FOLDERS:
-            return [base, self.table.stage(self._newest(self.table.read_folders(updates, [_WRITTEN_IN])))]
-        return folders
-
-    def _merged(self, folders: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        base = narrow(self.table.read_folders(folders[:1]))
-        if len(folders) <= 1:
-            return base
-        updates = narrow(self.table.read_folders(folders[1:], [_WRITTEN_IN]))
-        newest = (updates if len(folders) == 2 else self._newest(updates)).drop(_WRITTEN_IN.name)
-        return join_on(base, updates.select(*self.keys), self.keys, "anti").unionByName(newest)
-
-    def _newest(self, updates: DataFrame) -> DataFrame:
-        return first_per_group(updates, self.keys, [F.desc(_WRITTEN_IN.name)])
+        changed, count = self._keys_of(batch), self._needed_buckets()
+        has_outgrown = self._bucket_count() not in (None, count)
+        replaced = table.folders() if has_outgrown else self._folders_for(changed)
+        unchanged = lookup(table.read_folders(replaced, self._extra), changed, self.keys, "anti")
+        rows = union_all([unchanged, rows])
+        if table.partition_by:
+            staged = table.stage(rows)
+        else:
+            staged = table.stage_for(self._layout(count), rows.withColumn(BUCKET, self._bucket(count)), [BUCKET])
+        table.commit([staged], replaced, mark)
+
+    def _keys_of(self, batch: DataFrame) -> Measured:
+        # Equal numbers of different types have different hashes.
+        return measure_stored(batch.select(*(F.col(key).cast(self.table.schema[key].dataType) for key in self.keys)))
+
+    def _folders_for(self, wanted: Measured) -> list[str]:
+        """The folders that can hold one of the `wanted` keys."""
+        table, count = self.table, self._bucket_count()
+        if not wanted.rows:
+            return []
+        if table.partition_by:
+            return self._partitions_with(wanted)
+        if count is None:
+            return table.folders()
+        layout = self._layout(count)
+        touched = {f"{BUCKET}={number}" for (number,) in wanted.frame.select(self._bucket(count)).distinct().collect()}
+        buckets = [f"{layout}/{name}" for name in table.folder.children(layout) if name in touched]
+        return [*(folder for folder in table.folders() if folder != layout), *buckets]
+
+    def _partitions_with(self, wanted: Measured) -> list[str]:
+        """A partitioned table keeps its layout, so a scan of its keys has to tell where they are."""
+        table = self.table
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+        partition = decoded_uri(F.substring_index(folder, "/", -len(table.partition_by))).alias(BUCKET)
+        holding = lookup(table.scan(["."], table.schema).select(*self.keys, partition), wanted, self.keys, "semi")
+        return [name for (name,) in holding.select(BUCKET).distinct().collect()]
+
+    def _bucket_count(self) -> int | None:
+        """The number of buckets, which is part of their folder's name; None before the first change."""
+        layouts = (re.fullmatch(rf"{re.escape(self._layout_prefix)}([0-9]+)", name) for name in self.table.folders())
+        return next((int(layout[1]) for layout in layouts if layout), None)
+
+    def _needed_buckets(self) -> int:
+        size = sum(map(self.table.folder.size_bytes, self.table.folders()))
+        least = max(size / BUCKET_BYTES.get(self.table.spark), self._bucket_count() or 0)
+        return next((count for count in BUCKET_COUNTS if count >= least), BUCKET_COUNTS[-1])
+
+    def _layout(self, count: int) -> str:
+        return f"{self._layout_prefix}{count}"
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(count))

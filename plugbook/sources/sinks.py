@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plugbook.sources.folder import Folder, literal_path
+from plugbook.sources.folder import literal_path
+from plugbook.sources.publishing import replace_output
 
 YEAR = "model_year"
-# Beside a report, this folder holds its earlier runs and unfinished ones. Parquet readers skip such a name.
-OTHER_RUNS = "_runs"
 # Yearly reports are tiny, so their cost is creating one file per year. A few tasks share that.
 _YEAR_WRITERS = 8
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    """Write a report as Snappy Parquet. It takes the place of its earlier run only once it is complete."""
-    _publish(report.sparkSession, report.write, path)
+    """Write a report as Snappy Parquet. Its earlier run stays at `path` unless this one succeeds."""
+    replace_output(report.sparkSession, path, partial(report.write.parquet, compression="snappy"))
 
 
 def write_yearly_report(report: DataFrame, path: str, keep_other_years: bool = True) -> None:
@@ -30,19 +31,9 @@ def write_yearly_report(report: DataFrame, path: str, keep_other_years: bool = T
     if keep_other_years:
         writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", compression="snappy")
     else:
-        _publish(report.sparkSession, writer, path)
+        replace_output(report.sparkSession, path, partial(writer.parquet, compression="snappy"))
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A written report with its columns in order. The schema keeps an empty one readable."""
     return spark.read.schema(schema).parquet(literal_path(path)).select(*schema.names)
-
-
-def _publish(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
-    parent, name = Folder(spark, path).path.rsplit("/", 1)
-    folder = Folder(spark, f"{parent}/")
-    staged = folder.new_child(OTHER_RUNS)
-    writer.parquet(folder.resolve(staged), compression="snappy")
-    if folder.exists(name):
-        folder.rename(name, f"{staged}-before-{name}")
-    folder.rename(staged, name)

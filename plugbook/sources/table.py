@@ -1,78 +1,99 @@
-"""A Parquet table that changes all or nothing.
+"""A Parquet table in Spark's catalog, which plain SQL can name and which changes all or nothing.
 
-Spark's own writers leave a table empty when an overwrite fails, and half appended when the
-application dies while a job commits. So each write goes to a new folder, and only counts once a
-small version file lists it:
+It is an ordinary external table, and its rows are the visible files at its location:
 
-    <table>/data/<id>/part-*.parquet
-    <table>/_versions/0000000007.json
+    <location>/load-<id>/part-*.parquet        the rows of one append
+    <location>/by-<key>-64/bucket=7/...        rows that a `KeyedTable` has laid out by key
+    <location>/model_year=2021/...             in place of both, if the table is partitioned
+    <location>/_staged/<id>/                   a write that is unfinished or failed its check
+    <location>/_replaced/<id>/                 what a finished write took the place of
 
-A write that fails, fails its check or is interrupted is never listed, and so never seen. Earlier
-folders are not deleted, which keeps running readers safe.
+Rows are staged, checked and then renamed into sight, so a write that fails is never seen. Nothing
+that was once committed is deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from plugbook.functions.text import decoded_uri, is_one_of
 from plugbook.operators.joins import union_all
 from plugbook.schema import VEHICLES
-from plugbook.settings import compilable_stages
+from plugbook.settings import compilable_stages, few_listing_tasks
+from plugbook.sources import publishing
 from plugbook.sources.folder import Folder, existing_path, literal_path
 from plugbook.workspace import local_frame
 
-# Asked for as an extra column, this is the path of the Parquet file that holds a row.
-PART = StructField("_part", StringType())
-_MAX_VERSIONS = 10**9
+LOAD_PREFIX = "load-"
+# A catalog may live no longer than its application, so the name and columns are also kept with the rows.
+_DEFINITION = "_table.json"
+_STAGED, _REPLACED, _APPLIED, _MOVES = "_staged", "_replaced", "_applied", "_moves.json"
 
 
 class RowCountMismatch(RuntimeError):
     """Stored rows do not add up to their source."""
 
 
-class ConcurrentWrite(RuntimeError):
-    """Another writer changed the table first. Open it again and repeat the job."""
+class NameTaken(ValueError):
+    """The catalog has a table of that name at another location."""
 
 
 class Mark(NamedTuple):
-    """Names a batch of a writer. It is saved with the batch's rows, so that a replay can be skipped."""
+    """Names a batch of a writer. It is published with the batch's rows, so that a replay can be skipped."""
 
     writer: str
     batch: int = 0
 
-
-@dataclass(frozen=True)
-class Version:
-    number: int
-    schema: dict
-    partition_by: list[str]
-    data: list[str]
-    ledger: list[str] = field(default_factory=list)
-    marks: dict[str, int] = field(default_factory=dict)
-    # Files within the `data` folders whose rows were rewritten elsewhere.
-    replaced: list[str] = field(default_factory=list)
+    @property
+    def file(self) -> str:
+        return f"{_APPLIED}/{_fingerprint(self.writer)}/{self.batch}"
+
+
+def register(
+    spark: SparkSession, name: str, location: str, schema: StructType = VEHICLES, partition_by: Sequence[str] = ()
+) -> None:
+    """Let SQL call the Parquet files at `location` by `name`, which may include a database. No file is changed.
+
+    If the catalog has that table already, it is left alone and only its files are listed anew.
+    """
+    location = existing_path(spark, location).path
+    is_known = _is_registered(spark, name, location)
+    if not is_known:
+        columns = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in schema)
+        layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else "OPTIONS (recursiveFileLookup true)"
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet {layout} LOCATION :location",
+            {"name": name, "location": location},
+        )
+    if is_known or partition_by:
+        _refresh(spark, name, partition_by)
 
 
 class Table:
-    """A table at the version that was current when it was opened or last written through this object."""
+    """The table at `path`, entered in the catalog under `name`, by default the one it was created with.
+
+    This is how readers open a table. It raises UnfinishedWrite rather than show half of a write.
+    Writers use `create` or `recover`.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        missing = bisect_left(range(_MAX_VERSIONS), True, key=lambda n: not self.folder.exists(_version_file(n)))
-        if missing == 0:
+        if not self.folder.exists(_DEFINITION):
             raise FileNotFoundError(f"No table at {path}")
-        self.version = Version(**json.loads(self.folder.read_text(_version_file(missing - 1))))
-        self.schema = StructType.fromJson(self.version.schema)
+        publishing.require_settled(self.folder, _MOVES)
+        definition = json.loads(self.folder.read_text(_DEFINITION))
+        self.name: str = name or definition["name"] or _name_after(self.folder.path)
+        self.schema = StructType.fromJson(definition["schema"])
+        self.partition_by: list[str] = definition["partition_by"]
+        register(spark, self.name, self.folder.path, self.schema, self.partition_by)
 
     @classmethod
     def create(
@@ -81,125 +102,178 @@ class Table:
         path: str,
         schema: StructType = VEHICLES,
         partition_by: Sequence[str] = (),
-        adopt: str | None = None,
+        name: str | None = None,
     ) -> Table:
-        """Create the table if it is absent, and open it. An existing table is left alone.
+        """Create the table if it is absent, and open it for writing. An existing table is left alone.
 
-        `adopt` is a Parquet dataset that the new table starts with. It is neither copied nor changed.
+        Parquet files that lie at `path` already become its rows. Without a `name` it is called
+        after its folder, with a suffix that sets it apart from other folders of that name.
         """
-        data = [existing_path(spark, adopt).path] if adopt else []
         folder = Folder(spark, path)
-        if not folder.exists(_version_file(0)):
-            _publish(folder, Version(0, schema.jsonValue(), list(partition_by), data))
-        return cls(spark, path)
+        if not folder.exists(_DEFINITION):
+            if folder.exists("_versions"):
+                raise ValueError(f"{path} is a table with version files, whose folders also hold replaced rows")
+            # An unusable name or location is refused before anything is written.
+            _is_registered(spark, name or _name_after(folder.path), folder.path)
+            definition = {"name": name, "schema": schema.toNullable().jsonValue(), "partition_by": list(partition_by)}
+            folder.create_text(_DEFINITION, json.dumps(definition))
+        return cls.recover(spark, path, name)
+
+    @classmethod
+    def recover(cls, spark: SparkSession, path: str, name: str | None = None) -> Table:
+        """Open an existing table for writing, after undoing a write whose application died partway."""
+        publishing.recover(Folder(spark, path), _MOVES)
+        return cls(spark, path, name)
 
     def read(self, extra: Sequence[StructField] = ()) -> DataFrame:
         """The rows. `extra` adds columns that writers stored beside them, null where they did not."""
-        return self.read_folders(self.version.data, extra)
+        return self.read_folders(["."], extra) if extra else self.spark.table(self.name).select(*self.schema.names)
+
+    def folders(self) -> list[str]:
+        """The folders and loose files that hold the rows; of a partitioned table, its partitions."""
+        return self.folder.partitions(".") if self.partition_by else self._visible(".")
 
     def read_folders(self, folders: Sequence[str], extra: Sequence[StructField] = ()) -> DataFrame:
-        """The rows in some folders of the table, whether they are committed or only staged."""
+        """The rows in some folders of the table, committed or only staged. The others are not even listed."""
         schema = StructType([*self.schema, *(column for column in extra if column.name not in self.schema.names)])
-        if self.version.partition_by and folders:
-            return union_all([self._scan([folder], schema) for folder in folders]).select(*schema.names)
-        return self._scan(folders, schema)
+        if not (self.partition_by and folders):
+            return self.scan(folders, schema, recursiveFileLookup=True)
+        roots = {folder: folder if folder.startswith(_STAGED) else "." for folder in folders}
+        scans = [
+            self.scan([name for name in folders if roots[name] == root], schema, basePath=self.folder.resolve(root))
+            for root in set(roots.values())
+        ]
+        return union_all(scans).select(*schema.names)
+
+    def scan(self, folders: Sequence[str], schema: StructType, **options: str | bool) -> DataFrame:
+        """Any Parquet folders within the table's location."""
+        if not folders:
+            return local_frame(self.spark, [], schema)
+        paths = [literal_path(self.folder.resolve(name)) for name in folders]
+        with few_listing_tasks(self.spark):
+            return self.spark.read.schema(schema).options(**options).parquet(*paths)
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Add `rows`, unless the batch that `mark` names is already in the table."""
         if not self.has(mark):
-            self.commit([*self.version.data, self.stage(rows)], mark=mark)
+            self.commit([self.stage(rows)], mark=mark)
 
     def replace(self, rows: DataFrame, mark: Mark | None = None, expected_rows: int | None = None) -> None:
         """Swap the content for `rows`, which may be derived from the table itself."""
         if not self.has(mark):
-            self.commit([self.stage(rows, expected_rows)], mark=mark)
+            self.commit([self.stage(rows, expected_rows)], self.folders(), mark)
 
-    def replace_parts(self, parts: Collection[str], rows: DataFrame) -> None:
-        """Swap the content of some files, named as in the column `PART`, for `rows`."""
-        replaced = [part.removeprefix(f"{self.folder.path}/") for part in parts]
-        self.commit([*self.version.data, self.stage(rows)], replaced=replaced)
+    def replace_partitions(self, rows: DataFrame, expected_rows: int | None = None) -> None:
+        """Swap the partitions in which `rows` fall for those rows, and keep the others."""
+        if not self.partition_by:
+            raise ValueError(f"The table at {self.folder.path} has no partitions")
+        staged = self.stage(rows, expected_rows)
+        self.commit([staged], sorted(set(self.folders()) & set(self.folder.partitions(staged))))
 
     def has(self, mark: Mark | None) -> bool:
-        return mark is not None and self.version.marks.get(mark.writer, -1) >= mark.batch
+        return mark is not None and self.folder.exists(mark.file)
 
     def stage(self, rows: DataFrame, expected_rows: int | None = None) -> str:
         """Write `rows` to a new folder that readers do not see yet, and return its name."""
-        given = dict(rows.dtypes)
-        wrong = [column.name for column in self.schema if given.get(column.name) != column.dataType.simpleString()]
-        if wrong:
-            raise ValueError(f"Missing or mistyped columns for the table at {self.folder.path}: {wrong}")
-        partition_by = self.version.partition_by
+        self.check_columns(rows)
+        place = "" if self.partition_by else f"{LOAD_PREFIX}{uuid.uuid4().hex}"
+        folder = self.stage_for(place, rows, self.partition_by)
+        if expected_rows is not None:
+            self.check_count([folder], expected_rows)
+        return folder
+
+    def stage_for(self, place: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Stage `rows` that a commit will move to `place`. If that starts with `_`, they are not the table's."""
         if partition_by:
             # Gathers each partition's rows into few files, and splits a hot partition over tasks.
             rows = rows.hint("rebalance", *partition_by)
-        folder = self.folder.new_child("data")
+        folder = f"{self.folder.new_child(_STAGED)}/{place}".removesuffix("/")
         with compilable_stages(rows.sparkSession):
-            rows.write.parquet(self.folder.resolve(folder), partitionBy=partition_by, compression="snappy")
-        if expected_rows is not None:
-            self.check_count([folder], expected_rows)
+            rows.write.parquet(self.folder.resolve(folder), partitionBy=list(partition_by), compression="snappy")
         return folder
 
+    def fold_into(self, staged: str, other: str) -> None:
+        """Move the rows of one staged folder into another, so that they will appear together."""
+        for partition in self.folder.partitions(other) or ["."]:
+            for file in self._visible(f"{other}/{partition}"):
+                self.folder.rename(f"{other}/{partition}/{file}", f"{staged}/{partition}/{file}")
+        self.discard(other)
+
+    def check_columns(self, rows: DataFrame) -> None:
+        given = dict(rows.dtypes)
+        wrong = [column.name for column in self.schema if given.get(column.name) != column.dataType.simpleString()]
+        if wrong:
+            raise ValueError(f"Missing or mistyped columns for the table at {self.folder.path}: {wrong}")
+
     def check_count(self, folders: Sequence[str], expected_rows: int) -> None:
         stored_rows = self.read_folders(folders).count()
         if stored_rows != expected_rows:
             raise RowCountMismatch(f"Wrote {stored_rows} rows to {self.folder.path}, but expected {expected_rows}")
 
-    def stage_ledger(self, entries: DataFrame) -> str:
-        """Write bookkeeping rows, to be committed together with the data that they describe."""
-        folder = self.folder.new_child("ledger")
-        entries.write.parquet(self.folder.resolve(folder))
-        return folder
-
-    def read_ledger(self, schema: StructType, folders: Sequence[str] | None = None) -> DataFrame:
-        return self._scan(self.version.ledger if folders is None else folders, schema)
-
-    def commit(
-        self,
-        data: Sequence[str],
-        ledger: Sequence[str] | None = None,
-        mark: Mark | None = None,
-        replaced: Sequence[str] = (),
-    ) -> None:
-        """In one step, make `data` and, if given, `ledger` the table's folders, and note `mark`."""
-        version = replace(
-            self.version,
-            number=self.version.number + 1,
-            data=list(data),
-            ledger=self.version.ledger if ledger is None else list(ledger),
-            marks=self.version.marks | ({mark.writer: mark.batch} if mark else {}),
-            replaced=_within(data, [*self.version.replaced, *replaced]),
-        )
-        if not _publish(self.folder, version):
-            raise ConcurrentWrite(f"Version {version.number} of {self.folder.path} was written by someone else")
-        self.version = version
-
-    def unlisted_folders(self) -> list[str]:
-        """Folders of earlier versions, and of failed or still running writes, for a retention job."""
-        present = [f"{kind}/{name}" for kind in ("data", "ledger") for name in self.folder.children(kind)]
-        listed = {*self.version.data, *self.version.ledger}
-        return [self.folder.resolve(folder) for folder in present if folder not in listed]
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return local_frame(self.spark, [], schema)
-        paths = [literal_path(self.folder.resolve(name)) for name in folders]
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        replaced = _within(folders, self.version.replaced)
-        if replaced or PART in schema.fields:
-            # Spark applies a condition on the path to its list of files, so the others are not opened.
-            located = rows.withColumn(PART.name, decoded_uri(F.col("_metadata.file_path")))
-            rows = located.where(~is_one_of(PART.name, map(self.folder.resolve, replaced))).select(*schema.names)
-        return rows
-
-
-def _within(folders: Sequence[str], files: Sequence[str]) -> list[str]:
-    prefixes = tuple(f"{folder}/" for folder in folders)
-    return [file for file in files if f"{file}/".startswith(prefixes)]
+    def commit(self, staged: Sequence[str], replaced: Sequence[str] = (), mark: Mark | None = None) -> None:
+        """Show the `staged` folders in place of the `replaced` ones, and note `mark`: all of it, or nothing."""
+        staged, aside = list(staged), f"{_REPLACED}/{uuid.uuid4().hex}"
+        if mark:
+            staged.append(f"{self.folder.new_child(_STAGED)}/{mark.file}")
+            self.folder.create_text(staged[-1], mark.writer)
+        moves = [*((name, f"{aside}/{name}") for name in replaced), *self._moves_into_place(staged, set(replaced))]
+        # Bookkeeping goes first, so that the rows of an append are only seen once nothing can fail.
+        moves.sort(key=lambda move: not all(name.startswith("_") for name in move))
+        publishing.move_all(self.folder, moves, _MOVES)
+        _refresh(self.spark, self.name, self.partition_by)
+        self.discard(*staged)
+
+    def discard(self, *staged: str) -> None:
+        """Remove what is left of folders that this object staged."""
+        for folder in staged:
+            self.folder.discard("/".join(folder.split("/")[:2]))
+
+    def leftovers(self) -> list[str]:
+        """Folders of replaced rows, and of failed or still running writes, for a retention job."""
+        kinds = (_REPLACED, _STAGED)
+        return [self.folder.resolve(f"{kind}/{name}") for kind in kinds for name in self.folder.children(kind)]
+
+    def _visible(self, folder: str) -> list[str]:
+        return [name for name in self.folder.children(folder) if not name.startswith(("_", "."))]
+
+    def _moves_into_place(self, staged: Sequence[str], vacated: set[str]) -> Iterator[tuple[str, str]]:
+        """A folder moves whole, and only file by file into a partition that has other rows."""
+        filled = set()
+        for folder in staged:
+            for source in [f"{folder}/{partition}" for partition in self.folder.partitions(folder)] or [folder]:
+                place = "/".join(source.split("/")[2:]) or "."
+                if place in filled or (place not in vacated and self.folder.exists(place)):
+                    yield from ((f"{source}/{file}", f"{place}/{file}") for file in self._visible(source))
+                else:
+                    yield source, place
+                filled.add(place)
+
+
+def _is_registered(spark: SparkSession, name: str, location: str) -> bool:
+    """Whether the catalog has `name` at `location`. Raises ValueError if it could not be entered there."""
+    if literal_path(location) != location:
+        raise ValueError(f"Spark would take the table location {location} for a pattern")
+    if not spark.catalog.tableExists(name):
+        return False
+    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
+    known_location = {row.col_name: row.data_type for row in described}.get("Location")
+    if known_location != location:
+        raise NameTaken(f"{name} stands for {known_location or 'a view'}, not for {location}")
+    return True
+
+
+def _refresh(spark: SparkSession, name: str, partition_by: Sequence[str]) -> None:
+    with few_listing_tasks(spark):
+        if partition_by:
+            spark.sql("MSCK REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
+        else:
+            spark.catalog.refreshTable(name)
 
 
-def _version_file(number: int) -> str:
-    return f"_versions/{number:010d}.json"
+def _name_after(location: str) -> str:
+    stem = re.sub("[^a-z0-9]+", "_", location.rsplit("/", 1)[-1].lower())
+    return f"{stem[:64]}_{_fingerprint(location)[:12]}"
 
 
-def _publish(folder: Folder, version: Version) -> bool:
-    return folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
+def _fingerprint(text: str) -> str:
+    return sha256(text.encode()).hexdigest()

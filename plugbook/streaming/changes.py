@@ -39,7 +39,7 @@ class LatestChangeJob(StreamJob):
     def vehicles(self) -> KeyedTable:
         stored = [CHANGES[name] for name in (*self.kept_columns, "change_id", "changed_at")]
         schema = StructType([*stored, StructField("removed", BooleanType())])
-        return KeyedTable(self.spark, f"{self.folder}/vehicles", schema, [VEHICLE_ID])
+        return self.keyed_table("vehicles", schema, VEHICLE_ID)
 
     def stream(self, source: str) -> DataFrame:
         return self.read_parquet(source, CHANGES).select(*self.kept_columns, "change_type", *EFFECT_ORDER)
@@ -78,7 +78,7 @@ class CityCounts(LatestChangeJob):
     kept_columns = (VEHICLE_ID, "city")
 
     def report(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/report", CITY.schema, ["city"])
+        return self.keyed_table("report", CITY.schema, "city")
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
         vehicles, report = self.vehicles(), self.report()
@@ -104,8 +104,7 @@ class DailyChanges(StreamJob):
     """
 
     def counts(self) -> KeyedTable:
-        schema = StructType.fromDDL(DAILY_CHANGES)
-        return KeyedTable(self.spark, f"{self.folder}/counts", schema, ["change_day", "state"])
+        return self.keyed_table("counts", StructType.fromDDL(DAILY_CHANGES), "change_day", "state")
 
     def counted_ids(self) -> DayFolders:
         schema = StructType([ARCHIVE["change_id"], ARCHIVE[PUBLISHED_DAY]])

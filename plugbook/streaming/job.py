@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from plugbook.settings import session_defaults
 from plugbook.sources.folder import existing_path, literal_path
-from plugbook.sources.table import Mark
+from plugbook.sources.keyed_table import KeyedTable
+from plugbook.sources.table import Mark, Table
 
 # State is kept on disk rather than in the heap, unless the session has made its own choice.
 STATE_DEFAULTS = {
@@ -70,6 +71,10 @@ class StreamJob(ABC):
     def read_parquet(self, source: str, schema: StructType) -> DataFrame:
         return self.spark.readStream.options(**self.read_options).schema(schema).parquet(source)
 
+    def keyed_table(self, name: str, schema: StructType, *keys: str) -> KeyedTable:
+        """The job's table `name`, which is created if it is absent."""
+        return KeyedTable(Table.create(self.spark, f"{self.folder}/{name}", schema), keys)
+
     def _apply_marked(self, batch: DataFrame, batch_id: int) -> None:
         # Batch numbers belong to a checkpoint, and so does the query id.
         query_id = self.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)

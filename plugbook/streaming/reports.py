@@ -44,12 +44,12 @@ class TopVehicles(StreamJob):
 
 
 class PostalLeaders(StreamJob):
-    """The most popular vehicle of each postal code. A batch rewrites only the codes that it has."""
+    """The most popular vehicle of each postal code. A batch rewrites only the buckets of its codes."""
 
     output_mode = "update"
 
     def report(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/report", POSTAL.schema, ["postal_code"])
+        return self.keyed_table("report", POSTAL.schema, "postal_code")
 
     def stream(self, source: str) -> DataFrame:
         return standard.postal_vehicle_popularity(self.read_parquet(source, VEHICLES))

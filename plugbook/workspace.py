@@ -41,10 +41,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def written_table(frame: DataFrame, label: str) -> DataFrame:
+def written_table(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `frame` into the shared folder as Parquet, and read it from there."""
     path = scratch_path(frame.sparkSession, label)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

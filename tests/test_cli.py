@@ -29,6 +29,16 @@ def test_run_turns_csv_into_reports_and_tells_of_bad_files(spark, tmp_path):
     assert CITY.read(spark, f"{tmp_path}/out").collect() == [("Ostmere", 2)]
 
 
+def test_sql_names_the_loaded_table(spark, tmp_path):
+    table = ["--table", f"{tmp_path}/table"]
+    assert main(["create", *table]) == 0
+    assert main(["bulk-load", "--csv", land(tmp_path / "in", {"a.csv": csv_text([car()] * 2)}), *table]) == 0
+    statement = "SELECT City, COUNT(*) AS cars FROM electric_vehicles GROUP BY City"
+    assert main(["sql", statement, *table, "--output", f"{tmp_path}/out"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out").collect() == [("Ostmere", 2)]
+    assert main(["create", "--table", f"{tmp_path}/other"]) == 1
+
+
 def test_a_missing_input_fails_without_a_traceback(tmp_path, caplog):
     assert main(["ingest", "--csv", f"{tmp_path}/absent.csv", "--table", f"{tmp_path}/table"]) == 1
     assert "absent.csv" in caplog.text

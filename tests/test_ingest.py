@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from pathlib import Path
 from random import Random
 
 import pytest
 
 from plugbook.plans.ingest import bulk_append, ingest, ingest_first_deliveries, ingest_uploads
-from plugbook.plans.load import FILE_ID, LoadError, LoadRules, load_files, reconcile, require_ok
+from plugbook.plans.load import FILE_ID, LoadError, LoadRules, ledger_folders, load_files, reconcile, require_ok
 from plugbook.plans.maintenance import compact
 from plugbook.schema import HEADERS, UPLOADS
 from plugbook.sources.csv_files import Dialect
@@ -18,6 +19,7 @@ from plugbook.workspace import local_frame
 from tests import odd_data, plain_csv
 from tests.builders import START, as_tuples, car, csv_text, frame, land
 from tests.comparison import assert_same_rows
+from tests.faults import failing_rename
 
 CARS = [car(), car(city="Wick", electric_utility=None, base_msrp=41_000), car(census_tract="00000000001")]
 GOOD = csv_text(CARS)
@@ -98,6 +100,12 @@ def test_a_failed_file_leaves_the_table_as_it_was(spark, landing, table_path, co
     assert_same_rows(stored(spark.newSession(), table_path), as_tuples(earlier))
 
 
+def test_a_partitioned_table_takes_only_the_good_files_too(spark, landing, table_path):
+    Table.create(spark, table_path, partition_by=["city"])
+    ingest(spark, landing({"a.csv": GOOD, "b.csv": OVERFLOWING}), table_path)
+    assert_same_rows(stored(spark, table_path), as_tuples(CARS))
+
+
 def test_a_file_that_changes_between_two_passes_is_rejected(spark, landing, table_path):
     csv = Landing(spark, landing({"a.csv": GOOD + "\n\n"})).read()
     landing({"a.csv": GOOD + "x\n"})
@@ -190,7 +198,7 @@ def test_many_batches_give_the_same_ledger_from_one_pending_list(spark, tmp_path
     assert outcomes_by_name(ingest(spark, source, f"{tmp_path}/batched", files_per_batch=2)) == at_once
     assert (len(fetches), opened) == (1, [2, 2, 2])
     table = Table(spark, f"{tmp_path}/batched")
-    assert max(len(table.version.data), len(table.version.ledger)) < 3 and table.read().count() == 9
+    assert max(len(table.folders()), len(ledger_folders(table))) < 3 and table.read().count() == 9
 
 
 def test_reconcile_notices_rows_that_went_missing(spark, landing, table_path):
@@ -206,7 +214,7 @@ def test_compacting_keeps_rows_and_ledger(spark, landing, table_path):
     ingest(spark, source, table_path, files_per_batch=1)
     table = Table(spark, table_path)
     compact(table)
-    assert (len(table.version.data), len(table.version.ledger)) == (1, 1)
+    assert (len(table.folders()), len(ledger_folders(table))) == (1, 1)
     ingest(spark, source, table_path)
     assert [row[1:] for row in reconcile(Table(spark, table_path)).collect()] == [(3, 3, True)] * 2
 
@@ -241,19 +249,27 @@ class TestRestart:
     def test_a_stopped_run_resumes_and_a_finished_one_adds_nothing(self, spark, run, table_path):
         assert [row.status for row in run(files_per_batch=2, max_batches=1)].count("pending") == 2
         assert_same_rows(run(files_per_batch=2), self.FINAL)
-        finished = Table(spark, table_path).version
+        finished = set(Path(table_path).rglob("*"))
         assert_same_rows(run(), self.FINAL)
-        assert Table(spark, table_path).version == finished
+        assert set(Path(table_path).rglob("*")) == finished
         assert len(stored(spark, table_path)) == 6
 
+    def test_a_ledger_entry_without_its_rows_is_withdrawn(self, spark, run, table_path):
+        name = Table.create(spark, table_path).name
+        with failing_rename(1, dies=True):
+            run()
+        assert spark.newSession().table(name).count() == 0
+        assert_same_rows(run(), self.FINAL)
+        assert spark.table(name).count() == 6
+
     def test_rows_written_before_a_crash_are_never_visible(self, spark, run, table_path, monkeypatch):
-        def crash(*_):
+        def crash(*_, **__):
             raise ConnectionError("the application died just before its commit")
 
         with monkeypatch.context() as patch, pytest.raises(ConnectionError):
             patch.setattr(Table, "commit", crash)
             run()
-        assert Table(spark, table_path).unlisted_folders()
+        assert Table(spark, table_path).leftovers()
         assert stored(spark, table_path) == []
         assert_same_rows(run(), self.FINAL)
         assert len(stored(spark, table_path)) == 6

@@ -7,7 +7,7 @@ import pytest
 from plugbook.history.reconciliation import write_discrepancies
 from plugbook.plans import curation, incremental, maintenance, quarantine
 from plugbook.schema import CHANGES, EXTRACTS, RAW_RECORDS
-from plugbook.sources.table import PART, RowCountMismatch, Table
+from plugbook.sources.table import RowCountMismatch, Table
 from tests.builders import START, as_tuples, car, change, frame
 from tests.comparison import assert_same_rows
 
@@ -42,20 +42,22 @@ def test_merge_inserts_replaces_and_deletes_and_can_be_repeated(spark, table):
         assert_same_rows(content(table), as_tuples(merged))
 
 
-@pytest.mark.parametrize("partition_by", [[], ["city"]], ids=["plain", "partitioned"])
-def test_a_small_merge_rewrites_only_the_files_with_its_ids(spark, tmp_path, partition_by):
+@pytest.mark.parametrize(("partition_by", "files"), [([], 8), (["city"], 4)], ids=["buckets", "partitions"])
+def test_a_small_merge_rewrites_only_the_files_with_its_ids(spark, tmp_path, partition_by, files):
     cars = [car(dol_vehicle_id=number, city=f"City {number % 4}/50%+") for number in range(40)]
     table = Table.create(spark, str(tmp_path / "the table"), partition_by=partition_by)
     table.append(frame(spark, cars).repartition(4))
-    before = set(table.read([PART]).select(PART.name).collect())
+    maintenance.merge_changes(table, frame(spark, [change(0, 99, day=1, change_type="remove")], CHANGES))
+    before = set(table.read().inputFiles())
 
     maintenance.merge_changes(table, frame(spark, [change(1, 7, day=1, city="Moved")], CHANGES))
-    assert len(before) == 4 and len(before - set(table.read([PART]).select(PART.name).collect())) == 1
+    assert len(before) == files and len(before - set(table.read().inputFiles())) == 1
     merged = as_tuples([*cars[:7], car(dol_vehicle_id=7, city="Moved"), *cars[8:]])
     assert_same_rows(content(table), merged)
     maintenance.compact(table)
     assert_same_rows(content(table), merged)
-    assert table.version.replaced == []
+    found = maintenance.find_vehicles(table, frame(spark, [cars[7], cars[7], car(dol_vehicle_id=99)]))
+    assert [row.city for row in found.collect()] == ["Moved"]
 
 
 def test_the_curated_table_accounts_for_rows_and_repairs(spark, tmp_path):
@@ -102,9 +104,9 @@ def test_compacting_merges_only_small_folders(spark, table):
     many = [car(dol_vehicle_id=number, vin=str(hash((number, 1)))) for number in range(9000)]
     for rows in (many, STORED):
         table.append(frame(spark, rows))
-    large = table.version.data[1]
+    large = max(table.folders(), key=table.folder.size_bytes)
     maintenance.compact(table, small_bytes=table.folder.size_bytes(large))
-    assert table.version.data[:-1] == [large]
+    assert large in table.folders() and len(table.folders()) == 2
     assert_same_rows(content(table), as_tuples(STORED * 2 + many))
 
 
@@ -131,12 +133,11 @@ def test_one_model_year_is_read_without_the_others(spark, tmp_path):
         table = maintenance.store_by_model_year(frame(spark, cars), str(tmp_path))
     assert_same_rows(content(table), as_tuples(cars))
 
-    (folder,) = table.version.data
-    years = {path.name: path for path in (tmp_path / folder).iterdir() if path.is_dir()}
+    years = {path.name: path for path in tmp_path.glob("[!_.]*")}
     assert sorted(years) == ["model_year=0", "model_year=2020", "model_year=__HIVE_DEFAULT_PARTITION__"]
     for part in years["model_year=0"].glob("*.parquet"):
         part.write_text("made up for the test: not Parquet")
-    assert len(table.read().where("model_year = 2020").collect()) == 2
+    assert len(spark.sql(f"SELECT * FROM {table.name} WHERE model_year = 2020").collect()) == 2
 
 
 def test_a_batch_is_counted_once(spark, tmp_path):

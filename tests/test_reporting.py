@@ -12,6 +12,7 @@ from plugbook.reports import standard
 from plugbook.schema import EXTRACTS
 from tests.builders import car, csv_text, frame, land
 from tests.comparison import assert_same_rows
+from tests.faults import failing_rename
 
 CARS = [
     car(),
@@ -92,6 +93,29 @@ def test_a_failed_rerun_leaves_the_earlier_reports_readable(spark, tmp_path, kee
     assert_same_rows(reporting.read_reports(spark, str(tmp_path)).collect(), STACKED)
 
 
+@pytest.mark.parametrize("report", [reporting.CITY, reporting.YEARLY], ids=lambda report: report.name)
+def test_a_failure_between_the_renames_leaves_the_earlier_report(spark, tmp_path, report):
+    def publish(cars: list[dict]) -> None:
+        reporting.publish_report(report, frame(spark, cars), str(tmp_path), keep_other_years=False)
+
+    publish(CARS)
+    earlier = report.read(spark, str(tmp_path)).collect()
+    for number in range(2):
+        with failing_rename(number):
+            publish([car()])
+        assert_same_rows(report.read(spark, str(tmp_path)).collect(), earlier)
+
+
+def test_the_next_run_puts_back_a_report_whose_writer_died_even_if_it_fails(spark, tmp_path):
+    publish = partial(reporting.publish_report, reporting.CITY, output_dir=str(tmp_path))
+    publish(frame(spark, CARS))
+    with failing_rename(1, dies=True):
+        publish(frame(spark, [car()]))
+    with pytest.raises(Exception, match="made-up failure"):
+        publish(frame(spark, CARS).repartition(2).where("raise_error('made-up failure ' || rand()) IS NULL"))
+    assert reporting.CITY.read(spark, str(tmp_path)).count() == 3
+
+
 @pytest.mark.parametrize("query", [queries.report_job, queries.report_summary])
 def test_previews_are_shown_without_any_logging_set_up(spark, sample_dir, capsys, monkeypatch, query):
     monkeypatch.setattr(reporting.log, "propagate", False)

@@ -73,6 +73,7 @@ STATEMENTS = {
     plans.reconciled_uploads: plans_sql.RECONCILED_UPLOADS,
     plans.quarantine_load_job: plans_sql.RECORD_DESTINATIONS,
     plans.registration_upsert_job: plans_sql.MERGED_VEHICLES,
+    plans.sql_table_job: plans_sql.CITY_COUNTS_BY_STAGE,
     plans.table_reload_job: plans_sql.RELOADED_VEHICLES,
     plans.table_deduplication: plans_sql.DISTINCT_VEHICLES,
     plans.curated_table_job: plans_sql.CURATED_VEHICLES,

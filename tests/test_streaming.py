@@ -19,6 +19,7 @@ from plugbook.reports.sql import TOP_3_VEHICLES, TOP_VEHICLE_BY_POSTAL_CODE
 from plugbook.schema import CHANGES, COLUMNS, VEHICLES
 from plugbook.sources.day_folders import DayFolders
 from plugbook.sources.keyed_table import KeyedTable
+from plugbook.sources.table import Mark
 from plugbook.streaming.changes import CityCounts, CurrentRegistrations, DailyChanges, FeedArchive
 from plugbook.streaming.ingest import CsvIngest
 from plugbook.streaming.reports import PostalLeaders, TopVehicles, YearlyCounts
@@ -234,7 +235,8 @@ def test_a_running_job_takes_files_one_batch_at_a_time(spark, tmp_path):
     finally:
         query.stop()
     assert_same_rows(job.result().collect(), [("Wick", 1)])
-    assert job.vehicles().table.version.number == 2
+    applied = [job.vehicles().table.has(Mark(f"stream {query.id}", batch)) for batch in range(3)]
+    assert applied == [True, True, False]
 
 
 @pytest.mark.parametrize("job_type", [CsvIngest, FeedArchive, CityCounts, DailyChanges, PostalLeaders, YearlyCounts])

@@ -1,32 +1,39 @@
 from __future__ import annotations
 
+import subprocess
+import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plugbook.schema import VEHICLES
-from plugbook.sources import keyed_table
+from plugbook.plans.load import LoadError, append_records
+from plugbook.schema import RAW_RECORDS, VEHICLES
 from plugbook.sources.folder import Folder
-from plugbook.sources.keyed_table import KeyedTable
-from plugbook.sources.table import ConcurrentWrite, Mark, RowCountMismatch, Table
+from plugbook.sources.publishing import UnfinishedWrite
+from plugbook.sources.table import Mark, NameTaken, RowCountMismatch, Table, register
 from plugbook.workspace import local_frame, scratch_path, shared_folder
 from tests.builders import as_tuples, car, frame
 from tests.comparison import assert_same_rows
+from tests.faults import failing_rename
 
 CARS = [car(), car(city="Wick")]
 
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    table = Table.create(spark, str(tmp_path / "table"))
+    table = Table.create(spark, str(tmp_path / "the office's 50%+ table"))
     table.append(frame(spark, CARS))
     return table
 
 
 def reopened(table: Table) -> list:
-    return Table(table.spark.newSession(), table.folder.path).read().collect()
+    """The rows that plain SQL sees, which must be the same in the writer's session and in a new one."""
+    rows = table.spark.sql(f"SELECT * FROM {table.name}").collect()
+    assert_same_rows(Table(table.spark.newSession(), table.folder.path).read().collect(), rows)
+    return rows
 
 
 def test_a_new_table_is_empty_and_typed(spark, tmp_path):
@@ -34,6 +41,38 @@ def test_a_new_table_is_empty_and_typed(spark, tmp_path):
     assert (rows.schema, rows.count()) == (VEHICLES, 0)
 
 
+def test_it_is_an_external_parquet_table_of_the_catalog(spark, table):
+    described = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {table.name}").collect()}
+    assert (described["Type"], described["Provider"]) == ("EXTERNAL", "parquet")
+    assert spark.table(table.name).schema == VEHICLES
+    spark.sql(f"DROP TABLE {table.name}")
+    assert_same_rows(reopened(Table.create(spark, table.folder.path)), as_tuples(CARS))
+
+
+def test_another_application_finds_the_rows_by_name(table):
+    script = (
+        "import sys; from pyspark.sql import SparkSession; from plugbook.sources.table import Table;"
+        "spark = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false').getOrCreate();"
+        "Table.create(spark, sys.argv[1], name='electric_vehicles');"
+        "print(sorted(row.city for row in spark.sql('SELECT city FROM electric_vehicles').collect()))"
+    )
+    command = [sys.executable, "-c", script, table.folder.path]
+    assert "['Ostmere', 'Wick']" in subprocess.check_output(command, cwd=Path(__file__).parents[1], text=True)
+
+
+def test_a_name_is_remembered_and_stands_for_one_location(spark, tmp_path):
+    Table.create(spark, f"{tmp_path}/first", name="taken_name")
+    assert Table(spark, f"{tmp_path}/first").name == "taken_name"
+    with pytest.raises(NameTaken, match="first"):
+        Table.create(spark, f"{tmp_path}/second", name="taken_name")
+    assert Table.create(spark, f"{tmp_path}/second").name != "taken_name"
+
+
+def test_a_location_that_looks_like_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        Table.create(spark, f"{tmp_path}/table[1]")
+
+
 def test_create_leaves_an_existing_table_alone(spark, table):
     again = Table.create(spark, table.folder.path, StructType.fromDDL("other int"))
     assert_same_rows(again.read().collect(), as_tuples(CARS))
@@ -68,18 +107,62 @@ def test_a_replacement_with_the_wrong_count_changes_nothing(table):
     assert_same_rows(reopened(table), as_tuples(CARS))
 
 
-def test_a_running_reader_keeps_its_version(table):
-    earlier = table.read()
+@pytest.mark.parametrize(("write", "number"), [(Table.append, 1), (Table.replace, 1), (Table.replace, 2)])
+def test_a_failed_rename_changes_nothing(spark, table, write, number):
+    with failing_rename(number):
+        write(table, frame(spark, [car(city="New")]), Mark("feed"))
+    assert_same_rows(reopened(table), as_tuples(CARS))
+    assert not table.has(Mark("feed"))
+
+
+def test_the_next_writer_undoes_a_write_that_died_between_its_renames(spark, table):
+    with failing_rename(1, dies=True):
+        table.replace(frame(spark, [car(city="New")]))
+    for use in (lambda: Table(spark, table.folder.path), lambda: table.append(frame(spark, CARS))):
+        with pytest.raises(UnfinishedWrite):
+            use()
+    assert_same_rows(reopened(Table.recover(spark, table.folder.path)), as_tuples(CARS))
+
+
+def test_a_write_that_died_after_its_last_rename_stays(spark, table, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "discard", lambda *_: 1 / 0)
+        table.append(frame(spark, CARS), Mark("feed"))
+    recovered = Table.create(spark, table.folder.path)
+    assert recovered.has(Mark("feed")) and len(reopened(recovered)) == 4
+
+
+def test_replaced_rows_are_set_aside_and_not_deleted(spark, table):
     table.replace(table.read().where("city = 'Wick'"))
-    assert (earlier.count(), len(reopened(table)), len(table.unlisted_folders())) == (2, 1, 1)
+    (aside,) = table.leftovers()
+    assert (spark.read.parquet(aside, recursiveFileLookup=True).count(), len(reopened(table))) == (2, 1)
 
 
-def test_of_two_writers_the_second_fails(spark, table):
-    rival = Table(spark, table.folder.path)
+def test_an_object_that_was_opened_earlier_loses_no_later_rows(spark, table):
+    earlier = Table(spark, table.folder.path)
     table.append(frame(spark, CARS))
-    with pytest.raises(ConcurrentWrite):
-        rival.replace(frame(spark, []))
-    assert len(reopened(table)) == 4
+    earlier.append(frame(spark, CARS))
+    assert len(reopened(table)) == 6
+
+
+def test_raw_records_are_one_load_that_names_its_error(spark, table):
+    good, bad = {"city": "", "model_year": " 2_021", "base_msrp": "n/a"}, {"electric_range": "2147483648"}
+    with pytest.raises(LoadError, match="electric_range is out of range: 2147483648"):
+        append_records(table, frame(spark, [good, bad], RAW_RECORDS))
+    assert (len(reopened(table)), table.leftovers()) == (2, [])
+    append_records(table, frame(spark, [good], RAW_RECORDS))
+    assert_same_rows(reopened(table), as_tuples([*CARS, {"model_year": 2021}]))
+
+
+def test_partitions_are_added_replaced_and_dropped_in_the_catalog(spark, tmp_path):
+    table = Table.create(spark, str(tmp_path), partition_by=["model_year"])
+    for _ in range(2):
+        table.append(frame(spark, [car(model_year=year) for year in (2020, 2021, None)]))
+    table.replace_partitions(frame(spark, [car(model_year=year) for year in (2021, 2022)]))
+    counts = spark.sql(f"SELECT model_year, count(*) FROM {table.name} GROUP BY 1").collect()
+    assert_same_rows(counts, [(2020, 2), (2021, 1), (2022, 1), (None, 2)])
+    table.replace(frame(spark, [car(model_year=1999)]))
+    assert spark.sql(f"SHOW PARTITIONS {table.name}").collect() == [("model_year=1999",)]
 
 
 def test_a_marked_batch_is_applied_once(spark, table):
@@ -88,42 +171,21 @@ def test_a_marked_batch_is_applied_once(spark, table):
     assert len(reopened(table)) == 2 + 3
 
 
-def test_an_adopted_dataset_is_never_changed(spark, tmp_path):
-    dataset = str(tmp_path / "dataset")
-    frame(spark, CARS).write.parquet(dataset)
-    table = Table.create(spark, str(tmp_path / "table"), adopt=dataset)
-    assert table.read().count() == 2
-    table.replace(frame(spark, []))
-    assert (table.read().count(), spark.read.parquet(dataset).count()) == (0, 2)
+def test_a_registered_dataset_is_never_changed(spark, tmp_path):
+    dataset = tmp_path / "dataset"
+    frame(spark, CARS).write.parquet(str(dataset))
+    files = set(dataset.iterdir())
+    register(spark, "registered_in_place", str(dataset))
+    assert (spark.table("registered_in_place").count(), set(dataset.iterdir())) == (2, files)
+    assert_same_rows(reopened(Table.create(spark, str(dataset))), as_tuples(CARS))
 
 
 def test_only_folders_of_this_run_can_be_discarded(spark, table):
     with pytest.raises(ValueError):
-        Folder(spark, table.folder.path).discard(table.version.data[0])
+        Folder(spark, table.folder.path).discard(table.folders()[0])
     assert len(reopened(table)) == 2
 
 
-def test_keyed_updates_are_written_beside_the_base_until_they_are_many(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_UPDATE_FOLDERS", 2)
-    keyed = KeyedTable(spark, str(tmp_path), StructType.fromDDL("key bigint, value string"), ["key"])
-    expected = {}
-
-    def upsert(keys, value: str) -> list[str]:
-        rows = {key: f"{value} {hash((key or 0, 1))}" for key in keys}
-        keyed.upsert(local_frame(spark, rows.items(), "key bigint, value string").coalesce(1))
-        expected.update(rows)
-        assert_same_rows(keyed.read().collect(), expected.items())
-        some = keyed.rows_for(local_frame(spark, [(None,), (1,), (4999,), (-1,)], "key bigint")).collect()
-        assert_same_rows(some, [(key, expected[key]) for key in (None, 1, 4999)])
-        return keyed.table.version.data
-
-    (base,) = upsert([None, *range(5000)], "base")
-    for number in range(4):
-        folders = upsert([None, number, number + 1, 9000 + number], f"update {number}")
-        assert folders[0] == base and 2 <= len(folders) <= 3
-    assert len(upsert(range(2000, 7000), "large")) == 1
-
-
 def test_scratch_paths_are_new_and_in_the_shared_folder(spark):
     first, second = scratch_path(spark, "x"), scratch_path(spark, "x")
     assert first != second and first.startswith(shared_folder(spark))
