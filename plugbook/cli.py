@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plugbook import schema
 from plugbook.catalog import QUERIES, STREAM_JOBS
-from plugbook.plans import ingest, maintenance, reporting
+from plugbook.plans import bulk, ingest, maintenance, reporting
 from plugbook.plans.load import LoadError, LoadRules, reconcile, require_ok
 from plugbook.settings import APPLICATION_SETTINGS
+from plugbook.sources.csv_export import export_vehicles
 from plugbook.sources.csv_files import Dialect
 from plugbook.sources.datasets import VEHICLES
 from plugbook.sources.publishing import UnfinishedWrite
@@ -34,6 +35,9 @@ OPTIONS = {
     "--source": {"required": True, "help": "the folder in which files arrive"},
     "--folder": {"required": True, "help": "the folder for the job's checkpoint and output"},
     "--separator": {"default": ",", "help": "the character between fields"},
+    "--cut-at-cr": {"action": "store_true", "help": "split large files whose lines end in a lone CR over tasks"},
+    "--batch-name": {"help": "skip the load if one of this name is in the table already"},
+    "--file": {"required": True, "help": "the CSV file to write"},
     "--count-records": {"action": "store_true", "help": "let empty lines and quoted line breaks pass the check"},
     "--stop-on-error": {"action": "store_true", "help": "write no report unless every file is in order"},
     "--strict": {"action": "store_true", "help": "bind fields by position, and reject a file for any bad record"},
@@ -53,7 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("plugbook").config(map=APPLICATION_SETTINGS).getOrCreate()
     try:
         options.command(spark, options)
-    except (FileNotFoundError, LoadError, NameTaken, RowCountMismatch, UnfinishedWrite) as error:
+    except (FileNotFoundError, LoadError, NameTaken, RowCountMismatch, UnfinishedWrite, UnicodeError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -66,7 +70,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         options.csv,
         options.table,
         options.output,
-        Dialect(options.separator),
+        _dialect(options),
         count_records=options.count_records,
         stop_on_error=options.stop_on_error,
     )
@@ -87,12 +91,17 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the CSV files that the table does not hold yet, each all or nothing."""
     rules = LoadRules(strict=options.strict, count_records=options.count_records)
-    require_ok(ingest.ingest(spark, options.csv, options.table, rules, Dialect(options.separator)))
+    require_ok(ingest.ingest(spark, options.csv, options.table, rules, _dialect(options)))
 
 
 def _bulk_load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append well-formed CSV by column position, as fast as Spark can read it."""
-    ingest.bulk_append(spark, options.csv, options.table, Dialect(options.separator))
+    bulk.bulk_append(spark, options.csv, options.table, _dialect(options), options.batch_name)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the table as one CSV file."""
+    export_vehicles(Table(spark, options.table).read(), options.file, Dialect(options.separator))
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -144,6 +153,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         job.result().show(SHOWN_ROWS, truncate=False)
 
 
+def _dialect(options: argparse.Namespace) -> Dialect:
+    return Dialect(options.separator, cut_at_cr=options.cut_at_cr)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -169,10 +182,11 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(option, **OPTIONS[option])
         return sub
 
-    add("run", _run, "--csv --table --output --separator --count-records --stop-on-error")
+    add("run", _run, "--csv --table --output --separator --cut-at-cr --count-records --stop-on-error")
     add("create", _create, "--table --name")
-    add("ingest", _ingest, "--csv --table --separator --count-records --strict")
-    add("bulk-load", _bulk_load, "--csv --table --separator")
+    add("ingest", _ingest, "--csv --table --separator --cut-at-cr --count-records --strict")
+    add("bulk-load", _bulk_load, "--csv --table --separator --cut-at-cr --batch-name")
+    add("export", _export, "--table --file --separator")
     add("check", _check, "--table")
     add("report", _report, "--table --output --drop-other-years")
     add("merge", _merge, "--table --changes")

@@ -1,4 +1,7 @@
-"""The fields of a CSV record.
+"""The quoting and the fields of CSV records.
+
+A quote opens quoting only as the first character of a field. Within it, two quotes stand for one
+and a single one ends it. Anywhere else a quote is text, as in `19" rims`.
 
 `from_csv` needs one fixed width for all rows and cannot tell an empty field from a missing one.
 Deliveries each have their own header, so records are split into arrays instead.
@@ -14,30 +17,41 @@ from pyspark.sql import functions as F
 from plugbook.functions.text import occurrences
 
 QUOTE = '"'
-# A non-empty record: anything up to a line end that stands outside quotes.
-RECORD = r'(?:[^"\r\n]++|"[^"]*+"?)++'
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 
 def has_odd_quotes(line: Column) -> Column:
-    """Whether `line` opens or closes a quoted value that holds a line break."""
     return occurrences(line, QUOTE) % 2 == 1
 
 
-def is_well_quoted(record: Column, separator: str = ",") -> Column:
-    """Whether every quote in `record` encloses a whole field or is doubled within one."""
+def ends_in_quotes(line: Column, separator: str = ",", starts_in_quotes: bool = False) -> Column:
+    """Whether a quoted value is open at the end of `line`, given whether one is at its start."""
+    settled = rf'(?:[^"]++|(?<=[^{_escape(separator)}])"|"{_QUOTED_TEXT}")*+'
+    pattern = rf'\A{_QUOTED_TEXT}(?:\z|"{settled}")' if starts_in_quotes else rf'\A{settled}"'
+    return F.when(line.contains(QUOTE), line.rlike(pattern)).otherwise(starts_in_quotes)
+
+
+def quotes_whole_fields(line: Column, separator: str = ",") -> Column:
+    """Whether every field of `line` that opens quoting also ends with its closing quote."""
     escaped = _escape(separator)
-    field = rf'(?:"(?:[^"]++|"")*+"|[^"{escaped}]*+)'
-    return record.rlike(rf"\A{field}(?:{escaped}{field})*+\z")
+    pattern = rf'\A(?:[^"]++|(?<=[^{escaped}])"|"{_QUOTED_TEXT}"(?![^{escaped}]))*+\z'
+    return ~line.contains(QUOTE) | line.rlike(pattern)
+
+
+def split_records(text: Column, separator: str = ",") -> Column:
+    """The non-empty records of a whole file. They end at the line ends that stand outside quotes."""
+    record = rf'(?:[^"\r\n]++|(?<=[^{_escape(separator)}\r\n])"|"{_QUOTED_TEXT}"?)++'
+    return F.regexp_extract_all(text, F.lit(record), 0)
 
 
 def field_values(record: Column, separator: str = ",") -> Column:
     """The unquoted fields of a data record. An empty field, quoted or not, is null."""
-    return F.transform(_split(record, separator), lambda field: F.when(field != "", _unescape(field)))
+    return F.transform(_split(record, separator), lambda field: F.when(field != "", _unquote(field)))
 
 
 def header_names(record: Column, separator: str = ",") -> Column:
     """The unquoted names in a header record. An empty name is the empty string."""
-    return F.transform(_split(record, separator), _unescape)
+    return F.transform(_split(record, separator), _unquote)
 
 
 def header_positions(names: Column, wanted: Sequence[str]) -> Column:
@@ -46,10 +60,24 @@ def header_positions(names: Column, wanted: Sequence[str]) -> Column:
     return F.transform(from_end, lambda distance: F.when(distance > 0, F.size(names) - distance).cast("int"))
 
 
+def format_record(values: Sequence[Column], separator: str = ",") -> Column:
+    """`values` as one record. Null is an empty field, and a field is only quoted where it must be."""
+    needs_quotes = rf'\A"|[{_escape(separator)}\r\n]'
+
+    def field(text: Column) -> Column:
+        quoted = F.concat(F.lit(QUOTE), F.replace(text, F.lit(QUOTE), F.lit(QUOTE * 2)), F.lit(QUOTE))
+        return F.when(text.rlike(needs_quotes), quoted).otherwise(F.coalesce(text, F.lit("")))
+
+    record = F.concat_ws(separator, *(field(value.cast("string")) for value in values))
+    # A lone empty field would be an empty line, which is no record.
+    return F.when(record == "", QUOTE * 2).otherwise(record) if len(values) == 1 else record
+
+
 def _split(record: Column, separator: str) -> Column:
-    """The fields without their enclosing quotes. Most records have none, and skip the pattern."""
+    """The fields, still in their quotes if they hold further ones. Most records have none, and skip the pattern."""
     escaped = _escape(separator)
-    field = rf'"?((?<=")(?:[^"]++|"")*+|[^{escaped}]*+)"?{escaped}'
+    simply_quoted, as_written = rf'"(?=[^"]*+"{escaped})', rf'(?:"{_QUOTED_TEXT}")?+[^{escaped}]*+'
+    field = rf'(?:{simply_quoted})?+((?<=")[^"]*+|{as_written})"?{escaped}'
     quoted = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(field), 1)
     return F.when(record.contains(QUOTE), quoted).otherwise(F.split(record, escaped))
 
@@ -60,5 +88,7 @@ def _escape(separator: str) -> str:
     return "\\" + separator
 
 
-def _unescape(field: Column) -> Column:
-    return F.replace(field, F.lit(QUOTE * 2), F.lit(QUOTE))
+def _unquote(field: Column) -> Column:
+    """Drops the opening quote, one of each pair and the closing one. What follows that stays as it is."""
+    unquoted = F.regexp_replace(field, r'(?s)\A"([^"]*+)|"("[^"]*+|.*)', "$1$2")
+    return F.when(field.startswith(QUOTE), unquoted).otherwise(field)

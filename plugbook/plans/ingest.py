@@ -8,23 +8,20 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugbook.functions.csv import QUOTE, has_odd_quotes
-from plugbook.functions.text import is_one_of
 from plugbook.operators.ranking import first_per_group
 from plugbook.plans.load import (
     LEDGER,
     MAX_FILES_NAMED,
     MISMATCH,
     OK,
-    LoadError,
     LoadRules,
     ledger_folders,
     load_files,
     read_ledger,
+    require_readable,
 )
 from plugbook.plans.maintenance import MAX_SMALL_FOLDERS, compact
-from plugbook.sources.csv_files import Dialect, columns_by_name, reading_fault
-from plugbook.sources.folder import existing_path, literal_path
+from plugbook.sources.csv_files import Dialect, columns_by_name
 from plugbook.sources.landing import Landing
 from plugbook.sources.table import Table
 from plugbook.sources.uploads import from_uploads
@@ -38,14 +35,11 @@ def scan_csv(spark: SparkSession, source: str, dialect: Dialect = Dialect()) ->
     """The records at `source` as `file_id` and the vehicle columns, unconverted.
 
     Each file's own header binds its fields. Missing and empty fields are null. A file is read whole
-    or not at all: a bad encoding raises UnicodeError, and broken quoting or a quoted value beyond
+    or not at all: a bad encoding raises UnicodeError, and an unclosed quote or a quoted value beyond
     the size limit raises LoadError. Both name the files and the reasons.
     """
-    csv = Landing(spark, source).read(dialect)
-    faulty = csv.files.select("file_id", "valid_utf8", reading_fault().alias("fault")).dropna().take(MAX_FILES_NAMED)
-    if faulty:
-        error = LoadError if all(file.valid_utf8 for file in faulty) else UnicodeError
-        raise error("\n".join(f"{file.file_id}: {file.fault}" for file in faulty))
+    csv = Landing(spark, source, cut_at_cr=dialect.cut_at_cr).read(dialect)
+    require_readable(csv)
     return csv.records.select("file_id", *columns_by_name())
 
 
@@ -69,7 +63,7 @@ def ingest(
 
     Returns each file's `name` and ledger entry; the entry is null if the file was not reached.
     """
-    landing = Landing(spark, source)
+    landing = Landing(spark, source, cut_at_cr=dialect.cut_at_cr)
     wanted = landing.listing() if names is None else _listed(landing, names)
     table = Table.create(spark, table_path)
 
@@ -134,31 +128,6 @@ def ingest_uploads(uploads: DataFrame, table_path: str, rules: LoadRules = LoadR
     return uploads.select("upload_id", file_id.alias("file_id")).join(read_ledger(table), "file_id").drop("file_id")
 
 
-def bulk_append(spark: SparkSession, source: str, table_path: str, dialect: Dialect = Dialect()) -> Table:
-    """Append well-formed CSV by column position, with Spark's own reader.
-
-    This is the fastest load. It keeps no ledger, and any bad record fails all of `source` and
-    leaves the table as it was. Files are split over tasks, but for those that a first look finds
-    to hold a quoted line break, each of which Spark has to read in one task.
-    """
-    path = literal_path(existing_path(spark, source).path)
-    table = Table.create(spark, table_path)
-    reader = spark.read.schema(table.schema).options(
-        sep=dialect.separator, header=dialect.has_header, escape=QUOTE, mode="FAILFAST", recursiveFileLookup=True
-    )
-    line, file = F.col("value"), "_metadata.file_path"
-    odd_lines = spark.read.text(path, recursiveFileLookup=True).where(line.contains(QUOTE) & has_odd_quotes(line))
-    unsplittable = [uri for (uri,) in odd_lines.select(file).distinct().collect()]
-
-    rows = reader.csv(path)
-    if unsplittable:
-        has_breaks = is_one_of(file, unsplittable)
-        rows = rows.where(~has_breaks).unionByName(reader.csv(path, multiLine=True).where(has_breaks))
-    table.append(rows)
-    compact(table, min_folders=MAX_SMALL_FOLDERS)
-    return table
-
-
 def _listed(landing: Landing, names: DataFrame) -> DataFrame:
     found = names.select("name").distinct().join(landing.listing(), "name", "left")
     absent = found.where(F.col("file_id").isNull()).take(MAX_FILES_NAMED)

@@ -162,6 +162,14 @@ def describe_problems(ledger: DataFrame) -> str:
     return "\n".join(f"{entry.file_id}: {entry.status}: {entry.error}" for entry in problems.collect())
 
 
+def require_readable(csv: CsvFiles) -> None:
+    """Raise UnicodeError or LoadError, naming the files and the reasons, unless all can be split into records."""
+    faulty = csv.files.select("file_id", "valid_utf8", reading_fault().alias("fault")).dropna().take(MAX_FILES_NAMED)
+    if faulty:
+        error = LoadError if all(file.valid_utf8 for file in faulty) else UnicodeError
+        raise error("\n".join(f"{file.file_id}: {file.fault}" for file in faulty))
+
+
 def require_ok(ledger: DataFrame) -> None:
     """Raise LoadError, naming the files, unless every file was loaded and matches its line count."""
     problems = describe_problems(ledger)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plugbook.quality import anomalies, columns, duplicates, files, names, uploads
-from plugbook.sources.csv_files import from_lines, headers_of, in_blocks
+from plugbook.sources.csv_files import Dialect, from_lines, headers_of, in_blocks
 from plugbook.sources.datasets import FILE_LINES, FILE_LIST, RAW_RECORDS, UPLOADS, VEHICLES
 
 
@@ -16,7 +16,7 @@ def header_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_record_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of each delivered file."""
-    return files.line_record_reconciliation(from_lines(_archived_lines(spark, data_dir)))
+    return files.line_record_reconciliation(from_lines(_archived_lines(spark, data_dir), Dialect(quotes_pair_up=True)))
 
 
 def loader_parity_check(spark: SparkSession, data_dir: str) -> DataFrame:

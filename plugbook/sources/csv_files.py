@@ -7,6 +7,11 @@ value may hold a line break. Here files are read as lines in blocks of bounded s
    touch a quoted line break.
 2. Only those blocks are shuffled, to join their lines into records.
 3. Every other line already is a record, and is split into fields where it is read.
+
+Whether a quote is text depends on all that came before it, which a task does not know. So each line
+is read twice over, as if it started outside quotes and inside them. It then either leaves that state
+as it is, flips it, or forces one whatever came before. A run of lines comes down to the state that it
+last forced and the flips since, and the same sum carries the state over blocks as over lines.
 """
 
 from __future__ import annotations
@@ -14,10 +19,10 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from plugbook.functions.csv import field_values, has_odd_quotes, header_names, header_positions, is_well_quoted
+from plugbook.functions.csv import ends_in_quotes, field_values, has_odd_quotes, header_names, header_positions
 from plugbook.operators.joins import lookup, union_all
 from plugbook.operators.ranking import first_per_group
 from plugbook.schema import COLUMNS, HEADERS
@@ -43,8 +48,24 @@ FILE_COLUMNS = (
 
 @dataclass(frozen=True)
 class Dialect:
+    """How files are written.
+
+    Lines may end in LF, CRLF or CR, but a file is only shared out to tasks at an LF. Large files
+    that have none need `cut_at_cr`, with which every quoted line break is read as an LF.
+
+    With `quotes_pair_up`, a record goes on for as long as it has an odd number of quotes, wherever
+    they stand. That is how simple tools count records; it is meant for audits and not for loads.
+    """
+
     separator: str = ","
     has_header: bool = True
+    cut_at_cr: bool = False
+    quotes_pair_up: bool = False
+
+    def ends_in_quotes(self, line: Column, starts_in_quotes: bool = False) -> Column:
+        if self.quotes_pair_up:
+            return has_odd_quotes(line) != starts_in_quotes
+        return ends_in_quotes(line, self.separator, starts_in_quotes)
 
 
 @dataclass(frozen=True)
@@ -69,7 +90,7 @@ def reading_fault() -> Column:
     """Why a file of `CsvFiles.files` cannot be split into records; null if it can."""
     return (
         F.when(~F.col("valid_utf8"), "the file is not valid UTF-8")
-        .when(F.col("broken_quoting"), "a quote is misplaced or never closed")
+        .when(F.col("broken_quoting"), "a quote is never closed")
         .when(F.col("overlong_value"), f"a quoted value is longer than the limit of {MAX_QUOTED_BYTES} bytes")
     )
 
@@ -103,19 +124,21 @@ def from_lines(
     """Assemble CSV files from their lines: `file_id`, `block`, `line_no` and `line`.
 
     A file's text is its lines in (block, line_no) order, and a line_no is unique within its block.
+    Each ends in an LF, unless a column `line_end` tells otherwise.
+
     `file_ids` can name further files that have no lines. `lines_of` reads only the given files, in
     the same blocks; with it, the pass over quoted line breaks skips the files that have none.
     """
-    blocks = checkpoint(_summarise_blocks(lines))
+    blocks = checkpoint(_summarise_blocks(lines, dialect))
     parts = [_file_parts_of_blocks(blocks)] + ([] if file_ids is None else [file_ids])
 
-    with_breaks = measure_stored(blocks.where("has_breaks").select(*BLOCK, "odd_before", "runs_away"))
+    with_breaks = measure_stored(blocks.where("has_breaks").select(*BLOCK, "block_in_quotes", "open_block", "runs_away"))
     if with_breaks.rows:
         affected = lines
         if lines_of and with_breaks.rows <= MAX_NAMED_BLOCKS:
             affected = lines_of({row.file_id for row in with_breaks.frame.select("file_id").collect()})
-        joined = _join_quoted_breaks(lookup(affected, with_breaks, BLOCK, "inner"))
-        parts.append(_file_parts_of_records(joined, dialect))
+        joined = _join_quoted_breaks(lookup(affected, with_breaks, BLOCK, "inner"), dialect)
+        parts.append(_file_parts_of_records(joined))
         records = union_all([_one_record_per_line(lookup(lines, with_breaks, BLOCK, "anti")), joined])
     else:
         records = _one_record_per_line(lines)
@@ -128,7 +151,7 @@ def headers_of(lines: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     """The `header` of each `file_id` that has one, in a single pass unless a header spans lines."""
     filled = lines.where(F.col("line") != "")
     first_lines = checkpoint(first_per_group(filled, ["file_id"], ["block", "line_no"]))
-    goes_on = has_odd_quotes(F.col("line"))
+    goes_on = dialect.ends_in_quotes(F.col("line"))
     names = header_names(F.col("line"), dialect.separator)
     headers = first_lines.where(~goes_on).select("file_id", names.alias("header"))
 
@@ -139,30 +162,59 @@ def headers_of(lines: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     return headers.unionByName(assembled.files.select("file_id", "header"))
 
 
-def _summarise_blocks(lines: DataFrame) -> DataFrame:
-    line = F.col("line")
-    filled_line_no = F.when(line != "", F.col("line_no"))
-    blocks = lines.groupBy(*BLOCK).agg(
+def _with_quote_effects(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """Add whether each line `opens` a value and `stays` in an open one, and so its `forced` state and `flips`."""
+    line, opens, stays = F.col("line"), F.col("opens"), F.col("stays")
+    read = lines.withColumns({"opens": dialect.ends_in_quotes(line), "stays": dialect.ends_in_quotes(line, True)})
+    return read.withColumns({"forced": F.when(opens == stays, opens), "flips": (opens & ~stays).cast("int")})
+
+
+def _with_quote_states(steps: DataFrame, order: WindowSpec, at_start: Column) -> DataFrame:
+    """Add `starts_in_quotes` and `ends_in_quotes` to lines or blocks, from their `forced` state and later `flips`."""
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    forced, flips_before = F.col("forced").cast("int"), F.col("flips_before")
+    last_forced = F.last(forced - flips_before, ignorenulls=True).over(earlier)
+    return (
+        steps.withColumn("flips_before", F.coalesce(F.sum("flips").over(earlier), F.lit(0)))
+        .withColumn("state", F.coalesce(last_forced, at_start.cast("int")) + flips_before)
+        .withColumn("starts_in_quotes", F.col("state") % 2 == 1)
+        .withColumn("ends_in_quotes", (F.coalesce(forced, "state") + F.col("flips")) % 2 == 1)
+    )
+
+
+def _summarise_blocks(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """A row per block. One that starts in quotes goes on with the last record of its `open_block`."""
+    line, line_no = F.col("line"), F.col("line_no")
+    filled_line_no, forcing_line_no = F.when(line != "", line_no), F.when(F.col("forced").isNotNull(), line_no)
+    blocks = _with_quote_effects(lines, dialect).groupBy(*BLOCK).agg(
         F.count("*").alias("num_lines"),
         F.count(filled_line_no).alias("filled_lines"),
         F.sum(F.octet_length(line)).alias("num_bytes"),
-        F.count_if(has_odd_quotes(line)).alias("odd_lines"),
         F.bool_and(F.is_valid_utf8(line)).alias("valid_utf8"),
         F.min(filled_line_no).alias("first_line_no"),
         F.min_by(line, filled_line_no).alias("first_line"),
+        F.bool_or("opens").alias("opens"),
+        F.bool_and("stays").alias("stays"),
+        F.max_by("forced", forcing_line_no).alias("forced"),
+        F.max(forcing_line_no).alias("forced_at"),
+        F.collect_list(F.when(F.col("flips") == 1, line_no)).alias("flips"),
     )
+    later_flips = F.filter("flips", lambda at: F.col("forced_at").isNull() | (at > F.col("forced_at")))
     whole_file = Window.partitionBy("file_id")
-    odd_lines = F.col("odd_lines")
-    blocks = blocks.withColumn("odd_before", F.sum(odd_lines).over(whole_file.orderBy("block")) - odd_lines)
-
-    starts_in_quotes = F.col("odd_before") % 2 == 1
-    bytes_in_quotes = F.when(starts_in_quotes & (odd_lines == 0), F.col("num_bytes")).otherwise(0)
-    blocks = blocks.withColumn("quoted_bytes", F.sum(bytes_in_quotes).over(Window.partitionBy("file_id", "odd_before")))
-    never_closed = F.sum(odd_lines).over(whole_file) % 2 == 1
+    in_order = whole_file.orderBy("block")
+    blocks = _with_quote_states(blocks.withColumn("flips", F.size(later_flips)), in_order, F.lit(False))
+
+    is_within_a_record = F.col("starts_in_quotes") & F.col("stays")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("open_block", F.max(F.when(~is_within_a_record, F.col("block"))).over(earlier))
+    bytes_in_quotes = F.when(is_within_a_record, F.col("num_bytes")).otherwise(0)
+    blocks = blocks.withColumn("quoted_bytes", F.sum(bytes_in_quotes).over(Window.partitionBy("file_id", "open_block")))
+    never_closed = F.max_by("ends_in_quotes", "block").over(whole_file)
     closed_too_late = F.max("quoted_bytes").over(whole_file) > MAX_QUOTED_BYTES
     return blocks.withColumns(
         {
-            "has_breaks": starts_in_quotes | (odd_lines > 0),
+            "block_in_quotes": F.col("starts_in_quotes"),
+            "has_breaks": F.col("starts_in_quotes") | F.col("opens"),
             "broken_quoting": never_closed,
             "overlong_value": closed_too_late & ~never_closed,
             "runs_away": never_closed | closed_too_late,
@@ -174,23 +226,38 @@ def _one_record_per_line(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line") != "").select(*BLOCK, "line_no", F.col("line").alias("record"))
 
 
-def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
+def _join_quoted_breaks(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """Records of the blocks with quoted line breaks.
 
-    Lines with an odd number of quotes come in pairs: one opens a record that the next closes.
+    A record is known by the block in which it starts, and the number of records that start there
+    after it. That is 0 for the one which goes on into later blocks, so those can name it too.
     """
-    is_odd = has_odd_quotes(F.col("line")).cast("int")
-    so_far = Window.partitionBy(*BLOCK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    odd_before = F.col("odd_before") + F.sum("is_odd").over(so_far) - F.col("is_odd")
-    marked = checkpoint(lines.withColumn("is_odd", is_odd).withColumn("odd_before", odd_before))
-    continues = F.col("odd_before") % 2 == 1
-    spans_lines = continues | (F.col("is_odd") == 1)
+    whole_block = Window.partitionBy(*BLOCK)
+    in_order = whole_block.orderBy("line_no")
+    continues, goes_on = F.col("starts_in_quotes"), F.col("ends_in_quotes")
+    starts = F.count_if(~continues)
+    marked = _with_quote_states(_with_quote_effects(lines, dialect), in_order, F.col("block_in_quotes"))
+    marked = marked.withColumns({"starts_so_far": starts.over(in_order), "starts": starts.over(whole_block)})
+    starts_here = F.col("starts_so_far") > 0
+    line_end = F.col("line_end") if "line_end" in lines.columns else F.lit("\n")
+    marked = checkpoint(
+        marked.select(
+            *BLOCK,
+            "line_no",
+            F.when(goes_on, F.concat("line", line_end)).otherwise(F.col("line")).alias("line"),
+            F.when(starts_here, F.col("block")).otherwise(F.col("open_block")).alias("first_block"),
+            F.when(starts_here, F.col("starts") - F.col("starts_so_far")).otherwise(0).alias("later_starts"),
+            continues,
+            goes_on,
+            "runs_away",
+        )
+    )
 
     # A runaway quote could swallow the rest of a file. Such a file is refused, so its lines need no joining.
     piece = F.when(~(continues & F.col("runs_away")), F.struct("block", "line_no", "line"))
     spanning = (
-        marked.where(spans_lines)
-        .groupBy("file_id", F.shiftright("odd_before", 1))
+        marked.where(continues | goes_on)
+        .groupBy("file_id", "first_block", "later_starts")
         .agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.count_if(continues).alias("continuation_lines"))
     )
     pieces = F.col("pieces")
@@ -198,11 +265,10 @@ def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
         "file_id",
         pieces[0]["block"].alias("block"),
         pieces[0]["line_no"].alias("line_no"),
-        F.array_join(pieces["line"], "\n").alias("record"),
+        F.array_join(pieces["line"], "").alias("record"),
         "continuation_lines",
-        (F.size(pieces) > F.col("continuation_lines")).alias("is_whole"),
     )
-    return union_all([_one_record_per_line(marked.where(~spans_lines)), joined])
+    return union_all([_one_record_per_line(marked.where(~continues & ~goes_on)), joined])
 
 
 def _file_parts_of_blocks(blocks: DataFrame) -> DataFrame:
@@ -218,16 +284,10 @@ def _file_parts_of_blocks(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _file_parts_of_records(records: DataFrame, dialect: Dialect) -> DataFrame:
-    """What each joined record tells of its file. Two stray quotes would join unrelated lines."""
-    is_misjoined = F.col("is_whole") & ~is_well_quoted(F.col("record"), dialect.separator)
-    return records.select(
-        "file_id",
-        "continuation_lines",
-        F.lit(1).alias("num_records"),
-        is_misjoined.alias("broken_quoting"),
-        F.struct("block", "line_no", "record").alias("first_record"),
-    )
+def _file_parts_of_records(records: DataFrame) -> DataFrame:
+    """What each record of the blocks with quoted line breaks tells of its file."""
+    first_record = F.struct("block", "line_no", "record").alias("first_record")
+    return records.select("file_id", "continuation_lines", F.lit(1).alias("num_records"), first_record)
 
 
 def _summarise_files(parts: DataFrame, dialect: Dialect) -> DataFrame:

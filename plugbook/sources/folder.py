@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -14,6 +15,7 @@ class Folder:
     """A path on a Hadoop-compatible file system, such as HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._gateway = spark.sparkContext._gateway
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         given = self._new_path(path)
         # The same configuration as Spark's readers get, with any credentials set on the session.
@@ -73,6 +75,28 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
             raise OSError(f"Cannot rename {self.resolve(name)} to {target.toString()}")
 
+    def can_concatenate(self) -> bool:
+        """Whether the file system can join files by itself."""
+        return self._fs.hasPathCapability(self._child("."), "fs.capability.paths.concat")
+
+    def concatenate(self, pieces: Sequence[str], name: str) -> None:
+        """Make the new file `name` of `pieces`, which lie in one folder of this object and may be used up."""
+        self._require_own(*pieces)
+        filled = [piece for piece in pieces if self.size_bytes(piece)]
+        if filled and self.can_concatenate():
+            sources = self._gateway.new_array(self._new_path, len(filled))
+            for index, piece in enumerate(filled):
+                sources[index] = self._child(piece)
+            # Some file systems append to the target and others overwrite it, so it starts empty.
+            self.create_text(whole := f"{filled[0]}.whole", "")
+            self._fs.concat(self._child(whole), sources)
+            self.rename(whole, name)
+            return
+        with closing(self._fs.create(self._child(name), False)) as whole:
+            for piece in filled:
+                with closing(self._fs.open(self._child(piece))) as stream:
+                    stream.transferTo(whole)
+
     def new_child(self, parent: str) -> str:
         """An unused name within `parent`. Only what is written under such a name can be discarded."""
         name = f"{parent}/{uuid.uuid4().hex}"
@@ -81,8 +105,7 @@ class Folder:
 
     def discard(self, name: str, files: Collection[str] | None = None) -> None:
         """Remove what this object made or named, or only the given files in it and in its partitions."""
-        if not any(f"{name}/".startswith(f"{own}/") for own in self._own_children) or ".." in name.split("/"):
-            raise ValueError(f"{self.resolve(name)} was not made by this run")
+        self._require_own(name)
         if files is None:
             self._fs.delete(self._child(name), True)
             self._own_children.discard(name)
@@ -91,6 +114,11 @@ class Folder:
             for file in set(self.children(folder)).intersection(files):
                 self._fs.delete(self._child(f"{folder}/{file}"), False)
 
+    def _require_own(self, *names: str) -> None:
+        for name in names:
+            if ".." in name.split("/") or not any(f"{name}/".startswith(f"{own}/") for own in self._own_children):
+                raise ValueError(f"{self.resolve(name)} was not made by this run")
+
     def _child(self, name: str) -> JavaObject:
         return self._new_path(self.path, name)
 

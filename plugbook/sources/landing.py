@@ -23,6 +23,8 @@ from plugbook.sources.folder import existing_path, literal_path
 from plugbook.workspace import written_table
 
 PIECE_SUFFIX = r"\.part-([0-9]{1,6})$"
+# Spark's text reader drops a line end without telling its kind. With this it leaves every CR in the text.
+CUT_AT_LF = {"lineSep": "\n"}
 # Blocks are ordered by piece number, then by their offset within a piece of up to 8 TiB.
 _OFFSET_BITS = 43
 _TASKS_PER_CORE = 2
@@ -37,14 +39,18 @@ _MIN_SPLITS = "spark.sql.files.minPartitionNum"
 class Landing:
     """The deliveries at `path`, a file or a folder, as they are now. A missing path is an error.
 
-    `uris` limits them to some of its files, and then the folder is not listed again.
+    `uris` limits them to some of its files, and then the folder is not listed again. `cut_at_cr` is
+    that of `Dialect`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, uris: Collection[str] | None = None) -> None:
-        self.spark = spark
+    def __init__(
+        self, spark: SparkSession, path: str, uris: Collection[str] | None = None, cut_at_cr: bool = False
+    ) -> None:
+        self.spark, self._cut_at_cr = spark, cut_at_cr
         self.path = existing_path(spark, path).path
         patterns = [literal_path(name) for name in ([self.path] if uris is None else map(unquote, uris))]
-        self._lines = located_lines(spark, lambda session: session.read.text(patterns, recursiveFileLookup=True))
+        options = {"recursiveFileLookup": True} | ({} if cut_at_cr else CUT_AT_LF)
+        self._lines = located_lines(spark, lambda session: session.read.text(patterns, **options))
 
         # Unlike a scan, Spark's file index also knows the empty files. Its list stays within the JVM.
         found = self._lines._jdf.inputFiles()
@@ -70,7 +76,7 @@ class Landing:
         rows = sorted(pending.collect()) if self._file_count <= size else pending.orderBy("file_id").toLocalIterator()
         deliveries = ([row.uri for row in pieces] for _, pieces in groupby(rows, attrgetter("file_id")))
         while uris := list(chain.from_iterable(islice(deliveries, size))):
-            yield self if len(uris) == self._file_count else Landing(self.spark, self.path, uris)
+            yield self if len(uris) == self._file_count else Landing(self.spark, self.path, uris, self._cut_at_cr)
 
     def lines(self, file_ids: Collection[str] | None = None) -> DataFrame:
         """The lines of all deliveries, or of the given ones; the other files are not opened."""
@@ -82,7 +88,7 @@ class Landing:
 
 
 def located_lines(spark: SparkSession, read_text: Callable[[SparkSession], DataFrame]) -> DataFrame:
-    """Each `line` of a batch or streaming text scan with its `file_id` and `block`, the same in every pass.
+    """Each `line` of a batch or streaming text scan with its `line_end`, `file_id` and a `block` that never changes.
 
     Spark derives the split size from the cores it has at that moment, which changes when an
     executor is lost or added between two passes. A scan takes its settings from the session that
@@ -140,8 +146,20 @@ def _locate(text: DataFrame) -> DataFrame:
     uri, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
     maybe_piece = name.contains(".part-")
     piece = F.when(maybe_piece, F.regexp_extract(name, PIECE_SUFFIX, 1).try_cast("bigint"))
-    return text.select(
+    value, body = F.col("value"), F.col("body")
+    ends_in_cr = value.endswith("\r")
+    without_cr = F.substr(value.cast("binary"), F.lit(1), F.octet_length(value) - 1).cast("string")
+    bodies = text.select(
         F.when(maybe_piece, F.regexp_replace(uri, PIECE_SUFFIX, "")).otherwise(uri).alias("file_id"),
         (F.shiftleft(F.coalesce(piece, F.lit(0)), _OFFSET_BITS) + F.col("_metadata.file_block_start")).alias("block"),
-        F.col("value").alias("line"),
+        F.when(ends_in_cr, without_cr).otherwise(value).alias("body"),
+        F.when(ends_in_cr, "\r\n").otherwise("\n").alias("last_end"),
+    )
+
+    # Splitting would replace the bytes that are not UTF-8, which have to be found yet.
+    lines = F.when(body.contains("\r") & F.is_valid_utf8(body), F.split(body, "\r")).otherwise(F.array(body))
+    split = bodies.withColumn("lines", lines).withColumn("last", F.size("lines") - 1)
+    line_end = F.when(F.col("index") < F.col("last"), "\r").otherwise(F.col("last_end"))
+    return split.select("*", F.posexplode_outer("lines").alias("index", "line")).select(
+        "file_id", "block", "line", line_end.alias("line_end")
     )

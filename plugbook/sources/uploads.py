@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugbook.functions.csv import RECORD, field_values, has_odd_quotes, header_names, is_well_quoted
+from plugbook.functions.csv import field_values, header_names, split_records
 from plugbook.functions.lines import count_lines
 from plugbook.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 from plugbook.sources.csv_files import FILE_COLUMNS, CsvFiles, Dialect, header_binding
@@ -24,20 +24,16 @@ def from_uploads(uploads: DataFrame, dialect: Dialect = Dialect()) -> CsvFiles:
 
     An upload holds its own header, so this needs no join. Line breaks within quotes keep their kind.
     """
-
-    def is_misjoined(record: Column) -> Column:
-        return (record.contains("\n") | record.contains("\r")) & ~is_well_quoted(record, dialect.separator)
-
     text, records = F.col("text"), F.col("records")
     body = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     texts = uploads.select(F.col("upload_id").alias("file_id"), utf8_text(F.col("content")).alias("text"))
-    split = texts.withColumn("records", F.regexp_extract_all(body, F.lit(RECORD), 0)).withColumns(
+    split = texts.withColumn("records", split_records(body, dialect.separator)).withColumns(
         {
             "num_lines": count_lines(text),
             "num_records": F.array_size(records).cast("bigint"),
             "continuation_lines": count_lines(F.array_join(records, "\n")) - F.array_size(records),
             "valid_utf8": text.isNotNull(),
-            "broken_quoting": F.coalesce(has_odd_quotes(text) | F.exists(records, is_misjoined), F.lit(False)),
+            "broken_quoting": F.coalesce(dialect.ends_in_quotes(F.try_element_at(records, F.lit(-1))), F.lit(False)),
             "overlong_value": F.lit(False),
             "header": header_names(F.get(records, 0), dialect.separator),
         }

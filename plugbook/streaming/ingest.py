@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from plugbook.plans.load import FILE_ID, load_files, read_ledger
 from plugbook.plans.maintenance import MAX_SMALL_FOLDERS, compact
 from plugbook.sources.csv_files import from_lines
-from plugbook.sources.landing import located_lines, number_lines
+from plugbook.sources.landing import CUT_AT_LF, located_lines, number_lines
 from plugbook.sources.table import Mark, Table
 from plugbook.streaming.job import StreamJob
 
@@ -24,7 +24,8 @@ class CsvIngest(StreamJob):
         return Table.create(self.spark, f"{self.folder}/table")
 
     def stream(self, source: str) -> DataFrame:
-        return located_lines(self.spark, lambda session: session.readStream.options(**self.read_options).text(source))
+        options = self.read_options | CUT_AT_LF
+        return located_lines(self.spark, lambda session: session.readStream.options(**options).text(source))
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
         table = self.table()

@@ -14,6 +14,11 @@ def text_rows(text: str) -> list[tuple]:
     return [tuple(fields.get(field.header) or None for field in FIELDS) for fields in named]
 
 
+def is_closed(text: str) -> bool:
+    """Whether a further line would be a record of its own."""
+    return list(csv.reader(io.StringIO(f"{text}\nend", newline="")))[-1] == ["end"]
+
+
 def typed_rows(text: str) -> list[tuple] | None:
     """None if a number is too large for its column, which fails the file."""
     try:

@@ -49,7 +49,8 @@ def test_maintenance_commands(spark, tmp_path, odd_dir):
     source = land(tmp_path / "in", {"a.csv": csv_text([car()] * 3, delimiter=";")})
     assert main(["bulk-load", "--csv", source, "--separator", ";", *table]) == 0
     assert main(["deduplicate", *table]) == 0
-    assert Table(spark, table[1]).read().count() == 1
+    assert main(["export", "--file", f"{tmp_path}/export.csv", *table]) == 0
+    assert (tmp_path / "export.csv").read_text() == csv_text([car()])
 
     assert main(["merge", "--changes", datasets.CHANGES.path(odd_dir), *table]) == 0
     assert main(["reload", "--extracts", datasets.EXTRACTS.path(odd_dir), *table]) == 0

@@ -57,6 +57,54 @@ def test_random_well_formed_files(spark, tmp_path):
     assert_same_rows(scanned(spark, land(tmp_path, files)), expected_rows(files))
 
 
+def noisy_files(seed: int, count: int, size: int) -> dict[str, str]:
+    """Files whose quotes, separators and line ends stand anywhere. A quote that is open at the end is closed."""
+    random, pieces = Random(seed), ['"', '""', ",", "\n", "\r", "\r\n", "a", " ", "\N{GRINNING FACE}"]
+    files = {}
+    for number in range(count):
+        noise = random.choices(pieces, [random.random() ** 2 for _ in pieces], k=random.randrange(size))
+        text = ",".join(HEADERS) + "".join(["\n", *noise])
+        files[f"{number}.csv"] = text if plain_csv.is_closed(text) else f'{text}"'
+    return files
+
+
+def test_any_quoting_is_read_as_the_standard_library_reads_it(spark, tmp_path):
+    files = noisy_files(seed=0, count=300, size=60)
+    assert_same_rows(scanned(spark, land(tmp_path, files)), expected_rows(files))
+    rows = [(name, text.encode()) for name, text in files.items()]
+    records = from_uploads(local_frame(spark, rows, "upload_id string, content binary")).records.where("readable")
+    assert_same_rows(records.select("file_id", *columns_by_name()).collect(), expected_rows(files))
+
+
+@pytest.mark.parametrize("lines_per_block", [1, 4])
+def test_the_state_of_quoting_is_carried_from_block_to_block(spark, lines_per_block):
+    files = {name: text.replace("\r", "b") + '",\n' for name, text in noisy_files(seed=1, count=200, size=200).items()}
+    numbered = [(name, *line) for name, text in files.items() for line in enumerate(text.split("\n")[:-1])]
+    lines = local_frame(spark, numbered, "file_id string, line_no bigint, line string").repartition(5)
+    csv = from_lines(lines.withColumn("block", F.expr(f"line_no div {lines_per_block}")))
+
+    closed = {name: text for name, text in files.items() if plain_csv.is_closed(text)}
+    refused = {file.file_id for file in csv.files.where("broken_quoting").collect()}
+    assert refused and refused == files.keys() - closed.keys()
+    records = csv.records.where("readable").select("file_id", *columns_by_name())
+    assert_same_rows(records.collect(), expected_rows(closed))
+
+
+def test_inch_marks_beside_quoted_breaks_in_a_split_file(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 700})
+    records = ['Wick,VAN 19",a""b', '"two\r\nlines",19" rims,"lone\rreturn"', '17","18""\n",""""'] * 100
+    files = {"inches.csv": "\r\n".join(["City,Model,Make", *records])} | noisy_files(seed=2, count=4, size=3000)
+    assert_same_rows(scanned(spark, land(tmp_path, files)), expected_rows(files))
+
+
+def test_a_file_without_any_line_feed_can_be_cut_at_its_returns(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 2000})
+    text = csv_text([car(city="two\nlines")] * 100)
+    source = land(tmp_path, {"a.csv": text.replace("\n", "\r")})
+    assert Landing(spark, source, cut_at_cr=True).lines().select("block").distinct().count() > 5
+    assert_same_rows(scanned(spark, source, Dialect(cut_at_cr=True)), expected_rows({"a.csv": text}))
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_records_that_cross_the_edges_of_splits(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 300})
@@ -141,6 +189,8 @@ def test_invalid_utf8_is_an_error(spark, tmp_path):
     latin = csv_text([car(city="Br\N{LATIN SMALL LETTER E WITH ACUTE}a")]).encode("latin-1")
     with pytest.raises(UnicodeError, match="latin.csv"):
         scan_csv(spark, land(tmp_path, {"latin.csv": latin}))
+    with pytest.raises(UnicodeError, match="returns.csv"):
+        scan_csv(spark, land(tmp_path / "other", {"returns.csv": latin.replace(b"\n", b"\r")}))
 
 
 def test_a_value_beyond_the_size_limit_is_refused_with_its_reason(spark, tmp_path, monkeypatch, configure):
@@ -157,7 +207,7 @@ def test_a_value_beyond_the_size_limit_is_refused_with_its_reason(spark, tmp_pat
 
 
 def test_broken_quoting_is_an_error(spark, tmp_path):
-    with pytest.raises(LoadError, match="open.csv: a quote is misplaced or never closed"):
+    with pytest.raises(LoadError, match="open.csv: a quote is never closed"):
         scan_csv(spark, land(tmp_path, {"open.csv": 'City\n"Wick\nOstmere\n'}))
 
 

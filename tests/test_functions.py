@@ -69,6 +69,8 @@ def test_field_values(spark):
         '"say ""hi""",c:\\,"\\"': ['say "hi"', "c:\\", "\\"],
         '"""",  ,NULL': ['"', "  ", "NULL"],
         '"two\nlines",x': ["two\nlines", "x"],
+        'VAN 19",a""b, "c",d"': ['VAN 19"', 'a""b', ' "c"', 'd"'],
+        '"a,b"c"d"",""e,"f""g" ': ['a,bc"d""', "e", 'f"g '],
         '"' + '""' * 50_000 + '"': ['"' * 50_000],
     }
     assert evaluate(spark, expected, field_values(text())) == list(expected.values())

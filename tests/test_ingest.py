@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from plugbook.plans.ingest import bulk_append, ingest, ingest_first_deliveries, ingest_uploads
+from plugbook.plans.ingest import ingest, ingest_first_deliveries, ingest_uploads
 from plugbook.plans.load import FILE_ID, LoadError, LoadRules, ledger_folders, load_files, reconcile, require_ok
 from plugbook.plans.maintenance import compact
 from plugbook.schema import HEADERS, UPLOADS
@@ -73,7 +73,7 @@ def test_each_kind_of_problem_is_named(spark, landing, table_path, caplog):
         "empty.csv": "",
         "latin.csv": GOOD.encode() + b"Br\xe9a\n",
         "open.csv": GOOD + '"never closed\n',
-        "stray.csv": GOOD + '17" wheels\n18" wheels\n',
+        "inches.csv": GOOD + '17" wheels\n18" wheels\n',
     }
     outcomes = ingest(spark, landing(files), table_path)
     assert outcomes_by_name(outcomes) == {
@@ -84,7 +84,7 @@ def test_each_kind_of_problem_is_named(spark, landing, table_path, caplog):
         "empty.csv": (-1, 0, "mismatch"),
         "latin.csv": (None, 0, "bad_encoding"),
         "open.csv": (4, 0, "failed"),
-        "stray.csv": (5, 0, "failed"),
+        "inches.csv": (5, 5, "ok"),
     }
     assert "overflow.csv: failed: model_year is out of range: 2147483648" in caplog.text
     with pytest.raises(LoadError, match="gap.csv: mismatch: the file counts 4 rows, but 3 were read"):
@@ -168,21 +168,6 @@ def test_strict_load_without_a_header(spark, landing, table_path):
     assert outcomes_by_name(outcomes) == {"a.csv": (3, 3, "ok")}
 
 
-def test_bulk_append_is_all_or_nothing(spark, tmp_path, table_path):
-    bulk_append(spark, land(tmp_path / "good", {"a.csv": GOOD}), table_path)
-    with pytest.raises(Exception, match="(?i)malformed|FAILED_READ_FILE"):
-        bulk_append(spark, land(tmp_path / "bad", {"a.csv": GOOD, "b.csv": OVERFLOWING}), table_path)
-    assert_same_rows(stored(spark, table_path), as_tuples(CARS))
-
-
-def test_bulk_append_splits_a_large_file_and_keeps_quoted_line_breaks(spark, landing, table_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": 20_000})
-    plain, broken = [car(dol_vehicle_id=n) for n in range(1000)], [car(city="two\nlines")] * 300
-    table = bulk_append(spark, landing({"plain.csv": csv_text(plain), "with break.csv": csv_text(broken)}), table_path)
-    assert_same_rows(table.read().collect(), as_tuples(plain + broken))
-    assert len(table.read().inputFiles()) > 5
-
-
 def test_many_batches_give_the_same_ledger_from_one_pending_list(spark, tmp_path, landing, monkeypatch):
     files = {f"office {n} [50%+].csv": (GOOD, OVERFLOWING, "")[n % 3] for n in range(5)}
     source = landing(files | {f"cut.csv.part-{n}": line for n, line in enumerate(GOOD.splitlines(keepends=True))})

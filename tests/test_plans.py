@@ -53,7 +53,7 @@ def test_upload_checks_do_not_shuffle(spark, sample_dir, plan_of, query):
 
 
 def test_files_without_quoted_line_breaks_are_read_without_a_shuffle(spark, tmp_path, plan_of):
-    plan = plan_of(scan_csv(spark, land(tmp_path, {"a.csv": csv_text([car()])})))
+    plan = plan_of(scan_csv(spark, land(tmp_path, {"a.csv": csv_text([car()]) + '19" rims\n'})))
     assert re.findall(r"\w*Exchange", plan) == ["BroadcastExchange"]
     assert "Python" not in plan
 
