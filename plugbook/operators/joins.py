@@ -23,21 +23,30 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def lookup(rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame | Measured,
+    keys: Sequence[str],
+    how: str = "left",
+    key_rows: DataFrame | None = None,
+) -> DataFrame:
     """Join many `rows` to a `table` with one row per key; `how` is left, inner, semi or anti.
 
     The table is measured first. A small one is broadcast, so that `rows` is not shuffled. A large
-    one is shuffled, with the hot keys of `rows` salted over many tasks.
+    one is shuffled, with the hot keys of `rows` salted over many tasks. Finding those takes a pass
+    over `rows`, or over `key_rows` if these have the same keys and are cheaper to compute.
     """
     side = table if isinstance(table, Measured) else measure(table)
     if side.size_bytes <= MAX_BROADCAST_BYTES.get(rows.sparkSession):
         return join_on(rows, F.broadcast(side.frame), keys, how)
-    return salted_join(rows, side.frame, keys, how)
+    return salted_join(rows, side.frame, keys, how, key_rows)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", key_rows: DataFrame | None = None
+) -> DataFrame:
     """`lookup` in a table that grows with `rows`: both are shuffled, and the hot keys of `rows` are salted."""
-    is_hot = hot_key_test(rows, keys)
+    is_hot = hot_key_test(rows if key_rows is None else key_rows, keys)
     if is_hot is None:
         return join_on(rows, table.hint("merge"), keys, how)
 

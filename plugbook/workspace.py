@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -13,8 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
+from plugbook.sources.folder import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _BYTES_PER_VALUE = 8
+_run_folder: ContextVar[str | None] = ContextVar("run_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +37,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_run_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_run(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch tables of a block into a new folder, and remove that when the block ends.
+
+    What is to outlast the block must be written elsewhere, say to a `scratch_path` taken before it.
+    """
+    folder = Folder(spark, shared_folder(spark))
+    run = folder.new_child("runs")
+    token = _run_folder.set(folder.resolve(run))
+    try:
+        yield
+    finally:
+        _run_folder.reset(token)
+        folder.discard(run)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

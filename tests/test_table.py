@@ -14,7 +14,7 @@ from plugbook.schema import RAW_RECORDS, VEHICLES
 from plugbook.sources.folder import Folder
 from plugbook.sources.publishing import UnfinishedWrite
 from plugbook.sources.table import Mark, NameTaken, RowCountMismatch, Table, register
-from plugbook.workspace import local_frame, scratch_path, shared_folder
+from plugbook.workspace import local_frame, scratch_path, scratch_run, shared_folder, written_table
 from tests.builders import as_tuples, car, frame
 from tests.comparison import assert_same_rows
 from tests.faults import failing_rename
@@ -191,6 +191,16 @@ def test_scratch_paths_are_new_and_in_the_shared_folder(spark):
     assert first != second and first.startswith(shared_folder(spark))
 
 
+def test_a_run_releases_its_own_scratch_tables_and_no_others(spark):
+    earlier = written_table(frame(spark, CARS), "earlier")
+    with pytest.raises(ZeroDivisionError), scratch_run(spark):
+        files = written_table(earlier, "within").inputFiles()
+        assert Folder(spark, files[0]).exists()
+        raise ZeroDivisionError
+    assert not Folder(spark, files[0]).exists() and len(earlier.collect()) == 2
+    assert "/runs/" not in scratch_path(spark, "later")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
