@@ -14,7 +14,7 @@ from plugbook.llm.datasets import BENCHMARK, DOCUMENTS
 from plugbook.llm.expressions import text_hash
 from plugbook.llm.queries import pseudonym_key, tokenizer_file
 from plugbook.operators.joins import lookup
-from plugbook.workspace import measure_stored, written_table
+from plugbook.workspace import measure_stored, scratch_path, scratch_run, written_table
 
 COLUMNS = DOCUMENTS.schema.names
 
@@ -76,8 +76,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in `sf_dir`. Each result is written to the shared folder and reread."""
-    docs = DOCUMENTS.read(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = written_table(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to the documents in `sf_dir`. Each result is written to the shared folder and reread.
+
+    Only the last stays there. The earlier ones, which hold unpseudonymised text, go with all scratch tables.
+    """
+    result_path = scratch_path(spark, "sequences")
+    *earlier_stages, (_, last_stage) = STAGES
+    with scratch_run(spark):
+        docs = DOCUMENTS.read(spark, sf_dir)
+        for name, stage in earlier_stages:
+            docs = written_table(stage(spark, docs, sf_dir), name)
+        result = last_stage(spark, docs, sf_dir)
+        result.write.parquet(result_path)
+    return spark.read.schema(result.schema).parquet(result_path)
