@@ -14,6 +14,10 @@ import pyarrow.compute as pc
 # Arrays for this much text stay within a processor's cache.
 SLICE_BYTES = 1 << 19
 
+# The first and last code points of the scripts that leave no spaces between words: Thai and Lao,
+# Myanmar, Khmer, the kana, and the Han characters.
+UNSPACED = ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0x20000, 0x323AF))
+
 _ODD_BASE = 0x9E3779B97F4A7C15
 _SPACE = re.compile(r"\s")
 
@@ -90,9 +94,13 @@ class Words(NamedTuple):
 
 
 class WordReader:
-    """Finds and hashes words, which are runs of letters, marks and digits in any script. Case is ignored."""
+    """Finds and hashes words, which are runs of letters, marks and digits in any script. Case is ignored.
+
+    With `split_unspaced`, each character of a script without spaces is a word of its own.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, split_unspaced: bool = False) -> None:
+        self._unspaced_edges = np.add(UNSPACED, [0, 1]).ravel() if split_unspaced else None
         self._letters = np.zeros(0, np.uint64)
         self._powers = self._inverse_powers = np.zeros(0, np.uint64)
 
@@ -124,6 +132,12 @@ class WordReader:
         in_word = values != 0
         edges = np.flatnonzero(in_word[1:] != in_word[:-1])
         starts, ends = edges[::2], edges[1::2]
+        if self._unspaced_edges is not None:
+            codes = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)
+            if codes.max() >= self._unspaced_edges[0]:
+                is_alone = np.searchsorted(self._unspaced_edges, codes, side="right") % 2 == 1
+                cuts = np.flatnonzero(in_word[1:] & in_word[:-1] & (is_alone[1:] | is_alone[:-1]))
+                starts, ends = np.union1d(starts, cuts), np.union1d(ends, cuts)
         if len(values) > len(self._powers):
             size = len(values) + SLICE_BYTES // 4
             self._powers = np.cumprod(np.full(size, _ODD_BASE, np.uint64))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
-from math import ceil
+from math import acos, ceil, pi
 from typing import NamedTuple
 
 import numpy as np
@@ -15,51 +15,59 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plugbook.llm.arrays import WordReader, Words, bounds_of, decoded, ranges, slices, window_hashes
+from plugbook.llm.arrays import WordReader, Words, decoded, slices, window_hashes
 from plugbook.llm.expressions import or_empty, utf8
-from plugbook.llm.simhash import HammingIndex, Votes
+from plugbook.llm.simhash import MAX_WINDOW, HammingIndex, Votes
 from plugbook.llm.tasks import map_batches
 from plugbook.operators.joins import lookup, union_all
 from plugbook.workspace import written_table
 
 SHINGLE_WORDS = 2
-# A longer item is looked for in equal parts, each of which counts as the item.
-MAX_PASSAGE_WORDS = 128
+# Beyond this, unrelated windows become candidates too often.
+MAX_RADIUS = 19
 # What the items of one pass over the documents may take up in each task.
 MAX_INDEX_BYTES = 64 * 1024 * 1024
 
-_FILTER_SLOTS = 1 << 22
 _LEAKS = "doc_id long, item_id long, start long, end long, distance int, similarity double"
 _LEAK_TYPES = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.float64())
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    # Bits within which a window is found by its fingerprint. Further ones are found by their shared word pairs.
-    radius: int = 11
     # The least weighted Jaccard similarity of the word pairs of an item and of the text that matches it.
     threshold: float = 0.6
-    # Shorter items are everyday phrases, which are no evidence of a leak.
-    min_words: int = 5
+    # Bits within which a window's fingerprint makes it a candidate. By default it follows from the threshold.
+    radius: int | None = None
+    # Raise this to leave out items that are so short as to be everyday phrases.
+    min_words: int = 1
 
     def __post_init__(self) -> None:
-        if not (0 <= self.radius < 20 and 0 < self.threshold <= 1 and self.min_words >= SHINGLE_WORDS):
-            raise ValueError(f"Unusable rules: {self}")
+        if not (0 < self.threshold <= 1 and 0 <= self.search_radius <= MAX_RADIUS and self.min_words >= 1):
+            raise ValueError(f"Unusable rules: {self}; a threshold below 0.43 needs a radius of {MAX_RADIUS} or less")
+
+    @property
+    def search_radius(self) -> int:
+        """The given radius, or the bits in which two fingerprints at the threshold differ on average."""
+        cosine = 2 * self.threshold / (1 + self.threshold)
+        return ceil(64 * acos(cosine) / pi) if self.radius is None else self.radius
 
 
 def find_leaks(documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The best match of each of the `items` (`item_id`, `text`) in each of the `documents` (`doc_id`, `text`).
 
     A window of about an item's size slides word by word over every text. Each window whose SimHash
-    is within the radius of that of the item's head or tail is a candidate. It is widened to the
-    item's exact size and verified by weighted Jaccard similarity, in which a pair of words weighs
-    its letters times its occurrences. Edits can move a fingerprint beyond any useful radius, so a
-    window that shares enough pairs with the item is a candidate too, and none that reaches the
-    threshold is missed. Case, punctuation and spacing are ignored. Documents are never shuffled.
-    Items go to the tasks in blocks of bounded size, with one pass over the documents for each block.
+    is within the radius of that of the item's head or tail is a candidate, and no other is. It is
+    widened to the item's exact size and verified by weighted Jaccard similarity, in which a pair of
+    words weighs its letters times its occurrences. An item of over 256 words has as many windows as
+    cover it, and is still verified as a whole. An unchanged item of any length is always found. An
+    edited one is missed if the edits move all its fingerprints beyond the radius.
+
+    Case, punctuation and spacing are ignored, and in a script without spaces each character is a word.
+    Documents are never shuffled. Items go to the tasks in blocks of bounded size, with one pass over
+    the documents for each block.
 
     Returns `doc_id`, `item_id`, the match's `start` and `end` in code points, the Hamming `distance`
-    and the `similarity`; of equally similar matches the nearest within the radius, then the first.
+    and the `similarity`; of equally similar matches the nearest, then the first.
     Null or empty texts and tables match nothing, texts of any length are searched whole, null ids
     are carried as they are, repeated rows give one match, and other columns are ignored.
     """
@@ -91,161 +99,103 @@ def screen_documents(documents: DataFrame, items: DataFrame, rules: LeakRules =
 def _item_blocks(items: DataFrame, rules: LeakRules) -> Iterator[list[tuple[int | None, str]]]:
     """The distinct items, in at least one block, dealt so that a block's index is about `MAX_INDEX_BYTES`."""
     distinct = items.select(F.col("item_id").cast("long"), or_empty("text").alias("text")).distinct()
-    # A word takes at least two bytes with its gap, and a passage has two fingerprints of 4-byte entries.
+    # A word takes at least two bytes with its gap, and a fingerprint has entries of four bytes.
     length = F.octet_length("text")
-    index_bytes = (1 + length / (2 * MAX_PASSAGE_WORDS)) * 8 * HammingIndex.entries_per_fingerprint(rules.radius)
+    index_bytes = (2 + length / (2 * MAX_WINDOW)) * 4 * HammingIndex.entries_per_fingerprint(rules.search_radius)
     total = distinct.agg(F.sum(index_bytes + 32 * length.cast("long"))).first()[0] or 0
     count = max(1, ceil(total / MAX_INDEX_BYTES))
     for block in range(count):
         yield [tuple(row) for row in distinct.where(F.pmod(F.xxhash64("item_id", "text"), count) == block).collect()]
 
 
-class _Passage(NamedTuple):
+class _Item(NamedTuple):
     item_id: int | None
     words: int
     weights: Counter
-    # The fingerprint of the window at its head.
-    head: int
 
 
 class _Shingles:
-    """The word pairs of some texts, numbered by their first word."""
+    """The runs of `size` words of some texts, numbered by their first word."""
 
-    def __init__(self, words: Words) -> None:
-        self.words = words
-        self.hashes = window_hashes(words.hashes, SHINGLE_WORDS)
+    def __init__(self, words: Words, size: int) -> None:
+        self.words, self.overhang = words, size - 1
+        self.hashes = window_hashes(words.hashes, size)
         self.votes = Votes(self.hashes)
+        letters = words.ends - words.starts
+        self._letters = sum(letters[offset : offset + len(self.hashes)] for offset in range(size))
 
     def weights(self, first_word: int, end_word: int) -> Counter:
-        letters = self.words.ends[first_word:end_word] - self.words.starts[first_word:end_word]
-        shingles, weights = self.hashes[first_word : end_word - 1], Counter()
-        for shingle, weight in zip(shingles.tolist(), (letters[1:] + letters[:-1]).tolist()):
-            weights[shingle] += weight
-        return weights
+        within, weights = slice(first_word, end_word - self.overhang), {}
+        for shingle, weight in zip(self.hashes[within].tolist(), self._letters[within].tolist()):
+            weights[shingle] = weights.get(shingle, 0) + weight
+        return Counter(weights)
 
-    def head(self, first_word: int, end_word: int, size: int) -> int:
-        """The fingerprint of the first `size` pairs of these words, or of all if they are fewer."""
-        return int(self.votes.between(np.array([first_word]), np.array([min(first_word + size, end_word - 1)]))[0])
 
+class _ItemIndex:
+    """The fingerprints of the items whose shingles have `shingle_words` words, which is 1 only for one-word items.
 
-class _OverlapIndex:
-    """Finds all windows that share enough word pairs with a passage to possibly reach the threshold.
-
-    Such a window shares at least that part of the passage's weight. The pairs that most passages have
-    are taken as shared, up to half of that weight, so that everyday pairs need not be looked up.
+    Items of nearly the same size share a window size, and so a scan.
     """
 
-    def __init__(self, passages: Sequence[_Passage], threshold: float) -> None:
-        self._passages = passages
-        uses = Counter(shingle for passage in passages for shingle in passage.weights)
-        shingles, owners, needed = [], [], []
-        for owner, passage in enumerate(passages):
-            least, assumed = max(int(threshold * passage.weights.total()), 1), 0
-            for shingle in sorted(passage.weights, key=uses.get, reverse=True):
-                if 2 * (assumed + passage.weights[shingle]) <= least:
-                    assumed += passage.weights[shingle]
-                else:
-                    shingles.append(shingle)
-                    owners.append(owner)
-            needed.append(least - assumed)
-        hashes = np.array(shingles, np.uint64)
-        order = np.argsort(hashes)
-        self._hashes, self._owners = hashes[order], np.array(owners, np.int64)[order]
-        self._needed = np.array(needed, np.int64)
-        self._pairs = np.array([passage.words - 1 for passage in passages], np.int64)
-        self._listed = np.zeros(_FILTER_SLOTS, bool)
-        self._listed[hashes % _FILTER_SLOTS] = True
-
-    def search(self, shingles: _Shingles) -> Iterator[tuple[int, int, int, _Passage]]:
-        """(first word, end word, text, passage) for each such window, cut off where its text starts or ends."""
-        words = shingles.words
-        positions = np.flatnonzero(self._listed[shingles.hashes % _FILTER_SLOTS])
-        low, high = (np.searchsorted(self._hashes, shingles.hashes[positions], side) for side in ("left", "right"))
-        positions, owners = np.repeat(positions, high - low), self._owners[ranges(low, high - low)]
-        order = np.argsort(owners, kind="stable")
-        positions, owners = positions[order], owners[order]
-        texts = np.searchsorted(words.bounds, positions, side="right") - 1
-        letters = words.ends - words.starts
-        sums = bounds_of(letters[positions] + letters[positions + 1])
-
-        # On this scale, the hits of different texts or passages are never within one window.
-        stride = len(letters) + len(words.bounds) * MAX_PASSAGE_WORDS
-        places = owners * stride + texts * MAX_PASSAGE_WORDS + positions
-        # The windows in which a hit is the first must reach the hit that completes the needed weight.
-        completing = np.searchsorted(sums, sums[:-1] + self._needed[owners]) - 1
-        reach = np.append(places, np.iinfo(np.int64).max)[completing] - places
-        counts = np.minimum(self._pairs[owners] - reach, np.diff(places, prepend=-MAX_PASSAGE_WORDS))
-        for hit in np.flatnonzero(counts > 0).tolist():
-            text, position, passage = int(texts[hit]), int(positions[hit]), self._passages[owners[hit]]
-            start, end = words.bounds[text : text + 2].tolist()
-            for first in range(position - int(counts[hit]) + 1, position + 1):
-                yield max(first, start), min(first + passage.words, end), text, passage
-
-
-class _ItemIndex:
-    """The items' fingerprints. Items of nearly the same size share a window size, and so a scan."""
-
-    def __init__(self, items: Sequence[tuple[int | None, str]], rules: LeakRules, reader: WordReader) -> None:
-        self._threshold = rules.threshold
-        shingles = _Shingles(reader.read([text for _, text in items]))
-        bounds = shingles.words.bounds.tolist()
-        windows, passages = defaultdict(list), []
-        for (item_id, _), start, end in zip(items, bounds, bounds[1:]):
-            if end - start < rules.min_words:
-                continue
-            cuts = np.linspace(start, end, ceil((end - start) / MAX_PASSAGE_WORDS) + 1).astype(int).tolist()
-            for first, last in zip(cuts, cuts[1:]):
-                size = _window_size(last - first - 1)
-                head = shingles.head(first, last, size)
-                passage = _Passage(item_id, last - first, shingles.weights(first, last), head)
-                passages.append(passage)
-                windows[size] += [(first + offset, passage, offset) for offset in {0, passage.words - 1 - size}]
-        self._overlaps = _OverlapIndex(passages, rules.threshold)
+    def __init__(self, item_ids: Sequence[int | None], words: Words, shingle_words: int, rules: LeakRules) -> None:
+        self._threshold, self._shingle_words = rules.threshold, shingle_words
+        shingles, bounds = _Shingles(words, shingle_words), words.bounds.tolist()
+        self.items, windows = [], defaultdict(list)
+        for item_id, start, end in zip(item_ids, bounds, bounds[1:]):
+            if end - start >= rules.min_words and min(end - start, SHINGLE_WORDS) == shingle_words:
+                count = end - start - shingles.overhang
+                size = _window_size(count)
+                offsets = {*range(0, count - size, size), count - size}
+                windows[size] += [(start + offset, len(self.items), offset) for offset in offsets]
+                self.items.append(_Item(item_id, end - start, shingles.weights(start, end)))
         self._sizes = {}
         for size, listed in windows.items():
             starts = np.array([start for start, _, _ in listed])
-            self._sizes[size] = HammingIndex(shingles.votes.between(starts, starts + size), rules.radius), listed
+            self._sizes[size] = HammingIndex(shingles.votes.between(starts, starts + size), rules.search_radius), listed
 
     def matches(self, words: Words) -> Iterator[tuple]:
         """(text, item_id, start, end, distance, similarity) for the best verified match of each text and item."""
-        shingles = _Shingles(words)
-        best = {}
-        near = sorted(self._candidates(shingles), key=lambda found: found[:3])
-        overlapping = ((None, *window) for window in self._overlaps.search(shingles))
-        for distance, first, end, text, passage in chain(near, overlapping):
-            key = text, passage.item_id
+        shingles = _Shingles(words, self._shingle_words)
+        best, verified = {}, set()
+        for distance, *window in sorted(self._candidates(shingles)):
+            first, end, text, number = window = tuple(window)
+            key = text, self.items[number].item_id
             to_beat = best[key][-1] if key in best else 0
-            if to_beat < 1:
-                similarity = _weighted_jaccard(passage.weights, shingles.weights(first, end))
+            if to_beat < 1 and window not in verified:
+                verified.add(window)
+                similarity = _weighted_jaccard(self.items[number].weights, shingles.weights(first, end))
                 if similarity >= self._threshold and similarity > to_beat:
-                    if distance is None:
-                        head = shingles.head(first, end, _window_size(passage.words - 1))
-                        distance = (head ^ passage.head).bit_count()
                     span = words.starts[first] - words.origins[text], words.ends[end - 1] - words.origins[text]
                     best[key] = *key, *span, distance, similarity
         return iter(best.values())
 
-    def _candidates(self, shingles: _Shingles) -> Iterator[tuple[int, int, int, int, _Passage]]:
+    def _candidates(self, shingles: _Shingles) -> Iterator[tuple[int, int, int, int, int]]:
+        """(distance, first word, end word, text, number of the item), with windows cut off at the ends of a text."""
         bounds = shingles.words.bounds
-        counts = np.diff(bounds) - 1
+        counts, limits = np.diff(bounds) - shingles.overhang, bounds.tolist()
         for size, (index, listed) in self._sizes.items():
             for position, owner, distance in index.search(shingles.votes.sliding(size)):
-                text = int(np.searchsorted(bounds, position, side="right")) - 1
-                if position + size < bounds[text + 1]:
-                    _, passage, offset = listed[owner]
-                    first, end = position - offset, position - offset + passage.words
-                    yield distance, max(first, bounds[text]), min(end, bounds[text + 1]), text, passage
+                text = bisect_right(limits, position) - 1
+                if position + size + shingles.overhang <= limits[text + 1]:
+                    _, number, offset = listed[owner]
+                    first, end = position - offset, position - offset + self.items[number].words
+                    yield distance, max(first, limits[text]), min(end, limits[text + 1]), text, number
             # A text that is shorter than the window is one window itself.
             short = np.flatnonzero((counts < size) & (2 * counts >= size))
-            for position, owner, distance in index.search(shingles.votes.between(bounds[short], bounds[short + 1] - 1)):
+            whole_texts = shingles.votes.between(bounds[short], bounds[short] + counts[short])
+            for position, owner, distance in index.search(whole_texts):
                 text = int(short[position])
-                yield distance, bounds[text], bounds[text + 1], text, listed[owner][1]
+                yield distance, limits[text], limits[text + 1], text, listed[owner][1]
 
 
 def _window_size(shingles: int) -> int:
-    """`shingles` rounded down to three binary digits, which takes off less than a fifth."""
-    dropped = max(shingles.bit_length() - 3, 0)
-    return shingles >> dropped << dropped
+    """`shingles`, or the widest window, rounded down to three binary digits, which takes off less than a fifth.
+
+    A small window is odd, as tied votes would make the fingerprints of unrelated ones alike.
+    """
+    size = min(shingles, MAX_WINDOW)
+    dropped = max(size.bit_length() - 3, 0)
+    return (size - 1) | 1 if size < 10 else size >> dropped << dropped
 
 
 def _weighted_jaccard(first: Counter, second: Counter) -> float:
@@ -256,11 +206,12 @@ def _weighted_jaccard(first: Counter, second: Counter) -> float:
 def _search(
     items: Sequence[tuple[int | None, str]], rules: LeakRules, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    reader, index = WordReader(), None
+    reader = WordReader(split_unspaced=True)
+    item_ids, item_words = [item_id for item_id, _ in items], reader.read([text for _, text in items])
+    indexes = [_ItemIndex(item_ids, item_words, size, rules) for size in (1, SHINGLE_WORDS)]
     for batch in slices(batches, "text"):
-        index = index or _ItemIndex(items, rules, reader)
-        doc_ids = batch["doc_id"].to_pylist()
-        rows = [(doc_ids[text], *match) for text, *match in index.matches(reader.read(decoded(batch["text"])))]
+        doc_ids, words = batch["doc_id"].to_pylist(), reader.read(decoded(batch["text"]))
+        rows = [(doc_ids[text], *match) for index in indexes if index.items for text, *match in index.matches(words)]
         if rows:
             columns = [pa.array(values, data_type) for values, data_type in zip(zip(*rows), _LEAK_TYPES)]
             yield pa.record_batch(columns, ["doc_id", "item_id", "start", "end", "distance", "similarity"])

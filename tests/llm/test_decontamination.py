@@ -11,7 +11,7 @@ from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, edited, prose, table
 
 RANDOM = Random(1)
-ITEMS = [(number, prose(RANDOM, count)) for number, count in enumerate([*range(5, 70, 3), 127, 128, 129, 400])]
+ITEMS = [(number, prose(RANDOM, count)) for number, count in enumerate([*range(5, 70, 3), 127, 128, 129, 400, 2000, 2, 3, 4])]
 
 
 def items(spark, rows=ITEMS):
@@ -34,7 +34,7 @@ def test_every_unchanged_item_is_found_at_its_place_and_nothing_else(spark, monk
     ]
     for leak in leaks:
         found, item = texts[leak.doc_id][leak.start : leak.end].lower().replace(",\n", ""), ITEMS[leak.item_id][1]
-        assert found == item or item.count(" ") >= decontamination.MAX_PASSAGE_WORDS and found in item
+        assert found == item
 
 
 def test_edited_items_are_found_with_their_exact_similarity(spark):
@@ -44,38 +44,51 @@ def test_edited_items_are_found_with_their_exact_similarity(spark):
     leaks = find_leaks(documents(spark, rows), items(spark, [(7, item)])).collect()
     assert len(leaks) >= 190
 
-    def weights(text: str) -> dict:
-        return {pair: len("".join(pair)) for pair in zip(text.split(), text.split()[1:])}
-
     for leak in leaks:
-        first, second = weights(item), weights(rows[leak.doc_id][1][leak.start : leak.end])
-        shared = sum(weight for pair, weight in first.items() if pair in second)
-        assert leak.similarity == pytest.approx(shared / sum((first | second).values()))
-
-
-def test_every_window_that_reaches_the_threshold_is_found(spark):
-    random = Random(2)
-    # The items and their edits are made up for the test. Few letters make some word pairs recur.
-    listed = [(number, prose(random, count, "ab")) for number, count in enumerate([5, 9, 14, 20, 30, 45])]
-    rows = []
-    for number in range(360):
-        item = listed[number % len(listed)][1]
-        changed = edited(random, item, random.randint(1, 1 + item.count(" ") // 6)).split()[random.randrange(3) :]
-        around = [prose(random, random.choice([0, 3, 20]), "ab").split() for _ in range(2)]
-        rows.append((number, " ".join(around[0] + changed + around[1])))
-
-    def weights(words: list[str]) -> Counter:
-        return Counter(pair for pair in zip(words, words[1:]) for _ in "".join(pair))
-
-    def best(item: list[str], text: list[str]) -> float:
-        wanted = weights(item)
-        windows = (weights(text[max(first, 0) : first + len(item)]) for first in range(2 - len(item), len(text)))
-        return max((wanted & window).total() / (wanted | window).total() for window in windows)
-
-    scores = {(doc, item): best(passage.split(), text.split()) for doc, text in rows for item, passage in listed}
-    expected = {key: similarity for key, similarity in scores.items() if similarity >= LeakRules().threshold}
+        first, second = weights(item.split()), weights(rows[leak.doc_id][1][leak.start : leak.end].split())
+        assert leak.similarity == pytest.approx((first & second).total() / (first | second).total())
+
+
+def weights(words: list[str]) -> Counter:
+    return Counter(pair for pair in zip(words, words[1:]) for _ in "".join(pair))
+
+
+def best_of_all_windows(item: str, text: str) -> float:
+    wanted, words, size = weights(item.split()), text.split(), len(item.split())
+    windows = (weights(words[max(first, 0) : first + size]) for first in range(2 - size, len(words)))
+    return max((wanted & window).total() / (wanted | window).total() for window in windows)
+
+
+@pytest.mark.parametrize("edits", [1, 2, 3, 4, 5])
+def test_nine_in_ten_edited_items_that_reach_the_threshold_are_found(spark, edits):
+    random = Random(edits)
+    listed = [(number, prose(random, random.randint(15, 60))) for number in range(150)]
+    rows = [(n, f"{prose(random, 10)} {edited(random, item, edits)} {prose(random, 10)}") for n, item in listed]
+    exact = {(number, number): best_of_all_windows(item, text) for (number, item), (_, text) in zip(listed, rows)}
+    reaching = {key for key, similarity in exact.items() if similarity >= LeakRules().threshold}
     leaks = find_leaks(documents(spark, rows), items(spark, listed)).collect()
-    assert len(expected) > 100 and {(leak.doc_id, leak.item_id): leak.similarity for leak in leaks} == expected
+    assert all(LeakRules().threshold <= leak.similarity <= exact[leak.doc_id, leak.item_id] for leak in leaks)
+    assert len(leaks) >= 0.9 * len(reaching) > 45
+
+
+def test_only_fingerprints_within_the_radius_give_candidates(spark):
+    item = prose(RANDOM, 41)
+    rows = documents(spark, [(number, edited(RANDOM, item, 3)) for number in range(20)])
+    assert LeakRules().search_radius == 15
+    assert find_leaks(rows, items(spark, [(1, item)]), LeakRules(radius=0)).isEmpty()
+
+
+def test_short_and_unspaced_items_are_found_and_half_of_a_long_one_is_not(spark):
+    # The question and the characters around it are drawn at random for the test.
+    before, question, after = ("".join(chr(RANDOM.randrange(0x4E00, 0x9000)) for _ in range(n)) for n in (30, 40, 9))
+    long_items = {size: prose(RANDOM, size) for size in (128, 129, 600)}
+    listed = [(1, question), (2, "Xylophonist"), (3, "purple zebra"), *long_items.items()]
+    rows = [(1, before + question + after), (2, "A xylophonist, a purple zebra."), (3, "purple xylophonists")]
+    rows += [(size, embedded(" ".join(item.split()[: size // 2]))) for size, item in long_items.items()]
+
+    leaks = find_leaks(documents(spark, rows), items(spark, listed)).drop("distance", "similarity")
+    assert_same_rows(leaks.collect(), [(1, 1, 30, 70), (2, 2, 2, 13), (2, 3, 17, 29)])
+    assert find_leaks(documents(spark, rows), items(spark, listed), LeakRules(min_words=3)).count() == 1
 
 
 def test_verification_turns_down_a_candidate(spark):
@@ -104,7 +117,7 @@ def test_odd_rows(spark):
     ]
     listed = [(1, item), (1, item), (2, other), (3, None), (4, ""), (5, "of the"), (6, item)]
     screened = screen_documents(documents(spark, rows), items(spark, listed)).drop("similarity")
-    found = {None: [1, 6], 4: [1, 6], 5: [1, 2, 6], 8: [1, 6]}
+    found = {None: [1, 6], 4: [1, 6], 5: [1, 2, 6], 8: [1, 6], 9: [5]}
     assert_same_rows(screened.collect(), [(doc_id, doc_id in found, found.get(doc_id, [])) for doc_id, _ in rows])
 
 
