@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -36,6 +36,12 @@ def once(fields: Column) -> Column:
     return F.inline(F.array(fields))
 
 
+def require_free_names(carry: Iterable[str], taken: Iterable[str]) -> None:
+    """Raise ValueError if a carried column is named, in any case, like one that an operator makes itself."""
+    if clashing := {name.lower() for name in carry}.intersection(taken):
+        raise ValueError(f"Rename {sorted(clashing)} to carry them: the operator has columns of those names")
+
+
 def lower_ascii(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 

@@ -8,7 +8,7 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugbook.llm.expressions import or_empty
+from plugbook.llm.expressions import or_empty, require_free_names
 from plugbook.operators.joins import lookup
 from plugbook.workspace import Measured, measure_stored, written_table
 
@@ -29,8 +29,10 @@ def assign_shards(documents: DataFrame, max_bytes: int = 64 * 1024 * 1024, carry
     that shard n splits into 2n and 2n + 1), the prefix's `depth`, `shard_bytes` and `oversized`.
     Null and empty texts have no bytes. Rows that share an id, null included, stay together. If they,
     or one long text, exceed the limit, they get a shard of their own, which is marked `oversized`.
-    Other columns are ignored, and no rows give no rows.
+    Other columns are ignored, and no rows give no rows. Carrying a column that is named like a
+    result column, `hash`, `shard`, `cell` or `entry` raises ValueError.
     """
+    require_free_names(carry, "doc_id n_bytes shard_id depth shard_bytes oversized hash shard cell entry".split())
     if max_bytes < 1:
         raise ValueError(f"A shard must hold at least one byte, not {max_bytes}")
     rows = documents.select(

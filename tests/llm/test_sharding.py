@@ -65,3 +65,8 @@ def test_the_query_lists_shards_that_hold_the_whole_documents(spark, tmp_path, r
 
 def test_no_rows(spark):
     assert assign_shards(documents(spark, [])).collect() == []
+
+
+def test_a_clashing_name_cannot_be_carried(spark):
+    with pytest.raises(ValueError, match="hash"):
+        assign_shards(documents(spark, []), carry=["hash"])
