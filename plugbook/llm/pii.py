@@ -6,13 +6,14 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial, reduce
 from operator import or_
-from string import ascii_lowercase, ascii_uppercase, digits
+from string import digits
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugbook.llm.expressions import let, once
+from plugbook.llm.arrays import UNSPACED
+from plugbook.llm.expressions import let, once, require_free_names
 from plugbook.llm.feistel import Feistel
 
 # permute(values, radices) is the keyed permutation for one kind of value.
@@ -21,22 +22,34 @@ Permute = Callable[[Column, Column], Column]
 # The dates from 1900 to 2099, as 17 x 4297 days.
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
 _YEAR = r"(?:19|20)\d\d"
+_GROUP = r"(?:[ -]\d{4})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_MAILBOX = r"[\p{L}\p{N}._%+-]"
+# Korean has spaces, but its particles follow a number without one.
+_UNSPACED = "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in UNSPACED) + "가-힣"
+_IN_WORD = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
+_IN_MAILBOX = f"[{_IN_WORD}._%+-]"
+_MAILBOX = f"(?:(?<!{_IN_MAILBOX}){_IN_MAILBOX}++|(?<![{_UNSPACED}])[{_UNSPACED}]++)"
 # Names under which programs keep credentials, and the prefixes of well-known access keys and key ids.
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
 _KEY_PREFIX = "(?:gh[pousr]_|sk-|xox[abp]-)"
 _KEY_ID_PREFIXES = ("AKIA", "ASIA")
 _KEY_ID_PREFIX = f"(?:{'|'.join(_KEY_ID_PREFIXES)})"
 _SECRET = rf"(?:{_SECRET_NAME}|{_KEY_PREFIX}(?=[\w-]{{16}}))(?=[\w+/-]*\d)[\w+/-]{{8,}}+"
-# A value neither starts nor ends within a word or a decimal number.
-_START, _END = r"(?<![\p{L}\p{N}])(?<!\d\.)", r"(?![\p{L}\p{N}])(?!\.\d)"
+# A value neither starts nor ends within a word or a decimal number, but a time may follow a date.
+_START = rf"(?<![a-z])(?<!{_IN_WORD})(?<!\d\.)"
+_END = rf"(?:(?!{_IN_WORD})(?!\.\d)|(?<=-\d\d-\d\d)(?=T\d\d))"
+# The first and last character of each run within which characters are permuted: digits, Latin, Greek,
+# Cyrillic, Armenian, Hebrew, Arabic, Devanagari, Thai, Georgian, the kana, Han and Hangul.
+_ALPHABETS = (
+    *("09", "AZ", "az", "ÀÖ", "ØÞ", "ßö", "øÿ", "Āſ", "ΑΡ", "ΣΩ", "άώ", "ЀЯ", "аџ", "ԱՖ", "աֆ"),
+    *("\u05d0\u05ea", "\u0621\u063a", "\u0641\u064a", "अह", "กฮ", "აჰ", "ぁゖ", "ァヺ", "一龥", "가힣"),
+)
 
 
 class Kind(NamedTuple):
     name: str
     pattern: str
-    # The pseudonym of a match, or null if the match fails validation.
+    # The pseudonym of a match or of its valid beginning, in as many bytes; null if it fails validation.
     pseudonym: Callable[[Column, Permute], Column]
 
 
@@ -46,49 +59,57 @@ def pseudonymise(documents: DataFrame, key: str, carry: Sequence[str] = ()) -> D
     A pseudonym has the length and layout of the value and passes the same validation. Equal values
     get equal pseudonyms in all documents without any lookup table or shuffle, different values
     never do, and `reidentify` brings them back. What fails validation, such as sixteen digits with
-    a wrong check digit, is left alone. As in any permutation, a value may by chance map to itself.
-    A hash of the key is part of the query plan, so protect Spark's logs like the key.
+    a wrong check digit, is left alone, but a valid value that starts within it is still found. Of
+    valid values that overlap, the first is replaced. As in any permutation, a value may by chance
+    map to itself. A hash of the key is part of the query plan, so protect Spark's logs like the key.
 
     Returns `doc_id`, the columns in `carry`, the new `text`, `n_replaced`, and one count for each
     of `KINDS`. Null and empty texts stay as they are, with counts of zero, and long texts are
     searched whole. Null ids are carried, repeated rows get the same result, other columns are
-    ignored, and no rows give no rows.
+    ignored, and no rows give no rows. Carrying a column that is named like a result column,
+    `rewritten` or `kinds` raises ValueError.
     """
     return _rewrite(documents, Feistel(key), carry)
 
 
 def reidentify(documents: DataFrame, key: str, carry: Sequence[str] = ()) -> DataFrame:
-    """Undo `pseudonymise`, given the same key."""
+    """Undo `pseudonymise`, given the same key.
+
+    That fails only where a pseudonym happens to form another valid value with the digits next to it,
+    as a spaced card number does one time in ten after a four-digit number that is no year.
+    """
     return _rewrite(documents, Feistel(key, inverse=True), carry)
 
 
 def _rewrite(documents: DataFrame, cipher: Feistel, carry: Sequence[str]) -> DataFrame:
     if not cipher.key:
         raise ValueError("Pseudonyms need a key")
+    require_free_names(carry, ["doc_id", "text", "n_replaced", "rewritten", "kinds", *(f"n_{k.name}" for k in KINDS)])
     text = F.col("text")
-    pattern = F.lit(f"{_START}(?:{'|'.join(kind.pattern for kind in KINDS)}){_END}")
+    # Looking ahead finds a match at every start, also within another match.
+    pattern = F.lit(f"{_START}(?=({'|'.join(kind.pattern for kind in KINDS)}){_END})")
 
-    def replacement(match: Column) -> Column:
-        result = None
+    def candidate(match: Column, start: Column) -> Column:
+        result = F.when(F.lit(False), None)
         for kind in KINDS:
             pseudonym = kind.pseudonym(match, partial(cipher.permute, tweak=F.lit(kind.name)))
-            found = F.struct(F.lit(kind.name).alias("kind"), match.alias("old"), pseudonym.alias("new"))
-            fits = match.rlike(rf"\A(?:{kind.pattern})\z")
-            result = F.when(fits, found) if result is None else result.when(fits, found)
-        return result.otherwise(F.struct(F.lit("").alias("kind"), match.alias("old"), F.lit(None).alias("new")))
-
-    def assemble(found: Column) -> Column:
-        shown = F.transform(found, lambda f: F.coalesce(f["new"], f["old"]))
-        kinds = F.filter(found, lambda f: f["new"].isNotNull())["kind"]
-        return F.struct(
-            F.when(F.size(found) == 0, text).otherwise(_interleaved(F.split(text, pattern), shown)).alias("rewritten"),
-            kinds.alias("kinds"),
-        )
+            found = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), pseudonym.alias("new"))
+            result = result.when(match.rlike(rf"\A(?:{kind.pattern})\z"), found)
+        return result
+
+    def rewrite(matches: Column) -> Column:
+        # The added space keeps `split` from leaving out an empty first piece.
+        gaps = F.transform(F.split(F.concat(F.lit(" "), text), pattern), lambda gap: F.octet_length(gap))
+        starts = F.slice(let(gaps, _running_sums), 1, F.size(matches))
+        valid = F.filter(F.zip_with(matches, starts, candidate), lambda found: found["new"].isNotNull())
+        changed = let(let(valid, _without_overlaps), lambda taken: _assembled(text, taken))
+        unchanged = F.struct(text.alias("rewritten"), F.array().cast("array<string>").alias("kinds"))
+        return F.when(F.size(matches) > 0, changed).otherwise(unchanged)
 
     # Every value has one of these, which are much quicker to look for.
     has_sign = reduce(or_, map(text.contains, _KEY_ID_PREFIXES), text.rlike("[0-9@]"))
-    matches = F.when(has_sign, F.regexp_extract_all(text, pattern, 0)).otherwise(F.array().cast("array<string>"))
-    rewritten = documents.select("doc_id", *carry, once(let(F.transform(matches, replacement), assemble)))
+    matches = F.when(has_sign, F.regexp_extract_all(text, pattern, 1)).otherwise(F.array().cast("array<string>"))
+    rewritten = documents.select("doc_id", *carry, once(let(matches, rewrite)))
     total = F.size("kinds").cast("long")
     return rewritten.select(
         "doc_id",
@@ -99,6 +120,45 @@ def _rewrite(documents: DataFrame, cipher: Feistel, carry: Sequence[str]) -> Dat
     )
 
 
+def _running_sums(values: Column) -> Column:
+    """Each pass adds what lies twice as far back, so that a text full of numbers takes n log n steps."""
+    passes = F.sequence(F.lit(0), F.log2(F.size(values)).cast("int"))
+
+    def widened(sums: Column, distance: Column) -> Column:
+        return F.transform(sums, lambda total, index: total + F.coalesce(F.get(sums, index - distance), F.lit(0)))
+
+    return F.aggregate(F.transform(passes, lambda number: F.pow(2, number).cast("int")), values, widened)
+
+
+def _end_of(found: Column) -> Column:
+    return found["start"] + F.octet_length(found["new"])
+
+
+def _without_overlaps(valid: Column) -> Column:
+    """From left to right, the values that start after the last one that was taken."""
+
+    def step(so_far: Column, found: Column) -> Column:
+        is_taken = found["start"] >= so_far["end"]
+        flags = F.concat(so_far["flags"], F.when(is_taken, "1").otherwise("0"))
+        return F.struct(F.when(is_taken, _end_of(found)).otherwise(so_far["end"]).alias("end"), flags.alias("flags"))
+
+    flags = F.aggregate(valid, F.struct(F.lit(0).alias("end"), F.lit("").alias("flags")), step)["flags"]
+    return let(F.split(flags, ""), lambda taken: F.filter(valid, lambda _, index: taken[index] == "1"))
+
+
+def _assembled(text: Column, taken: Column) -> Column:
+    """`text` with the values that were `taken`, whose starts count its bytes from 1."""
+
+    def gaps(data: Column) -> Column:
+        firsts = F.array_prepend(F.transform(taken, _end_of), 1)
+        ends = F.array_append(taken["start"], F.length(data) + 1)
+        return F.zip_with(firsts, ends, lambda first, end: F.substr(data, first, end - first).cast("string"))
+
+    # Patterns see bytes that are not UTF-8 as U+FFFD, and so do the starts.
+    rewritten = _interleaved(let(F.regexp_extract(text, "(?s).*", 0).cast("binary"), gaps), taken["new"])
+    return F.struct(rewritten.alias("rewritten"), taken["kind"].alias("kinds"))
+
+
 def _interleaved(gaps: Column, values: Column) -> Column:
     return F.array_join(F.zip_with(gaps, values, lambda gap, value: F.concat_ws("", gap, value)), "")
 
@@ -118,21 +178,29 @@ def _permuted_digits(number: Column, permute: Permute) -> Column:
 
 
 def _permuted_characters(text: Column, permute: Permute) -> Column:
-    """Digits stay digits, and the letters A-Z stay letters of their case. Other characters stay as they are."""
+    """Each character stays within its one of the `_ALPHABETS`, and any other as it is. Null if all are others."""
+
+    def place_of(character: Column) -> Column:
+        alphabet = F.get(F.filter(F.lit(list(_ALPHABETS)), lambda ends: character <= F.substring(ends, 2, 1)), 0)
+        code = F.ascii(character)
 
-    def alphabet(character: Column) -> Column:
-        chosen = character
-        for members in (digits, ascii_lowercase, ascii_uppercase):
-            chosen = F.when(character.between(members[0], members[-1]), members).otherwise(chosen)
-        return F.struct(character.alias("character"), chosen.alias("alphabet"))
+        def within(ends: Column) -> Column:
+            first, last = F.ascii(ends), F.ascii(F.substring(ends, 2, 1))
+            radix = F.when(code >= first, last - first + 1).otherwise(1)
+            return F.struct(character.alias("character"), F.least(first, code).alias("first"), radix.alias("radix"))
+
+        return let(alphabet, within)
+
+    def character_at(place: Column, value: Column) -> Column:
+        moved = F.decode(F.unhex(F.lpad(F.hex(place["first"] + value), 4, "0")), "UTF-16BE")
+        return F.when(place["radix"] > 1, moved).otherwise(place["character"])
 
     def rewrite(places: Column) -> Column:
-        values = F.transform(places, lambda place: F.ascii(place["character"]) - F.ascii(place["alphabet"]))
-        permuted = permute(values, F.transform(places, lambda place: F.length(place["alphabet"])))
-        characters = F.zip_with(places["alphabet"], permuted, lambda a, n: F.substr(a, n.cast("int") + 1, F.lit(1)))
-        return F.array_join(characters, "")
+        values = F.transform(places, lambda place: F.ascii(place["character"]) - place["first"])
+        characters = F.zip_with(places, permute(values, places["radix"]), character_at)
+        return F.when(F.array_max(places["radix"]) > 1, F.array_join(characters, ""))
 
-    return let(F.transform(F.regexp_extract_all(text, F.lit("."), 0), alphabet), rewrite)
+    return let(F.transform(F.regexp_extract_all(text, F.lit("."), 0), place_of), rewrite)
 
 
 def _email(match: Column, permute: Permute) -> Column:
@@ -163,20 +231,29 @@ def _card(match: Column, permute: Permute) -> Column:
 
 
 def _iban(match: Column, permute: Permute) -> Column:
-    """The account's digits are permuted, and the two check digits are computed anew."""
+    """The account's digits are permuted, and the two check digits are computed anew.
+
+    What follows a number may look like more of its groups, so the longest valid beginning counts.
+    """
 
     def remainder(iban: Column) -> Column:
         moved = F.split(F.regexp_replace(F.replace(iban, F.lit(" ")), "(....)(.*)", "$2$1"), "")
         values = F.transform(moved, lambda character: F.conv(character, 36, 10).cast("int"))
         return F.aggregate(values, F.lit(0), lambda rest, v: (rest * F.when(v < 10, 10).otherwise(100) + v) % 97)
 
-    def completed(account: Column) -> Column:
-        check = 98 - remainder(_with_digits(match, F.concat(F.lit("00"), account)))
-        return _with_digits(match, F.concat(F.lpad(check.cast("string"), 2, "0"), account))
+    def is_valid(iban: Column) -> Column:
+        return (remainder(iban) == 1) & (F.length(_digits_of(iban)) > 2) & F.substring(iban, 3, 2).between("02", "98")
+
+    def pseudonym(iban: Column) -> Column:
+        def completed(account: Column) -> Column:
+            check = 98 - remainder(_with_digits(iban, F.concat(F.lit("00"), account)))
+            return _with_digits(iban, F.concat(F.lpad(check.cast("string"), 2, "0"), account))
+
+        return F.when(iban.isNotNull(), let(_permuted_digits(F.substr(_digits_of(iban), F.lit(3)), permute), completed))
 
-    account = F.substr(_digits_of(match), F.lit(3))
-    is_valid = (remainder(match) == 1) & (account != "") & F.substring(match, 3, 2).between("02", "98")
-    return F.when(is_valid, let(_permuted_digits(account, permute), completed))
+    # A spaced number has four to nine groups, each of which takes five characters with its space.
+    beginnings = F.transform(F.sequence(F.lit(9), F.lit(4)), lambda groups: F.substr(match, F.lit(1), 5 * groups - 1))
+    return let(F.get(F.filter(F.array_distinct(beginnings), is_valid), 0), pseudonym)
 
 
 def _social_security_number(match: Column, permute: Permute) -> Column:
@@ -223,10 +300,10 @@ def _date(match: Column, permute: Permute) -> Column:
 
 # Where several kinds fit at one place, the first counts.
 KINDS = (
-    Kind("emails", rf"(?<!{_MAILBOX}){_MAILBOX}++@[\p{{L}}\p{{N}}.-]{{1,253}}\.\p{{L}}{{2,24}}", _email),
+    Kind("emails", rf"{_MAILBOX}@[\p{{L}}\p{{N}}.-]{{1,253}}\.\p{{L}}{{2,24}}", _email),
     Kind("credentials", rf"{_SECRET}|{_KEY_ID_PREFIX}[A-Z\d]{{16}}", _credential),
     Kind("ibans", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)", _iban),
-    Kind("cards", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
+    Kind("cards", rf"\d{{13,19}}|(?!{_YEAR}{_GROUP}{{4}})\d{{4}}{_GROUP}{{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}}", _card),
     Kind("ssns", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Kind("ip_addresses", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
     Kind("dates", rf"{_YEAR}-\d\d-\d\d|\d\d\.\d\d\.{_YEAR}|\d\d/\d\d/{_YEAR}", _date),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from plugbook.llm.datasets import BENCHMARK, DOCUMENTS, PAGES
 from plugbook.llm.expressions import utf8
 from plugbook.workspace import scratch_path
 
+log = logging.getLogger(__name__)
+
 # The verdict, host and path of each rule for the crawl.
 URL_RULES = (
     (urls.ALLOW, "org", "/"),
@@ -30,7 +33,10 @@ WORD_BPE = "word_bpe_49k.json"
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_PSEUDONYM_KEY)
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_PSEUDONYM_KEY)
+    if key == TRIAL_PSEUDONYM_KEY:
+        log.warning("Anyone can undo pseudonyms made with the public trial key. Set %s.", PSEUDONYM_KEY_SETTING)
+    return key
 
 
 def tokenizer_file(folder: str | None = None, name: str = BYTE_BPE) -> str:
