@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -35,9 +36,9 @@ _START = _STATES
 _NAME = r"([^\W\d_][\w.'-]{0,19}(?: [\w.'-]{1,20})?)"
 _MARKER = re.compile(rf"\s*(?:#+ ?{_NAME}:|\*\*{_NAME}(?::\*\*|\*\*:)|\[{_NAME}\]:?|<{_NAME}>|{_NAME}:(?!\S)) ?")
 _KNOWN = {name: 1 + ROLES.index(role) for role, names in SPEAKERS.items() for name in names}
-_NO_MARKER, _FIRST_NAME, _SECOND_NAME, _OTHER_NAME = 0, 4, 5, 6
+_NO_MARKER, _FIRST_NAME, _SECOND_NAME = 0, 4, 5
 # The number of values of each line feature: speaker marker, blank line before, length and last character.
-_FEATURE_SIZES = (7, 3, 12, 4)
+_FEATURE_SIZES = (6, 3, 12, 4)
 _SMOOTHING = 0.5
 _MESSAGES = "array<struct<role: string, content: string>>"
 
@@ -96,9 +97,9 @@ def format_transcripts(transcripts: DataFrame, model: TranscriptModel, keys: Seq
     """Split each of the `transcripts` (`keys`, `transcript`) into turns, and render them as ChatML.
 
     The hidden state of a line is its role and whether it opens a turn. So a turn whose marker is
-    missing, or is only a person's name, still gets a role from its place and shape, and a line
-    such as "Note: ..." need not open one. The marker of an opening line is dropped, and so is white
-    space around a turn. Nothing is shuffled.
+    missing, or is only a person's name, still gets a role from its place and shape. A label such as
+    "Step 1:" that names none of the transcript's speakers is text like any other. Only a speaker's
+    marker on an opening line is dropped, and white space around a turn. Nothing is shuffled.
 
     Returns the `keys`, the `messages` (`role`, `content`), `n_turns` and the rendered `text`. A null
     or blank transcript has no turns and an empty text, and a long one is parsed whole. Null keys
@@ -121,24 +122,39 @@ def render_chatml(messages: Column) -> Column:
     return F.array_join(F.transform(messages, turn), "")
 
 
+def _speakers(names: Sequence[str | None]) -> dict[str, int]:
+    """Those of the lines' `names` that are speakers, each with the value of its marker feature.
+
+    A role has one speaker: of the known names for it the commonest, then the first. A side of the
+    dialogue that has none may go by another name. Beside a known speaker, that name has to recur or
+    to come before all known ones. Such speakers are told apart by the order in which they speak.
+    """
+    uses = Counter(filter(None, names))
+    ranked = [name for name, _ in uses.most_common()]
+    by_role = {_KNOWN[name]: name for name in reversed(ranked) if name in _KNOWN}
+    known_sides = [by_role[kind] for kind in (_KNOWN["user"], _KNOWN["assistant"]) if kind in by_role]
+    early = set(takewhile(lambda name: name not in known_sides, uses))
+    others = [name for name in ranked if name not in _KNOWN and (uses[name] > 1 or name in early)]
+    in_order = (name for name in uses if name in others[: 2 - len(known_sides)])
+    unnamed = (_SECOND_NAME,) if _KNOWN["user"] in by_role else (_FIRST_NAME, _SECOND_NAME)
+    return {name: kind for kind, name in by_role.items()} | dict(zip(in_order, unnamed))
+
+
 def _observe(lines: Sequence[str]) -> list[_Line]:
     """The features of the lines that are not blank."""
     markers = [_MARKER.match(line) for line in lines]
     names = [marker[marker.lastindex].lower() if marker else None for marker in markers]
-    # Whoever is only known by name is told apart by the order of speaking; the two who speak most count.
-    unknown = Counter(name for name in names if name and name not in _KNOWN)
-    speakers = {name for name, _ in unknown.most_common(2)}
-    kinds = _KNOWN | dict(zip((name for name in unknown if name in speakers), (_FIRST_NAME, _SECOND_NAME)))
+    kinds = _speakers(names)
     spaced = any(not line.strip() for line in lines[1:-1])
 
     observed = []
     for number, (line, marker, name) in enumerate(zip(lines, markers, names)):
         if text := line.rstrip():
-            kind = kinds.get(name, _OTHER_NAME) if name else _NO_MARKER
+            kind = kinds.get(name, _NO_MARKER)
             gap = (number == 0 or not lines[number - 1].strip()) if spaced else 2
             length = min(len(text).bit_length(), _FEATURE_SIZES[2] - 1)
             ending = ".?:".find(text[-1]) + 1
-            observed.append(_Line(number, marker.end() if marker else 0, (kind, int(gap), length, ending)))
+            observed.append(_Line(number, marker.end() if name in kinds else 0, (kind, int(gap), length, ending)))
     return observed
 
 
