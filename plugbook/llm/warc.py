@@ -8,6 +8,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -27,21 +28,26 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 # A smaller payload takes less room than the headers that would refer to it.
 MIN_REVISIT_BYTES = 100
 # An archive is read by one task, which holds it in memory in its compressed form.
-RECORDS_PER_ARCHIVE = 10_000
+ARCHIVE_BYTES = 256 * 1024 * 1024
 
+# Spark closes a file after a number of rows, so each row that is written stands for this share of an archive.
+_ROWS_PER_ARCHIVE = 256
 _RECORDS = "headers map<string, string>, payload binary"
 _BATCH_BYTES = 1 << 22
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Length: %d\r\n\r\n"
 _HEADER_END = re.compile(rb"\r?\n\r?\n")
 
 
-def write_archives(captures: DataFrame, folder: str, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> None:
+def write_archives(
+    captures: DataFrame, folder: str, min_revisit_bytes: int = MIN_REVISIT_BYTES, archive_bytes: int = ARCHIVE_BYTES
+) -> None:
     """Write the `captures` (`page_id`, `url`, binary `payload`) as `.warc.gz` files in a new `folder`.
 
     Only headers are shuffled by payload digest. Of equal payloads of at least `min_revisit_bytes`,
     the one with the least `page_id` becomes a response and the others revisits that refer to it.
-    All headers are made anew, and each record is its own gzip member. The files go through Spark's
-    commit protocol, so a retried task leaves no second copy.
+    All headers are made anew, and each record is its own gzip member. A file holds at most
+    `archive_bytes` and one more record. The files go through Spark's commit protocol, so a retried
+    task leaves no second copy.
 
     A null payload is empty, and a long one is stored whole. A null URL is written as `about:blank`,
     and white space in a URL is percent-encoded. A null id is left out of the record and comes
@@ -61,9 +67,10 @@ def write_archives(captures: DataFrame, folder: str, min_revisit_bytes: int = MI
     resolved = lookup(records, measure_stored(written_table(originals.drop("copies"), "originals")), ["digest"])
 
     is_revisit = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(page)
-    members = map_batches(resolved.select(_record(is_revisit).alias("record")), _compress, "member binary")
+    compress = partial(_compress, max(archive_bytes // _ROWS_PER_ARCHIVE, 64))
+    members = map_batches(resolved.select(_record(is_revisit).alias("record")), compress, "member binary")
     # The text writer copies bytes as they are, and ends each row with the zero that `_compress` left off.
-    writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", RECORDS_PER_ARCHIVE)
+    writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", _ROWS_PER_ARCHIVE)
     writer.text(folder, compression="none", lineSep="\0")
     written = Folder(captures.sparkSession, folder)
     for name in written.children("."):
@@ -166,14 +173,28 @@ def _record(is_revisit: Column) -> Column:
     return F.concat(head.cast("binary"), body, F.lit(b"\r\n\r\n"))
 
 
-def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def member(record: bytes) -> bytes:
-        # A member ends with the top byte of its size. For 16 MiB or more, an empty member supplies the zero.
-        compressed = gzip.compress(record, compresslevel=4, mtime=0)
-        return (compressed + gzip.compress(b"", mtime=0) if compressed[-1] else compressed)[:-1]
+def _compress(row_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of gzip members, each of up to `row_bytes`. A larger member is made up for by rows of an empty one."""
+    empty = gzip.compress(b"", mtime=0)
+
+    def rows(records: list[bytes]) -> Iterator[bytes]:
+        row = bytearray()
+        for record in records:
+            # A member ends with the top byte of its size. For 16 MiB or more, an empty member supplies the zero.
+            member = gzip.compress(record, compresslevel=4, mtime=0)
+            member += empty if member[-1] else b""
+            if row and len(row) + len(member) > row_bytes:
+                yield bytes(row)
+                row.clear()
+            row += member
+        yield bytes(row)
+
+    def padded(row: bytes) -> list[bytes]:
+        return [row, *[empty] * ((len(row) - len(empty) - 1) // (row_bytes - len(empty)))]
 
     for batch in slices(batches, "record", _BATCH_BYTES):
-        yield pa.record_batch({"member": pa.array(map(member, batch["record"].to_pylist()), pa.binary())})
+        written = [part[:-1] for row in rows(batch["record"].to_pylist()) for part in padded(row)]
+        yield pa.record_batch({"member": pa.array(written, pa.binary())})
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

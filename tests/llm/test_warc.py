@@ -81,6 +81,15 @@ def test_each_record_is_a_gzip_member_and_a_revisit_names_its_response(spark, tm
     assert b"WARC-Refers-To: " + record_id in revisit and b"WARC-Refers-To-Target-URI: http://a.test/" in revisit
 
 
+def test_archives_are_closed_by_their_bytes(spark, tmp_path):
+    random = Random(8)
+    rows = [(number, "http://a.test/", random.randbytes(random.choice([10, 10, 50_000]))) for number in range(300)]
+    write_archives(captures(spark, rows), str(tmp_path / "out"), archive_bytes=400_000)
+    sizes = [path.stat().st_size for path in tmp_path.glob("out/*.warc.gz")]
+    assert 300_000 < max(sizes) < 400_000 + 51_000
+    assert_same_rows(read_archives(spark, str(tmp_path / "out")).select("page_id", "url", "payload").collect(), rows)
+
+
 def test_archives_of_other_tools_are_merged(spark, tmp_path):
     files = {
         "one.warc": foreign_record("request", b"") + foreign_record("response", TRICKY),
