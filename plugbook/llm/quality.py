@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugbook.llm.expressions import let, once, or_empty, text_hash
+from plugbook.llm.expressions import let, once, or_empty, require_free_names, text_hash
 from plugbook.operators.joins import join_on, lookup, union_all
 from plugbook.workspace import measure_stored, written_table
 
@@ -17,6 +17,8 @@ WORD = r"\S+"
 SYMBOL = "[#*$%&|<>]"
 # Windows of words are hashed by doubling their width, so this is a power of two.
 REPEAT_WINDOW = 8
+_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_VERDICTS = ("base_failed", "kept", "n_removed_lines", "n_removed_words", "depleted")
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,10 @@ class QualityRules:
     short_line_words: int = 2
     short_line_letters: int = 20
 
+    def depletes(self, words: Column, removed: Column) -> Column:
+        """Whether too little is left of a text of so many `words` without the `removed` ones."""
+        return (removed > 0) & ((words - removed < self.min_words) | (100 * removed > self.max_removed_percent * words))
+
 
 def apply_quality_rules(
     documents: DataFrame, rules: QualityRules = QualityRules(), host: str = "source", carry: Sequence[str] = ()
@@ -48,67 +54,87 @@ def apply_quality_rules(
     - `n_removed_lines`, `n_removed_words`, and the `text` without those lines;
     - `depleted`, if the removal leaves too little, and `kept`, if neither applies.
 
+    Many versions of one article would be each other's boilerplate. So a text that would be depleted
+    keeps the lines of which it is the first holder, by least id, and one version stays whole.
+
     A null text stays null and, like an empty one, fails with all counts zero. Long texts are
     measured whole. Null is a host like any other. Repeated rows get the same result, other
-    columns are ignored, and no rows give no rows. Texts are shuffled only if the numbers of the
-    lines to remove are too many to broadcast, and then much-copied texts are salted.
+    columns are ignored, and no rows give no rows. Carrying a column that is named like a result
+    column, `text_hash` or `frequent` raises ValueError. Texts are shuffled only if `text` is used and
+    the numbers of the lines to remove are too many to broadcast; much-copied texts are then salted.
     """
+    require_free_names(carry, ["doc_id", host.lower(), "text", "text_hash", "frequent", *_MEASURES, *_VERDICTS])
     keys = ["doc_id", host, *carry]
-    rows = documents.select(*keys, "text")
-    boilerplate = measure_stored(written_table(_frequent_line_numbers(rows, rules, host), "boilerplate"))
-    listed = lookup(rows.withColumn("text_hash", text_hash("text")), boilerplate, [host, "text_hash"])
-    measured = listed.select("*", once(_text_measures(or_empty("text"))))
-    cleaned = measured.select("*", once(_without_lines(F.col("text"), F.col("frequent"))))
+    rows = documents.select(*keys, "text", text_hash("text").alias("text_hash"))
+    boilerplate = measure_stored(written_table(_lines_to_remove(rows, rules, host), "boilerplate"))
+    measured = rows.select("*", once(_text_measures(or_empty("text"))))
+    listed = lookup(measured, boilerplate, [host, "text_hash"], key_rows=rows)
 
-    words, removed = F.col("n_words").cast("long"), F.col("n_removed_words").cast("long")
+    words, removed = F.col("n_words").cast("long"), F.coalesce("n_removed_words", F.lit(0))
     base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
-    too_little_left = (words - removed < rules.min_words) | (100 * removed > rules.max_removed_percent * words)
-    depleted = (removed > 0) & too_little_left
-    return cleaned.select(
+    depleted = rules.depletes(words, removed)
+    return listed.select(
         *keys,
-        *(F.col(name).cast("long") for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+        *(F.col(name).cast("long") for name in _MEASURES),
         base_failed.alias("base_failed"),
         (~base_failed & ~depleted).alias("kept"),
-        F.col("n_removed_lines").cast("long"),
+        F.coalesce(F.array_size("frequent"), F.lit(0)).cast("long").alias("n_removed_lines"),
         removed.alias("n_removed_words"),
         depleted.alias("depleted"),
-        F.col("remaining").alias("text"),
+        _without_lines(F.col("text"), F.col("frequent")).alias("text"),
     )
 
 
-def _frequent_line_numbers(documents: DataFrame, rules: QualityRules, host: str) -> DataFrame:
-    """For each host and `text_hash` with boilerplate, the numbers of its `frequent` lines, from zero.
+def _lines_to_remove(documents: DataFrame, rules: QualityRules, host: str) -> DataFrame:
+    """For each host and `text_hash` with boilerplate, the numbers of its `frequent` lines and their `n_removed_words`.
 
     Equal texts are one document; otherwise a much-copied text would be its own boilerplate. Lines
     are marked by a join, so a host may have any number of them, and no list is longer than its text.
     """
-    hashed = documents.select(host, text_hash("text").alias("text_hash"), once(_line_hashes(F.col("text"), rules)))
-    texts = written_table(hashed.dropDuplicates([host, "text_hash"]), "line-hashes")
+    hashed = documents.select(host, "text_hash", "doc_id", once(_line_hashes(F.col("text"), rules)))
+    per_line = [F.first(name).alias(name) for name in ("line_hashes", "are_long", "line_words")]
+    texts = hashed.groupBy(host, "text_hash").agg(F.min("doc_id").alias("doc_id"), *per_line)
+    texts = written_table(texts.withColumn("n_words", _total(F.col("line_words"))), "line-hashes")
     frequent = measure_stored(written_table(_frequent_lines(texts, rules, host), "frequent-lines"))
-    lines = texts.select(host, "text_hash", F.posexplode("line_hashes").alias("number", "line_hash"))
-    marked = lookup(lines.where(F.col("line_hash").isNotNull()), frequent, [host, "line_hash"], "semi")
-    return marked.groupBy(host, "text_hash").agg(F.sort_array(F.collect_list("number")).alias("frequent"))
+
+    numbered = F.posexplode(F.arrays_zip("line_hashes", "line_words")).alias("number", "line")
+    lines = texts.select(host, "text_hash", "doc_id", "n_words", numbered)
+    lines = lines.withColumn("line_hash", F.col("line.line_hashes")).where(F.col("line_hash").isNotNull())
+    line = F.struct("number", "line.line_words", F.col("doc_id").eqNullSafe(F.col("first_id")).alias("is_first"))
+    marked = lookup(lines, frequent, [host, "line_hash"], "inner").groupBy(host, "text_hash", "n_words")
+    listed = marked.agg(F.sort_array(F.collect_list(line)).alias("lines"))
+
+    is_depleted = rules.depletes(F.col("n_words"), _total(F.col("lines.line_words")))
+    removed = F.when(is_depleted, F.filter("lines", lambda line: ~line["is_first"])).otherwise(F.col("lines"))
+    words = _total(removed["line_words"]).alias("n_removed_words")
+    return listed.select(host, "text_hash", removed["number"].alias("frequent"), words)
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
 
 
 def _frequent_lines(texts: DataFrame, rules: QualityRules, host: str) -> DataFrame:
-    """The host and `line_hash` of every line to remove. A line is short only if all its spellings are."""
+    """The host, `line_hash` and `first_id` of every frequent line. A line is short only if all its spellings are."""
     long_hashes = F.array_distinct(F.array_compact(F.zip_with("line_hashes", "are_long", lambda h, on: F.when(on, h))))
     short_hashes = F.array_except(F.array_compact("line_hashes"), long_hashes)
     lines = union_all(
         [
-            texts.select(host, F.explode(hashes).alias("line_hash"), F.lit(is_long).alias("is_long"))
+            texts.select(host, "doc_id", F.explode(hashes).alias("line_hash"), F.lit(is_long).alias("is_long"))
             for hashes, is_long in ((long_hashes, True), (short_hashes, False))
         ]
     )
-    counts = lines.groupBy(host, "line_hash").agg(F.count("*").alias("documents"), F.max("is_long").alias("is_long"))
+    counts = lines.groupBy(host, "line_hash").agg(
+        F.count("*").alias("documents"), F.max("is_long").alias("is_long"), F.min("doc_id").alias("first_id")
+    )
     repeated = written_table(counts.where(F.col("documents") > rules.max_line_documents), "repeated-lines")
     sizes = written_table(texts.groupBy(host).agg(F.count("*").alias("host_documents")), "host-sizes")
     above_share = F.col("documents") > rules.max_line_share * F.col("host_documents")
-    return join_on(repeated, sizes, [host]).where(F.col("is_long") | above_share).select(host, "line_hash")
+    return join_on(repeated, sizes, [host]).where(F.col("is_long") | above_share).select(host, "line_hash", "first_id")
 
 
 def _line_hashes(text: Column, rules: QualityRules) -> Column:
-    """One of the `line_hashes` per line, null for a line without letters, and which of the lines `are_long`.
+    """The `line_hashes`, null for a line without letters, which of the lines `are_long`, and their `line_words`.
 
     Lines compare by their letters in lower case, so dates, counters and spacing make no difference.
     """
@@ -123,24 +149,18 @@ def _line_hashes(text: Column, rules: QualityRules) -> Column:
 
     def describe(lines: Column) -> Column:
         hashes, are_long = F.transform(lines, line_hash), F.transform(lines, is_long)
-        return F.struct(hashes.alias("line_hashes"), are_long.alias("are_long"))
+        words = F.transform(F.split(or_empty(text), "\n"), lambda line: F.regexp_count(line, F.lit(WORD)))
+        return F.struct(hashes.alias("line_hashes"), are_long.alias("are_long"), words.alias("line_words"))
 
     return let(F.split(F.regexp_replace(or_empty(text), r"[^\p{L}\n]+", " "), "\n"), describe)
 
 
 def _without_lines(text: Column, frequent: Column) -> Column:
-    def remove(lines: Column) -> Column:
-        def joined(numbers: Column) -> Column:
-            return F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")
-
-        return F.struct(
-            F.size(frequent).alias("n_removed_lines"),
-            F.regexp_count(joined(frequent), F.lit(WORD)).alias("n_removed_words"),
-            joined(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), frequent)).alias("remaining"),
-        )
+    def remaining(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), frequent)
+        return F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")
 
-    untouched = F.struct(F.lit(0).alias("n_removed_lines"), F.lit(0).alias("n_removed_words"), text.alias("remaining"))
-    return F.when(text.isNull() | frequent.isNull(), untouched).otherwise(let(F.split(text, "\n"), remove))
+    return F.when(text.isNull() | frequent.isNull(), text).otherwise(let(F.split(text, "\n"), remaining))
 
 
 def _text_measures(text: Column) -> Column:

@@ -52,18 +52,28 @@ WITH texts AS (
 ), hosts AS (
     SELECT source, count(DISTINCT text) AS host_documents FROM texts GROUP BY source
 ), frequent AS (
-    SELECT lines.source, letters FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source
+    SELECT lines.source, letters, arg_min(digest, doc_id) AS first_digest
+    FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source
     WHERE letters <> '' GROUP BY ALL
     HAVING count(DISTINCT digest) > 4 AND (count(DISTINCT digest) > 0.005 * any_value(host_documents)
         OR max(len(regexp_extract_all(line, '\pL+'))) > 2 OR length(letters) > 20)
+), marked AS (
+    SELECT doc_id, line, line_words, digest = first_digest AS is_first,
+        sum(line_words) OVER whole AS text_words,
+        sum(line_words) FILTER (first_digest IS NOT NULL) OVER whole AS frequent_words
+    FROM lines
+    LEFT JOIN frequent ON lines.source IS NOT DISTINCT FROM frequent.source AND lines.letters = frequent.letters
+    WINDOW whole AS (PARTITION BY doc_id)
+), judged AS (
+    SELECT *, CASE WHEN is_first THEN text_words - frequent_words >= 20 AND 2 * frequent_words <= text_words
+        ELSE is_first IS NOT NULL END AS is_removed
+    FROM marked
 ), by_lines AS (
     SELECT doc_id,
         count(*) FILTER (line_words > 0) - count(DISTINCT line) FILTER (line_words > 0) AS n_dup_lines,
-        count(frequent.letters) AS n_removed_lines,
-        coalesce(sum(line_words) FILTER (frequent.letters IS NOT NULL), 0)::BIGINT AS n_removed_words
-    FROM lines
-    LEFT JOIN frequent ON lines.source IS NOT DISTINCT FROM frequent.source AND lines.letters = frequent.letters
-    GROUP BY doc_id
+        count(*) FILTER (is_removed) AS n_removed_lines,
+        coalesce(sum(line_words) FILTER (is_removed), 0)::BIGINT AS n_removed_words
+    FROM judged GROUP BY doc_id
 ), measures AS (
     SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
         len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, n_dup_lines,

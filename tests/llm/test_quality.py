@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from random import Random
 
 import pytest
@@ -7,8 +8,9 @@ import pytest
 from plugbook.llm import queries, sql
 from plugbook.llm.datasets import DOCUMENTS
 from plugbook.llm.quality import QualityRules, apply_quality_rules
+from plugbook.workspace import written_table
 from tests.builders import AS_ON_A_CLUSTER
-from tests.llm.corpus import assert_matches_statement, prose, table
+from tests.llm.corpus import assert_matches_statement, edited, prose, table
 
 RANDOM = Random(5)
 
@@ -68,10 +70,35 @@ def test_a_large_host_loses_its_long_lines_and_keeps_rare_short_ones(spark, conf
     rows = corpus(spark, [(n, text, "large") for n, text in enumerate(texts)])
     judged = apply_quality_rules(rows)
     result = judged.orderBy("doc_id").collect()
-    assert [row.text for row in result] == [f"{body}\n" for body in bodies[:15]] + texts[15:]
-    assert [row.doc_id for row in result if row.depleted] == list(range(10, 15))
+    # The long notice is most of five texts, of which the first stays whole.
+    assert [row.text for row in result] == [texts[n] if n == 10 else f"{bodies[n]}\n" for n in range(15)] + texts[15:]
+    assert [row.doc_id for row in result if row.depleted] == list(range(11, 15))
     assert_matches_statement(judged.drop("source", "text"), sql.DOCUMENT_QUALITY, documents=rows)
 
 
-def test_no_rows(spark):
+@pytest.mark.parametrize("versions", [5, 500])
+def test_one_of_many_versions_of_an_article_stays_whole(spark, versions):
+    random = Random(versions)
+    lines = [prose(random, 30) for _ in range(20)]
+
+    def version(number: int) -> str:
+        changed = [edited(random, line, 1) if place == number % 20 else line for place, line in enumerate(lines)]
+        return "\n".join([f"Viewed {number} times", *changed])
+
+    rows = [(number, version(number), "news") for number in range(versions)]
+    kept = apply_quality_rules(corpus(spark, rows)).where("kept").select("doc_id", "text", "source")
+    assert kept.collect() == rows[:1]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_verdicts_alone_shuffle_no_text(spark, capsys):
+    rows = written_table(corpus(spark, [(number, f"Sign up now\n{number}", "a") for number in range(6)]), "corpus")
+    apply_quality_rules(rows).drop("text").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
+def test_no_rows_and_a_clashing_name(spark):
+    with pytest.raises(ValueError, match="text_hash"):
+        apply_quality_rules(corpus(spark, []), carry=["text_hash"])
     assert apply_quality_rules(corpus(spark, [])).collect() == []
