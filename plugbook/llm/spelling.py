@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from plugbook.llm.expressions import let, lower_ascii
 from plugbook.operators.joins import lookup, salted_join
 from plugbook.operators.ranking import count_by
-from plugbook.workspace import measure_stored, written_table
+from plugbook.settings import SHUFFLE_PARTITIONS
+from plugbook.workspace import checkpoint, measure_stored, written_table
 
 # A word is a run of the ASCII letters and the code points U+00C0 to U+00FF.
 LATIN_WORD = "[A-Za-zÀ-ÿ]+"
 # Spark's edit distance takes time in the square of the length, so longer words are compared in another way.
 _SHORT_WORD_BYTES = 256
+# Crowds are told from a share of the words in which one is expected to have this many. A miss costs only time.
+_SEEN_OF_A_CROWD = 64
 
 
 @dataclass(frozen=True)
@@ -31,14 +34,14 @@ class SpellingRules:
     """Which words count, and how many times as common as a word its form must be.
 
     `parts` and `crowd` only shape the work. More parts give more signatures per word and fewer
-    candidates. A signature that more than `crowd` words share is split, and no pair is lost by it.
+    candidates. A signature that over about `crowd` words share is split, and no pair is lost by it.
     """
 
     min_length: int = 5
     min_count: int = 3
     form_ratio: float = 2
-    parts: int = 8
-    crowd: int = 512
+    parts: int = 6
+    crowd: int = 2048
 
     def __post_init__(self) -> None:
         if self.min_length < 1 or self.form_ratio <= 1 or self.parts < 3:
@@ -70,7 +73,7 @@ def group_spellings(occurrences: DataFrame, rules: SpellingRules = SpellingRules
     is_counted = (F.col("n") >= rules.min_count) & (F.length("word") >= rules.min_length)
     vocabulary = written_table(counts.where(is_counted), "vocabulary")
 
-    pairs = written_table(near_words(vocabulary, rules), "near-words")
+    pairs = near_words(vocabulary, rules)
     links = pairs.union(pairs.select("other", "word")).join(vocabulary.toDF("other", "other_n"), "other")
     best = F.min(F.struct((-F.col("other_n")).alias("rarity"), "other")).alias("best")
     words = vocabulary.join(links.groupBy("word").agg(F.count("*").alias("n_near"), best), "word", "left")
@@ -91,20 +94,27 @@ def group_spellings(occurrences: DataFrame, rules: SpellingRules = SpellingRules
 
 def near_words(vocabulary: DataFrame, rules: SpellingRules = SpellingRules()) -> DataFrame:
     """Each pair of the distinct, non-empty values of `word` that are one edit apart, as `word` < `other`."""
-    vectors = written_table(vocabulary.select("word", _part_hashes(rules.parts).alias("parts")), "letter-vectors")
+    spread = vocabulary.repartition(SHUFFLE_PARTITIONS.get(vocabulary.sparkSession), "word")
+    vectors = checkpoint(spread.select("word", _part_hashes(rules.parts).alias("parts")))
     signed = vectors.select("word", F.inline(_signatures(rules.parts)))
-    crowded = count_by(signed, ["signature"], "words").where(F.col("words") > rules.crowd)
-    crowded = measure_stored(written_table(crowded, "crowded-signatures"))
+    word, one_in = F.col("word"), max(rules.crowd // _SEEN_OF_A_CROWD, 1)
+    seen = count_by(signed.where(F.xxhash64(word) % one_in == 0), ["signature"], "words")
+    crowded = measure_stored(written_table(seen.where(F.col("words") * one_in > rules.crowd), "crowded-signatures"))
     if crowded.rows:
-        keys = F.when(F.col("words").isNull(), F.array("signature")).otherwise(_split_by_place())
-        signed = lookup(signed, crowded, ["signature"]).select("word", F.explode(keys).alias("signature"), "is_longer")
-
-    others = signed.withColumnsRenamed({"word": "other", "is_longer": "other_is_longer"})
-    word, other = F.col("word"), F.col("other")
-    candidates = signed.join(others.hint("merge"), "signature").where(
-        ~(F.col("is_longer") & F.col("other_is_longer")) & (word < other)
-    )
-    return candidates.where(_one_edit_apart(word, other)).select("word", "other").distinct()
+        split = lookup(signed, crowded, ["signature"], "semi").withColumn("signature", F.explode(_split_by_place()))
+        signed = lookup(signed, crowded, ["signature"], "anti").unionByName(split)
+
+    # One edit leaves a half of the word as it is, so a byte for each half turns most candidates down at once.
+    half = F.shiftright(F.length(word) - F.col("is_longer").cast("int"), 1)
+    halves = {"head": F.left(word, half), "tail": F.right(word, half)}
+    signed = signed.withColumns({name: F.hash(letters).bitwiseAND(255) for name, letters in halves.items()})
+    candidates = signed.alias("a").join(signed.alias("b").hint("merge"), "signature")
+    is_likely = F.expr("(a.head = b.head OR a.tail = b.tail) AND NOT (a.is_longer AND b.is_longer) AND a.word < b.word")
+    is_near = (F.octet_length("a.word") > _SHORT_WORD_BYTES) | (F.levenshtein("a.word", "b.word", 1) == 1)
+    pairs = candidates.where(is_likely & is_near).select("a.word", F.col("b.word").alias("other")).distinct()
+    # The check of long words would keep the whole join out of generated code, so it runs on the stored pairs.
+    is_short = F.octet_length(word) <= _SHORT_WORD_BYTES
+    return written_table(pairs, "near-words").where(is_short | _one_edit_apart(word, F.col("other")))
 
 
 def _part_hashes(parts: int) -> Column:
@@ -162,10 +172,8 @@ def _one_edit_apart(word: Column, other: Column) -> Column:
     """For two different words, whether one inserted, deleted or replaced code point makes them equal."""
     agree = F.zip_with(F.split(word, ""), F.split(other, ""), lambda first, second: first.eqNullSafe(second))
     place, surplus = F.array_position(agree, False).cast("int"), F.length(word) - F.length(other)
-    rests_agree = F.substr(word, place + (surplus >= 0).cast("int")) == F.substr(
-        other, place + (surplus <= 0).cast("int")
-    )
-    return F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, F.levenshtein(word, other, 1) == 1).otherwise(rests_agree)
+    rest = F.substr(word, place + (surplus >= 0).cast("int"))
+    return rest == F.substr(other, place + (surplus <= 0).cast("int"))
 
 
 def _followed_to_roots(words: DataFrame) -> DataFrame:
