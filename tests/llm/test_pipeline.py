@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from plugbook.llm import queries
 from plugbook.llm.datasets import BENCHMARK, DOCUMENTS
-from plugbook.workspace import local_frame
+from plugbook.sources.folder import Folder
+from plugbook.workspace import local_frame, shared_folder
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import edited, prose, table
 
@@ -43,7 +44,8 @@ def test_every_stage_takes_effect(spark, data_dir):
     rows = [(doc_id, text, "en", "host", len(text)) for doc_id, text in texts.items()]
     local_frame(spark, rows, DOCUMENTS.schema).write.parquet(DOCUMENTS.path(data_dir))
 
-    ids = defaultdict(list)
+    shared, ids = Folder(spark, shared_folder(spark)), defaultdict(list)
+    earlier = {"runs", *shared.children(".")}
     for piece in corpus_pipeline.run(spark, data_dir).orderBy("start").collect():
         ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     tokenizer = Tokenizer.from_file(queries.tokenizer_file())
@@ -51,6 +53,8 @@ def test_every_stage_takes_effect(spark, data_dir):
     long, address = trained_on.pop(6).rsplit(" ", 1)
     assert trained_on == {1: TEXT} | clean
     assert long == LONG and address != ADDRESS and len(address) == len(ADDRESS)
+    (left,) = set(shared.children(".")) - earlier
+    assert left.startswith("sequences") and shared.children("runs") == []
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from random import Random
 
 import pytest
@@ -20,18 +21,31 @@ def corpus(spark, rows):
     return table(spark, listed, DOCUMENTS.schema)
 
 
+def plain_measures(text: str | None) -> tuple:
+    words = re.findall(r"[^ \t-\r]+", text or "")
+    lines = [line for line in (text or "").split("\n") if re.search(r"[^ \t-\r]", line)]
+    windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
+    uses = Counter(windows)
+    repeated = len({start + step for start, window in enumerate(windows) if uses[window] > 1 for step in range(8)})
+    symbols = sum(map((text or "").count, "#*$%&|<>"))
+    fails = len(words) < 20 or 100 * repeated > 30 * len(words)
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, fails
+
+
 def test_the_sample_matches_its_statement(spark, sample_dir):
     result = queries.document_quality(spark, sample_dir)
     assert_matches_statement(result, sql.DOCUMENT_QUALITY, documents=DOCUMENTS.read(spark, sample_dir))
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_odd_texts_match_the_statement(spark):
+def test_odd_texts_match_the_statement_and_plain_counting(spark):
     parts = [*"abÉ#\x1c\n\n\t\x0b", "字🙂", "<|>", "a\xa0b", "\r\n", "  ", "a b a b a b a b"]
     texts = [" ".join(RANDOM.choices(parts, k=RANDOM.randrange(60))) for _ in range(150)]
     texts += [None, "", " \n ", "a " * 8, "a " * 9, "a b " * 30_000 + prose(RANDOM, 30_000)]
     rows = corpus(spark, [(doc_id, text, RANDOM.choice(["hot", "hot", None])) for doc_id, text in enumerate(texts)])
-    assert_matches_statement(apply_quality_rules(rows).drop("source", "text"), sql.DOCUMENT_QUALITY, documents=rows)
+    judged = written_table(apply_quality_rules(rows).drop("source", "text"), "judged")
+    assert_matches_statement(judged, sql.DOCUMENT_QUALITY, documents=rows)
+    assert [row[1:7] for row in sorted(judged.collect())] == list(map(plain_measures, texts))
 
 
 def test_boilerplate_goes_only_where_its_host_repeats_it(spark):

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from itertools import product
 
 import pytest
@@ -22,6 +23,17 @@ def judged(spark, rows, rules, **options) -> list:
     return judge_urls(pages(spark, rows), table(spark, rules, RULE_SCHEMA), **options).collect()
 
 
+def by_every_rule(url: str | None) -> tuple:
+    host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+    host = re.sub("[A-Z]", lambda letter: letter[0].lower(), host)
+    fitting = [
+        (site + start, verdict)
+        for verdict, site, start in queries.URL_RULES
+        if f".{host}".endswith(f".{site}") and path.startswith(start)
+    ]
+    return host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, "allow"))
+
+
 def test_the_sample_matches_its_statement(spark, sample_dir):
     result = queries.url_verdicts(spark, sample_dir)
     assert_matches_statement(result, sql.URL_VERDICTS, pages=PAGES.read(spark, sample_dir))
@@ -29,12 +41,13 @@ def test_the_sample_matches_its_statement(spark, sample_dir):
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("prefix_bits", [32, 1], ids=["usual prefixes", "colliding prefixes"])
-def test_odd_urls_match_the_statement(spark, prefix_bits):
+def test_odd_urls_match_the_statement_and_trying_every_rule(spark, prefix_bits):
     urls = [f"https://{host}{path}" for host, path in product(HOSTS, PATHS)]
     urls += [None, "", "example.org/es/", "://", f"http://{'a.' * 50_000}example.org/es/{'b/' * 50_000}"]
     rows = pages(spark, enumerate(urls))
     result = judge_urls(rows, table(spark, queries.URL_RULES, RULE_SCHEMA), prefix_bits=prefix_bits)
     assert_matches_statement(result, sql.URL_VERDICTS, pages=rows)
+    assert_same_rows(result.collect(), [(page_id, *by_every_rule(url)) for page_id, url in enumerate(urls)])
 
 
 def test_ties_odd_rules_and_repeated_rows(spark):
