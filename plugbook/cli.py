@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from plugbook.sources.csv_files import Dialect
 from plugbook.sources.datasets import VEHICLES
 from plugbook.sources.publishing import UnfinishedWrite
 from plugbook.sources.table import NameTaken, RowCountMismatch, Table
+from plugbook.workspace import local_frame
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +38,8 @@ OPTIONS = {
     "--folder": {"required": True, "help": "the folder for the job's checkpoint and output"},
     "--separator": {"default": ",", "help": "the character between fields"},
     "--cut-at-cr": {"action": "store_true", "help": "split large files whose lines end in a lone CR over tasks"},
+    "--detect": {"action": "store_true", "help": "tell separator and header from the first record"},
+    "--ids": {"required": True, "type": int, "nargs": "+", "help": "vehicle ids"},
     "--batch-name": {"help": "skip the load if one of this name is in the table already"},
     "--file": {"required": True, "help": "the CSV file to write"},
     "--count-records": {"action": "store_true", "help": "let empty lines and quoted line breaks pass the check"},
@@ -96,7 +100,16 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _bulk_load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append well-formed CSV by column position, as fast as Spark can read it."""
-    bulk.bulk_append(spark, options.csv, options.table, _dialect(options), options.batch_name)
+    dialect = _dialect(options)
+    if options.detect:
+        dialect = replace(bulk.detect_dialect(spark, options.csv), cut_at_cr=options.cut_at_cr)
+    bulk.bulk_append(spark, options.csv, options.table, dialect, options.batch_name)
+
+
+def _find(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Look up the rows of some vehicle ids, reading only their buckets of a merged table."""
+    ids = local_frame(spark, [(number,) for number in options.ids], f"{schema.VEHICLE_ID} bigint")
+    _deliver(maintenance.find_vehicles(Table(spark, options.table), ids), options.output)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -185,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     add("run", _run, "--csv --table --output --separator --cut-at-cr --count-records --stop-on-error")
     add("create", _create, "--table --name")
     add("ingest", _ingest, "--csv --table --separator --cut-at-cr --count-records --strict")
-    add("bulk-load", _bulk_load, "--csv --table --separator --cut-at-cr --batch-name")
+    add("bulk-load", _bulk_load, "--csv --table --separator --detect --cut-at-cr --batch-name")
     add("export", _export, "--table --file --separator")
     add("check", _check, "--table")
     add("report", _report, "--table --output --drop-other-years")
@@ -198,7 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     sql = add("sql", _sql, "--table --name")
     sql.add_argument("statement", help=f'such as "SELECT count(*) FROM {VEHICLES.name}"')
-    for sub in (query, sql):
+    for sub in (query, sql, add("find", _find, "--table --ids")):
         sub.add_argument("--output", help="a new folder to write the result to, as Parquet")
     stream = add("stream", _stream, "--source --folder")
     stream.add_argument("name", choices=STREAM_JOBS, metavar="name", help="see the list command")

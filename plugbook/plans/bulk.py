@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import re
 
 from py4j.protocol import Py4JJavaError
@@ -12,12 +13,16 @@ from pyspark.sql import functions as F
 from plugbook.functions.csv import QUOTE, quotes_whole_fields
 from plugbook.plans.load import LoadError, append_unless_faulty, convert_records, require_readable
 from plugbook.plans.maintenance import MAX_SMALL_FOLDERS, compact
+from plugbook.schema import COLUMNS, INTEGER_COLUMNS
 from plugbook.sources.csv_files import Dialect, from_lines
 from plugbook.sources.folder import existing_path, literal_path
 from plugbook.sources.landing import Landing
 from plugbook.sources.table import Mark, Table
 from plugbook.sources.uploads import BYTE_ORDER_MARK
 
+# The separators that `detect_dialect` tries, in this order, and the lines within which the first record must end.
+SEPARATORS = ",;\t|"
+DETECTION_LINES = 100
 # How Spark's errors name the file that failed, and the record in it.
 _FAILED_FILE = re.compile(r"Encountered error while reading file (\S+?)\.?\s")
 _MALFORMED_RECORD = re.compile(r"Malformed records are detected in record parsing: (.*)")
@@ -57,6 +62,25 @@ def bulk_append(
     return table
 
 
+def detect_dialect(spark: SparkSession, source: str) -> Dialect:
+    """The dialect of the files at `source`, which must all have the same, told from the first record of one.
+
+    The separator is the one that parts that record into the table's columns. The record is a header
+    if none of its integer fields is empty or a number. Raises LoadError if no separator fits. A wrong
+    guess at the separator cannot go unnoticed, since the load checks the width of every record.
+    """
+    text = spark.read.text(literal_path(existing_path(spark, source).path), recursiveFileLookup=True)
+    first_lines = text.where("_metadata.file_block_start = 0 AND value <> ''").take(DETECTION_LINES)
+    if not first_lines:
+        return Dialect()
+    for separator in SEPARATORS:
+        fields = next(csv.reader((line for (line,) in first_lines), delimiter=separator))
+        if len(fields) == len(COLUMNS):
+            numbers = (field for name, field in zip(COLUMNS, fields) if name in INTEGER_COLUMNS)
+            return Dialect(separator, has_header=not any(re.fullmatch("[+-]?[0-9]*", field) for field in numbers))
+    raise LoadError(f"None of {list(SEPARATORS)} parts the first record at {source} into {len(COLUMNS)} fields")
+
+
 def _is_plain(line: Column, dialect: Dialect) -> Column:
     """Whether Spark's reader is sure to take `line` as it is written.
 
@@ -82,7 +106,7 @@ def _append_by_lines(table: Table, path: str, dialect: Dialect, mark: Mark | Non
 
 
 def _append_in_blocks(table: Table, source: str, dialect: Dialect, mark: Mark | None) -> None:
-    csv = from_lines(Landing(table.spark, source, cut_at_cr=dialect.cut_at_cr).lines(), dialect)
-    require_readable(csv)
-    rows = convert_records(csv.records, strict=True).withColumn("fault", F.concat("file_id", F.lit(": "), "fault"))
+    files = from_lines(Landing(table.spark, source, cut_at_cr=dialect.cut_at_cr).lines(), dialect)
+    require_readable(files)
+    rows = convert_records(files.records, strict=True).withColumn("fault", F.concat("file_id", F.lit(": "), "fault"))
     append_unless_faulty(table, rows.drop("file_id"), mark)

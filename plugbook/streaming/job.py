@@ -49,7 +49,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The stored output as it is now."""
+        """The stored output as it is now. Other applications than the job's own read it through `Table`."""
 
     def start(self, source: str, interval: str | None = None) -> StreamingQuery:
         """Look for new files every `interval`, such as "1 minute"; without one, stop when up to date."""

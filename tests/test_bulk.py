@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from plugbook.plans import bulk
-from plugbook.plans.bulk import bulk_append
+from plugbook.plans.bulk import bulk_append, detect_dialect
 from plugbook.plans.load import LoadError
 from plugbook.schema import COLUMNS, INTEGER_COLUMNS
 from plugbook.sources import csv_export
@@ -95,6 +95,19 @@ def test_a_record_of_tabs_alone_is_a_row_of_nulls(load):
     assert table.read().collect() == as_tuples([{}])
 
 
+@pytest.mark.parametrize(("separator", "has_header"), [(",", True), (";", False), ("\t", True), ("|", False)])
+def test_the_dialect_is_told_from_the_first_record(spark, tmp_path, separator, has_header):
+    text = csv_text([car(city="a,b;c|d\te\nf", model_year=None), *CARS], delimiter=separator)
+    source = land(tmp_path, {"a.csv": "\n" + (text if has_header else text.split("\n", 1)[1])})
+    assert detect_dialect(spark, source) == Dialect(separator, has_header)
+
+
+def test_no_dialect_is_guessed_for_other_columns(spark, tmp_path):
+    assert detect_dialect(spark, land(tmp_path, {"a.csv": ""})) == Dialect()
+    with pytest.raises(LoadError, match="17 fields"):
+        detect_dialect(spark, land(tmp_path, {"a.csv": "City,Make\n"}))
+
+
 def test_a_named_batch_is_loaded_once(load):
     for name in ("monday", "monday", "tuesday"):
         table = load({"a.csv": GOOD}, Dialect(), name)

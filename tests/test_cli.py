@@ -48,6 +48,9 @@ def test_maintenance_commands(spark, tmp_path, odd_dir):
     table = ["--table", f"{tmp_path}/table"]
     source = land(tmp_path / "in", {"a.csv": csv_text([car()] * 3, delimiter=";")})
     assert main(["bulk-load", "--csv", source, "--separator", ";", *table]) == 0
+    assert main(["bulk-load", "--csv", source, "--detect", *table]) == 0
+    assert main(["find", "--ids", "1", "5000000001", "--output", f"{tmp_path}/found", *table]) == 0
+    assert spark.read.parquet(f"{tmp_path}/found").count() == 6
     assert main(["deduplicate", *table]) == 0
     assert main(["export", "--file", f"{tmp_path}/export.csv", *table]) == 0
     assert (tmp_path / "export.csv").read_text() == csv_text([car()])
