@@ -132,7 +132,8 @@ def from_lines(
     blocks = checkpoint(_summarise_blocks(lines, dialect))
     parts = [_file_parts_of_blocks(blocks)] + ([] if file_ids is None else [file_ids])
 
-    with_breaks = measure_stored(blocks.where("has_breaks").select(*BLOCK, "block_in_quotes", "open_block", "runs_away"))
+    quote_states = blocks.where("has_breaks").select(*BLOCK, "block_in_quotes", "open_block", "runs_away")
+    with_breaks = measure_stored(quote_states)
     if with_breaks.rows:
         affected = lines
         if lines_of and with_breaks.rows <= MAX_NAMED_BLOCKS:

@@ -20,6 +20,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from hashlib import sha256
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -35,6 +36,8 @@ LOAD_PREFIX = "load-"
 # A catalog may live no longer than its application, so the name and columns are also kept with the rows.
 _DEFINITION = "_table.json"
 _STAGED, _REPLACED, _APPLIED, _MOVES = "_staged", "_replaced", "_applied", "_moves.json"
+# A session remembers the files behind a name. These are the names of each location that a commit has to refresh.
+_entered: WeakKeyDictionary[SparkSession, dict[str, set[str]]] = WeakKeyDictionary()
 
 
 class RowCountMismatch(RuntimeError):
@@ -74,6 +77,7 @@ def register(
         )
     if is_known or partition_by:
         _refresh(spark, name, partition_by)
+    _entered.setdefault(spark, {}).setdefault(location, set()).add(name)
 
 
 class Table:
@@ -220,7 +224,7 @@ class Table:
         # Bookkeeping goes first, so that the rows of an append are only seen once nothing can fail.
         moves.sort(key=lambda move: not all(name.startswith("_") for name in move))
         publishing.move_all(self.folder, moves, _MOVES)
-        _refresh(self.spark, self.name, self.partition_by)
+        self._refresh_names()
         self.discard(*staged)
 
     def discard(self, *staged: str) -> None:
@@ -233,6 +237,13 @@ class Table:
         kinds = (_REPLACED, _STAGED)
         return [self.folder.resolve(f"{kind}/{name}") for kind in kinds for name in self.folder.children(kind)]
 
+    def _refresh_names(self) -> None:
+        """Show a commit to every session of this application that opened the table, under any name."""
+        for session, names in list(_entered.items()):
+            for name in list(names.get(self.folder.path, ())):
+                if session.sparkContext is self.spark.sparkContext and _location_of(session, name) == self.folder.path:
+                    _refresh(session, name, self.partition_by)
+
     def _visible(self, folder: str) -> list[str]:
         return [name for name in self.folder.children(folder) if not name.startswith(("_", "."))]
 
@@ -253,13 +264,16 @@ def _is_registered(spark: SparkSession, name: str, location: str) -> bool:
     """Whether the catalog has `name` at `location`. Raises ValueError if it could not be entered there."""
     if literal_path(location) != location:
         raise ValueError(f"Spark would take the table location {location} for a pattern")
+    if (known_location := _location_of(spark, name)) not in (None, location):
+        raise NameTaken(f"{name} stands for {known_location}, not for {location}")
+    return known_location is not None
+
+
+def _location_of(spark: SparkSession, name: str) -> str | None:
     if not spark.catalog.tableExists(name):
-        return False
+        return None
     described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
-    known_location = {row.col_name: row.data_type for row in described}.get("Location")
-    if known_location != location:
-        raise NameTaken(f"{name} stands for {known_location or 'a view'}, not for {location}")
-    return True
+    return {row.col_name: row.data_type for row in described}.get("Location", "a view")
 
 
 def _refresh(spark: SparkSession, name: str, partition_by: Sequence[str]) -> None:

@@ -14,7 +14,7 @@ from plugbook.schema import RAW_RECORDS, VEHICLES
 from plugbook.sources.folder import Folder
 from plugbook.sources.publishing import UnfinishedWrite
 from plugbook.sources.table import Mark, NameTaken, RowCountMismatch, Table, register
-from plugbook.workspace import local_frame, scratch_path, scratch_run, shared_folder, written_table
+from plugbook.workspace import scratch_path, scratch_run, shared_folder, written_table
 from tests.builders import as_tuples, car, frame
 from tests.comparison import assert_same_rows
 from tests.faults import failing_rename
@@ -68,6 +68,16 @@ def test_a_name_is_remembered_and_stands_for_one_location(spark, tmp_path):
     assert Table.create(spark, f"{tmp_path}/second").name != "taken_name"
 
 
+def test_every_session_and_name_that_opened_the_table_sees_a_commit(spark, table, tmp_path):
+    reader = spark.newSession()
+    reader.sql(f"CREATE DATABASE registry LOCATION '{tmp_path}/database'")
+    Table(reader, table.folder.path, name="registry.cars")
+    assert reader.table("registry.cars").count() == 2
+    spark.sql(f"DROP TABLE {table.name}")
+    table.replace(frame(spark, [car(city="New")]))
+    assert reader.sql("SELECT city FROM registry.cars").collect() == [("New",)]
+
+
 def test_a_location_that_looks_like_a_pattern_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="pattern"):
         Table.create(spark, f"{tmp_path}/table[1]")
