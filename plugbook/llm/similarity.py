@@ -10,7 +10,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugbook.llm.arrays import WordReader, decoded, list_array, slices
@@ -19,6 +19,7 @@ from plugbook.llm.minhash import Banding, component_roots, jaccard_matrix
 from plugbook.llm.tasks import map_batches
 from plugbook.operators.components import connected_components
 from plugbook.operators.joins import lookup, union_all
+from plugbook.operators.ranking import first_per_group
 from plugbook.settings import SHUFFLE_PARTITIONS
 from plugbook.workspace import measure_stored, written_table
 
@@ -27,6 +28,8 @@ BLOCK_TEXTS = 500
 BLOCK_SHINGLES = 500_000
 # A clan is many texts that are already known to be connected. This stands for belonging to none.
 _NO_CLAN = 0
+# The pivot of a crowded home has the n-grams that most of this many of its texts have.
+_PIVOT_VOTERS = 15
 _CARRIED = ("doc_id", "n_copies")
 
 
@@ -50,10 +53,13 @@ def jaccard_join(documents: DataFrame, rules: JoinRules = JoinRules(), count_lin
     Equal texts are handled once. Distinct texts are shuffled on their MinHash band hashes. Those
     that share a bucket are dealt into blocks of bounded size, and every two blocks that meet in a
     bucket are compared on their full n-gram sets. No bucket is capped and no pair becomes a row: a
-    task returns only link counts and a spanning forest. Counting the links among n different near
-    copies still takes time in n squared, but that is spread over as many tasks. Without
-    `count_links`, such a group is first connected in linear time and then compared only with the
-    texts outside it. That gives the same classes, and `has_links` in place of `n_links`.
+    task returns only link counts and a spanning forest.
+
+    A large group of near copies is first measured against a pivot. Those so close to it that any
+    two must be linked are counted without being compared, and meet only the texts outside. Among the
+    rest, counting takes time and shuffle in n squared, spread over as many tasks. Without
+    `count_links`, the whole group is connected in linear time instead. That gives the same classes,
+    and `has_links` in place of `n_links`.
 
     Returns one row for each input row: `doc_id`, `text_hash`, `class_id` (the least `doc_id` of
     the class), `n_links` (the other rows that are similar enough) and `n_copies` (the rows with the
@@ -78,8 +84,11 @@ def jaccard_join(documents: DataFrame, rules: JoinRules = JoinRules(), count_lin
     )
     members, homes = _shared_buckets(texts)
     found = []
-    if not count_links and not (crowded := _crowded(homes, "home")).isEmpty():
-        found.append(_verify(rows, _random_tiles(homes, crowded), rules))
+    if not (crowded := _crowded(homes, "home")).isEmpty():
+        if count_links:
+            found.append(_certain_links(rows, homes.join(crowded, "home", "semi"), rules))
+        else:
+            found.append(_verify(rows, _random_tiles(homes, crowded), rules))
         homes = _with_clans(homes, found[0])
     found.append(_verify(rows, _tiles(members, homes), rules))
 
@@ -110,6 +119,34 @@ def _crowded(texts: DataFrame, group: str) -> DataFrame:
     return written_table(texts.groupBy(group).agg(F.ceil(needed).alias("blocks")).where(F.col("blocks") > 1), "crowded")
 
 
+def _certain_links(rows: DataFrame, members: DataFrame, rules: JoinRules) -> DataFrame:
+    """What `_verify` would return for the large groups of `members` that are all linked by being near one pivot.
+
+    If two texts lack m and m' of the pivot's p n-grams and have e and e' others, their similarity is
+    at least (p - m - m') / (p + e + e'). So each may use up half of what the threshold allows.
+    """
+    keys = ["text_hash", "doc_id"]
+    members = written_table(members, "crowded-texts")
+    fetched = lookup(rows, measure_stored(members.select(*keys)), keys, "semi").drop("doc_id")
+    sets = map_batches(fetched, partial(_shingle_sets, rules), "text_hash long, ngrams array<long>")
+    sets = written_table(first_per_group(sets, ["text_hash"], ["text_hash"]).join(members, "text_hash"), "ngram-sets")
+
+    home, order = Window.partitionBy("home"), F.xxhash64("text_hash")
+    voters = sets.withColumn("place", F.row_number().over(home.orderBy(order))).where(F.col("place") <= _PIVOT_VOTERS)
+    votes = voters.withColumn("voters", F.count("*").over(home)).withColumn("ngram", F.explode("ngrams"))
+    elected = votes.groupBy("home", "voters", "ngram").count().where(2 * F.col("count") > F.col("voters"))
+    pivots = elected.groupBy("home").agg(F.sort_array(F.collect_list("ngram")).alias("pivot"))
+
+    shared, size = F.size(F.array_intersect("ngrams", "pivot")), F.size("pivot")
+    spent = size + rules.threshold * F.size("ngrams") - (1 + rules.threshold) * shared
+    near = lookup(sets, pivots, ["home"], "inner").where(2 * spent < (1 - rules.threshold - 1e-9) * size)
+    near = written_table(near.select("text_hash", "n_copies", "shingles", F.xxhash64("pivot").alias("clan")), "near")
+    large = near.join(_crowded(near, "clan"), "clan", "semi").groupBy("clan")
+    totals = large.agg(F.sum("n_copies").alias("rows"), F.min("text_hash").alias("root"))
+    links = (F.col("rows") - F.col("n_copies")).alias("links")
+    return written_table(lookup(near, totals, ["clan"], "inner").select("text_hash", links, "root"), "links")
+
+
 def _random_tiles(homes: DataFrame, crowded: DataFrame) -> DataFrame:
     """Deal each text of a `crowded` home twice into a block that meets only itself.
 
@@ -202,6 +239,15 @@ def _sign(rules: JoinRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         )
 
 
+def _shingle_sets(rules: JoinRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    reader = WordReader()
+    for batch in slices(batches, "text"):
+        shingles, bounds = reader.read(decoded(batch["text"])).shingles(rules.shingle_words)
+        sets = list(map(np.unique, np.split(shingles.view(np.int64), bounds[1:-1])))
+        ngrams = list_array(np.concatenate(sets), list(map(len, sets)))
+        yield pa.record_batch({"text_hash": batch["text_hash"], "ngrams": ngrams})
+
+
 def _compare_tiles(rules: JoinRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     reader = WordReader()
     rows = (row for batch in slices(batches, "text") for row in zip(*(c.to_pylist() for c in batch.columns)))

@@ -11,7 +11,8 @@ from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, edited, prose, table
 
 RANDOM = Random(1)
-ITEMS = [(number, prose(RANDOM, count)) for number, count in enumerate([*range(5, 70, 3), 127, 128, 129, 400, 2000, 2, 3, 4])]
+SIZES = [*range(5, 70, 3), 127, 128, 129, 400, 2000, 2, 3, 4]
+ITEMS = [(number, prose(RANDOM, count)) for number, count in enumerate(SIZES)]
 
 
 def items(spark, rows=ITEMS):

@@ -72,7 +72,8 @@ def test_classes_stay_the_same_when_links_are_not_counted(spark, monkeypatch):
     assert_classes_without_counts(spark, [*corpus(), (None, corpus()[0][1]), (900, None), (900, None)])
 
 
-def test_a_large_group_travels_only_a_few_times_when_links_are_not_counted(spark, monkeypatch):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_a_large_group_travels_only_a_few_times(spark, monkeypatch, count_links):
     verify, travelled = similarity._verify, []
 
     def counting(rows, tiles, rules):
@@ -85,7 +86,12 @@ def test_a_large_group_travels_only_a_few_times_when_links_are_not_counted(spark
     text = prose(random, 120)
     # The last text shares buckets with the group, but is too far from it to link.
     texts = [*(edited(random, text, 1) for _ in range(500)), edited(random, text, 4)]
-    assert_classes_without_counts(spark, list(enumerate(texts)))
+    rows = list(enumerate(texts))
+    if count_links:
+        rows += [*rows[:5], (None, texts[5])]
+        assert_same_rows(joined(spark, rows), brute_force(rows))
+    else:
+        assert_classes_without_counts(spark, rows)
     # Comparing every two of the fifty blocks would move each text fifty times.
     assert sum(travelled) < 8 * len(texts)
 
