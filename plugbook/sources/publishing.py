@@ -57,19 +57,27 @@ def require_settled(folder: Folder, note: str) -> None:
             raise _unfinished(folder, note)
 
 
-def replace_output(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
+def replace_output(spark: SparkSession, path: str, write: Callable[[str], object], by_partition: bool = False) -> None:
     """Let `write` make a file or folder at a new path, and then put that in the place of `path`.
 
-    Whatever fails, the earlier output stays at `path`. Only if the application dies between the
-    two renames is it missing, until the next run puts it back. It is kept in `OTHER_RUNS`.
+    `by_partition` replaces only the partitions that were written. Whatever fails, the earlier output
+    stays at `path`. Only if the application dies between two renames is some of it missing, until
+    the next run puts it back. What was replaced is kept in `OTHER_RUNS`.
     """
     parent, name = Folder(spark, path).path.rsplit("/", 1)
     folder, note = Folder(spark, f"{parent}/"), f"{OTHER_RUNS}/{name}.moves.json"
     recover(folder, note)
     staged = folder.new_child(OTHER_RUNS)
     write(folder.resolve(staged))
-    set_aside = [(name, f"{staged}-before-{name}")] if folder.exists(name) else []
-    move_all(folder, [*set_aside, (staged, name)], note)
+
+    parts = [f"/{part}" for part in folder.partitions(staged)] if by_partition and folder.exists(name) else [""]
+    moves = []
+    for part in parts:
+        if folder.exists(place := name + part):
+            moves.append((place, f"{staged}-before-{place}"))
+        moves.append((staged + part, place))
+    move_all(folder, moves, note)
+    folder.discard(staged)
 
 
 def _move_back_unless_done(folder: Folder, moves: Sequence[Sequence[str]]) -> None:

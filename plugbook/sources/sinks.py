@@ -25,13 +25,10 @@ def write_yearly_report(report: DataFrame, path: str, keep_other_years: bool = T
     """Write a report into one `model_year=<year>` folder per year. The null year is not written.
 
     Once all of them are complete, they replace the earlier folders of their years or, without
-    `keep_other_years`, the whole earlier report.
+    `keep_other_years`, the whole earlier report. If that fails, every year stays as it was.
     """
     writer = report.where(F.col(YEAR).isNotNull()).repartition(_YEAR_WRITERS, YEAR).write.partitionBy(YEAR)
-    if keep_other_years:
-        writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", compression="snappy")
-    else:
-        replace_output(report.sparkSession, path, partial(writer.parquet, compression="snappy"))
+    replace_output(report.sparkSession, path, partial(writer.parquet, compression="snappy"), keep_other_years)
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -93,16 +93,20 @@ def test_a_failed_rerun_leaves_the_earlier_reports_readable(spark, tmp_path, kee
     assert_same_rows(reporting.read_reports(spark, str(tmp_path)).collect(), STACKED)
 
 
-@pytest.mark.parametrize("report", [reporting.CITY, reporting.YEARLY], ids=lambda report: report.name)
-def test_a_failure_between_the_renames_leaves_the_earlier_report(spark, tmp_path, report):
+@pytest.mark.parametrize(
+    ("report", "keep_other_years", "renames"),
+    [(reporting.CITY, True, 2), (reporting.YEARLY, False, 2), (reporting.YEARLY, True, 4)],
+    ids=["plain", "all years", "some years"],
+)
+def test_a_failure_at_any_rename_leaves_the_earlier_report(spark, tmp_path, report, keep_other_years, renames):
     def publish(cars: list[dict]) -> None:
-        reporting.publish_report(report, frame(spark, cars), str(tmp_path), keep_other_years=False)
+        reporting.publish_report(report, frame(spark, cars), str(tmp_path), keep_other_years)
 
     publish(CARS)
     earlier = report.read(spark, str(tmp_path)).collect()
-    for number in range(2):
+    for number in range(renames):
         with failing_rename(number):
-            publish([car()])
+            publish(CARS * 2)
         assert_same_rows(report.read(spark, str(tmp_path)).collect(), earlier)
 
 
