@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from plugbook import schema
@@ -61,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("plugbook").config(map=APPLICATION_SETTINGS).getOrCreate()
     try:
         options.command(spark, options)
-    except (FileNotFoundError, LoadError, NameTaken, RowCountMismatch, UnfinishedWrite, UnicodeError) as error:
+    except (AnalysisException, LoadError, NameTaken, OSError, RowCountMismatch, UnfinishedWrite, UnicodeError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -52,7 +52,7 @@ def bulk_append(
     not_text = F.when(~is_text, F.col("_metadata.file_path"))
     unusual_lines, bad_lines, bad_file = unusual.agg(F.count("*"), F.count(not_text), F.min(not_text)).collect()[0]
     if bad_lines:
-        raise UnicodeError(f"{bad_file}: the file is not valid UTF-8; {bad_lines} lines of the load are not")
+        raise UnicodeError(f"{bad_file}: the file is not valid UTF-8 (such lines in all files: {bad_lines})")
 
     if unusual_lines:
         _append_in_blocks(table, source, dialect, mark)

@@ -113,7 +113,7 @@ def append_unless_faulty(table: Table, rows: DataFrame, mark: Mark | None = None
     count, example = faults.agg(F.count("*"), F.min(_FAULT.name)).collect()[0]
     if count:
         table.discard(folder)
-        raise LoadError(f"Nothing was loaded because of {count} bad records, such as: {example}")
+        raise LoadError(f"Nothing was loaded because of a bad record ({count} in all): {example}")
     table.commit([folder], mark=mark)
 
 

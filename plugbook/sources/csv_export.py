@@ -35,6 +35,8 @@ def write_csv_file(
     on a mounted one. Anywhere else the bytes have to be copied in one stream.
     """
     spark = rows.sparkSession
+    if Folder(spark, path).is_folder():
+        raise IsADirectoryError(f"{path} is a folder, which a file will not replace")
     columns = [f"_{position}" for position in range(len(rows.columns))]
     record = format_record(list(map(F.col, columns)), dialect.separator)
     names = local_frame(spark, [headers or rows.columns], ", ".join(f"{column} string" for column in columns))

@@ -30,6 +30,9 @@ class Folder:
     def exists(self, name: str = ".") -> bool:
         return self._fs.exists(self._child(name))
 
+    def is_folder(self, name: str = ".") -> bool:
+        return self.exists(name) and self._fs.getFileStatus(self._child(name)).isDirectory()
+
     def children(self, name: str) -> list[str]:
         """The names directly within `name`; none if it does not exist."""
         statuses = self._fs.listStatus(self._child(name)) if self.exists(name) else []

@@ -107,16 +107,18 @@ class Table:
         schema: StructType = VEHICLES,
         partition_by: Sequence[str] = (),
         name: str | None = None,
+        adopt: bool = False,
     ) -> Table:
         """Create the table if it is absent, and open it for writing. An existing table is left alone.
 
-        Parquet files that lie at `path` already become its rows. Without a `name` it is called
-        after its folder, with a suffix that sets it apart from other folders of that name.
+        Without a `name` it is called after its folder, with a suffix that sets it apart from other
+        folders of that name. Whatever lies at `path` would count as its rows, so a folder that is in
+        use raises FileExistsError, unless it holds a Parquet dataset that the table is to `adopt`.
         """
         folder = Folder(spark, path)
         if not folder.exists(_DEFINITION):
-            if folder.exists("_versions"):
-                raise ValueError(f"{path} is a table with version files, whose folders also hold replaced rows")
+            if not adopt and _visible(folder, "."):
+                raise FileExistsError(f"{path} is neither a table nor empty")
             # An unusable name or location is refused before anything is written.
             _is_registered(spark, name or _name_after(folder.path), folder.path)
             definition = {"name": name, "schema": schema.toNullable().jsonValue(), "partition_by": list(partition_by)}
@@ -135,7 +137,7 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders and loose files that hold the rows; of a partitioned table, its partitions."""
-        return self.folder.partitions(".") if self.partition_by else self._visible(".")
+        return self.folder.partitions(".") if self.partition_by else _visible(self.folder, ".")
 
     def read_folders(self, folders: Sequence[str], extra: Sequence[StructField] = ()) -> DataFrame:
         """The rows in some folders of the table, committed or only staged. The others are not even listed."""
@@ -199,7 +201,7 @@ class Table:
     def fold_into(self, staged: str, other: str) -> None:
         """Move the rows of one staged folder into another, so that they will appear together."""
         for partition in self.folder.partitions(other) or ["."]:
-            for file in self._visible(f"{other}/{partition}"):
+            for file in _visible(self.folder, f"{other}/{partition}"):
                 self.folder.rename(f"{other}/{partition}/{file}", f"{staged}/{partition}/{file}")
         self.discard(other)
 
@@ -244,9 +246,6 @@ class Table:
                 if session.sparkContext is self.spark.sparkContext and _location_of(session, name) == self.folder.path:
                     _refresh(session, name, self.partition_by)
 
-    def _visible(self, folder: str) -> list[str]:
-        return [name for name in self.folder.children(folder) if not name.startswith(("_", "."))]
-
     def _moves_into_place(self, staged: Sequence[str], vacated: set[str]) -> Iterator[tuple[str, str]]:
         """A folder moves whole, and only file by file into a partition that has other rows."""
         filled = set()
@@ -254,12 +253,16 @@ class Table:
             for source in [f"{folder}/{partition}" for partition in self.folder.partitions(folder)] or [folder]:
                 place = "/".join(source.split("/")[2:]) or "."
                 if place in filled or (place not in vacated and self.folder.exists(place)):
-                    yield from ((f"{source}/{file}", f"{place}/{file}") for file in self._visible(source))
+                    yield from ((f"{source}/{file}", f"{place}/{file}") for file in _visible(self.folder, source))
                 else:
                     yield source, place
                 filled.add(place)
 
 
+def _visible(folder: Folder, within: str) -> list[str]:
+    return [name for name in folder.children(within) if not name.startswith(("_", "."))]
+
+
 def _is_registered(spark: SparkSession, name: str, location: str) -> bool:
     """Whether the catalog has `name` at `location`. Raises ValueError if it could not be entered there."""
     if literal_path(location) != location:

@@ -126,3 +126,9 @@ def test_an_export_is_one_sparingly_quoted_file(spark, tmp_path, configure, monk
     for count, records in ((0, ""), (5, 'VAN 19"\n"""new"""\n"a,b"\n""\n"c\r"\n')):
         write_csv_file(rows.limit(count), f"{tmp_path}/my export.csv")
         assert (tmp_path / "my export.csv").read_bytes().decode() == f'"model, full"\n{records}'
+
+
+def test_an_export_does_not_take_the_place_of_a_folder(spark, tmp_path):
+    with pytest.raises(IsADirectoryError):
+        export_vehicles(frame(spark, CARS), land(tmp_path / "in", {"a.csv": GOOD}))
+    assert [path.name for path in tmp_path.rglob("*")] == ["in", "a.csv"]

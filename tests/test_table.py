@@ -187,7 +187,9 @@ def test_a_registered_dataset_is_never_changed(spark, tmp_path):
     files = set(dataset.iterdir())
     register(spark, "registered_in_place", str(dataset))
     assert (spark.table("registered_in_place").count(), set(dataset.iterdir())) == (2, files)
-    assert_same_rows(reopened(Table.create(spark, str(dataset))), as_tuples(CARS))
+    with pytest.raises(FileExistsError):
+        Table.create(spark, str(dataset))
+    assert_same_rows(reopened(Table.create(spark, str(dataset), adopt=True)), as_tuples(CARS))
 
 
 def test_only_folders_of_this_run_can_be_discarded(spark, table):
