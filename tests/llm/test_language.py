@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +60,29 @@ def test_markup_counts_as_far_as_the_crawl_bears_it_out(spark, model):
     assert identified(spark, model, honest + careless + asked)[1].lang == "aa"
 
 
+def test_the_fused_posterior_is_that_of_counting_page_by_page(spark, model):
+    """The texts leave no doubt about their language, so each is one vote. The pages without one are judged."""
+    random, names = Random(1), list(LETTERS)
+    hosts = [(site, domain, suffix) for site in "ab" for domain in "cd" for suffix in ("test", "example")]
+    crawl = [(random.choice(hosts), *random.choices([*names, None], k=2)) for _ in range(90)]
+    rows = [(n, f"http://{'.'.join(host)}/", page(lang, declared)) for n, (host, lang, declared) in enumerate(crawl)]
+    result = identified(spark, model, rows)
+
+    def smoothed(group: list[tuple], prior: np.ndarray) -> np.ndarray:
+        counts = np.array([sum(lang == name for _, lang, _ in group) for name in names]) + prior
+        return counts / counts.sum()
+
+    overall = smoothed(crawl, np.ones(2))
+    for number, (host, _, declared) in [entry for entry in enumerate(crawl) if entry[1][1] is None]:
+        odds = overall
+        for labels in (1, 2, 3):
+            odds = smoothed([other for other in crawl if other[0][-labels:] == host[-labels:]], 5 * odds)
+        if declared:
+            expected = 0.9 * np.equal(names, declared) + 0.1 * overall
+            odds = odds * smoothed([other for other in crawl if other[2] == declared], 20 * expected) / overall
+        assert result[number][1:3] == (names[odds.argmax()], pytest.approx(odds.max() / odds.sum()))
+
+
 def test_odd_rows(spark, model):
     hidden = f"<script>{prose(RANDOM, 500, LETTERS['aa'])}</script><!-- {prose(RANDOM, 500, LETTERS['aa'])} -->"
     long = prose(RANDOM, 1000, LETTERS["aa"]) + " " + prose(RANDOM, 200_000, LETTERS["zz"]) + "<" * 100_000

@@ -53,7 +53,8 @@ def test_every_stage_takes_effect(spark, data_dir):
     long, address = trained_on.pop(6).rsplit(" ", 1)
     assert trained_on == {1: TEXT} | clean
     assert long == LONG and address != ADDRESS and len(address) == len(ADDRESS)
-    (left,) = set(shared.children(".")) - earlier
+    # Spark itself clears its checkpoints, which hold only ids and hashes.
+    (left,) = {name for name in shared.children(".") if not name.startswith("rdd-")} - earlier
     assert left.startswith("sequences") and shared.children("runs") == []
 
 
