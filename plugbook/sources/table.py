@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import re
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from hashlib import sha256
@@ -38,6 +39,7 @@ _DEFINITION = "_table.json"
 _STAGED, _REPLACED, _APPLIED, _MOVES = "_staged", "_replaced", "_applied", "_moves.json"
 # A session remembers the files behind a name. These are the names of each location that a commit has to refresh.
 _entered: WeakKeyDictionary[SparkSession, dict[str, set[str]]] = WeakKeyDictionary()
+_entering = threading.Lock()
 
 
 class RowCountMismatch(RuntimeError):
@@ -77,7 +79,8 @@ def register(
         )
     if is_known or partition_by:
         _refresh(spark, name, partition_by)
-    _entered.setdefault(spark, {}).setdefault(location, set()).add(name)
+    with _entering:
+        _entered.setdefault(spark, {}).setdefault(location, set()).add(name)
 
 
 class Table:
@@ -241,10 +244,12 @@ class Table:
 
     def _refresh_names(self) -> None:
         """Show a commit to every session of this application that opened the table, under any name."""
-        for session, names in list(_entered.items()):
-            for name in list(names.get(self.folder.path, ())):
-                if session.sparkContext is self.spark.sparkContext and _location_of(session, name) == self.folder.path:
-                    _refresh(session, name, self.partition_by)
+        path = self.folder.path
+        with _entering:
+            entries = [(session, name) for session, names in _entered.items() for name in names.get(path, ())]
+        for session, name in entries:
+            if session.sparkContext is self.spark.sparkContext and _location_of(session, name) == path:
+                _refresh(session, name, self.partition_by)
 
     def _moves_into_place(self, staged: Sequence[str], vacated: set[str]) -> Iterator[tuple[str, str]]:
         """A folder moves whole, and only file by file into a partition that has other rows."""
