@@ -5,7 +5,8 @@ value may hold a line break. Here files are read as lines in blocks of bounded s
 
 1. One pass summarises each block. The summaries tell where each header is, and which blocks
    touch a quoted line break.
-2. Only those blocks are shuffled, to join their lines into records.
+2. Of those blocks, only the lines that look like pieces of records are shuffled and joined. A block is
+   shuffled whole if a record crosses its edge, or if a quoted value runs into a line that was left behind.
 3. Every other line already is a record, and is split into fields where it is read.
 
 Whether a quote is text depends on all that came before it, which a task does not know. So each line
@@ -23,10 +24,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plugbook.functions.csv import ends_in_quotes, field_values, has_odd_quotes, header_names, header_positions
+from plugbook.functions.text import occurrences
 from plugbook.operators.joins import lookup, union_all
 from plugbook.operators.ranking import first_per_group
 from plugbook.schema import COLUMNS, HEADERS
-from plugbook.workspace import Measured, checkpoint, measure, measure_stored
+from plugbook.workspace import Measured, checkpoint, measure, measure_stored, written_table
 
 BLOCK = ("file_id", "block")
 LINES_PER_BLOCK = 65_536
@@ -44,6 +46,10 @@ FILE_COLUMNS = (
     "overlong_value",
     "header",
 )
+# The routes that a record can take. Line numbers only compare within one, since each may come from its own scan.
+# Where several routes offer a first record for a block, the one listed earlier is right.
+_WITH_ITS_BLOCK, _IN_PLACE, _AS_A_PIECE = range(3)
+_PLACE = ("block", "route", "line_no")
 
 
 @dataclass(frozen=True)
@@ -67,6 +73,11 @@ class Dialect:
             return has_odd_quotes(line) != starts_in_quotes
         return ends_in_quotes(line, self.separator, starts_in_quotes)
 
+    def looks_complete(self, line: Column) -> Column:
+        """Whether `line` is likely to be a record by itself. Unless it starts in quotes, it then is one."""
+        has_all_fields = occurrences(line, self.separator) >= len(COLUMNS) - 1
+        return has_all_fields & ~has_odd_quotes(line) & ~self.ends_in_quotes(line)
+
 
 @dataclass(frozen=True)
 class CsvFiles:
@@ -130,19 +141,22 @@ def from_lines(
     the same blocks; with it, the pass over quoted line breaks skips the files that have none.
     """
     blocks = checkpoint(_summarise_blocks(lines, dialect))
-    parts = [_file_parts_of_blocks(blocks)] + ([] if file_ids is None else [file_ids])
+    parts = [_file_parts_of_blocks(blocks, dialect)] + ([] if file_ids is None else [file_ids])
 
-    quote_states = blocks.where("has_breaks").select(*BLOCK, "block_in_quotes", "open_block", "runs_away")
-    with_breaks = measure_stored(quote_states)
+    states = blocks.where("has_breaks").select(*BLOCK, "block_in_quotes", "open_block", "runs_away", "moves_whole")
+    with_breaks = measure_stored(states)
     if with_breaks.rows:
         affected = lines
         if lines_of and with_breaks.rows <= MAX_NAMED_BLOCKS:
             affected = lines_of({row.file_id for row in with_breaks.frame.select("file_id").collect()})
-        joined = _join_quoted_breaks(lookup(affected, with_breaks, BLOCK, "inner"), dialect)
+        pieces, with_breaks = _gather_pieces(affected, with_breaks, dialect)
+        joined = _join_pieces(pieces)
         parts.append(_file_parts_of_records(joined))
-        records = union_all([_one_record_per_line(lookup(lines, with_breaks, BLOCK, "anti")), joined])
+        placed = lookup(lines, with_breaks.select(*BLOCK, "moves_whole"), BLOCK)
+        left_behind = placed.where(F.when(F.col("moves_whole").isNull(), True).otherwise(~_is_moved(dialect)))
+        records = union_all([_one_record_per_line(left_behind, _IN_PLACE), joined])
     else:
-        records = _one_record_per_line(lines)
+        records = _one_record_per_line(lines, _IN_PLACE)
 
     files = measure(_summarise_files(union_all(parts), dialect))
     return CsvFiles(files.frame.select(*FILE_COLUMNS), _data_records(records, files, dialect), dialect)
@@ -219,76 +233,111 @@ def _summarise_blocks(lines: DataFrame, dialect: Dialect) -> DataFrame:
             "broken_quoting": never_closed,
             "overlong_value": closed_too_late & ~never_closed,
             "runs_away": never_closed | closed_too_late,
+            "moves_whole": F.col("starts_in_quotes") | F.col("ends_in_quotes"),
         }
     )
 
 
-def _one_record_per_line(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line") != "").select(*BLOCK, "line_no", F.col("line").alias("record"))
+def _one_record_per_line(lines: DataFrame, route: Column | int) -> DataFrame:
+    filled = lines.where(F.col("line") != "")
+    return filled.select(*BLOCK, F.lit(route).alias("route"), "line_no", F.col("line").alias("record"))
+
+
+def _is_moved(dialect: Dialect) -> Column:
+    """Whether a line of a block with quoted line breaks is shuffled."""
+    return F.col("moves_whole") | ~dialect.looks_complete(F.col("line"))
 
 
-def _join_quoted_breaks(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Records of the blocks with quoted line breaks.
+def _gather_pieces(lines: DataFrame, with_breaks: Measured, dialect: Dialect) -> tuple[DataFrame, Measured]:
+    """Lines that include all pieces of records, and the blocks `with_breaks` with their final `moves_whole`.
+
+    A line that looks complete leaves quoting closed. So the states found without such lines are
+    exact, as long as every line that ends in quotes is directly followed by another that was moved.
+    """
+    pieces = _mark_pieces(lines, with_breaks, dialect)
+    cut_short = pieces.where("is_cut_short").select(*BLOCK, F.lit(True).alias("is_misjudged"))
+    if cut_short.isEmpty():
+        return pieces, with_breaks
+
+    revised = lookup(with_breaks.frame, cut_short.distinct(), BLOCK)
+    revised = written_table(revised.withColumn("moves_whole", F.coalesce("is_misjudged", "moves_whole")), "blocks")
+    misjudged = measure_stored(revised.where("is_misjudged"))
+    pieces = union_all([lookup(pieces, misjudged, BLOCK, "anti"), _mark_pieces(lines, misjudged, dialect)])
+    return pieces, measure_stored(revised)
+
+
+def _mark_pieces(lines: DataFrame, blocks: Measured, dialect: Dialect) -> DataFrame:
+    """The moved lines of `blocks`, stored with their quote states and the record that each belongs to.
 
     A record is known by the block in which it starts, and the number of records that start there
     after it. That is 0 for the one which goes on into later blocks, so those can name it too.
     """
     whole_block = Window.partitionBy(*BLOCK)
     in_order = whole_block.orderBy("line_no")
-    continues, goes_on = F.col("starts_in_quotes"), F.col("ends_in_quotes")
-    starts = F.count_if(~continues)
-    marked = _with_quote_states(_with_quote_effects(lines, dialect), in_order, F.col("block_in_quotes"))
-    marked = marked.withColumns({"starts_so_far": starts.over(in_order), "starts": starts.over(whole_block)})
+    continues, goes_on, moves_whole = F.col("starts_in_quotes"), F.col("ends_in_quotes"), F.col("moves_whole")
+    starts, step = F.count_if(~continues), F.lead("line_no").over(in_order) - F.col("line_no")
+    moved = lookup(lines, blocks, BLOCK, "inner").where(_is_moved(dialect))
+    marked = _with_quote_states(_with_quote_effects(moved, dialect), in_order, F.col("block_in_quotes")).withColumns(
+        {"starts_so_far": starts.over(in_order), "starts": starts.over(whole_block), "step": step}
+    )
     starts_here = F.col("starts_so_far") > 0
     line_end = F.col("line_end") if "line_end" in lines.columns else F.lit("\n")
-    marked = checkpoint(
+    return checkpoint(
         marked.select(
             *BLOCK,
+            F.when(moves_whole, _WITH_ITS_BLOCK).otherwise(_AS_A_PIECE).alias("route"),
             "line_no",
             F.when(goes_on, F.concat("line", line_end)).otherwise(F.col("line")).alias("line"),
             F.when(starts_here, F.col("block")).otherwise(F.col("open_block")).alias("first_block"),
             F.when(starts_here, F.col("starts") - F.col("starts_so_far")).otherwise(0).alias("later_starts"),
+            (F.col("line") != "").alias("is_filled"),
+            (goes_on & ~moves_whole & ~F.col("step").eqNullSafe(1)).alias("is_cut_short"),
             continues,
             goes_on,
             "runs_away",
         )
     )
 
+
+def _join_pieces(marked: DataFrame) -> DataFrame:
+    """The records of moved lines, with their `continuation_lines` and how many of those are `filled_lines`."""
+    continues, goes_on = F.col("starts_in_quotes"), F.col("ends_in_quotes")
     # A runaway quote could swallow the rest of a file. Such a file is refused, so its lines need no joining.
-    piece = F.when(~(continues & F.col("runs_away")), F.struct("block", "line_no", "line"))
-    spanning = (
-        marked.where(continues | goes_on)
-        .groupBy("file_id", "first_block", "later_starts")
-        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.count_if(continues).alias("continuation_lines"))
+    piece = F.when(~(continues & F.col("runs_away")), F.struct(*_PLACE, "line"))
+    spanning = marked.where(continues | goes_on).groupBy("file_id", "first_block", "later_starts").agg(
+        F.sort_array(F.collect_list(piece)).alias("pieces"),
+        F.count_if(continues).alias("continuation_lines"),
+        F.count_if(continues & F.col("is_filled")).alias("filled_lines"),
     )
     pieces = F.col("pieces")
     joined = spanning.select(
         "file_id",
-        pieces[0]["block"].alias("block"),
-        pieces[0]["line_no"].alias("line_no"),
+        *(pieces[0][name].alias(name) for name in _PLACE),
         F.array_join(pieces["line"], "").alias("record"),
         "continuation_lines",
+        "filled_lines",
     )
-    return union_all([_one_record_per_line(marked.where(~continues & ~goes_on)), joined])
+    return union_all([_one_record_per_line(marked.where(~continues & ~goes_on), F.col("route")), joined])
 
 
-def _file_parts_of_blocks(blocks: DataFrame) -> DataFrame:
-    """What each block tells of its file. Only one without quoted line breaks knows its records."""
-    first_line = F.struct("block", F.col("first_line_no").alias("line_no"), F.col("first_line").alias("record"))
-    is_plain = ~F.col("has_breaks") & (F.col("filled_lines") > 0)
+def _file_parts_of_blocks(blocks: DataFrame, dialect: Dialect) -> DataFrame:
+    """What each block tells of its file, counting every filled line as a record."""
+    line, line_no = F.col("first_line"), F.col("first_line_no")
+    first_line = F.struct("block", F.lit(_IN_PLACE).alias("route"), line_no.alias("line_no"), line.alias("record"))
+    is_a_record = line.isNotNull() & (~F.col("has_breaks") | dialect.looks_complete(line))
     return blocks.withColumns(
         {
-            "num_records": F.when(is_plain, F.col("filled_lines")),
+            "num_records": F.col("filled_lines"),
             "continuation_lines": F.lit(0),
-            "first_record": F.when(is_plain, first_line),
+            "first_record": F.when(is_a_record, first_line),
         }
     )
 
 
 def _file_parts_of_records(records: DataFrame) -> DataFrame:
-    """What each record of the blocks with quoted line breaks tells of its file."""
-    first_record = F.struct("block", "line_no", "record").alias("first_record")
-    return records.select("file_id", "continuation_lines", F.lit(1).alias("num_records"), first_record)
+    """What each record of moved lines tells of its file. It takes back the count of its further lines."""
+    first_record = F.struct(*_PLACE, "record").alias("first_record")
+    return records.select("file_id", "continuation_lines", (-F.col("filled_lines")).alias("num_records"), first_record)
 
 
 def _summarise_files(parts: DataFrame, dialect: Dialect) -> DataFrame:
@@ -303,8 +352,7 @@ def _summarise_files(parts: DataFrame, dialect: Dialect) -> DataFrame:
     named = files.withColumns(
         {
             "header": header_names(F.col("first_record.record"), dialect.separator),
-            "header_block": F.col("first_record.block"),
-            "header_line_no": F.col("first_record.line_no"),
+            "header_place": F.col("first_record").dropFields("record"),
             "readable": reading_fault().isNull(),
         }
     )
@@ -313,8 +361,8 @@ def _summarise_files(parts: DataFrame, dialect: Dialect) -> DataFrame:
 
 def _data_records(records: DataFrame, files: Measured, dialect: Dialect) -> DataFrame:
     from_file = ["header_width", "positions", "readable"]
-    bound = lookup(records, files.select("file_id", "header_block", "header_line_no", *from_file), ["file_id"], "inner")
+    bound = lookup(records, files.select("file_id", "header_place", *from_file), ["file_id"], "inner")
     if dialect.has_header:
-        bound = bound.where((F.col("block") != F.col("header_block")) | (F.col("line_no") != F.col("header_line_no")))
+        bound = bound.where(F.struct(*_PLACE) != F.col("header_place"))
     fields = field_values(F.col("record"), dialect.separator)
     return bound.select("file_id", fields.alias("fields"), *from_file)

@@ -18,7 +18,7 @@ from plugbook.sources.landing import Landing
 from plugbook.sources.uploads import from_uploads
 from plugbook.workspace import local_frame
 from tests import odd_data, plain_csv
-from tests.builders import car, csv_text, land
+from tests.builders import AS_ON_A_CLUSTER, car, csv_text, land
 from tests.comparison import assert_same_rows
 
 QUIRKY_FILES = {f"{number}.csv": text for number, text in enumerate(odd_data.csv_texts(Random(3)))}
@@ -97,6 +97,47 @@ def test_inch_marks_beside_quoted_breaks_in_a_split_file(spark, tmp_path, config
     assert_same_rows(scanned(spark, land(tmp_path, files)), expected_rows(files))
 
 
+def watch_moved_lines(monkeypatch) -> list:
+    """The lines that each shuffle of the reader moves from now on."""
+    moved, mark = [], csv_files._mark_pieces
+    monkeypatch.setattr(csv_files, "_mark_pieces", lambda *arguments: moved.append(mark(*arguments)) or moved[-1])
+    return moved
+
+
+def test_only_the_lines_of_records_with_a_break_are_shuffled(spark, tmp_path, monkeypatch):
+    cars = [car(dol_vehicle_id=number, city="a\n\nb" if number % 100 == 7 else "Wick") for number in range(300)]
+    files, moved = {"a.csv": csv_text(cars), "b.csv": csv_text([car()] * 400)}, watch_moved_lines(monkeypatch)
+    assert_same_rows(scanned(spark, land(tmp_path, files)), expected_rows(files))
+    assert [lines.count() for lines in moved] == [9]
+
+
+def test_a_quoted_value_that_holds_whole_records_moves_only_its_own_block(spark, tmp_path, monkeypatch):
+    pasted = "see\n" + "," * len(COLUMNS) + "\nabove"
+    files = {name: csv_text([car(), car(city=city), car()]) for name, city in (("a.csv", pasted), ("b.csv", "x\ny"))}
+    moved = watch_moved_lines(monkeypatch)
+    assert_same_rows(scanned(spark, land(tmp_path, files)), expected_rows(files))
+    assert [lines.count() for lines in moved] == [4, 6]
+
+
+@pytest.mark.parametrize("settings", [{}, AS_ON_A_CLUSTER | {"spark.sql.files.maxPartitionBytes": 400}])
+def test_lines_that_look_complete_anywhere_among_quotes(spark, tmp_path, configure, settings):
+    configure(settings)
+    random, fields = Random(5), "," * len(COLUMNS)
+    wide = [f"a{fields}", f'"b,"{fields}', f'19"{fields}"c', f'd",17"{fields}', f'e"{fields}']
+    lines = [*wide, "", "f", '"g', 'h"', '","']
+    headers = [",".join(HEADERS), "City,Make", '"two\nlines",' + ",".join(HEADERS), "\n" + ",".join(HEADERS)]
+    files = {}
+    for number in range(150):
+        body = random.choices(lines, [random.random() ** 3 for _ in lines], k=random.randrange(25))
+        text = "\n".join([random.choice(headers), *body])
+        files[f"{number}.csv"] = text if plain_csv.is_closed(text) else f'{text}"'
+
+    csv, name = Landing(spark, land(tmp_path, files)).read(), F.substring_index("file_id", "/", -1)
+    assert_same_rows(csv.records.select(name, *columns_by_name()).collect(), expected_rows(files))
+    uploads = local_frame(spark, zip(files, map(str.encode, files.values())), "upload_id string, content binary")
+    assert_same_rows(csv.files.withColumn("file_id", name).collect(), from_uploads(uploads).files.collect())
+
+
 def test_a_file_without_any_line_feed_can_be_cut_at_its_returns(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 2000})
     text = csv_text([car(city="two\nlines")] * 100)
