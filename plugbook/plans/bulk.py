@@ -7,7 +7,7 @@ import re
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from plugbook.functions.csv import QUOTE, quotes_whole_fields
@@ -16,7 +16,7 @@ from plugbook.plans.maintenance import MAX_SMALL_FOLDERS, compact
 from plugbook.schema import COLUMNS, INTEGER_COLUMNS
 from plugbook.sources.csv_files import Dialect, from_lines
 from plugbook.sources.folder import existing_path, literal_path
-from plugbook.sources.landing import Landing
+from plugbook.sources.landing import PIECE_SUFFIX, Landing
 from plugbook.sources.table import Mark, Table
 from plugbook.sources.uploads import BYTE_ORDER_MARK
 
@@ -38,8 +38,9 @@ def bulk_append(
     never closed raises LoadError. Both name a file, and the table then stays as it was. A
     `batch_name` that the table has seen before is skipped, which makes a retry safe.
 
-    A first pass looks at every line. If each is a record by itself, Spark's own reader takes them.
-    Otherwise they are read in blocks as in `csv_files`. Either way a large file is split over tasks.
+    A first pass looks at every line. If each is a record by itself and no file came in pieces, Spark's
+    own reader takes them. Otherwise they are read in blocks as in `csv_files`. Either way a large file
+    is split over tasks, and one that lands meanwhile is never loaded unchecked.
     """
     path = literal_path(existing_path(spark, source).path)
     table = Table.create(spark, table_path)
@@ -47,8 +48,13 @@ def bulk_append(
     if table.has(mark):
         return table
 
+    # This lists the files before the first pass does, which thus sees all of them.
+    rows = spark.read.schema(table.schema).csv(
+        path, sep=dialect.separator, header=dialect.has_header, escape=QUOTE, mode="FAILFAST", recursiveFileLookup=True
+    )
     line, is_text = F.col("value"), F.is_valid_utf8("value")
-    unusual = spark.read.text(path, recursiveFileLookup=True).where(~is_text | ~_is_plain(line, dialect))
+    text = spark.read.text(path, recursiveFileLookup=True)
+    unusual = text.where(~is_text | _is_in_a_piece() | ~_is_plain(line, dialect))
     not_text = F.when(~is_text, F.col("_metadata.file_path"))
     unusual_lines, bad_lines, bad_file = unusual.agg(F.count("*"), F.count(not_text), F.min(not_text)).collect()[0]
     if bad_lines:
@@ -57,7 +63,7 @@ def bulk_append(
     if unusual_lines:
         _append_in_blocks(table, source, dialect, mark)
     else:
-        _append_by_lines(table, path, dialect, mark)
+        _append_by_lines(table, rows, mark)
     compact(table, min_folders=MAX_SMALL_FOLDERS)
     return table
 
@@ -70,7 +76,8 @@ def detect_dialect(spark: SparkSession, source: str) -> Dialect:
     guess at the separator cannot go unnoticed, since the load checks the width of every record.
     """
     text = spark.read.text(literal_path(existing_path(spark, source).path), recursiveFileLookup=True)
-    first_lines = text.where("_metadata.file_block_start = 0 AND value <> ''").take(DETECTION_LINES)
+    starts = text.where("_metadata.file_block_start = 0 AND value <> ''")
+    first_lines = starts.where(~_is_in_a_piece()).take(DETECTION_LINES) or _first_lines_of_pieces(starts)
     if not first_lines:
         return Dialect()
     for separator in SEPARATORS:
@@ -81,6 +88,14 @@ def detect_dialect(spark: SparkSession, source: str) -> Dialect:
     raise LoadError(f"None of {list(SEPARATORS)} parts the first record at {source} into {len(COLUMNS)} fields")
 
 
+def _first_lines_of_pieces(starts: DataFrame) -> list[Row]:
+    """The first lines of the earliest piece of some file, among the `starts` of all pieces."""
+    uri = F.col("_metadata.file_path")
+    number = F.regexp_extract(uri, PIECE_SUFFIX, 1).cast("int")
+    (earliest,) = starts.agg(F.min_by(uri, number)).collect()[0]
+    return starts.where(uri == earliest).take(DETECTION_LINES) if earliest else []
+
+
 def _is_plain(line: Column, dialect: Dialect) -> Column:
     """Whether Spark's reader is sure to take `line` as it is written.
 
@@ -92,10 +107,13 @@ def _is_plain(line: Column, dialect: Dialect) -> Column:
     return quotes_whole_fields(line, dialect.separator) & ~is_blank & ~is_marked
 
 
-def _append_by_lines(table: Table, path: str, dialect: Dialect, mark: Mark | None) -> None:
-    rows = table.spark.read.schema(table.schema).csv(
-        path, sep=dialect.separator, header=dialect.has_header, escape=QUOTE, mode="FAILFAST", recursiveFileLookup=True
-    )
+def _is_in_a_piece() -> Column:
+    """Whether a line of a text scan is in a piece of a file. Spark's reader would expect a header in each."""
+    name = F.col("_metadata.file_name")
+    return name.contains(".part-") & name.rlike(PIECE_SUFFIX)
+
+
+def _append_by_lines(table: Table, rows: DataFrame, mark: Mark | None) -> None:
     try:
         table.append(rows, mark)
     except (Py4JJavaError, PySparkException) as error:

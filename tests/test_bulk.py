@@ -90,6 +90,25 @@ def test_any_text_survives_an_export_and_a_load(spark, tmp_path, monkeypatch, pi
     assert_same_rows(bulk_append(spark, str(export), f"{tmp_path}/table").read().collect(), as_tuples(cars))
 
 
+def test_a_file_in_pieces_has_one_header(spark, load, tmp_path):
+    cars = [car(dol_vehicle_id=number) for number in range(6)]
+    lines = csv_text(cars).splitlines(keepends=True)
+    pieces = {"a.csv.part-9": "".join(lines[:2]), "a.csv.part-10": "".join(lines[2:])}
+    assert_same_rows(load(pieces).read().collect(), as_tuples(cars))
+    assert detect_dialect(spark, land(tmp_path / "in pieces", pieces)) == Dialect(has_header=True)
+
+
+def test_a_file_that_lands_after_the_first_pass_is_not_loaded_unchecked(load, tmp_path, monkeypatch):
+    append = bulk._append_by_lines
+
+    def append_after_an_arrival(*arguments) -> None:
+        (tmp_path / "in-0" / "late.csv").write_bytes(GOOD.encode("latin-1", "ignore"))
+        append(*arguments)
+
+    monkeypatch.setattr(bulk, "_append_by_lines", append_after_an_arrival)
+    assert_same_rows(load({"a.csv": GOOD}).read().collect(), as_tuples(CARS))
+
+
 def test_a_record_of_tabs_alone_is_a_row_of_nulls(load):
     table = load({"a.csv": "\t" * 16 + "\n"}, Dialect("\t", has_header=False))
     assert table.read().collect() == as_tuples([{}])
