@@ -62,10 +62,9 @@ def replace_output(spark: SparkSession, path: str, write: Callable[[str], object
 
     `by_partition` replaces only the partitions that were written. Whatever fails, the earlier output
     stays at `path`. Only if the application dies between two renames is some of it missing, until
-    the next run puts it back. What was replaced is kept in `OTHER_RUNS`.
+    the next run or `recover_output` puts it back. What was replaced is kept in `OTHER_RUNS`.
     """
-    parent, name = Folder(spark, path).path.rsplit("/", 1)
-    folder, note = Folder(spark, f"{parent}/"), f"{OTHER_RUNS}/{name}.moves.json"
+    folder, name, note = _output(spark, path)
     recover(folder, note)
     staged = folder.new_child(OTHER_RUNS)
     write(folder.resolve(staged))
@@ -80,6 +79,24 @@ def replace_output(spark: SparkSession, path: str, write: Callable[[str], object
     folder.discard(staged)
 
 
+def recover_output(spark: SparkSession, path: str) -> None:
+    """Put the earlier output back at `path` if its writer died while replacing it. No writer may be running."""
+    folder, _, note = _output(spark, path)
+    recover(folder, note)
+
+
+def require_whole_output(spark: SparkSession, path: str) -> None:
+    """Raise UnfinishedWrite if `path` may be missing, or hold parts of two runs."""
+    folder, _, note = _output(spark, path)
+    require_settled(folder, note)
+
+
+def _output(spark: SparkSession, path: str) -> tuple[Folder, str, str]:
+    """The folder around `path`, and the names of the output and of its note within that."""
+    parent, name = Folder(spark, path).path.rsplit("/", 1)
+    return Folder(spark, f"{parent}/"), name, f"{OTHER_RUNS}/{name}.moves.json"
+
+
 def _move_back_unless_done(folder: Folder, moves: Sequence[Sequence[str]]) -> None:
     if moves and folder.exists(moves[-1][0]):
         for name, new_name in reversed(moves):

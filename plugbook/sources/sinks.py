@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plugbook.sources.folder import literal_path
-from plugbook.sources.publishing import replace_output
+from plugbook.sources.publishing import replace_output, require_whole_output
 
 YEAR = "model_year"
 # Yearly reports are tiny, so their cost is creating one file per year. A few tasks share that.
@@ -32,5 +32,9 @@ def write_yearly_report(report: DataFrame, path: str, keep_other_years: bool = T
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A written report with its columns in order. The schema keeps an empty one readable."""
+    """A written report with its columns in order. The schema keeps an empty one readable.
+
+    Raises UnfinishedWrite rather than show a report that a dead writer left with the years of two runs.
+    """
+    require_whole_output(spark, path)
     return spark.read.schema(schema).parquet(literal_path(path)).select(*schema.names)

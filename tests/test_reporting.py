@@ -10,6 +10,7 @@ from plugbook.plans import queries, reporting
 from plugbook.plans.load import LoadError
 from plugbook.reports import standard
 from plugbook.schema import EXTRACTS
+from plugbook.sources import publishing
 from tests.builders import car, csv_text, frame, land
 from tests.comparison import assert_same_rows
 from tests.faults import failing_rename
@@ -120,6 +121,17 @@ def test_the_next_run_puts_back_a_report_whose_writer_died_even_if_it_fails(spar
     assert reporting.CITY.read(spark, str(tmp_path)).count() == 3
 
 
+def test_a_report_with_the_years_of_two_runs_is_not_read_until_it_is_recovered(spark, tmp_path):
+    report, cars = reporting.YEARLY, [car(model_year=2020), car(model_year=2021)]
+    reporting.publish_report(report, frame(spark, cars), str(tmp_path))
+    with failing_rename(2, dies=True):
+        reporting.publish_report(report, frame(spark, cars * 2), str(tmp_path))
+    with pytest.raises(publishing.UnfinishedWrite):
+        report.read(spark, str(tmp_path))
+    publishing.recover_output(spark, report.path(str(tmp_path)))
+    assert_same_rows(report.read(spark, str(tmp_path)).collect(), [(2020, 1), (2021, 1)])
+
+
 @pytest.mark.parametrize("query", [queries.report_job, queries.report_summary])
 def test_previews_are_shown_without_any_logging_set_up(spark, sample_dir, capsys, monkeypatch, query):
     monkeypatch.setattr(reporting.log, "propagate", False)
