@@ -66,11 +66,14 @@ def register(
 ) -> None:
     """Let SQL call the Parquet files at `location` by `name`, which may include a database. No file is changed.
 
-    If the catalog has that table already, it is left alone and only its files are listed anew.
+    If the catalog has that table already, it is left alone and only its files are listed anew. A missing
+    database is created, since a catalog that ends with its application forgets databases too.
     """
     location = existing_path(spark, location).path
     is_known = _is_registered(spark, name, location)
     if not is_known:
+        if database := name.rpartition(".")[0]:
+            spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
         columns = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in schema)
         layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else "OPTIONS (recursiveFileLookup true)"
         spark.sql(
@@ -122,7 +125,9 @@ class Table:
         if not folder.exists(_DEFINITION):
             if not adopt and _visible(folder, "."):
                 raise FileExistsError(f"{path} is neither a table nor empty")
-            # An unusable name or location is refused before anything is written.
+            # An unusable layout, name or location is refused before anything is written.
+            if not set(partition_by) < set(schema.names):
+                raise ValueError(f"A table is partitioned by some but not all of its columns, not by {partition_by}")
             _is_registered(spark, name or _name_after(folder.path), folder.path)
             definition = {"name": name, "schema": schema.toNullable().jsonValue(), "partition_by": list(partition_by)}
             folder.create_text(_DEFINITION, json.dumps(definition))
@@ -135,8 +140,16 @@ class Table:
         return cls(spark, path, name)
 
     def read(self, extra: Sequence[StructField] = ()) -> DataFrame:
-        """The rows. `extra` adds columns that writers stored beside them, null where they did not."""
-        return self.read_folders(["."], extra) if extra else self.spark.table(self.name).select(*self.schema.names)
+        """The rows that any application has committed by now, so that a rewrite based on them loses none.
+
+        `extra` adds columns that writers stored beside them, null where they did not. Raises NameTaken
+        if the table's name has come to stand for something else, such as a temporary view.
+        """
+        publishing.require_settled(self.folder, _MOVES)
+        if extra:
+            return self.read_folders(["."], extra)
+        register(self.spark, self.name, self.folder.path, self.schema, self.partition_by)
+        return self.spark.table(self.name).select(*self.schema.names)
 
     def folders(self) -> list[str]:
         """The folders and loose files that hold the rows; of a partitioned table, its partitions."""

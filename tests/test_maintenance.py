@@ -60,6 +60,19 @@ def test_a_small_merge_rewrites_only_the_files_with_its_ids(spark, tmp_path, par
     assert [row.city for row in found.collect()] == ["Moved"]
 
 
+@pytest.mark.parametrize("partition_by", [[], ["city"]], ids=["plain", "partitioned"])
+def test_a_rewrite_keeps_what_another_application_loaded_since_the_last_read(spark, tmp_path, partition_by):
+    table = Table.create(spark, str(tmp_path), partition_by=partition_by)
+    table.append(frame(spark, [car(), car()]))
+    assert table.read().count() == 2
+    with pytest.MonkeyPatch.context() as patch:
+        # Another application cannot tell this one's sessions about its commit.
+        patch.setattr(Table, "_refresh_names", lambda _: None)
+        table.append(frame(spark, [car(city="Wick")]))
+    maintenance.deduplicate(table)
+    assert_same_rows(content(table), as_tuples([car(), car(city="Wick")]))
+
+
 def test_the_curated_table_accounts_for_rows_and_repairs(spark, tmp_path):
     stored = [car(), car(), car(base_msrp=1), car(city=" OSTMERE", model=" ", postal_code="1207", electric_range=-1)]
     curated = curation.write_curated_table(frame(spark, [*stored, car(county="Fen")]), str(tmp_path)).read()

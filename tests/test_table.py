@@ -49,6 +49,35 @@ def test_it_is_an_external_parquet_table_of_the_catalog(spark, table):
     assert_same_rows(reopened(Table.create(spark, table.folder.path)), as_tuples(CARS))
 
 
+def test_a_view_of_the_same_name_is_not_taken_for_the_table(spark, table):
+    frame(spark, CARS[:1]).createTempView(table.name)
+    with pytest.raises(NameTaken):
+        table.replace(table.read())
+    spark.catalog.dropTempView(table.name)
+    spark.sql(f"DROP TABLE {table.name}")
+    assert_same_rows(table.read().collect(), as_tuples(CARS))
+
+
+def test_an_unusable_layout_leaves_the_location_free(spark, tmp_path):
+    with pytest.raises(ValueError, match="colour"):
+        Table.create(spark, str(tmp_path), partition_by=["colour"])
+    assert Table.create(spark, str(tmp_path)).partition_by == []
+
+
+def test_another_application_finds_a_table_within_a_database(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE northern_office LOCATION '{tmp_path}/database'")
+    Table.create(spark, f"{tmp_path}/table", name="northern_office.cars").append(frame(spark, CARS))
+    script = (
+        "import sys; from pyspark.sql import SparkSession; from plugbook.sources.table import Table;"
+        "settings = {'spark.ui.enabled': 'false', 'spark.sql.warehouse.dir': sys.argv[1] + '/warehouse'};"
+        "spark = SparkSession.builder.master('local[1]').config(map=settings).getOrCreate();"
+        "Table(spark, sys.argv[1] + '/table');"
+        "print(spark.sql('SELECT count(*) AS cars FROM northern_office.cars').first())"
+    )
+    command = [sys.executable, "-c", script, str(tmp_path)]
+    assert "cars=2" in subprocess.check_output(command, cwd=Path(__file__).parents[1], text=True)
+
+
 def test_another_application_finds_the_rows_by_name(table):
     script = (
         "import sys; from pyspark.sql import SparkSession; from plugbook.sources.table import Table;"
@@ -128,7 +157,7 @@ def test_a_failed_rename_changes_nothing(spark, table, write, number):
 def test_the_next_writer_undoes_a_write_that_died_between_its_renames(spark, table):
     with failing_rename(1, dies=True):
         table.replace(frame(spark, [car(city="New")]))
-    for use in (lambda: Table(spark, table.folder.path), lambda: table.append(frame(spark, CARS))):
+    for use in (lambda: Table(spark, table.folder.path), table.read, lambda: table.append(frame(spark, CARS))):
         with pytest.raises(UnfinishedWrite):
             use()
     assert_same_rows(reopened(Table.recover(spark, table.folder.path)), as_tuples(CARS))
