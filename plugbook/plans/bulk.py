@@ -15,8 +15,8 @@ from plugbook.plans.load import LoadError, append_unless_faulty, convert_records
 from plugbook.plans.maintenance import MAX_SMALL_FOLDERS, compact
 from plugbook.schema import COLUMNS, INTEGER_COLUMNS
 from plugbook.sources.csv_files import Dialect, from_lines
-from plugbook.sources.folder import existing_path, literal_path
-from plugbook.sources.landing import PIECE_SUFFIX, Landing
+from plugbook.sources.folder import literal_path
+from plugbook.sources.landing import PIECE_SUFFIX, Landing, source_path
 from plugbook.sources.table import Mark, Table
 from plugbook.sources.uploads import BYTE_ORDER_MARK
 
@@ -42,7 +42,7 @@ def bulk_append(
     own reader takes them. Otherwise they are read in blocks as in `csv_files`. Either way a large file
     is split over tasks, and one that lands meanwhile is never loaded unchecked.
     """
-    path = literal_path(existing_path(spark, source).path)
+    path = literal_path(source_path(spark, source))
     table = Table.create(spark, table_path)
     mark = None if batch_name is None else Mark(f"bulk load {batch_name}")
     if table.has(mark):
@@ -75,7 +75,7 @@ def detect_dialect(spark: SparkSession, source: str) -> Dialect:
     if none of its integer fields is empty or a number. Raises LoadError if no separator fits. A wrong
     guess at the separator cannot go unnoticed, since the load checks the width of every record.
     """
-    text = spark.read.text(literal_path(existing_path(spark, source).path), recursiveFileLookup=True)
+    text = spark.read.text(literal_path(source_path(spark, source)), recursiveFileLookup=True)
     starts = text.where("_metadata.file_block_start = 0 AND value <> ''")
     first_lines = starts.where(~_is_in_a_piece()).take(DETECTION_LINES) or _first_lines_of_pieces(starts)
     if not first_lines:

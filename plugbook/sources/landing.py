@@ -47,7 +47,7 @@ class Landing:
         self, spark: SparkSession, path: str, uris: Collection[str] | None = None, cut_at_cr: bool = False
     ) -> None:
         self.spark, self._cut_at_cr = spark, cut_at_cr
-        self.path = existing_path(spark, path).path
+        self.path = source_path(spark, path)
         patterns = [literal_path(name) for name in ([self.path] if uris is None else map(unquote, uris))]
         options = {"recursiveFileLookup": True} | ({} if cut_at_cr else CUT_AT_LF)
         self._lines = located_lines(spark, lambda session: session.read.text(patterns, **options))
@@ -87,6 +87,14 @@ class Landing:
         return from_lines(self.lines(), dialect, self._files.select("file_id"), self.lines)
 
 
+def source_path(spark: SparkSession, path: str) -> str:
+    """The full path of a file or folder to load. A file that Spark would silently skip raises ValueError."""
+    source = existing_path(spark, path)
+    if source.path.rpartition("/")[2].startswith(("_", ".")) and not source.is_folder():
+        raise ValueError(f"Rename {path}: Spark takes a file whose name starts with _ or . for hidden")
+    return source.path
+
+
 def located_lines(spark: SparkSession, read_text: Callable[[SparkSession], DataFrame]) -> DataFrame:
     """Each `line` of a batch or streaming text scan with its `line_end`, `file_id` and a `block` that never changes.
 

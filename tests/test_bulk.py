@@ -8,6 +8,7 @@ import pytest
 
 from plugbook.plans import bulk
 from plugbook.plans.bulk import bulk_append, detect_dialect
+from plugbook.plans.ingest import ingest
 from plugbook.plans.load import LoadError
 from plugbook.schema import COLUMNS, INTEGER_COLUMNS
 from plugbook.sources import csv_export
@@ -109,6 +110,15 @@ def test_a_file_that_lands_after_the_first_pass_is_not_loaded_unchecked(load, tm
     assert_same_rows(load({"a.csv": GOOD}).read().collect(), as_tuples(CARS))
 
 
+@pytest.mark.parametrize("job", [bulk_append, ingest])
+def test_a_named_file_that_counts_as_hidden_is_an_error_and_not_an_empty_load(spark, tmp_path, job):
+    folder = land(tmp_path / "_incoming", {"_export.csv": GOOD, "a.csv": GOOD})
+    with pytest.raises(ValueError, match="_export.csv"):
+        job(spark, f"{folder}/_export.csv", f"{tmp_path}/table")
+    job(spark, folder, f"{tmp_path}/table")
+    assert_same_rows(Table(spark, f"{tmp_path}/table").read().collect(), as_tuples(CARS))
+
+
 def test_a_record_of_tabs_alone_is_a_row_of_nulls(load):
     table = load({"a.csv": "\t" * 16 + "\n"}, Dialect("\t", has_header=False))
     assert table.read().collect() == as_tuples([{}])
