@@ -88,19 +88,22 @@ def write_manifest(
     """
     if fanout < 2:
         raise ValueError(f"A parent needs room for at least two children, not {fanout}")
-    spark = documents.sparkSession
-    folder = Folder(spark, path or scratch_path(spark, "manifest"))
+    return _write_trees(_leaves(documents, fields), path, fields, fanout)
 
-    leaves = documents.select(F.col("doc_id").cast("long"), "source", leaf_digest(fields).alias("digest"))
-    levels = _Trees(["source"], fanout).grow(leaves, ["doc_id", "digest"], folder.resolve("sources"))
-    tips = (level.where("width = 1").withColumn("height", F.lit(height)) for height, level in enumerate(levels))
-    subroots = union_all([tip.select("source", "digest", "height") for tip in tips])
-    top_levels = _Trees([], fanout).grow(subroots, ["source"], folder.resolve("top"))
 
-    # Written last, so that only a complete manifest can be opened.
-    description = {"fields": list(fields), "fanout": fanout, "sources": len(levels), "top": len(top_levels)}
-    folder.create_text(_DESCRIPTION, json.dumps(description))
-    return Manifest(folder.path, fields, fanout, levels, top_levels)
+def update_manifest(
+    manifest: Manifest, documents: DataFrame, removed: DataFrame | None = None, path: str | None = None
+) -> Manifest:
+    """Write the manifest of a corpus after a change, without reading the texts that stayed as they were.
+
+    `documents` are added in place of all rows with their ids, and the other rows with a `doc_id` of
+    `removed` go. Null is an id like any other, and ids may be unknown or repeated. The result, in the
+    new folder `path`, is what `write_manifest` gives for the changed corpus. `manifest` stays valid.
+    """
+    given = written_table(_leaves(documents, manifest.fields), "given-leaves")
+    ids = [rows.select(F.col("doc_id").cast("long")) for rows in (given, removed) if rows is not None]
+    kept = lookup(manifest.source_levels[0].select(*given.columns), union_all(ids).distinct(), ["doc_id"], "anti")
+    return _write_trees(kept.unionByName(given), path, manifest.fields, manifest.fanout)
 
 
 def read_manifest(spark: SparkSession, path: str) -> Manifest:
@@ -147,6 +150,31 @@ def unlisted_documents(manifest: Manifest, documents: DataFrame) -> DataFrame:
     return unlisted.select("doc_id", F.col("digest").alias("leaf"))
 
 
+def manifest_changes(before: Manifest, after: Manifest) -> DataFrame:
+    """The rows in which two versions of a corpus differ, told from their manifests alone.
+
+    Returns `source`, `doc_id` and `leaf` with its `copies_before` and `copies_after`, so a changed row
+    appears twice, and a lost copy of a repeated row shows too. Only the leaves of sources with
+    different subroots are shuffled. Null ids and sources are values like any other, either manifest
+    may be empty, and manifests of different fields raise ValueError.
+    """
+    if list(before.fields) != list(after.fields):
+        raise ValueError(f"Leaves of {before.fields} cannot be compared with leaves of {after.fields}")
+
+    def differences(rows_of: Callable[[Manifest], DataFrame], *keys: str) -> DataFrame:
+        both = union_all([rows_of(before).withColumn("before", F.lit(1)), rows_of(after).withColumn("after", F.lit(1))])
+        counts = (F.count(version).alias(f"copies_{version}") for version in ("before", "after"))
+        return both.groupBy(*keys).agg(*counts).where("copies_before <> copies_after")
+
+    sources = differences(Manifest.subroots, "source", "subroot").select("source").distinct()
+    sources = measure_stored(written_table(sources, "changed-sources"))
+
+    def leaves_of(manifest: Manifest) -> DataFrame:
+        return lookup(manifest.source_levels[0], sources, ["source"], "semi").withColumnRenamed("digest", "leaf")
+
+    return differences(leaves_of, "source", "doc_id", "leaf")
+
+
 class _Trees:
     """One tree for each value of the columns `keys`, or a single tree if there are none.
 
@@ -226,6 +254,21 @@ class _Trees:
         return rows.withColumn("block", F.expr(f"position div {whole_runs}"))
 
 
+def _write_trees(leaves: DataFrame, path: str | None, fields: Sequence[str], fanout: int) -> Manifest:
+    spark = leaves.sparkSession
+    folder = Folder(spark, path or scratch_path(spark, "manifest"))
+
+    levels = _Trees(["source"], fanout).grow(leaves, ["doc_id", "digest"], folder.resolve("sources"))
+    tips = (level.where("width = 1").withColumn("height", F.lit(height)) for height, level in enumerate(levels))
+    subroots = union_all([tip.select("source", "digest", "height") for tip in tips])
+    top_levels = _Trees([], fanout).grow(subroots, ["source"], folder.resolve("top"))
+
+    # Written last, so that only a complete manifest can be opened.
+    description = {"fields": list(fields), "fanout": fanout, "sources": len(levels), "top": len(top_levels)}
+    folder.create_text(_DESCRIPTION, json.dumps(description))
+    return Manifest(folder.path, fields, fanout, levels, top_levels)
+
+
 def _with_proofs(manifest: Manifest, leaves: DataFrame, *carried: str) -> DataFrame:
     at_root = F.struct(F.col("digest").alias("root"), F.array().cast(_PROOF_TYPE).alias("proof"))
     subroots = _Trees([], manifest.fanout).descend(
@@ -241,6 +284,10 @@ def _with_proofs(manifest: Manifest, leaves: DataFrame, *carried: str) -> DataFr
     )
 
 
+def _leaves(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long"), "source", leaf_digest(fields).alias("digest"))
+
+
 def _present_leaves(manifest: Manifest, documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), leaf_digest(manifest.fields).alias("digest")).distinct()
 

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from hashlib import sha256
 from random import Random
 
@@ -107,6 +107,36 @@ def test_a_stored_manifest_tells_changed_missing_and_added_rows(spark, tmp_path)
     assert_same_rows(unlisted, [(0, leaf_of(changed)), (99, leaf_of(added))])
 
 
+def plain_changes(before: list[tuple], after: list[tuple]) -> list[tuple]:
+    old, new = (Counter((row[1], row[0], leaf_of(row)) for row in rows) for rows in (before, after))
+    return [(*key, old[key], new[key]) for key in old | new if old[key] != new[key]]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_an_updated_manifest_is_that_of_the_changed_corpus_and_tells_the_changes(spark):
+    rows = [*ODD, *((100 + doc_id, *rest) for doc_id, *rest in corpus([20, 3]))]
+    before = merkle.write_manifest(table(spark, rows, SCHEMA))
+    given = [*[ODD[3]] * 2, (None, "moved", None, None, None), (999, "source 0", "en", 3, "new")]
+    changed = [*(row for row in rows if row[0] not in (7, None, 9, 103)), *given]
+
+    documents = table(spark, given, SCHEMA).withColumn("digest", F.lit("a clashing column"))
+    after = merkle.update_manifest(before, documents, table(spark, [(9,), (9,), (103,), (999,), (5,)], "doc_id int"))
+    assert_same_rows(proofs_of(after), plain_proofs(changed))
+    assert before.root() == plain_proofs(rows)[0][4]
+    assert_same_rows(merkle.manifest_changes(before, after).collect(), plain_changes(rows, changed))
+
+
+def test_a_manifest_grows_from_nothing_and_stays_the_same_without_changes(spark):
+    nothing, rows = table(spark, [], SCHEMA), corpus([1])
+    empty = merkle.write_manifest(nothing)
+    grown = merkle.update_manifest(empty, table(spark, rows, SCHEMA))
+    same = merkle.update_manifest(grown, nothing)
+    assert same.root() == leaf_of(rows[0]) and merkle.manifest_changes(grown, same).isEmpty()
+    assert_same_rows(merkle.manifest_changes(grown, empty).collect(), plain_changes(rows, []))
+    with pytest.raises(ValueError, match="cannot be compared"):
+        merkle.manifest_changes(empty, merkle.write_manifest(nothing, fields=["text"]))
+
+
 def test_no_rows_have_no_root_and_no_manifest_is_an_error(spark, tmp_path):
     nothing = table(spark, [], SCHEMA)
     manifest = merkle.write_manifest(nothing)
