@@ -47,7 +47,7 @@ class RowCountMismatch(RuntimeError):
 
 
 class NameTaken(ValueError):
-    """The catalog has a table of that name at another location."""
+    """The name stands for other rows: for a view, another location, or only some files of this one."""
 
 
 class Mark(NamedTuple):
@@ -261,7 +261,8 @@ class Table:
         with _entering:
             entries = [(session, name) for session, names in _entered.items() for name in names.get(path, ())]
         for session, name in entries:
-            if session.sparkContext is self.spark.sparkContext and _location_of(session, name) == path:
+            is_running = session.sparkContext is self.spark.sparkContext
+            if is_running and _catalog_entry(session, name).get("Location") == path:
                 _refresh(session, name, self.partition_by)
 
     def _moves_into_place(self, staged: Sequence[str], vacated: set[str]) -> Iterator[tuple[str, str]]:
@@ -285,16 +286,22 @@ def _is_registered(spark: SparkSession, name: str, location: str) -> bool:
     """Whether the catalog has `name` at `location`. Raises ValueError if it could not be entered there."""
     if literal_path(location) != location:
         raise ValueError(f"Spark would take the table location {location} for a pattern")
-    if (known_location := _location_of(spark, name)) not in (None, location):
+    if not (entry := _catalog_entry(spark, name)):
+        return False
+    if (known_location := entry.get("Location", "a view")) != location:
         raise NameTaken(f"{name} stands for {known_location}, not for {location}")
-    return known_location is not None
+    is_recursive = "recursivefilelookup=true" in entry.get("Storage Properties", "").lower()
+    if not (is_recursive or "# Partition Information" in entry):
+        raise NameTaken(f"{name} lacks the option recursiveFileLookup, and would miss rows at {location}")
+    return True
 
 
-def _location_of(spark: SparkSession, name: str) -> str | None:
+def _catalog_entry(spark: SparkSession, name: str) -> dict[str, str]:
+    """What the catalog tells of `name`; nothing if it does not know it."""
     if not spark.catalog.tableExists(name):
-        return None
+        return {}
     described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
-    return {row.col_name: row.data_type for row in described}.get("Location", "a view")
+    return {row.col_name: row.data_type for row in described}
 
 
 def _refresh(spark: SparkSession, name: str, partition_by: Sequence[str]) -> None:

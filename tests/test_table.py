@@ -58,6 +58,14 @@ def test_a_view_of_the_same_name_is_not_taken_for_the_table(spark, table):
     assert_same_rows(table.read().collect(), as_tuples(CARS))
 
 
+def test_a_hand_made_entry_that_would_miss_the_loads_is_refused(spark, table):
+    statement = "CREATE TABLE hand_made (city string) USING parquet LOCATION :location"
+    spark.sql(statement, {"location": table.folder.path})
+    assert spark.table("hand_made").isEmpty()
+    with pytest.raises(NameTaken, match="recursiveFileLookup"):
+        Table(spark, table.folder.path, "hand_made")
+
+
 def test_an_unusable_layout_leaves_the_location_free(spark, tmp_path):
     with pytest.raises(ValueError, match="colour"):
         Table.create(spark, str(tmp_path), partition_by=["colour"])
