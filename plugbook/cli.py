@@ -20,7 +20,7 @@ from plugbook.sources.csv_export import export_vehicles
 from plugbook.sources.csv_files import Dialect
 from plugbook.sources.datasets import VEHICLES
 from plugbook.sources.publishing import UnfinishedWrite
-from plugbook.sources.table import NameTaken, RowCountMismatch, Table
+from plugbook.sources.table import RowCountMismatch, Table
 from plugbook.workspace import local_frame
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("plugbook").config(map=APPLICATION_SETTINGS).getOrCreate()
     try:
         options.command(spark, options)
-    except (AnalysisException, LoadError, NameTaken, OSError, RowCountMismatch, UnfinishedWrite, UnicodeError) as error:
+    except (AnalysisException, LoadError, OSError, RowCountMismatch, UnfinishedWrite, ValueError) as error:
         log.error("%s", error)
         return 1
     return 0
