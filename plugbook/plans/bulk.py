@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from plugbook.functions.csv import QUOTE, quotes_whole_fields
+from plugbook.operators.joins import union_all
 from plugbook.plans.load import LoadError, append_unless_faulty, convert_records, require_readable
 from plugbook.plans.maintenance import MAX_SMALL_FOLDERS, compact
 from plugbook.schema import COLUMNS, INTEGER_COLUMNS
@@ -23,6 +26,8 @@ from plugbook.sources.uploads import BYTE_ORDER_MARK
 # The separators that `detect_dialect` tries, in this order, and the lines within which the first record must end.
 SEPARATORS = ",;\t|"
 DETECTION_LINES = 100
+# Files are dealt into this many lots by a hash of their path, so that a bounded list can stand for any set of them.
+LOTS = 16_384
 # How Spark's errors name the file that failed, and the record in it.
 _FAILED_FILE = re.compile(r"Encountered error while reading file (\S+?)\.?\s")
 _MALFORMED_RECORD = re.compile(r"Malformed records are detected in record parsing: (.*)")
@@ -38,9 +43,10 @@ def bulk_append(
     never closed raises LoadError. Both name a file, and the table then stays as it was. A
     `batch_name` that the table has seen before is skipped, which makes a retry safe.
 
-    A first pass looks at every line. If each is a record by itself and no file came in pieces, Spark's
-    own reader takes them. Otherwise they are read in blocks as in `csv_files`. Either way a large file
-    is split over tasks, and one that lands meanwhile is never loaded unchecked.
+    A first pass looks at every line. Spark's own reader takes the files in which each is a record by
+    itself. The others, those that came in pieces, and any that share their lot are read in blocks as in
+    `csv_files`, which is slower. Either way a large file is split over tasks, and one that lands
+    meanwhile is never loaded unchecked.
     """
     path = literal_path(source_path(spark, source))
     table = Table.create(spark, table_path)
@@ -55,13 +61,14 @@ def bulk_append(
     line, is_text = F.col("value"), F.is_valid_utf8("value")
     text = spark.read.text(path, recursiveFileLookup=True)
     unusual = text.where(~is_text | _is_in_a_piece() | ~_is_plain(line, dialect))
-    not_text = F.when(~is_text, F.col("_metadata.file_path"))
-    unusual_lines, bad_lines, bad_file = unusual.agg(F.count("*"), F.count(not_text), F.min(not_text)).collect()[0]
+    uri = F.col("_metadata.file_path")
+    not_text = F.when(~is_text, uri)
+    lots, bad_lines, bad_file = unusual.agg(F.collect_set(_lot(uri)), F.count(not_text), F.min(not_text)).collect()[0]
     if bad_lines:
         raise UnicodeError(f"{bad_file}: the file is not valid UTF-8 (such lines in all files: {bad_lines})")
 
-    if unusual_lines:
-        _append_in_blocks(table, source, dialect, mark)
+    if lots:
+        _append_in_blocks(table, source, lots, rows, dialect, mark)
     else:
         _append_by_lines(table, rows, mark)
     compact(table, min_folders=MAX_SMALL_FOLDERS)
@@ -113,18 +120,40 @@ def _is_in_a_piece() -> Column:
     return name.contains(".part-") & name.rlike(PIECE_SUFFIX)
 
 
+def _lot(uri: Column) -> Column:
+    """The lot of a file, which is the same for its `file_id` and for each of its pieces."""
+    return F.pmod(F.hash(F.regexp_replace(uri, r"\.part-[^/]*$", "")), F.lit(LOTS))
+
+
 def _append_by_lines(table: Table, rows: DataFrame, mark: Mark | None) -> None:
-    try:
+    with _naming_bad_records():
         table.append(rows, mark)
+
+
+def _append_in_blocks(
+    table: Table, source: str, lots: Sequence[int], by_lines: DataFrame, dialect: Dialect, mark: Mark | None
+) -> None:
+    """Read the files of `lots` in blocks, take the others from `by_lines`, and append all in one write.
+
+    Spark applies a filter on paths to its list of files, so neither reader opens those of the other.
+    """
+    is_listed = F.expr(f"lot IN ({', '.join(map(str, lots))})")
+    lines = Landing(table.spark, source, cut_at_cr=dialect.cut_at_cr).lines()
+    files = from_lines(lines.withColumn("lot", _lot(F.col("file_id"))).where(is_listed).drop("lot"), dialect)
+    require_readable(files)
+    rows = convert_records(files.records, strict=True).withColumn("fault", F.concat("file_id", F.lit(": "), "fault"))
+    others = by_lines.withColumn("lot", _lot(F.col("_metadata.file_path"))).where(~is_listed)
+    with _naming_bad_records():
+        append_unless_faulty(table, union_all([rows.drop("file_id"), others.drop("lot")]), mark)
+
+
+@contextmanager
+def _naming_bad_records() -> Iterator[None]:
+    """Turn the failure of Spark's reader at a record into a LoadError."""
+    try:
+        yield
     except (Py4JJavaError, PySparkException) as error:
         file, record = (pattern.search(str(error)) for pattern in (_FAILED_FILE, _MALFORMED_RECORD))
         if not (file and record):
             raise
         raise LoadError(f"Nothing was loaded because of a bad record: {file[1]}: {record[1]}") from error
-
-
-def _append_in_blocks(table: Table, source: str, dialect: Dialect, mark: Mark | None) -> None:
-    files = from_lines(Landing(table.spark, source, cut_at_cr=dialect.cut_at_cr).lines(), dialect)
-    require_readable(files)
-    rows = convert_records(files.records, strict=True).withColumn("fault", F.concat("file_id", F.lit(": "), "fault"))
-    append_unless_faulty(table, rows.drop("file_id"), mark)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import bz2
+import gzip
 from random import Random
 
 import pytest
@@ -91,6 +93,37 @@ def test_any_text_survives_an_export_and_a_load(spark, tmp_path, monkeypatch, pi
     assert_same_rows(bulk_append(spark, str(export), f"{tmp_path}/table").read().collect(), as_tuples(cars))
 
 
+def test_one_unusual_file_does_not_send_the_others_through_the_block_reader(load, monkeypatch):
+    from_lines, in_blocks = bulk.from_lines, []
+
+    def noting_the_files(lines, dialect):
+        in_blocks.extend(row.file_id.rsplit("/", 1)[1] for row in lines.select("file_id").distinct().collect())
+        return from_lines(lines, dialect)
+
+    monkeypatch.setattr(bulk, "from_lines", noting_the_files)
+    monkeypatch.setattr(bulk, "LOTS", 2**31 - 1)
+    table = load({"a.csv": GOOD, "b.csv": WITH_A_BREAK, "c.csv": GOOD})
+    assert_same_rows(table.read().collect(), as_tuples([*CARS * 2, car(city="two\nlines")]))
+    assert in_blocks == ["b.csv"] and len(table.folders()) == 1
+
+
+@pytest.mark.parametrize("lots", [1, 7, bulk.LOTS])
+def test_every_file_is_taken_by_exactly_one_reader(load, monkeypatch, lots):
+    monkeypatch.setattr(bulk, "LOTS", lots)
+    cars = [car(dol_vehicle_id=number, city="two\nlines" if number % 8 == 0 else "Wick") for number in range(24)]
+    files = {f"office {number % 3}/50%+ [{number}].csv": csv_text([row]) for number, row in enumerate(cars)}
+    header, *records = GOOD.splitlines(keepends=True)
+    files |= {"a.part-7.part-0": header, "a.part-7.part-1": "".join(records), "empty.csv": ""}
+    assert_same_rows(load(files).read().collect(), as_tuples([*cars, *CARS]))
+
+
+def test_compressed_files_are_checked_and_loaded_like_others(load):
+    files = {"a.csv.gz": gzip.compress(GOOD.encode()), "b.csv.bz2": bz2.compress(WITH_A_BREAK.encode())}
+    with pytest.raises(UnicodeError, match="bad.csv.gz"):
+        load(files | {"bad.csv.gz": gzip.compress(GOOD.encode("latin-1", "ignore"))})
+    assert_same_rows(load(files).read().collect(), as_tuples([*CARS, car(city="two\nlines")]))
+
+
 def test_a_file_in_pieces_has_one_header(spark, load, tmp_path):
     cars = [car(dol_vehicle_id=number) for number in range(6)]
     lines = csv_text(cars).splitlines(keepends=True)
