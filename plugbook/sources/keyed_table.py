@@ -2,6 +2,7 @@
 
 Rows lie in one folder per hash bucket of their key. A lookup reads the buckets of its keys, and a
 change rewrites them, so every file always holds current rows and SQL needs no help to read them.
+SQL knows nothing of buckets, but each file is sorted by key, so Parquet's page index spares it most rows.
 Appends stay free of shuffles: their rows wait in their own folders until the next change deals them out.
 """
 
@@ -66,7 +67,8 @@ class KeyedTable:
         if table.partition_by:
             staged = table.stage(rows)
         else:
-            staged = table.stage_for(self._layout(count), rows.withColumn(BUCKET, self._bucket(count)), [BUCKET])
+            dealt = rows.withColumn(BUCKET, self._bucket(count))
+            staged = table.stage_for(self._layout(count), dealt, [BUCKET], sort_by=self.keys)
         table.commit([staged], replaced, mark)
 
     def _keys_of(self, batch: DataFrame) -> Measured:

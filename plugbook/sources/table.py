@@ -62,14 +62,21 @@ class Mark(NamedTuple):
 
 
 def register(
-    spark: SparkSession, name: str, location: str, schema: StructType = VEHICLES, partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    name: str,
+    location: str,
+    schema: StructType = VEHICLES,
+    partition_by: Sequence[str] | None = None,
 ) -> None:
     """Let SQL call the Parquet files at `location` by `name`, which may include a database. No file is changed.
 
     If the catalog has that table already, it is left alone and only its files are listed anew. A missing
-    database is created, since a catalog that ends with its application forgets databases too.
+    database is created, since a catalog that ends with its application forgets databases too. Without
+    `partition_by`, the files are inspected as in `dataset_layout`.
     """
     location = existing_path(spark, location).path
+    if partition_by is None:
+        partition_by = dataset_layout(spark, location, schema)
     is_known = _is_registered(spark, name, location)
     if not is_known:
         if database := name.rpartition(".")[0]:
@@ -86,6 +93,31 @@ def register(
         _entered.setdefault(spark, {}).setdefault(location, set()).add(name)
 
 
+def dataset_layout(spark: SparkSession, location: str, schema: StructType = VEHICLES) -> list[str]:
+    """The columns of `schema` by which another tool has partitioned the Parquet dataset at `location`.
+
+    Spark reads null for a column that the files lack, and a rewrite would make that last. So this raises
+    ValueError unless files and folders hold every column with its type, in one layout.
+    """
+    folder = existing_path(spark, location)
+    visible = _visible(folder, ".") if folder.is_folder() else []
+    places = [name for name in visible if "=" not in name] + (folder.partitions(".") if visible else [])
+    layouts = {tuple(re.findall("([^/=]+)=", place)) for place in places}
+    layouts = {layout if set(layout) < set(schema.names) else () for layout in layouts} or {()}
+    if len(layouts) > 1:
+        raise ValueError(f"The dataset at {location} is partitioned in several ways: {sorted(layouts)}")
+
+    partition_by, path = list(layouts.pop()), literal_path(folder.path)
+    if not spark.read.schema(schema).parquet(path, recursiveFileLookup=True).isEmpty():
+        stored = spark.read.parquet(path, recursiveFileLookup=True, mergeSchema=True).dtypes
+        types = {name.lower(): data_type for name, data_type in stored}
+        needed = (column for column in schema if column.name not in partition_by)
+        wrong = [column.name for column in needed if types.get(column.name.lower()) != column.dataType.simpleString()]
+        if wrong:
+            raise ValueError(f"Missing or mistyped columns in the dataset at {location}: {wrong}")
+    return partition_by
+
+
 class Table:
     """The table at `path`, entered in the catalog under `name`, by default the one it was created with.
 
@@ -119,12 +151,17 @@ class Table:
 
         Without a `name` it is called after its folder, with a suffix that sets it apart from other
         folders of that name. Whatever lies at `path` would count as its rows, so a folder that is in
-        use raises FileExistsError, unless it holds a Parquet dataset that the table is to `adopt`.
+        use raises FileExistsError, unless it holds a Parquet dataset that the table is to `adopt`. The table
+        then keeps the partitions of that dataset, which has to pass `dataset_layout`.
         """
         folder = Folder(spark, path)
         if not folder.exists(_DEFINITION):
-            if not adopt and _visible(folder, "."):
-                raise FileExistsError(f"{path} is neither a table nor empty")
+            if _visible(folder, "."):
+                if not adopt:
+                    raise FileExistsError(f"{path} is neither a table nor empty")
+                asked_for, partition_by = list(partition_by), dataset_layout(spark, path, schema)
+                if asked_for not in ([], partition_by):
+                    raise ValueError(f"The dataset at {path} is partitioned by {partition_by}, not by {asked_for}")
             # An unusable layout, name or location is refused before anything is written.
             if not set(partition_by) < set(schema.names):
                 raise ValueError(f"A table is partitioned by some but not all of its columns, not by {partition_by}")
@@ -204,11 +241,15 @@ class Table:
             self.check_count([folder], expected_rows)
         return folder
 
-    def stage_for(self, place: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def stage_for(
+        self, place: str, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ) -> str:
         """Stage `rows` that a commit will move to `place`. If that starts with `_`, they are not the table's."""
         if partition_by:
             # Gathers each partition's rows into few files, and splits a hot partition over tasks.
             rows = rows.hint("rebalance", *partition_by)
+        if sort_by:
+            rows = rows.sortWithinPartitions(*partition_by, *sort_by)
         folder = f"{self.folder.new_child(_STAGED)}/{place}".removesuffix("/")
         with compilable_stages(rows.sparkSession):
             rows.write.parquet(self.folder.resolve(folder), partitionBy=list(partition_by), compression="snappy")

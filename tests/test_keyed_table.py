@@ -47,6 +47,15 @@ def test_one_key_reads_and_rewrites_one_bucket(spark, keyed):
     assert (found.collect(), len(buckets(found.inputFiles()))) == ([(7, "new")], 1)
 
 
+def test_plain_sql_finds_a_key_without_reading_most_rows(spark, keyed, configure):
+    configure({"parquet.page.row.count.limit": 100})
+    keyed.upsert(spark.range(40_000).selectExpr("id * 7919 % 40000 AS key", "'new' AS value"))
+    found = spark.sql(f"SELECT * FROM {keyed.table.name} WHERE key = 20000")
+    assert found.collect() == [(20_000, "new")]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 2000
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_appends_inserts_and_changes_in_turn_match_a_plain_list(spark, keyed):
     random, rows = Random(0), list(START.items())

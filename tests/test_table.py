@@ -229,6 +229,43 @@ def test_a_registered_dataset_is_never_changed(spark, tmp_path):
     assert_same_rows(reopened(Table.create(spark, str(dataset), adopt=True)), as_tuples(CARS))
 
 
+@pytest.mark.parametrize("layout", [["model_year"], ["postal_code", "model_year"]], ids=len)
+def test_a_dataset_keeps_the_values_that_are_only_in_its_folder_names(spark, tmp_path, layout):
+    cars, name = [*CARS, car(model_year=None, postal_code="a=b")], f"partitioned_elsewhere_{len(layout)}"
+    frame(spark, cars).write.parquet(f"{tmp_path}/dataset", partitionBy=layout)
+    register(spark, name, f"{tmp_path}/dataset")
+    assert_same_rows(spark.table(name).select(*VEHICLES.names).collect(), as_tuples(cars))
+
+    with pytest.raises(ValueError, match="not by"):
+        Table.create(spark, f"{tmp_path}/dataset", partition_by=["city"], adopt=True)
+    table = Table.create(spark, f"{tmp_path}/dataset", adopt=True)
+    table.append(frame(spark, cars))
+    assert table.partition_by == layout
+    assert_same_rows(table.read().collect(), as_tuples(cars * 2))
+
+
+def test_a_dataset_may_have_other_columns_and_folders_and_names_in_upper_case(spark, tmp_path):
+    rows = frame(spark, CARS).toDF(*map(str.upper, VEHICLES.names)).withColumns({"day": F.lit(1), "note": F.lit("")})
+    rows.write.parquet(f"{tmp_path}/dataset", partitionBy=["day"])
+    assert_same_rows(reopened(Table.create(spark, f"{tmp_path}/dataset", adopt=True)), as_tuples(CARS))
+
+
+def test_a_dataset_that_would_be_read_with_false_nulls_is_refused(spark, tmp_path):
+    rows = frame(spark, CARS)
+    rows.drop("city").write.parquet(f"{tmp_path}/missing")
+    rows.withColumn("postal_code", F.lit(1207)).write.parquet(f"{tmp_path}/mistyped")
+    rows.withColumnRenamed("state", "State").write.parquet(f"{tmp_path}/renamed", partitionBy=["State"])
+    for layout in ([], ["state"]):
+        rows.write.parquet(f"{tmp_path}/mixed", "append", layout)
+
+    for dataset, reason in {"missing": "city", "mistyped": "postal_code", "renamed": "state", "mixed": "ways"}.items():
+        with pytest.raises(ValueError, match=reason):
+            register(spark, "unfit", f"{tmp_path}/{dataset}")
+        with pytest.raises(ValueError, match=reason):
+            Table.create(spark, f"{tmp_path}/{dataset}", name="unfit", adopt=True)
+    assert not spark.catalog.tableExists("unfit") and not list(tmp_path.rglob("*.json"))
+
+
 def test_only_folders_of_this_run_can_be_discarded(spark, table):
     with pytest.raises(ValueError):
         Folder(spark, table.folder.path).discard(table.folders()[0])
