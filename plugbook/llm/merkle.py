@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from plugbook.llm.expressions import once
 from plugbook.operators.joins import lookup, salted_join, union_all
 from plugbook.sources.folder import Folder, existing_path, literal_path
-from plugbook.workspace import measure_stored, scratch_path, written_table
+from plugbook.workspace import measure, measure_stored, scratch_path, written_table
 
 # The columns that a leaf pins, in the order in which they are hashed.
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -117,9 +117,27 @@ def read_manifest(spark: SparkSession, path: str) -> Manifest:
     return Manifest(folder.path, described["fields"], described["fanout"], *levels)
 
 
-def inclusion_proofs(manifest: Manifest) -> DataFrame:
-    """One row per leaf: `doc_id`, `source`, `leaf`, `subroot`, `root` and the `proof` that `fold_proof` takes."""
-    return _with_proofs(manifest, manifest.source_levels[0])
+def inclusion_proofs(manifest: Manifest, wanted: DataFrame | None = None) -> DataFrame:
+    """One row per leaf: `doc_id`, `source`, `leaf`, `subroot`, `root` and the `proof` that `fold_proof` takes.
+
+    With `wanted`, only the leaves with a `doc_id` of that table are proven, and only the runs on their
+    ways to the subroots enter the windows. Null is an id like any other, ids may repeat, and unknown
+    ones give no row.
+    """
+    levels, fanout = manifest.source_levels, manifest.fanout
+    if wanted is None:
+        return _with_proofs(manifest, levels[0])
+
+    ids = measure(wanted.select(F.col("doc_id").cast("long")).distinct())
+    places = written_table(lookup(levels[0], ids, ["doc_id"], "semi").select("source", "position"), "wanted-leaves")
+
+    def on_the_ways(height: int) -> DataFrame:
+        runs = places.select("source", F.expr(f"position div {fanout ** (height + 1)}").alias("run")).distinct()
+        nodes = levels[height].withColumn("run", F.expr(f"position div {fanout}"))
+        return lookup(nodes, runs, runs.columns, "semi").drop("run")
+
+    pruned = replace(manifest, source_levels=[on_the_ways(height) for height in range(len(levels))])
+    return lookup(inclusion_proofs(pruned), ids, ["doc_id"], "semi", key_rows=pruned.source_levels[0])
 
 
 def verify_documents(manifest: Manifest, documents: DataFrame) -> DataFrame:

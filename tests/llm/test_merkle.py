@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plugbook.llm import merkle
 from plugbook.llm.datasets import DOCUMENTS
+from tests.builders import AS_ON_A_CLUSTER
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import prose, table
 
@@ -64,8 +65,8 @@ def folded(leaf: str, proof: list[tuple[str, str]]) -> str:
     return leaf
 
 
-def proofs_of(manifest: merkle.Manifest) -> list[tuple]:
-    return [(*row[:-1], list(map(tuple, row.proof))) for row in merkle.inclusion_proofs(manifest).collect()]
+def proofs_of(manifest: merkle.Manifest, wanted=None) -> list[tuple]:
+    return [(*row[:-1], list(map(tuple, row.proof))) for row in merkle.inclusion_proofs(manifest, wanted).collect()]
 
 
 def corpus(sizes: list[int]) -> list[tuple]:
@@ -91,6 +92,17 @@ def test_a_hot_source_and_many_copies_over_many_blocks(spark, monkeypatch):
     assert_same_rows(proofs_of(merkle.write_manifest(table(spark, rows, SCHEMA), fanout=3)), plain_proofs(rows, 3))
 
 
+@pytest.mark.parametrize("settings", [{}, AS_ON_A_CLUSTER], ids=["broadcast", "shuffled"])
+def test_chosen_rows_get_the_proofs_that_they_have_among_all(spark, configure, monkeypatch, settings):
+    monkeypatch.setattr(merkle, "_NODES_PER_BLOCK", 30)
+    rows = [*corpus([130, 6, 1, 1]), *ODD]
+    manifest = merkle.write_manifest(table(spark, rows, SCHEMA), fanout=6)
+    configure(settings)
+    for ids in ([None, 7, 7, 8, -99, *range(0, 420, 57), 411], []):
+        wanted = table(spark, [(doc_id,) for doc_id in ids], "doc_id int")
+        assert_same_rows(proofs_of(manifest, wanted), [row for row in plain_proofs(rows, 6) if row[0] in ids])
+
+
 def test_a_stored_manifest_tells_changed_missing_and_added_rows(spark, tmp_path):
     rows = [(number, "a", "en", 4, f"text {number}") for number in range(20)]
     twins = [(None, "b", "en", 1, "x"), (None, "b", "en", 1, "y")]
