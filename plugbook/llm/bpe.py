@@ -29,7 +29,8 @@ from plugbook.llm.tasks import map_batches
 
 _INPUT = "input"
 _SLICE_BYTES = 1 << 22
-_CHUNKS_PER_CALL = 20_000
+# Merging takes about a hundred bytes of arrays for each byte of text, so it gets this much at a time.
+_CALL_BYTES = 1 << 18
 # The bytes that a byte-level vocabulary writes as themselves. The others follow from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNPRINTABLE = [byte for byte in range(BYTES) if byte not in _PRINTABLE]
@@ -122,8 +123,8 @@ class Encoder:
         chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         coded = chunks.dictionary_encode()
         distinct, order = coded.dictionary, coded.indices.to_numpy()
-        calls = (distinct.slice(first, _CHUNKS_PER_CALL) for first in range(0, len(distinct) + 1, _CHUNKS_PER_CALL))
-        ids, id_counts, merged_counts = map(np.concatenate, zip(*map(self._encode_chunks, calls)))
+        calls = [part[_INPUT] for part in slices([pa.record_batch({_INPUT: distinct})], _INPUT, _CALL_BYTES)]
+        ids, id_counts, merged_counts = map(np.concatenate, zip(*map(self._encode_chunks, calls or [distinct])))
 
         of_texts, counts = np.searchsorted(cuts, text_bounds), id_counts[order]
         in_order = ids[ranges(bounds_of(id_counts)[order], counts)]

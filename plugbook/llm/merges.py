@@ -20,8 +20,8 @@ BYTES = 256
 SYMBOLS = 2 * BYTES
 _NO_MERGE = 2**31 - 1
 _NO_TOKEN = -1
-# Merging side by side takes a pass per merge, so a longer word is merged alone.
-_SHORT_WORD = 64
+# Merging side by side takes a pass per merge, so a longer stretch is merged alone.
+_SHORT_STRETCH = 64
 
 
 class MergeTable:
@@ -55,21 +55,22 @@ class MergeTable:
         self._token_at[ends] = list(spellings)
 
     def encode(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of the words, and which of the words had to be merged exactly."""
+        """The tokens of the words, and which of the words had to be merged exactly.
+
+        Of such a word, only the stretches around its failing pairs are merged. Their ends are then
+        checked like any other pair, and where one fails the next stretch reaches twice as far. So a
+        sentence in a script without spaces costs little more than short words of the same bytes.
+        """
         tokens = self.propose(symbols, bounds)
-        places = np.flatnonzero(tokens >= 0)
-        word_at = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[places]
-        inner = np.flatnonzero(word_at[1:] == word_at[:-1])
-        holds = self.compatible(tokens[places[inner]], tokens[places[inner + 1]])
-        failed = np.zeros(len(bounds) - 1, bool)
-        failed[word_at[inner[~holds]]] = True
-
-        starts, lengths = bounds[:-1][failed], np.diff(bounds)[failed]
-        is_short = lengths <= _SHORT_WORD
-        places = ranges(starts[is_short], lengths[is_short])
-        tokens[places] = self._merge_side_by_side(symbols[places], lengths[is_short])
-        for start, end in zip(starts[~is_short], (starts + lengths)[~is_short]):
-            tokens[start:end] = self._merge_alone(symbols[start:end])
+        is_inner = np.ones(len(symbols) + 1, bool)
+        is_inner[bounds] = False
+        faults = self._failing(tokens, np.flatnonzero(is_inner[:-1] & (tokens >= 0)))
+        failed, reach = np.diff(np.searchsorted(faults, bounds)) > 0, 1
+        while len(faults):
+            starts, ends = _stretches(tokens, bounds, faults, reach)
+            self._merge_stretches(symbols, tokens, starts, ends)
+            borders = np.sort(np.append(starts, ends))
+            faults, reach = self._failing(tokens, borders[is_inner[borders]]), 2 * reach
         return tokens, failed
 
     def propose(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -114,12 +115,27 @@ class MergeTable:
             right = np.where(left_is_later, right, self._left[merge])
         return holds
 
+    def _failing(self, tokens: np.ndarray, borders: np.ndarray) -> np.ndarray:
+        """Those of the `borders` at which a token starts that is not compatible with the one before."""
+        places = np.flatnonzero(tokens >= 0)
+        before = places[np.searchsorted(places, borders) - 1]
+        return borders[~self.compatible(tokens[before], tokens[borders])]
+
+    def _merge_stretches(self, symbols: np.ndarray, tokens: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Overwrite each stretch of `tokens` with what merging gives for its symbols alone."""
+        lengths = ends - starts
+        is_short = lengths <= _SHORT_STRETCH
+        places = ranges(starts[is_short], lengths[is_short])
+        tokens[places] = self._merge_side_by_side(symbols[places], lengths[is_short])
+        for start, end in zip(starts[~is_short], ends[~is_short]):
+            tokens[start:end] = self._merge_alone(symbols[start:end])
+
     def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         ranks = self._pairs.get_indexer(left << 32 | right)
         return np.where(ranks < 0, _NO_MERGE, ranks + SYMBOLS)
 
     def _merge_side_by_side(self, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """In each pass, every unfinished word applies its earliest merge at the leftmost place."""
+        """In each pass, every unfinished stretch applies its earliest merge at the leftmost place."""
         live = np.arange(len(tokens))
         while len(counts):
             bounds, current = bounds_of(counts), tokens[live]
@@ -135,7 +151,7 @@ class MergeTable:
         return tokens
 
     def _merge_alone(self, symbols: np.ndarray) -> list[int]:
-        """One word, as a linked list with a queue of its possible merges."""
+        """One stretch, as a linked list with a queue of its possible merges."""
         tokens, size = symbols.tolist(), len(symbols)
         following, preceding = list(range(1, size + 1)), list(range(-1, size))
         queue: list[tuple[int, int, int, int]] = []
@@ -156,3 +172,13 @@ class MergeTable:
                 offer(preceding[place])
                 offer(place)
         return tokens
+
+
+def _stretches(tokens: np.ndarray, bounds: np.ndarray, faults: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of `reach` tokens on each side of the ascending `faults`, within words. Overlaps unite."""
+    places = np.append(np.flatnonzero(tokens >= 0), len(tokens))
+    token, word = np.searchsorted(places, faults), np.searchsorted(bounds, faults) - 1
+    starts = np.maximum(places.take(token - reach, mode="clip"), bounds[word])
+    ends = np.minimum(places.take(token + reach, mode="clip"), bounds[word + 1])
+    is_apart = ends[:-1] <= starts[1:]
+    return starts[np.append(True, is_apart)], ends[np.append(is_apart, True)]
