@@ -19,6 +19,7 @@ from plugbook.settings import APPLICATION_SETTINGS
 from plugbook.sources.csv_export import export_vehicles
 from plugbook.sources.csv_files import Dialect
 from plugbook.sources.datasets import VEHICLES
+from plugbook.sources.folder import WHOLE_FILES
 from plugbook.sources.publishing import UnfinishedWrite
 from plugbook.sources.table import RowCountMismatch, Table
 from plugbook.workspace import local_frame
@@ -132,13 +133,13 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a Parquet change feed into the table by vehicle id."""
-    changes = spark.read.schema(schema.CHANGES).parquet(options.changes)
+    changes = spark.read.schema(schema.CHANGES).options(**WHOLE_FILES).parquet(options.changes)
     maintenance.merge_changes(Table.recover(spark, options.table), changes)
 
 
 def _reload(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the table with the newest of some Parquet extracts."""
-    extracts = spark.read.schema(schema.EXTRACTS).parquet(options.extracts)
+    extracts = spark.read.schema(schema.EXTRACTS).options(**WHOLE_FILES).parquet(options.extracts)
     maintenance.reload_newest_extract(Table.create(spark, options.table), extracts)
 
 

@@ -18,7 +18,7 @@ from plugbook.plans.load import LoadError, append_unless_faulty, convert_records
 from plugbook.plans.maintenance import MAX_SMALL_FOLDERS, compact
 from plugbook.schema import COLUMNS, INTEGER_COLUMNS
 from plugbook.sources.csv_files import Dialect, from_lines
-from plugbook.sources.folder import literal_path
+from plugbook.sources.folder import WHOLE_FILES, literal_path
 from plugbook.sources.landing import PIECE_SUFFIX, Landing, source_path
 from plugbook.sources.table import Mark, Table
 from plugbook.sources.uploads import BYTE_ORDER_MARK
@@ -55,11 +55,11 @@ def bulk_append(
         return table
 
     # This lists the files before the first pass does, which thus sees all of them.
-    rows = spark.read.schema(table.schema).csv(
+    rows = spark.read.schema(table.schema).options(**WHOLE_FILES).csv(
         path, sep=dialect.separator, header=dialect.has_header, escape=QUOTE, mode="FAILFAST", recursiveFileLookup=True
     )
     line, is_text = F.col("value"), F.is_valid_utf8("value")
-    text = spark.read.text(path, recursiveFileLookup=True)
+    text = spark.read.options(**WHOLE_FILES).text(path, recursiveFileLookup=True)
     unusual = text.where(~is_text | _is_in_a_piece() | ~_is_plain(line, dialect))
     uri = F.col("_metadata.file_path")
     not_text = F.when(~is_text, uri)

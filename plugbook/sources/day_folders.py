@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from plugbook.operators.ranking import first_per_group
 from plugbook.settings import SHUFFLE_PARTITIONS, few_listing_tasks
-from plugbook.sources.folder import Folder, literal_path
+from plugbook.sources.folder import WHOLE_FILES, Folder, literal_path
 from plugbook.workspace import local_frame
 
 
@@ -58,4 +58,4 @@ class DayFolders:
 
     def _scan(self, schema: StructType, *paths: str) -> DataFrame:
         with few_listing_tasks(self.spark):
-            return self.spark.read.schema(schema).parquet(*map(literal_path, paths))
+            return self.spark.read.schema(schema).options(**WHOLE_FILES).parquet(*map(literal_path, paths))

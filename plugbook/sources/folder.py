@@ -10,6 +10,9 @@ from contextlib import closing
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Options for a reader. A cluster may be set to skip damaged and vanished files, which would lose rows without a word.
+WHOLE_FILES = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+
 
 class Folder:
     """A path on a Hadoop-compatible file system, such as HDFS, an object store or the local disk."""

@@ -86,7 +86,11 @@ class KeyedTable:
             return table.folders()
         layout = self._layout(count)
         touched = {f"{BUCKET}={number}" for (number,) in wanted.frame.select(self._bucket(count)).distinct().collect()}
-        buckets = [f"{layout}/{name}" for name in table.folder.children(layout) if name in touched]
+        stored = [name for name in table.folder.children(layout) if name.startswith(BUCKET)]
+        if touched.issuperset(stored):
+            # All buckets are then replaced by two renames, so readers see no long row of half-done states.
+            return table.folders()
+        buckets = [f"{layout}/{name}" for name in stored if name in touched]
         return [*(folder for folder in table.folders() if folder != layout), *buckets]
 
     def _partitions_with(self, wanted: Measured) -> list[str]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from plugbook.functions.text import decoded_uri, is_one_of
 from plugbook.settings import LISTING_TASKS
 from plugbook.sources.csv_files import CsvFiles, Dialect, from_lines
-from plugbook.sources.folder import existing_path, literal_path
+from plugbook.sources.folder import WHOLE_FILES, existing_path, literal_path
 from plugbook.workspace import written_table
 
 PIECE_SUFFIX = r"\.part-([0-9]{1,6})$"
@@ -49,8 +49,8 @@ class Landing:
         self.spark, self._cut_at_cr = spark, cut_at_cr
         self.path = source_path(spark, path)
         patterns = [literal_path(name) for name in ([self.path] if uris is None else map(unquote, uris))]
-        options = {"recursiveFileLookup": True} | ({} if cut_at_cr else CUT_AT_LF)
-        self._lines = located_lines(spark, lambda session: session.read.text(patterns, **options))
+        options = WHOLE_FILES | {"recursiveFileLookup": True} | ({} if cut_at_cr else CUT_AT_LF)
+        self._lines = located_lines(spark, lambda session: session.read.options(**options).text(patterns))
 
         # Unlike a scan, Spark's file index also knows the empty files. Its list stays within the JVM.
         found = self._lines._jdf.inputFiles()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plugbook.sources.folder import literal_path
+from plugbook.sources.folder import WHOLE_FILES, literal_path
 from plugbook.sources.publishing import replace_output, require_whole_output
 
 YEAR = "model_year"
@@ -37,4 +37,4 @@ def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     Raises UnfinishedWrite rather than show a report that a dead writer left with the years of two runs.
     """
     require_whole_output(spark, path)
-    return spark.read.schema(schema).parquet(literal_path(path)).select(*schema.names)
+    return spark.read.schema(schema).options(**WHOLE_FILES).parquet(literal_path(path)).select(*schema.names)

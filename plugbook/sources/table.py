@@ -18,6 +18,7 @@ import json
 import re
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from hashlib import sha256
 from typing import NamedTuple
@@ -30,13 +31,15 @@ from plugbook.operators.joins import union_all
 from plugbook.schema import VEHICLES
 from plugbook.settings import compilable_stages, few_listing_tasks
 from plugbook.sources import publishing
-from plugbook.sources.folder import Folder, existing_path, literal_path
+from plugbook.sources.folder import WHOLE_FILES, Folder, existing_path, literal_path
 from plugbook.workspace import local_frame
 
 LOAD_PREFIX = "load-"
 # A catalog may live no longer than its application, so the name and columns are also kept with the rows.
 _DEFINITION = "_table.json"
 _STAGED, _REPLACED, _APPLIED, _MOVES = "_staged", "_replaced", "_applied", "_moves.json"
+# The headings under which DESCRIBE TABLE lists the partition columns and the other properties.
+_PARTITION_COLUMNS, _DETAILS = "# col_name", "# Detailed Table Information"
 # A session remembers the files behind a name. These are the names of each location that a commit has to refresh.
 _entered: WeakKeyDictionary[SparkSession, dict[str, set[str]]] = WeakKeyDictionary()
 _entering = threading.Lock()
@@ -47,7 +50,7 @@ class RowCountMismatch(RuntimeError):
 
 
 class NameTaken(ValueError):
-    """The name stands for other rows: for a view, another location, or only some files of this one."""
+    """The name stands for other rows: for a view, another location, or this one read in another way."""
 
 
 class Mark(NamedTuple):
@@ -77,12 +80,15 @@ def register(
     location = existing_path(spark, location).path
     if partition_by is None:
         partition_by = dataset_layout(spark, location, schema)
-    is_known = _is_registered(spark, name, location)
+    is_known = _is_registered(spark, name, location, partition_by)
     if not is_known:
         if database := name.rpartition(".")[0]:
             spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
         columns = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in schema)
-        layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else "OPTIONS (recursiveFileLookup true)"
+        options = WHOLE_FILES | ({} if partition_by else {"recursiveFileLookup": "true"})
+        layout = f"OPTIONS ({', '.join(map(' '.join, options.items()))})"
+        if partition_by:
+            layout += f" PARTITIONED BY ({', '.join(partition_by)})"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet {layout} LOCATION :location",
             {"name": name, "location": location},
@@ -165,7 +171,7 @@ class Table:
             # An unusable layout, name or location is refused before anything is written.
             if not set(partition_by) < set(schema.names):
                 raise ValueError(f"A table is partitioned by some but not all of its columns, not by {partition_by}")
-            _is_registered(spark, name or _name_after(folder.path), folder.path)
+            _is_registered(spark, name or _name_after(folder.path), folder.path, partition_by)
             definition = {"name": name, "schema": schema.toNullable().jsonValue(), "partition_by": list(partition_by)}
             folder.create_text(_DEFINITION, json.dumps(definition))
         return cls.recover(spark, path, name)
@@ -210,7 +216,7 @@ class Table:
             return local_frame(self.spark, [], schema)
         paths = [literal_path(self.folder.resolve(name)) for name in folders]
         with few_listing_tasks(self.spark):
-            return self.spark.read.schema(schema).options(**options).parquet(*paths)
+            return self.spark.read.schema(schema).options(**WHOLE_FILES, **options).parquet(*paths)
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Add `rows`, unless the batch that `mark` names is already in the table."""
@@ -303,16 +309,23 @@ class Table:
             entries = [(session, name) for session, names in _entered.items() for name in names.get(path, ())]
         for session, name in entries:
             is_running = session.sparkContext is self.spark.sparkContext
-            if is_running and _catalog_entry(session, name).get("Location") == path:
+            if is_running and _catalog_entry(session, name)[_DETAILS].get("Location") == path:
                 _refresh(session, name, self.partition_by)
 
     def _moves_into_place(self, staged: Sequence[str], vacated: set[str]) -> Iterator[tuple[str, str]]:
-        """A folder moves whole, and only file by file into a partition that has other rows."""
+        """A folder moves whole to a free place. Else its partitions move, and file by file into those with rows."""
         filled = set()
+
+        def place_of(source: str) -> str:
+            return "/".join(source.split("/")[2:]) or "."
+
+        def is_taken(place: str) -> bool:
+            return place in filled or (place not in vacated and self.folder.exists(place))
+
         for folder in staged:
-            for source in [f"{folder}/{partition}" for partition in self.folder.partitions(folder)] or [folder]:
-                place = "/".join(source.split("/")[2:]) or "."
-                if place in filled or (place not in vacated and self.folder.exists(place)):
+            partitions = self.folder.partitions(folder) if is_taken(place_of(folder)) else []
+            for source in [f"{folder}/{partition}" for partition in partitions] or [folder]:
+                if is_taken(place := place_of(source)):
                     yield from ((f"{source}/{file}", f"{place}/{file}") for file in _visible(self.folder, source))
                 else:
                     yield source, place
@@ -323,26 +336,31 @@ def _visible(folder: Folder, within: str) -> list[str]:
     return [name for name in folder.children(within) if not name.startswith(("_", "."))]
 
 
-def _is_registered(spark: SparkSession, name: str, location: str) -> bool:
+def _is_registered(spark: SparkSession, name: str, location: str, partition_by: Sequence[str]) -> bool:
     """Whether the catalog has `name` at `location`. Raises ValueError if it could not be entered there."""
     if literal_path(location) != location:
         raise ValueError(f"Spark would take the table location {location} for a pattern")
     if not (entry := _catalog_entry(spark, name)):
         return False
-    if (known_location := entry.get("Location", "a view")) != location:
+    if (known_location := entry[_DETAILS].get("Location", "a view")) != location:
         raise NameTaken(f"{name} stands for {known_location}, not for {location}")
-    is_recursive = "recursivefilelookup=true" in entry.get("Storage Properties", "").lower()
-    if not (is_recursive or "# Partition Information" in entry):
+    if (known_layout := list(entry[_PARTITION_COLUMNS])) != list(partition_by):
+        raise NameTaken(f"{name} is partitioned by {known_layout}, but the files at {location} by {partition_by}")
+    if not (partition_by or "recursivefilelookup=true" in entry[_DETAILS].get("Storage Properties", "").lower()):
         raise NameTaken(f"{name} lacks the option recursiveFileLookup, and would miss rows at {location}")
     return True
 
 
-def _catalog_entry(spark: SparkSession, name: str) -> dict[str, str]:
-    """What the catalog tells of `name`; nothing if it does not know it."""
-    if not spark.catalog.tableExists(name):
-        return {}
-    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
-    return {row.col_name: row.data_type for row in described}
+def _catalog_entry(spark: SparkSession, name: str) -> defaultdict[str, dict[str, str]]:
+    """What the catalog tells of `name`, by heading; nothing if it does not know it."""
+    entry, heading = defaultdict(dict), ""
+    if spark.catalog.tableExists(name):
+        for key, value, _ in spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name}).collect():
+            if key.startswith("# "):
+                heading = key
+            elif key:
+                entry[heading][key] = value
+    return entry
 
 
 def _refresh(spark: SparkSession, name: str, partition_by: Sequence[str]) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from plugbook.settings import session_defaults
-from plugbook.sources.folder import existing_path, literal_path
+from plugbook.sources.folder import WHOLE_FILES, existing_path, literal_path
 from plugbook.sources.keyed_table import KeyedTable
 from plugbook.sources.table import Mark, Table
 
@@ -35,7 +35,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> None:
         self.spark = spark
         self.folder = folder
-        self.read_options = {"recursiveFileLookup": True}
+        self.read_options = WHOLE_FILES | {"recursiveFileLookup": True}
         if max_files_per_batch:
             self.read_options["maxFilesPerTrigger"] = max_files_per_batch
 

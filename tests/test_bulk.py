@@ -124,6 +124,15 @@ def test_compressed_files_are_checked_and_loaded_like_others(load):
     assert_same_rows(load(files).read().collect(), as_tuples([*CARS, car(city="two\nlines")]))
 
 
+@pytest.mark.parametrize("job", [bulk_append, ingest])
+def test_half_an_archive_is_not_loaded_even_if_the_cluster_skips_damaged_files(spark, tmp_path, configure, job):
+    configure({"spark.sql.files.ignoreCorruptFiles": "true"})
+    archive = gzip.compress(csv_text(noisy_cars(0, list("abc"), 5000)).encode())
+    with pytest.raises(Exception, match="FAILED_READ_FILE.*cut.csv.gz"):
+        job(spark, land(tmp_path / "in", {"cut.csv.gz": archive[: len(archive) // 2]}), f"{tmp_path}/table")
+    assert Table(spark, f"{tmp_path}/table").read().isEmpty()
+
+
 def test_a_file_in_pieces_has_one_header(spark, load, tmp_path):
     cars = [car(dol_vehicle_id=number) for number in range(6)]
     lines = csv_text(cars).splitlines(keepends=True)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from plugbook.settings import BUCKET_BYTES
+from plugbook.sources.folder import Folder
 from plugbook.sources.keyed_table import KeyedTable
 from plugbook.sources.publishing import UnfinishedWrite
 from plugbook.sources.table import Mark, Table
@@ -100,6 +101,32 @@ def test_a_change_that_fails_or_dies_at_any_rename_leaves_the_earlier_rows(spark
     assert_same_rows(by_sql(keyed), (START | {7: "new"}).items())
 
 
+def test_a_change_to_every_bucket_takes_two_renames_and_survives_a_failure_at_either(spark, keyed, monkeypatch):
+    changed = dict.fromkeys(START, "new")
+    for number, dies in ((0, False), (1, False), (1, True)):
+        with failing_rename(number, dies):
+            upsert(keyed, changed)
+        Table.recover(spark, keyed.table.folder.path)
+        assert_same_rows(by_sql(keyed), START.items())
+
+    renames, rename = [], Folder.rename
+    monkeypatch.setattr(Folder, "rename", lambda *arguments: renames.append(rename(*arguments)))
+    upsert(keyed, changed)
+    assert len(renames) == 2
+    assert_same_rows(by_sql(keyed), changed.items())
+
+
+def test_a_damaged_file_fails_a_change_and_a_query_even_if_the_cluster_skips_such_files(keyed, tmp_path, configure):
+    configure({"spark.sql.files.ignoreCorruptFiles": "true"})
+    # This damage is made up for the test.
+    next(tmp_path.glob("by-key-8/*/part-*")).write_bytes(b"no longer Parquet")
+    before = sorted(keyed.read().inputFiles())
+    for use in (lambda: upsert(keyed, dict.fromkeys(range(100), "new")), lambda: by_sql(keyed)):
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            use()
+    assert sorted(keyed.read().inputFiles()) == before
+
+
 def test_an_empty_batch_changes_nothing_and_a_full_one_can_delete_all(spark, keyed):
     before = sorted(keyed.read().inputFiles())
     upsert(keyed, {})

@@ -66,6 +66,16 @@ def test_a_hand_made_entry_that_would_miss_the_loads_is_refused(spark, table):
         Table(spark, table.folder.path, "hand_made")
 
 
+@pytest.mark.parametrize(
+    ("partition_by", "clause"), [([], "PARTITIONED BY (state)"), (["state"], "OPTIONS (recursiveFileLookup true)")]
+)
+def test_a_hand_made_entry_with_other_partitions_is_refused(spark, tmp_path, partition_by, clause):
+    path, name = Table.create(spark, str(tmp_path), partition_by=partition_by).folder.path, f"parts_{len(partition_by)}"
+    spark.sql(f"CREATE TABLE {name} (city string, state string) USING parquet {clause} LOCATION '{path}'")
+    with pytest.raises(NameTaken, match="partitioned by"):
+        Table(spark, path, name)
+
+
 def test_an_unusable_layout_leaves_the_location_free(spark, tmp_path):
     with pytest.raises(ValueError, match="colour"):
         Table.create(spark, str(tmp_path), partition_by=["colour"])
