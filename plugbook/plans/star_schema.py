@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from plugbook.operators.joins import join_on, lookup
+from plugbook.operators.joins import join_on, salted_join
 from plugbook.operators.periods import Periods
 from plugbook.operators.ranking import count_by
 from plugbook.plans.maintenance import MAX_SMALL_FOLDERS, compact
 from plugbook.schema import EXTRACT_DATE, EXTRACTS, VEHICLE_ID, VEHICLES
 from plugbook.sources.table import Table
-from plugbook.workspace import measure_stored, written_table
+from plugbook.workspace import written_table
 
 
 class Dimension(NamedTuple):
@@ -53,6 +53,9 @@ class StarSchema:
     With a `prefix`, SQL finds them as `<prefix>facts`, `<prefix>vehicles` and `<prefix>places`.
     Null equals null in a combination, and text compares exactly. Keys are counted and not hashed,
     so no two combinations share one however many there are, and no later load changes one.
+
+    The dimensions grow with the extracts, so they are joined by shuffles. Broadcasts would pass each
+    of them whole through Spark's driver, and again for every extract.
     """
 
     def __init__(self, spark: SparkSession, folder: str, prefix: str | None = None) -> None:
@@ -76,14 +79,15 @@ class StarSchema:
             # The dimensions go first, so that no fact ever has a key that they lack.
             for dimension, table in self.dimensions.items():
                 _add_unseen(dimension, table, extract)
-                facts = lookup(facts, measure_stored(table.read().drop(dimension.since)), dimension.columns, "inner")
+                keys = table.read().drop(dimension.since)
+                facts = salted_join(facts, keys, dimension.columns, "inner", key_rows=extract)
             self.facts.replace_partitions(facts.select(*FACTS.names), expected_rows=extract.count())
 
     def read(self) -> DataFrame:
         """The facts with the columns of their dimensions: one row per distinct row of the extracts."""
-        rows = self.facts.read()
+        rows = facts = self.facts.read()
         for dimension, table in self.dimensions.items():
-            rows = lookup(rows, measure_stored(table.read()), [dimension.key], "inner")
+            rows = salted_join(rows, table.read(), [dimension.key], "inner", key_rows=facts)
         return rows.select(*EXTRACTS.names, VEHICLE.key, VEHICLE.since, PLACE.key, PLACE.since, NUM_ROWS)
 
     def _require_order(self, extracts: DataFrame) -> None:
@@ -96,7 +100,11 @@ class StarSchema:
 def _add_unseen(dimension: Dimension, table: Table, extract: DataFrame) -> None:
     stored = table.read()
     offered = extract.select(*dimension.columns, F.col(EXTRACT_DATE).alias(dimension.since)).distinct()
-    unseen = join_on(offered, stored.select(*dimension.columns), dimension.columns, "anti")
+    offered = offered.withColumn("_position", F.monotonically_increasing_id())
+    # Both sides hold a combination once, so none is hot. Without the hint, Spark broadcasts by the compressed size.
+    unseen = join_on(offered, stored.select(*dimension.columns).hint("merge"), dimension.columns, "anti")
+    # The join sorts by value, but a task hands out its keys in the order of the offers.
+    unseen = unseen.sortWithinPartitions("_position").drop("_position")
     # Each task numbers its own rows above the stored keys. Facts only get keys that were read back from the table.
     first_free = (stored.agg(F.max(dimension.key)).first()[0] or 0) + 1
     staged = table.stage(unseen.withColumn(dimension.key, F.monotonically_increasing_id() + first_free))
